@@ -206,6 +206,10 @@ ORDER_USER_NAMES = f"""
 
 EMPLOYEE_DIRECTORY = f"FROM {DIRECTORY}"
 
+TYPED_AREA_STATUS = f"""
+    SELECT * REPLACE ({whole_number("area_id")} AS area_id), {IS_CRITICAL} AS critical
+    FROM area_status"""
+
 ORDER_CRITICAL_AREAS = "FROM " + with_area_marks(f"""(
     SELECT order_no, cpu, gen, area_id, area_name FROM service_orders
     LEFT JOIN {MEMBERSHIPS} USING (unit_id) LEFT JOIN {AREA_NAMES} USING (area_id))""")
