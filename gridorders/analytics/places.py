@@ -9,7 +9,7 @@ from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.text import first_that_applies
 from gridorders.operators.density import density_clusters
 from gridorders.operators.joins import lookup
-from gridorders.operators.neighbours import nearest_within, neighbourhoods
+from gridorders.operators.neighbours import merge_coincident, nearest_within, neighbourhoods
 from gridorders.operators.rows import first_per_key, top_per_key
 from gridorders.plans.network import POSITION, positioned_orders, usable_poles, with_map_position
 from gridorders.plans.orders import is_open
@@ -25,7 +25,7 @@ def _on_the_plane(orders: DataFrame) -> DataFrame:
 
 def _spots(orders: DataFrame) -> DataFrame:
     """One weighted point per position, so that a catch-all unit's many orders are searched once."""
-    return orders.groupBy(*_SPOT).agg(F.min("order_no").alias("id"), F.count("*").alias("weight"))
+    return merge_coincident(orders.withColumnRenamed("order_no", "id"))
 
 
 def order_density_grid(
@@ -75,7 +75,7 @@ def nearest_active_pole(
     rows = usable_poles(tables).withColumn("active", active)
     positions = first_per_key(rows, ["pole_id"], [F.desc("active"), *POSITION])
     poles = cut_lineage(
-        positions.selectExpr("pole_id AS id", "easting AS x", "northing AS y", "1 AS weight", "active")
+        positions.selectExpr("pole_id AS id", "easting AS x", "northing AS y", "active")
     )
     inactive = poles.where("NOT active")
     proposals = inactive.join(nearest_within(inactive, poles.where("active"), metres), "id", "left")

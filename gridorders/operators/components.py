@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
-from gridorders.storage import cut_lineage
+from gridorders.storage import save_pass
 
 
 def _leaders(edges: DataFrame, priority: Column) -> DataFrame:
@@ -35,19 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars at once. Later ones follow a hash of the id, which shortens even a chain of ascending ids
     by a constant factor each time. No task ever holds a node's neighbours or a whole component.
     """
-    remaining = cut_lineage(edges.select("a", "b").where("a != b"))
+    remaining = save_pass(edges.select("a", "b").where("a != b"))
     passes: list[DataFrame] = []
     while not passes or not remaining.isEmpty():
         priority = F.xxhash64("candidate") if passes else F.col("candidate")
-        leaders = cut_lineage(_leaders(remaining, priority))
+        leaders = save_pass(_leaders(remaining, priority))
         passes.append(leaders)
         contracted = _follow(_follow(remaining, "a", leaders), "b", leaders).where("a != b")
         undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining = cut_lineage(undirected.distinct())
+        remaining = save_pass(undirected.distinct())
 
     components = passes.pop()
     for leaders in reversed(passes):
         components = _follow(leaders, "component", components)
-    components = cut_lineage(components)
+    components = save_pass(components)
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     return lookup(components, least, ["component"]).selectExpr("node", "least AS component")

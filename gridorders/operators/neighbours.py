@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import stack
-from gridorders.storage import cut_lineage
+from gridorders.storage import save_pass
 
 MAX_CELL_POINTS = 256
 CELL = ("_cell_a", "_cell_b")
+_NEAREST = ("_nearest.neighbour", "_nearest.distance")
 
 # Splits (probe, box) rows into those that count as a whole and those that need a closer look.
 _Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -28,6 +29,11 @@ def _length(dx: str, dy: str) -> Column:
     return F.expr(f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))")
 
 
+def merge_coincident(points: DataFrame) -> DataFrame:
+    """One point per position, with the least `id` there and the number of points as its `weight`."""
+    return points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+
+
 def with_cell(points: DataFrame, side: float) -> DataFrame:
     """Add the columns of `CELL`: the point's square in a grid of the given side."""
     return points.withColumns({name: F.floor(F.col(axis) / side) for name, axis in zip(CELL, "xy")})
@@ -55,7 +61,7 @@ def _crowded_boxes(members: DataFrame, max_cell_points: int) -> DataFrame:
     )
     cuts = F.least(F.ceil(F.sqrt(F.col("_points") * 2 / max_cell_points)), F.lit(4))
     crowded = boxes.where(F.col("_points") > max_cell_points)
-    return cut_lineage(crowded.withColumns({"_box": F.monotonically_increasing_id(), "_cuts": cuts}))
+    return save_pass(crowded.withColumns({"_box": F.monotonically_increasing_id(), "_cuts": cuts}))
 
 
 def _members_of_parts(members: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -79,6 +85,7 @@ def _search(
     max_cell_points: int,
 ) -> DataFrame:
     """Pair each probe with points and accepted boxes in reach. `distance` is null for a box."""
+    probes = probes.select("id", "x", "y")
     result = [*probes.columns, "neighbour", "neighbour_weight"]
     frontier = _with_touched_cells(probes, radius, side)
     members = with_cell(points, side).selectExpr(
@@ -103,14 +110,14 @@ def _search(
             _length("greatest(_left - x, x - _right, 0)", "greatest(_bottom - y, y - _top, 0)").alias("_near"),
             _length("greatest(x - _left, _right - x)", "greatest(y - _bottom, _top - y)").alias("_far"),
         )
-        accepted, undecided = judge(cut_lineage(met.where(F.col("_near") <= radius)))
+        accepted, undecided = judge(save_pass(met.where(F.col("_near") <= radius)))
         found.append(accepted.select(*result))
         frontier = undecided.selectExpr(
             *probes.columns,
             f"_box AS {CELL[0]}",
             f"explode(sequence(0, _cuts * _cuts - 1)) AS {CELL[1]}",
         )
-        members = cut_lineage(_members_of_parts(members, boxes))
+        members = save_pass(_members_of_parts(members, boxes))
 
 
 def _with_contention(met: DataFrame) -> DataFrame:
@@ -128,14 +135,14 @@ def nearest_within(
 ) -> DataFrame:
     """The `neighbour` and `distance` of each probe `id` that has a point within `radius`.
 
-    Ties go to the least id.
+    Here the points need no weight and may share a position. Ties go to the least id.
     """
 
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         return met.limit(0), _with_contention(met).where("_contends")
 
-    found = _search(probes.select("id", "x", "y"), points, radius, 2 * radius, judge, max_cell_points)
-    return found.groupBy("id").agg(_nearest(F.lit(True))).select("id", "_nearest.*")
+    found = _search(probes, merge_coincident(points), radius, 2 * radius, judge, max_cell_points)
+    return found.groupBy("id").agg(_nearest(F.lit(True))).select("id", *_NEAREST)
 
 
 def neighbourhoods(
@@ -151,11 +158,11 @@ def neighbourhoods(
         whole = (F.col("_far") <= radius) & ~F.col("_contends")
         return marked.where(whole), marked.where(~whole)
 
-    found = _search(probes.select("id", "x", "y"), points, radius, 2 * radius, judge, max_cell_points)
+    found = _search(probes, points, radius, 2 * radius, judge, max_cell_points)
     per_probe = found.groupBy("id").agg(
         F.sum("neighbour_weight").alias("weight_in_reach"), _nearest(F.col("neighbour") != F.col("id"))
     )
-    return per_probe.select("id", "weight_in_reach", "_nearest.*")
+    return per_probe.select("id", "weight_in_reach", *_NEAREST)
 
 
 def groups_in_reach(
@@ -176,5 +183,5 @@ def groups_in_reach(
         settled = reached.select("id", "neighbour").distinct()
         return reached, lookup(met, settled, settled.columns, "left_anti")
 
-    found = _search(probes.select("id", "x", "y"), points, radius, side, judge, max_cell_points)
+    found = _search(probes, points, radius, side, judge, max_cell_points)
     return found.select("id", "neighbour").distinct()

@@ -76,3 +76,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Cut lineage between the passes of a loop, by writing `rows` as a table in shared storage.
+
+    A checkpoint would inherit the plan's size estimate, which every join multiplies. After a dozen
+    passes that number has millions of digits and planning stalls. A table has its true size.
+    """
+    folder = work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from gridorders.sources.schemas import SCHEMAS
+from gridorders.sources.schemas import SCHEMAS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -45,7 +45,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """The input `name` with the given rows; unnamed columns take their default or are null."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
 def sources(spark: SparkSession, **rows: Iterable[Mapping]) -> dict[str, DataFrame]:
@@ -58,7 +58,7 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     kinds = dict(column.split() for column in columns.split(","))
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in kinds.items()})
     records = [dict(zip(kinds, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
