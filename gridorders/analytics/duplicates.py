@@ -6,22 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
-from gridorders.functions.text import fingerprint, word_pairs, words
+from gridorders.functions.text import fingerprint, hashed_word_pairs, word_pairs, words
 from gridorders.operators.components import connected_components
 from gridorders.operators.joins import lookup
-from gridorders.operators.similarity import similar_sets
+from gridorders.operators.similarity import similar_items
 from gridorders.plans.notes import is_uncategorised, with_equipment_code
 from gridorders.sources.schemas import VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import cut_lineage
 
 
-def _with_phrases(rows: DataFrame) -> DataFrame:
-    """Add `phrases`: the distinct pairs of consecutive words in the whole `description`."""
-    worded = rows.withColumn("phrases", words("description"))
-    return worded.withColumn("phrases", word_pairs(F.col("phrases")))
-
-
 def repeated_description_groups(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each description that several orders share, to tell stock phrases from double entries."""
     notes = Tables(spark, sources)["order_notes"].where("description IS NOT NULL")
@@ -45,10 +39,10 @@ def frequent_description_phrases(
     They are candidates for new keyword rules. The counts are exact.
     """
     notes = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
-    phrases = _with_phrases(notes).select(F.explode_outer("phrases").alias("phrase"))
-    counts = phrases.groupBy("phrase").agg(F.count("phrase").alias("estimated_rows"))
-    share = F.col("estimated_rows") / notes.agg(F.count("*")).scalar()
-    return counts.where(F.col("phrase").isNotNull() & (share >= min_share))
+    texts = notes.groupBy("description").count().withColumn("words", words("description"))
+    phrases = texts.select("count", F.explode(word_pairs(F.col("words"))).alias("phrase"))
+    counts = phrases.groupBy("phrase").agg(F.sum("count").alias("estimated_rows"))
+    return counts.where(F.col("estimated_rows") / notes.agg(F.count("*")).scalar() >= min_share)
 
 
 def near_duplicate_descriptions(
@@ -56,29 +50,13 @@ def near_duplicate_descriptions(
 ) -> DataFrame:
     """All pairs of descriptions that share at least `threshold` of their two-word phrases.
 
-    Texts that differ only in case, spacing or punctuation have the same phrases. They are compared
-    as one and told apart again at the end.
+    Case, spacing and punctuation play no part. These are the copies that the repeats report misses.
     """
-    notes = Tables(spark, sources)["order_notes"]
-    phrased = _with_phrases(notes.select("description").dropna().distinct())
-    in_order = phrased.select("description", F.sort_array("phrases").alias("tokens"))
-    texts = cut_lineage(in_order.withColumn("wording", fingerprint("tokens"))).where("size(tokens) > 0")
-    distinct_sets = texts.select("wording", "tokens").distinct()
-    sets = cut_lineage(distinct_sets.withColumn("id", F.monotonically_increasing_id()))
-    members = lookup(texts.drop("tokens"), sets.drop("tokens"), ["wording"], "inner")
-
-    same_wording = members.groupBy("id").count().where("count > 1")
-    pairs = similar_sets(sets, threshold).unionByName(
-        same_wording.selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
-    )
-    for side in "ab":
-        side_texts = members.selectExpr(f"id AS id_{side}", f"description AS text_{side}")
-        pairs = lookup(pairs, side_texts, [f"id_{side}"], "inner")
-    return pairs.where("id_a != id_b OR text_a < text_b").selectExpr(
-        "least(text_a, text_b) AS description_a",
-        "greatest(text_a, text_b) AS description_b",
-        "similarity",
+    texts = Tables(spark, sources)["order_notes"].select("description").dropna().distinct()
+    items = texts.withColumn("words", words("description")).select(
+        F.col("description").alias("item"), hashed_word_pairs(F.col("words")).alias("tokens")
     )
+    return similar_items(items, threshold).toDF("description_a", "description_b", "similarity")
 
 
 def duplicate_order_clusters(

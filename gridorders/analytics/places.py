@@ -9,7 +9,7 @@ from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.text import first_that_applies
 from gridorders.operators.density import density_clusters
 from gridorders.operators.joins import lookup
-from gridorders.operators.neighbours import merge_coincident, nearest_within, neighbourhoods
+from gridorders.operators.neighbours import merge_coincident, nearest_within, weight_within
 from gridorders.operators.rows import first_per_key, top_per_key
 from gridorders.plans.network import POSITION, positioned_orders, usable_poles, with_map_position
 from gridorders.plans.orders import is_open
@@ -54,7 +54,8 @@ def nearby_open_orders(
     runners_up = top_per_key(orders, _SPOT, ["order_no"], 2, "place").where("place = 2")
     second_ids = runners_up.selectExpr(*_SPOT, "order_no AS second_id")
     spots = cut_lineage(_spots(orders).join(second_ids, _SPOT, "left"))
-    surroundings = spots.join(neighbourhoods(spots, spots, metres), "id")
+    counted = spots.join(weight_within(spots, spots, metres), "id")
+    surroundings = counted.join(nearest_within(spots, spots, metres), "id", "left")
 
     shares_spot = F.col("weight") > 1
     on_same_spot = F.expr("if(order_no = id, second_id, id)")
@@ -77,8 +78,8 @@ def nearest_active_pole(
     poles = cut_lineage(
         positions.selectExpr("pole_id AS id", "easting AS x", "northing AS y", "active")
     )
-    inactive = poles.where("NOT active")
-    proposals = inactive.join(nearest_within(inactive, poles.where("active"), metres), "id", "left")
+    inactive, targets = poles.where("NOT active"), merge_coincident(poles.where("active"))
+    proposals = inactive.join(nearest_within(inactive, targets, metres), "id", "left")
     return lookup(
         tables["consumer_units"].select("unit_id", "pole_id"),
         proposals.selectExpr(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HASHTAG = r"#[A-Za-z0-9]+"
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+PLAIN_WORD = r"(?<![\p{L}\p{M}\p{Nd}])[\p{L}\p{M}]++(?!\p{Nd})"
 
 
 def first_that_applies(cases: Sequence[tuple[Column, str]], default: str) -> Column:
@@ -66,7 +67,12 @@ def words(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """The words without those that hold a digit, such as codes and house numbers."""
-    return F.filter(words(text), lambda word: ~word.rlike(r"\p{Nd}"))
+    return F.regexp_extract_all(F.lower(text), F.lit(PLAIN_WORD), 0)
+
+
+def _consecutive(word_list: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    count = F.greatest(F.size(word_list) - 1, F.lit(0))
+    return F.zip_with(F.slice(word_list, 1, count), F.slice(word_list, 2, count), combine)
 
 
 def word_pairs(word_list: Column) -> Column:
@@ -74,9 +80,12 @@ def word_pairs(word_list: Column) -> Column:
 
     Pass a named column rather than an expression, since the list is read several times.
     """
-    count = F.greatest(F.size(word_list) - 1, F.lit(0))
-    firsts, seconds = F.slice(word_list, 1, count), F.slice(word_list, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(_consecutive(word_list, lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def hashed_word_pairs(word_list: Column) -> Column:
+    """A 64-bit hash of each pair of consecutive words, which is far cheaper to move and compare."""
+    return _consecutive(word_list, lambda a, b: F.xxhash64(a, b))
 
 
 def fingerprint(*columns: str) -> Column:

@@ -75,7 +75,7 @@ def description_topics(
     evidence that points to it. Orders that name no problem go to topic 0, with confidence 0.
     """
     notes = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
-    worded = notes.select(
+    worded = notes.drop("cpu", "gen").distinct().select(
         "order_no",
         plain_words(without_hashtags("description")).alias("phrases"),
         F.array_join(F.slice(plain_words("execution_note"), 1, 2), " ").alias("action"),

@@ -5,49 +5,74 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
 from gridorders.storage import save_pass
 
+# With Spark's default batch size, a task holds a million edges at a time.
+_BATCHES_AT_ONCE = 100
+
+
+def _leaders(edges: DataFrame, rank: str) -> DataFrame:
+    """For every node, the node of least `rank` that any one task finds connected to it."""
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ids, ranks = (np.concatenate(chunk.columns[start::2]) for start in (0, 1))
+            _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes, ends = ids[first_seen], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-def _leaders(edges: DataFrame, priority: Column) -> DataFrame:
-    """For every node, the candidate of least priority among itself and its neighbours."""
-    choices = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends")
-    ).select("node", F.explode("ends").alias("candidate"))
-    return choices.groupBy("node").agg(F.min_by("candidate", priority).alias("component"))
+    ranked = edges.selectExpr("a", f"{rank}(a) AS rank_a", "b", f"{rank}(b) AS rank_b")
+    proposals = ranked.mapInArrow(within_task, "node bigint, root bigint")
+    return proposals.groupBy("node").agg(F.expr(f"min_by(root, {rank}(root)) AS component"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    moves = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-    moved = lookup(rows, moves, [column])
+    moved = lookup(rows, leaders.selectExpr(f"node AS {column}", "component AS _leader"), [column])
     return moved.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return save_pass(undirected.distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each `node` that the edges (`a`, `b`) link to another to its `component`.
+    """Map each `node` that the edges (`a`, `b`) link to another to its `component`'s least node.
 
-    A component is named after its least node. Every pass merges nodes into a neighbour and keeps
-    only the edges between different results. The first pass follows the least id, which folds up
-    stars at once. Later ones follow a hash of the id, which shortens even a chain of ascending ids
-    by a constant factor each time. No task ever holds a node's neighbours or a whole component.
+    Every pass merges each node into a leader and keeps only the edges between different leaders.
+    The first pass ranks nodes by id, which folds up stars at once. Later ones rank by a hash, which
+    shortens even a chain of ascending ids by a constant factor each time. Edges are never grouped
+    by node, so neither a node with many neighbours nor a giant component burdens a single task.
     """
-    remaining = save_pass(edges.select("a", "b").where("a != b"))
+    remaining = _distinct_links(edges)
     passes: list[DataFrame] = []
     while not passes or not remaining.isEmpty():
-        priority = F.xxhash64("candidate") if passes else F.col("candidate")
-        leaders = save_pass(_leaders(remaining, priority))
+        leaders = save_pass(_leaders(remaining, "xxhash64" if passes else "bigint"))
         passes.append(leaders)
-        contracted = _follow(_follow(remaining, "a", leaders), "b", leaders).where("a != b")
-        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining = save_pass(undirected.distinct())
-
-    components = passes.pop()
-    for leaders in reversed(passes):
-        components = _follow(leaders, "component", components)
-    components = save_pass(components)
-    least = components.groupBy("component").agg(F.min("node").alias("least"))
-    return lookup(components, least, ["component"]).selectExpr("node", "least AS component")
+        remaining = _distinct_links(_follow(_follow(remaining, "a", leaders), "b", leaders))
+    if len(passes) == 1:
+        return passes[0]
+
+    # A component's least node leads itself in the first pass, so it takes part in the second.
+    later = passes.pop()
+    for leaders in reversed(passes[1:]):
+        later = _follow(leaders, "component", later)
+    least = later.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return _follow(passes[0], "component", save_pass(_follow(later, "component", least)))

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
-from gridorders.operators.rows import stack
+from gridorders.operators.rows import first_per_key, stack
 from gridorders.storage import save_pass
 
 MAX_CELL_POINTS = 256
 CELL = ("_cell_a", "_cell_b")
-_NEAREST = ("_nearest.neighbour", "_nearest.distance")
+_FOUND = ("id", "neighbour", "neighbour_weight")
 
 # Splits (probe, box) rows into those that count as a whole and those that need a closer look.
 _Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -61,7 +61,7 @@ def _crowded_boxes(members: DataFrame, max_cell_points: int) -> DataFrame:
     )
     cuts = F.least(F.ceil(F.sqrt(F.col("_points") * 2 / max_cell_points)), F.lit(4))
     crowded = boxes.where(F.col("_points") > max_cell_points)
-    return save_pass(crowded.withColumns({"_box": F.monotonically_increasing_id(), "_cuts": cuts}))
+    return crowded.withColumns({"_box": F.monotonically_increasing_id(), "_cuts": cuts})
 
 
 def _members_of_parts(members: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -76,6 +76,21 @@ def _members_of_parts(members: DataFrame, boxes: DataFrame) -> DataFrame:
     return inside.withColumns(dict(zip(CELL, (F.col("_box"), part)))).select(*members.columns)
 
 
+def _points_met(frontier: DataFrame, members: DataFrame, radius: float) -> DataFrame:
+    distance = _length("x - _x", "y - _y")
+    pairs = lookup(frontier, members, CELL, "inner").where(distance <= radius)
+    return pairs.select(*_FOUND, distance.alias("distance"))
+
+
+def _boxes_met(frontier: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
+    """The boxes in reach, with the distance to their nearest and farthest place and to one point."""
+    near = _length("greatest(_left - x, x - _right, 0)", "greatest(_bottom - y, y - _top, 0)")
+    far = _length("greatest(x - _left, _right - x)", "greatest(y - _bottom, _top - y)")
+    distances = {"_near": near, "_far": far, "_to_leftmost": _length("x - _left", "y - _leftmost_y")}
+    pairs = lookup(frontier, boxes, CELL, "inner").withColumns(distances)
+    return pairs.where(F.col("_near") <= radius).select(*_FOUND, "x", "y", "_box", "_cuts", *distances)
+
+
 def _search(
     probes: DataFrame,
     points: DataFrame,
@@ -84,88 +99,55 @@ def _search(
     judge: _Judge,
     max_cell_points: int,
 ) -> DataFrame:
-    """Pair each probe with points and accepted boxes in reach. `distance` is null for a box."""
-    probes = probes.select("id", "x", "y")
-    result = [*probes.columns, "neighbour", "neighbour_weight"]
-    frontier = _with_touched_cells(probes, radius, side)
+    """Pair each probe with the points and accepted boxes in reach; a box has no `distance`."""
+    frontier = _with_touched_cells(probes.select("id", "x", "y"), radius, side)
     members = with_cell(points, side).selectExpr(
         *CELL, "id AS neighbour", "weight AS neighbour_weight", "x AS _x", "y AS _y"
     )
     found = []
-    while True:
-        boxes = _crowded_boxes(members, max_cell_points)
-        finished = boxes.isEmpty()
-        sparse = members if finished else lookup(members, boxes, CELL, "left_anti")
-        pairs = lookup(frontier, sparse, CELL, "inner")
-        pairs = pairs.select(*result, _length("x - _x", "y - _y").alias("distance"))
-        found.append(pairs.where(F.col("distance") <= radius))
-        if finished:
-            return stack(found)
-
-        met = lookup(frontier, boxes, CELL, "inner").select(
-            *result,
-            "_box",
-            "_cuts",
-            _length("x - _left", "y - _leftmost_y").alias("_to_leftmost"),
-            _length("greatest(_left - x, x - _right, 0)", "greatest(_bottom - y, y - _top, 0)").alias("_near"),
-            _length("greatest(x - _left, _right - x)", "greatest(y - _bottom, _top - y)").alias("_far"),
-        )
-        accepted, undecided = judge(save_pass(met.where(F.col("_near") <= radius)))
-        found.append(accepted.select(*result))
-        frontier = undecided.selectExpr(
-            *probes.columns,
-            f"_box AS {CELL[0]}",
-            f"explode(sequence(0, _cuts * _cuts - 1)) AS {CELL[1]}",
-        )
+    while not (crowded := _crowded_boxes(members, max_cell_points)).isEmpty():
+        boxes = save_pass(crowded)
+        accepted, undecided = judge(save_pass(_boxes_met(frontier, boxes, radius)))
+        found.append(_points_met(frontier, lookup(members, boxes, CELL, "left_anti"), radius))
+        found.append(accepted.select(*_FOUND))
+        parts = (f"_box AS {CELL[0]}", f"explode(sequence(0, _cuts * _cuts - 1)) AS {CELL[1]}")
+        frontier = undecided.selectExpr("id", "x", "y", *parts)
         members = save_pass(_members_of_parts(members, boxes))
+    return stack([_points_met(frontier, members, radius), *found])
 
 
-def _with_contention(met: DataFrame) -> DataFrame:
-    """Mark the boxes that may hold the probe's nearest point: no other box is wholly closer."""
-    return met.withColumn("_contends", F.col("_near") <= F.min("_far").over(Window.partitionBy("id")))
-
-
-def _nearest(eligible: Column) -> Column:
-    candidate = F.struct("distance", "neighbour")
-    return F.min(F.when(eligible & F.col("distance").isNotNull(), candidate)).alias("_nearest")
-
-
-def nearest_within(
+def weight_within(
     probes: DataFrame, points: DataFrame, radius: float, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
-    """The `neighbour` and `distance` of each probe `id` that has a point within `radius`.
-
-    Here the points need no weight and may share a position. Ties go to the least id.
-    """
+    """The `weight_in_reach` of each probe `id` that has any point within `radius`."""
 
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return met.limit(0), _with_contention(met).where("_contends")
+        wholly_inside = F.col("_far") <= radius
+        return met.where(wholly_inside), met.where(~wholly_inside)
 
-    found = _search(probes, merge_coincident(points), radius, 2 * radius, judge, max_cell_points)
-    return found.groupBy("id").agg(_nearest(F.lit(True))).select("id", *_NEAREST)
+    found = _search(probes, points, radius, 2 * radius, judge, max_cell_points)
+    return found.groupBy("id").agg(F.sum("neighbour_weight").alias("weight_in_reach"))
 
 
-def neighbourhoods(
+def nearest_within(
     probes: DataFrame, points: DataFrame, radius: float, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
-    """For probes that are among the points: the `weight_in_reach`, their own included.
+    """The nearest `neighbour` and its `distance` for each probe `id` that has one within `radius`.
 
-    `neighbour` and `distance` give the nearest other point in reach, or null.
+    Ties go to the least id, and a point with the probe's own id is passed over.
     """
 
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = _with_contention(met)
-        whole = (F.col("_far") <= radius) & ~F.col("_contends")
-        return marked.where(whole), marked.where(~whole)
+        surely_reached = F.expr("if(_to_leftmost > 0, _to_leftmost, _far)")
+        bounded = met.withColumn("_bound", F.min(surely_reached).over(Window.partitionBy("id")))
+        return met.limit(0), bounded.where("_near <= _bound")
 
     found = _search(probes, points, radius, 2 * radius, judge, max_cell_points)
-    per_probe = found.groupBy("id").agg(
-        F.sum("neighbour_weight").alias("weight_in_reach"), _nearest(F.col("neighbour") != F.col("id"))
-    )
-    return per_probe.select("id", "weight_in_reach", *_NEAREST)
+    nearest = first_per_key(found.where("neighbour != id"), ["id"], ["distance", "neighbour"])
+    return nearest.select("id", "neighbour", "distance")
 
 
-def groups_in_reach(
+def groups_within(
     probes: DataFrame,
     points: DataFrame,
     radius: float,

@@ -1,4 +1,4 @@
-"""Choosing rows within groups."""
+"""Choosing, stacking and completing rows."""
 
 from __future__ import annotations
 
@@ -43,6 +43,15 @@ def repeated_value_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(rows, counts.where("_rows > 1").select(*columns), columns, "left_semi")
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that will be filtered on.
+
+    Catalyst would copy the expression of an ordinary column into the filter and evaluate it twice.
+    It cannot do that through a generator, which here yields exactly one row.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all `frames`, with null in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
+from gridorders.operators.rows import with_computed_once
 from gridorders.storage import cut_lineage
 
 # Sets up to this size are found by pairs of tokens. Larger ones would have too many such pairs.
@@ -18,12 +19,11 @@ _PAIRED_UP_TO = 40
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's `size` and the hashes of those tokens that other sets have too, rarest first."""
-    postings = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    hashed = postings.withColumn("token", F.xxhash64("token"))
-    frequencies = hashed.groupBy("token").count().where("count > 1")
+    """Each set's `size` and those of its tokens that other sets have too, rarest first."""
+    postings = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+    frequencies = postings.groupBy("token").count().where("count > 1")
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ranked = lookup(hashed, frequencies, ["token"], "inner")
+    ranked = lookup(postings, frequencies, ["token"], "inner")
     return ranked.groupBy("id", "size").agg(in_order.alias("shared"))
 
 
@@ -31,16 +31,18 @@ def _signatures(ranked: DataFrame, threshold: float) -> DataFrame:
     """One row per token, or pair of tokens, that can be the first that a set shares with a match.
 
     `reach` is the greatest overlap that is still possible then. Templated texts have few rare
-    tokens, but a pair of their rarest is rare indeed, which keeps the buckets small.
+    tokens, but a pair of their rarest is rare indeed, which keeps the buckets small. In `bits`,
+    every bit by which two sets differ stands for at least one token by which they do.
     """
-    pairs = f"if(size * {threshold}D <= {_PAIRED_UP_TO}, slice(shared, 1, position), array())"
-    single = f"if(size > {_PAIRED_UP_TO}, array(second), array())"
-    prefix = f"slice(shared, 1, greatest(size(shared) - int(ceil(size * {threshold}D)) + 2, 0))"
+    least_overlap = f"size * {threshold}D"
     bits = "aggregate(shared, 0L, (seen, token) -> seen | shiftleft(1L, int(token & 63)))"
+    prefix = f"slice(shared, 1, greatest(size(shared) - int(ceil({least_overlap})) + 2, 0))"
+    as_pair = f"if({least_overlap} <= {_PAIRED_UP_TO}, slice(shared, 1, position), array())"
+    alone = f"if(size > {_PAIRED_UP_TO}, array(second), array())"
     return (
         ranked.selectExpr("*", f"{bits} AS bits")
         .selectExpr("*", f"posexplode({prefix}) AS (position, second)")
-        .selectExpr("*", f"explode(concat({pairs}, {single})) AS first")
+        .selectExpr("*", f"explode(concat({as_pair}, {alone})) AS first")
         .selectExpr(
             "id",
             "size",
@@ -50,23 +52,16 @@ def _signatures(ranked: DataFrame, threshold: float) -> DataFrame:
             "first != second AS is_pair",
             "size(shared) - position + int(first != second) AS reach",
         )
-        .where(f"reach >= size * {threshold}D")
+        .where(f"reach >= {least_overlap}")
     )
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair (`id_a`, `id_b`) of sets with a `similarity` of at least `threshold`, once.
-
-    `sets` has one row (`id`, `tokens`) per distinct set and is read several times. The filters only
-    discard pairs that cannot match, and the similarity is computed on the tokens themselves.
-    """
-    if not 0.5 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")
-    bound = threshold - 1e-9
-    overlap_share = bound / (1 + bound)
-
-    signatures = cut_lineage(_signatures(_rarest_first(sets), bound))
-    smaller = signatures.where(
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (`id_a`, `id_b`) of different sets that the filters cannot rule out."""
+    lenient = threshold - 1e-9
+    overlap_share = lenient / (1 + lenient)
+    signatures = cut_lineage(_signatures(_rarest_first(sets), lenient))
+    as_smaller = signatures.where(
         f"reach >= 2 * size * {overlap_share}D AND is_pair = (size <= {_PAIRED_UP_TO})"
     )
     can_match = F.expr(f"""
@@ -75,13 +70,33 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         AND a.unshared + b.unshared + bit_count(a.bits ^ b.bits)
             <= (a.size + b.size) * {1 - 2 * overlap_share}D
     """)
-    candidates = smaller.alias("a").join(signatures.alias("b"), can_match)
-    pairs = candidates.selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
+    pairs = as_smaller.alias("a").join(signatures.alias("b"), can_match)
+    return pairs.selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
+
+
+def similar_items(items: DataFrame, threshold: float) -> DataFrame:
+    """Every pair `item_a` < `item_b` whose sets have a `similarity` of at least `threshold`.
+
+    `items` has one row per `item`, with its `tokens` as an array of 64-bit numbers. Items with the
+    same set are searched as one, and items without tokens match nothing.
+    """
+    if not 0.5 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")
+    as_sets = items.select("item", F.sort_array(F.array_distinct("tokens")).alias("tokens"))
+    members = cut_lineage(as_sets.withColumn("id", F.xxhash64("tokens"))).where("size(tokens) > 0")
+
+    shared_sets = members.groupBy("id").count().where("count > 1")
+    pairs = _candidates(members.select("id", "tokens").distinct(), threshold).unionByName(
+        shared_sets.selectExpr("id AS id_a", "id AS id_b")
+    )
     for side in "ab":
-        tokens = sets.selectExpr(f"id AS id_{side}", f"tokens AS tokens_{side}")
-        pairs = lookup(pairs, tokens, [f"id_{side}"], "inner")
+        renamed = members.toDF(*(f"{name}_{side}" for name in members.columns))
+        pairs = lookup(pairs, renamed, [f"id_{side}"], "inner")
 
     overlap = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similarity = overlap / (F.size("tokens_a") + F.size("tokens_b") - overlap)
-    scored = pairs.select("id_a", "id_b", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    scored = with_computed_once(pairs.where("id_a != id_b OR item_a < item_b"), "overlap", overlap)
+    return scored.selectExpr(
+        "least(item_a, item_b) AS item_a",
+        "greatest(item_a, item_b) AS item_b",
+        "overlap / (size(tokens_a) + size(tokens_b) - overlap) AS similarity",
+    ).where(F.col("similarity") >= threshold)

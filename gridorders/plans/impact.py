@@ -14,6 +14,7 @@ from gridorders.functions.numbers import nan_to_null
 from gridorders.functions.text import is_none_of, recode_values
 from gridorders.functions.times import local_time, parse_year_first, year_first_text_since
 from gridorders.operators.joins import lookup_with_default
+from gridorders.operators.rows import with_computed_once
 from gridorders.plans.notes import with_equipment_code
 from gridorders.sources.schemas import TEXT, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
@@ -54,7 +55,7 @@ def selection_rules(config: ReportConfig) -> dict[str, Column]:
 
 def dated_interruptions(interruptions: DataFrame, start: datetime | None = None) -> DataFrame:
     """The rows with a readable date, as `reference_at`; from `start` on if that is given."""
-    dated = interruptions.withColumn("reference_at", interruption_time(interruptions))
+    dated = with_computed_once(interruptions, "reference_at", interruption_time(interruptions))
     if start is None:
         return dated.where("reference_at IS NOT NULL")
     recent = F.col("reference_at") >= local_time(start)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.text import classify_keywords, extract_equipment_code
+from gridorders.operators.rows import with_computed_once
 from gridorders.sources.schemas import VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 
@@ -28,7 +29,7 @@ def with_category(rows: DataFrame, config: ReportConfig) -> DataFrame:
 def with_equipment_code(rows: DataFrame, config: ReportConfig) -> DataFrame:
     """Add `equipment_code`: the first code in `description`, or null."""
     code = extract_equipment_code("description", config.equipment_pattern)
-    return rows.withColumn("equipment_code", code)
+    return with_computed_once(rows, "equipment_code", code)
 
 
 def named_equipment(notes: DataFrame, config: ReportConfig) -> DataFrame:

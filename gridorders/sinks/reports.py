@@ -28,8 +28,17 @@ def logged_stage(name: str) -> Iterator[None]:
     log.info("%s: done in %.1f s", name, time.monotonic() - started)
 
 
+def require_replaceable(spark: SparkSession, folder: str, *partition_by: str) -> None:
+    """Refuse a path that holds anything but an earlier output, so that a typo destroys nothing."""
+    own = ("part-", "_", ".", *(f"{name}=" for name in partition_by))
+    for name in SharedPath(spark, folder).entries():
+        if not name.startswith(own):
+            raise ValueError(f"{folder} holds {name}, which is not part of an earlier output")
+
+
 def sink_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `rows` as Parquet in place of the folder's previous output, and read them back."""
+    require_replaceable(rows.sparkSession, folder, *partition_by)
     rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -80,6 +89,8 @@ def publish_with_marker(
     folder as it is completed.
     """
     require_apart(spark, *outputs, marker_path)
+    for folder in outputs:
+        require_replaceable(spark, folder)
     marker = RefreshMarker(spark, marker_path)
     marker.withdraw()
     written = {}

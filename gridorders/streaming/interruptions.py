@@ -6,10 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from gridorders.functions.times import duration
+from gridorders.operators.joins import lookup
 from gridorders.operators.runs import condense_events, merge_spans
 from gridorders.plans.impact import EQUIPMENT_KEY, qualifying_interruptions
 from gridorders.sources.schemas import ID, NUMBER, TEXT, TIME
+from gridorders.storage import cut_lineage
 from gridorders.streaming.job import StreamingJob
 
 
@@ -27,6 +31,7 @@ class DailyImpact(StreamingJob):
         "max_impact": NUMBER,
     }
     keys = ("calendar_day", "equipment_class")
+    state_partitions = 4
 
     def prepare(self, interruptions: DataFrame) -> DataFrame:
         events = qualifying_interruptions(interruptions, self.config)
@@ -39,6 +44,16 @@ class DailyImpact(StreamingJob):
     def merge(self, batch: DataFrame, version: int) -> None:
         self.table.upsert(version, batch)
 
+    def start(self, interruptions: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with a few state partitions instead of the thousands that a cluster shuffles with."""
+        settings, name = interruptions.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, self.state_partitions)
+        try:
+            return super().start(interruptions, every=every)
+        finally:
+            settings.set(name, usual)
+
 
 class InterruptionBursts(StreamingJob):
     """Equipment that trips again and again, each time within `gap` of the time before.
@@ -63,12 +78,21 @@ class InterruptionBursts(StreamingJob):
         return qualifying_interruptions(interruptions, self.config)
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.rows_matching(batch.select(*EQUIPMENT_KEY))
         counts = F.count("*").alias("interruption_count"), F.sum("impact").alias("net_impact")
-        arrived = condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts)
+        arrived = cut_lineage(condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts))
+        affected = self._runs_in_reach(arrived)
         sums = (F.sum(name).alias(name) for name in ("interruption_count", "net_impact"))
-        runs = merge_spans(stored.unionByName(arrived), EQUIPMENT_KEY, self.gap, *sums)
-        self.table.replace(version, stored, runs)
+        runs = merge_spans(affected.unionByName(arrived), EQUIPMENT_KEY, self.gap, *sums)
+        self.table.replace(version, affected, runs)
+
+    def _runs_in_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored runs that lie close enough in time to be extended by the arrived spans."""
+        reach = arrived.groupBy(*EQUIPMENT_KEY).agg(
+            (F.min("started_at") - duration(self.gap)).alias("earliest"),
+            (F.max("ended_at") + duration(self.gap)).alias("latest"),
+        )
+        stored = lookup(self.table.read(), reach, EQUIPMENT_KEY, "inner")
+        return stored.where("ended_at >= earliest AND started_at <= latest").select(*self.schema)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("interruption_count") >= self.min_interruptions)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gridorders.operators.density import density_clusters
-from gridorders.operators.neighbours import nearest_within, neighbourhoods
+from gridorders.operators.neighbours import merge_coincident, nearest_within, weight_within
 from tests.builders import frame, tuples
 
 COLUMNS = "id bigint, x double, y double, weight bigint"
@@ -33,27 +33,23 @@ def distances(probes, points):
     return np.sqrt((offsets * offsets).sum(axis=2))
 
 
-def test_neighbourhoods(spark, points, max_cell_points):
-    expected = []
-    for (own_id, *_), row in zip(points, distances(points, points)):
-        close = [(far, point) for far, point in zip(row, points) if far <= RADIUS]
-        others = [(far, point[0]) for far, point in close if point[0] != own_id]
-        distance, neighbour = min(others, default=(None, None))
-        expected.append((own_id, sum(point[3] for _, point in close), neighbour, distance))
+def test_weight_within(spark, points, max_cell_points):
+    ids, _, _, weights = zip(*points)
+    expected = zip(ids, (distances(points, points) <= RADIUS) @ np.array(weights))
     rows = frame(spark, COLUMNS, points)
-    assert sorted(tuples(neighbourhoods(rows, rows, RADIUS, max_cell_points))) == sorted(expected)
+    assert sorted(tuples(weight_within(rows, rows, RADIUS, max_cell_points))) == sorted(expected)
 
 
 def test_nearest_within(spark, points, max_cell_points):
-    probes = points[::2]
-    targets = points[1::2] + [(20_000 + copy, 5.0, 5.0, 1) for copy in range(10)]
+    targets = points[::2] + [(20_000 + copy, 5.0, 5.0, 1) for copy in range(10)]
     expected = []
-    for (own_id, *_), row in zip(probes, distances(probes, targets)):
-        distance, neighbour = min(zip(row, (target[0] for target in targets)))
+    for (own_id, *_), row in zip(points, distances(points, targets)):
+        others = ((far, target[0]) for far, target in zip(row, targets) if target[0] != own_id)
+        distance, neighbour = min(others)
         if distance <= RADIUS:
             expected.append((own_id, neighbour, distance))
-    sides = (frame(spark, COLUMNS, rows) for rows in (probes, targets))
-    assert sorted(tuples(nearest_within(*sides, RADIUS, max_cell_points))) == sorted(expected)
+    probes, merged = frame(spark, COLUMNS, points), merge_coincident(frame(spark, COLUMNS, targets))
+    assert sorted(tuples(nearest_within(probes, merged, RADIUS, max_cell_points))) == sorted(expected)
 
 
 def test_density_clusters(spark, points, max_cell_points):

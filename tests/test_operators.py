@@ -15,7 +15,7 @@ from gridorders.operators.joins import flag_membership, lookup, lookup_with_defa
 from gridorders.operators.projection import utm_to_lat_lon
 from gridorders.operators.rows import latest_per_key, repeated_value_rows
 from gridorders.operators.runs import condense_events, merge_spans
-from gridorders.operators.similarity import similar_sets
+from gridorders.operators.similarity import similar_items
 from tests.builders import bag, frame, tuples
 
 START = datetime(2025, 1, 1)
@@ -144,7 +144,9 @@ def test_runs_break_only_beyond_the_gap(spark, chance):
     assert sorted(tuples(merged)) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, chance):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, settings, chance, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     edges = [(node, node + 1) for node in range(3000)]
     edges += [(9000, leaf) for leaf in range(8000, 8500)]
     edges += [(-chance.randrange(1, 400), -chance.randrange(1, 400)) for _ in range(250)]
@@ -167,16 +169,16 @@ def test_the_similarity_join_misses_nothing_at_any_size(spark, chance, threshold
         for _ in range(12):
             kept = original[: size - chance.randint(0, size // 4)]
             sets.add(frozenset(kept + chance.sample(range(400), chance.randint(0, size // 4 + 1))))
-    sets = list(sets)
+    sets = list(sets) + list(sets)[:20]
     rows = frame(spark, "id bigint, text string", enumerate(" ".join(map(str, s)) for s in sets))
-    found = similar_sets(rows.select("id", F.split("text", " ").alias("tokens")), threshold)
+    items = rows.selectExpr("id AS item", "cast(split(text, ' ') AS array<bigint>) AS tokens")
     expected = [
         (a, b, similarity)
         for b in range(len(sets))
         for a in range(b)
         if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    assert sorted((min(a, b), max(a, b), s) for a, b, s in tuples(found)) == sorted(expected)
+    assert sorted(tuples(similar_items(items, threshold))) == sorted(expected)
 
 
 def forward_projection(latitude, longitude, zone):

@@ -13,7 +13,7 @@ from gridorders.plans.loads import interruption_history_load
 from gridorders.plans.orders import orders_newest_first_export
 from gridorders.plans.publishing import Destinations, publish, publish_reports
 from gridorders.quality.validation import order_validation
-from gridorders.sinks.reports import publish_with_marker
+from gridorders.sinks.reports import publish_with_marker, sink_parquet
 from gridorders.sources.schemas import SCHEMAS, SchemaError
 from gridorders.sources.tables import Tables
 from gridorders.storage import cut_lineage, shared_folder
@@ -87,6 +87,14 @@ def test_a_file_with_content_is_never_taken_for_the_marker(spark, tmp_path):
     assert precious.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt, which is not part of an earlier output"):
+        sink_parquet(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_overlapping_outputs_are_refused(spark, tmp_path):
     nested = Destinations(f"{tmp_path}/a", f"{tmp_path}/a/b", f"{tmp_path}/refresh")
     with pytest.raises(ValueError, match="overlap"):
