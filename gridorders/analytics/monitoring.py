@@ -17,7 +17,7 @@ from gridorders.plans.impact import (
     recent_impact_by_code,
     with_net_impact,
 )
-from gridorders.plans.network import current_memberships
+from gridorders.plans.network import units_per_area
 from gridorders.plans.notes import with_category, with_equipment_code
 from gridorders.plans.orders import is_open
 from gridorders.sources.tables import Sources, Tables
@@ -43,9 +43,8 @@ def area_scorecard(
         F.count("equipment_code").alias("equipment_count"),
         sum_or_zero("net_impact").alias("equipment_impact"),
     )
-    units = current_memberships(tables).distinct().groupBy("area_id").agg(F.count("*").alias("units"))
     marked = mark_critical_areas(per_area, tables["area_status"], config)
-    return marked.join(units, "area_id", "left").select(
+    return marked.join(units_per_area(tables), "area_id", "left").select(
         "area_id",
         "area_label",
         "critical_area",
@@ -53,8 +52,8 @@ def area_scorecard(
         "open_count",
         "equipment_count",
         "equipment_impact",
-        F.coalesce("units", F.lit(0)).alias("unit_count"),
-        (1000 * F.col("order_count") / F.col("units")).alias("orders_per_1000_units"),
+        F.coalesce("unit_count", F.lit(0)).alias("unit_count"),
+        (1000 * F.col("order_count") / F.col("unit_count")).alias("orders_per_1000_units"),
     )
 
 

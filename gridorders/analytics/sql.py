@@ -283,3 +283,13 @@ NEAR_DUPLICATE_DESCRIPTIONS = f"""
            count(*) / (a.size + b.size - count(*)) AS similarity
     FROM phrases a JOIN phrases b ON a.phrase = b.phrase AND a.description < b.description
     GROUP BY a.description, b.description, a.size, b.size HAVING similarity >= 0.8"""
+
+MAJOR_EVENT_DAYS = f"""
+    SELECT *, exp(avg(ln(net_impact)) OVER () + 2.5 * stddev(ln(net_impact)) OVER ()) AS threshold,
+           (SELECT count(*) FROM {shared.CURRENT_ORDERS}
+            WHERE created_at::DATE = calendar_day) AS orders_created
+    FROM (SELECT reference_at::DATE AS calendar_day, count(*) AS interruption_count,
+                 sum(impact) AS net_impact
+          FROM {shared.QUALIFYING} GROUP BY ALL
+          HAVING net_impact > 0 AND calendar_day <= {shared.AS_OF})
+    QUALIFY net_impact > threshold"""

@@ -45,6 +45,12 @@ def equals_ignoring_case(text: Column, expected: str) -> Column:
     return F.coalesce(matches, F.lit(False))
 
 
+def bare_letters(text: Column) -> Column:
+    """The text's letters in lower case and without Portuguese accents; all else is dropped."""
+    unaccented = F.translate(F.lower(text), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
+    return F.regexp_replace(unaccented, "[^a-z]", "")
+
+
 def format_area_label(name: Column, area_id: Column, critical: Column, suffix: str) -> Column:
     """'name (id)', followed by `suffix` for a critical area; null without a name or an id."""
     ending = F.when(critical, f"){suffix}").otherwise(")")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ def _with_terms(notes: DataFrame) -> DataFrame:
 def train_category_model(examples: DataFrame, config: ReportConfig) -> PipelineModel:
     """Fit naive Bayes to rows of `description` and `category`, weighing all categories equally.
 
+    Texts are scaled to unit length, which keeps a long one from yielding a false certainty.
     Each category also gets one blank example, so that it exists even if no order has used it yet.
     """
     labels = list(dict.fromkeys([config.default_category, *dict(config.category_rules).values()]))
@@ -41,7 +42,8 @@ def train_category_model(examples: DataFrame, config: ReportConfig) -> PipelineM
     index = (F.array_position(F.lit(labels), F.col("category")) - 1).cast("int")
     training = complete.withColumns({"label": index, "weight": F.lit(weights)[index]})
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True),
+        HashingTF(inputCol="terms", outputCol="presence", numFeatures=1 << 15, binary=True),
+        Normalizer(inputCol="presence", outputCol="features"),
         NaiveBayes(weightCol="weight"),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
     ]

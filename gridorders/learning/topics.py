@@ -10,35 +10,33 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.text import plain_words, without_hashtags, word_pairs
 from gridorders.operators.joins import lookup
-from gridorders.operators.rows import top_per_key
 from gridorders.plans.notes import is_uncategorised
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import cut_lineage
 
 UNSPECIFIC_TOPIC, UNSPECIFIC_NAME = 0, "no specific problem named"
 
-_ACTIONS = 50
-_PHRASES_PER_NAME = 5
+# How many of the commonest actions make up a profile, and how many phrases may found a topic.
+_ACTIONS, _FOUNDING_PHRASES = 50, 500
 
 
 def _problem_phrases(texts: DataFrame) -> DataFrame:
-    """The phrases that foretell the crew's action, with their `uses`, `strength` and `features`.
+    """The phrases that foretell the crew's action, with their `uses`, `strength` and `actions`.
 
     `strength` is an unbiased estimate of the chi-squared divergence between the actions after the
     phrase and all actions. It must exceed 1 by three times what chance alone would give.
     """
     common = texts.where("action != ''").groupBy("action").count()
-    actions = dict(common.orderBy(F.desc("count"), "action").take(_ACTIONS)) or {"": 1}
-    shares = F.lit([count / sum(actions.values()) for count in actions.values()])
-    action_no = F.array_position(F.lit(list(actions)), F.col("action")).cast("int")
+    totals = dict(common.orderBy(F.desc("count"), "action").take(_ACTIONS)) or {"": 1}
+    shares = F.lit([count / sum(totals.values()) for count in totals.values()])
+    action_no = F.array_position(F.lit(list(totals)), F.col("action")).cast("int")
     observed = texts.select(action_no.alias("action_no"), F.explode("phrases").alias("phrase"))
     together = observed.where("action_no > 0").groupBy("phrase", "action_no").count()
 
@@ -49,50 +47,110 @@ def _problem_phrases(texts: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("action_no", "count"))).alias("counts"),
     )
     strength = F.try_divide("agreement", uses * (uses - 1)) - 1
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(len(actions))),
-        lambda number: F.sqrt(F.coalesce(F.col("counts")[number], F.lit(0)) / uses),
-    )
-    return per_phrase.where(strength > 1 + 3 * math.sqrt(2 * len(actions)) / uses).where(uses >= 5).select(
-        "phrase", "uses", strength.alias("strength"), array_to_vector(profile).alias("features")
+    chance = math.sqrt(2 * len(totals)) / uses
+    actions = f"transform(sequence(1, {len(totals)}), number -> coalesce(counts[number], 0))"
+    return per_phrase.where((uses >= 5) & (strength > 1 + 3 * chance)).select(
+        "phrase", "uses", strength.alias("strength"), F.expr(actions).alias("actions")
     )
 
 
-def _with_topics(phrases: DataFrame, count: int) -> DataFrame:
-    """Cluster the phrases by their actions into at most `count` topics, numbered from 1."""
-    if phrases.isEmpty():
-        return phrases.withColumn("topic_id", F.lit(UNSPECIFIC_TOPIC)).drop("features")
-    model = KMeans(k=count, weightCol="uses", initSteps=3, maxIter=10, seed=1).fit(phrases)
-    return model.transform(phrases).selectExpr("phrase", "uses", "strength", "prediction + 1 AS topic_id")
+def _mixes(actions: np.ndarray) -> np.ndarray:
+    return actions / actions.sum(axis=-1, keepdims=True)
+
+
+def _found_topics(actions: np.ndarray, min_affinity: float, min_share: float) -> np.ndarray:
+    """Each topic's mix of actions, largest topic first, from one row of counts per phrase.
+
+    Phrase after phrase joins the closest topic or starts a new one. Closeness is the Bhattacharyya
+    coefficient: 1 for the same mix of actions, 0 for mixes with none in common.
+    """
+    topics = actions[:1].copy()
+    for counts in actions[1:]:
+        affinities = np.sqrt(_mixes(topics) * _mixes(counts)).sum(axis=1)
+        if affinities.max() >= min_affinity:
+            topics[affinities.argmax()] += counts
+        else:
+            topics = np.vstack([topics, counts])
+    sizes = topics.sum(axis=1)
+    recurring = [index for index in np.argsort(-sizes) if sizes[index] >= min_share * sizes.max()]
+    return _mixes(topics[recurring])
+
+
+def _name(phrases: dict[str, float], wordings: int = 3) -> str:
+    """A topic's commonest wordings, pieced together from overlapping phrases that are as frequent."""
+    uses = {tuple(phrase.split()): count for phrase, count in phrases.items()}
+    found = []
+    while uses and len(found) < wordings:
+        wording = max(uses, key=uses.get)
+        least = 0.9 * uses.pop(wording)
+        while fitting := [
+            (first, second)
+            for (first, second), count in uses.items()
+            if count >= least and (first == wording[-1] or second == wording[0])
+        ]:
+            first, second = max(fitting, key=uses.get)
+            wording = (*wording, second) if first == wording[-1] else (first, *wording)
+            del uses[first, second]
+        found.append(" ".join(wording))
+    return "; ".join(found)
+
+
+def _topics(phrases: DataFrame, min_affinity: float, min_share: float) -> tuple[list, list[str]]:
+    """The topics' mixes of actions and their names, as the commonest problem phrases give them."""
+    founding = phrases.orderBy(F.desc("uses"), "phrase").take(_FOUNDING_PHRASES)
+    if not founding:
+        return [], []
+    actions = np.array([row.actions for row in founding], dtype=float)
+    mixes = _found_topics(actions, min_affinity, min_share)
+    closest = (np.sqrt(actions) @ np.sqrt(mixes).T).argmax(axis=1)
+    names = [
+        _name({row.phrase: row.uses for row, own in zip(founding, closest) if own == topic})
+        for topic in range(len(mixes))
+    ]
+    return mixes.tolist(), names
+
+
+def _with_closest_topic(phrases: DataFrame, mixes: list[list[float]]) -> DataFrame:
+    """Add the `topic_id`, counted from 1, whose actions are most like those of the phrase."""
+    affinities = F.expr(f"""transform(
+        from_json('{mixes}', 'array<array<double>>'),
+        mix -> aggregate(zip_with(mix, actions, (p, q) -> sqrt(p * q)), 0D, (sum, x) -> sum + x)
+    )""")
+    return phrases.withColumn("affinities", affinities).selectExpr(
+        "phrase", "strength", "int(array_position(affinities, array_max(affinities))) AS topic_id"
+    )
 
 
 def description_topics(
-    spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, count: int = 12
+    spark: SparkSession,
+    sources: Sources,
+    config: ReportConfig = YEAR_END_2025,
+    min_affinity: float = 0.7,
+    min_share: float = 0.05,
 ) -> DataFrame:
-    """One row per order with an uncategorised description: its kind of problem.
+    """The kind of problem of every order that has an uncategorised description.
 
-    `topic_terms` are the topic's most telling phrases, and `confidence` is the share of the order's
-    evidence that points to it. Orders that name no problem go to topic 0, with confidence 0.
+    The number of topics follows from the data; a higher `min_affinity` gives more and finer ones.
+    A topic smaller than `min_share` of the largest is taken for noise and joins its closest.
+    `confidence` is the share of the order's evidence that points to its topic. Orders that name no
+    problem go to topic 0, with confidence 0. An order needs no execution note to be assigned.
     """
     notes = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
-    worded = notes.drop("cpu", "gen").distinct().select(
+    worded = notes.select("order_no", "description", "execution_note").distinct().select(
         "order_no",
         plain_words(without_hashtags("description")).alias("phrases"),
         F.array_join(F.slice(plain_words("execution_note"), 1, 2), " ").alias("action"),
     )
     texts = cut_lineage(worded.withColumn("phrases", word_pairs(F.col("phrases"))))
-    phrases = _with_topics(cut_lineage(_problem_phrases(texts)), count)
-
-    most_telling = [F.desc(F.col("uses") * F.col("strength")), "phrase"]
-    leading = top_per_key(phrases, ["topic_id"], most_telling, _PHRASES_PER_NAME, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "phrase")))["phrase"]
-    names = leading.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("topic_terms"))
+    phrases = cut_lineage(_problem_phrases(texts))
+    mixes, names = _topics(phrases, min_affinity, min_share)
 
-    evidence = lookup(texts.select("order_no", F.explode_outer("phrases").alias("phrase")), phrases, ["phrase"])
+    mentions = texts.select("order_no", F.explode_outer("phrases").alias("phrase"))
+    evidence = lookup(mentions, _with_closest_topic(phrases, mixes), ["phrase"])
     votes = evidence.groupBy("order_no", "topic_id").agg(F.sum(F.ceil("strength")).alias("votes"))
-    chosen = votes.groupBy("order_no").agg(
-        F.max(F.struct("votes", "topic_id"))["topic_id"].alias("topic_id"),
-        (F.max("votes") / F.sum("votes")).alias("confidence"),
+    winner = F.coalesce(F.max(F.struct("votes", "topic_id"))["topic_id"], F.lit(UNSPECIFIC_TOPIC))
+    return votes.groupBy("order_no").agg(
+        winner.alias("topic_id"),
+        F.lit([UNSPECIFIC_NAME, *names])[winner].alias("topic_terms"),
+        F.coalesce(F.max("votes") / F.sum("votes"), F.lit(0.0)).alias("confidence"),
     )
-    named = lookup(chosen, names, ["topic_id"]).select("order_no", "topic_id", "topic_terms", "confidence")
-    return named.fillna({"topic_id": UNSPECIFIC_TOPIC, "topic_terms": UNSPECIFIC_NAME, "confidence": 0.0})

@@ -32,6 +32,12 @@ def current_memberships(tables: Tables) -> DataFrame:
     return tables["unit_areas"].where("valid_to IS NULL").select("unit_id", "area_id")
 
 
+def units_per_area(tables: Tables) -> DataFrame:
+    """The `unit_count` of each area that has current members."""
+    members = current_memberships(tables).distinct()
+    return members.groupBy("area_id").agg(F.count("*").alias("unit_count"))
+
+
 def usable_poles(tables: Tables) -> DataFrame:
     """The rows of the pole register that distances can be measured from."""
     x, y = (F.col(axis) for axis in POSITION)

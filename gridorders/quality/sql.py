@@ -190,3 +190,36 @@ HASHTAG_CENSUS = f"""
     FROM (SELECT *, unnest(regexp_extract_all(description, '#[A-Za-z0-9]+')) AS hashtag
           FROM order_notes)
     GROUP BY hashtag"""
+
+POLE_POSITION_AUDIT = f"""
+    WITH centre AS (
+        SELECT median(least(floor(easting / 1000), 10000)) * 1000 AS x,
+               median(least(floor(northing / 1000), 10000)) * 1000 AS y
+        FROM poles WHERE isfinite(easting + northing) AND easting > 0 AND northing > 0
+    )
+    SELECT DISTINCT pole_id, easting, northing,
+           CASE WHEN isfinite(easting + northing) IS NOT TRUE THEN 'missing'
+                WHEN least(easting, northing) <= 0 THEN 'zero'
+                WHEN (easting - x) ** 2 + (northing - y) ** 2 <= 1e12 THEN NULL
+                WHEN (easting - x) ** 2 + (northing * 10 - y) ** 2 <= 1e12 THEN 'dropped_digit'
+                ELSE 'remote' END AS problem,
+           CASE WHEN problem = 'dropped_digit' THEN northing * 10 END AS suggested_northing,
+           (SELECT count(*) FROM consumer_units u WHERE u.pole_id = p.pole_id) AS unit_count
+    FROM {shared.ACTIVE_POLES} p, centre WHERE problem IS NOT NULL"""
+
+AREA_SHEET_AUDIT = f"""
+    WITH meant_critical AS (
+        SELECT DISTINCT s.area_id AS typed_id, area_name, status,
+               {shared.whole_number("s.area_id")} AS area_id
+        FROM area_status s
+        WHERE regexp_replace(strip_accents(lower(status)), '[^a-z]', '', 'g') = 'forcatarefa'
+    ), counted AS (
+        SELECT typed_id, area_name, status, area_id, count(DISTINCT unit_id) AS unit_count
+        FROM meant_critical LEFT JOIN {shared.MEMBERSHIPS} USING (area_id) GROUP BY ALL
+    ), judged AS (
+        SELECT *, CASE WHEN area_id IS NULL THEN 'unreadable_id'
+                       WHEN unit_count = 0 THEN 'empty_area'
+                       WHEN {shared.CRITICAL_FLAG} = 'NÃO' THEN 'misspelt_status' END AS problem
+        FROM counted
+    )
+    FROM judged WHERE problem IS NOT NULL"""

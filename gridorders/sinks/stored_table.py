@@ -125,9 +125,10 @@ class StoredTable:
         if len(parts) == 1:
             return bulk
         changes = restrict(self._scan(parts[1:]))
+        changed_keys = changes.select(*self._keys)
+        unchanged = lookup(bulk, changed_keys, self._keys, "left_anti", match_nulls=True)
         if len(parts) > 2:
             changes = latest_per_key(changes, self._keys, ["_version"])
-        unchanged = lookup(bulk, changes.select(*self._keys), self._keys, "left_anti", True)
         return unchanged.unionByName(changes)
 
     def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:

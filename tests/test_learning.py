@@ -206,7 +206,7 @@ def test_topics_follow_the_problem_and_not_the_caller_or_the_address(spark):
         truth[number] = None if vague else action
     odd = [{"order_no": 1, "description": ""}, {"order_no": 901}, {"order_no": 902, "description": "#GML"}]
 
-    topics = tuples(description_topics(spark, sources(spark, order_notes=notes + odd), count=3))
+    topics = tuples(description_topics(spark, sources(spark, order_notes=notes + odd)))
     assert sorted(number for number, *_ in topics) == sorted(truth)
     pairs = {(truth[number], topic) for number, topic, *_ in topics}
     assert len(pairs) == len({topic for _, topic in pairs}) == 4 and (None, UNSPECIFIC_TOPIC) in pairs
