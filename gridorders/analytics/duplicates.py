@@ -70,7 +70,9 @@ def duplicate_order_clusters(
     tables = Tables(spark, sources)
     orders = tables["service_orders"]
     described = with_equipment_code(tables["order_notes"].dropna(subset=["description"]), config)
-    notes = described.select(*VERSION_KEY, "equipment_code", fingerprint("description").alias("text"))
+    notes = described.select(
+        *VERSION_KEY, "equipment_code", fingerprint("description").alias("text")
+    )
     traits = lookup(notes, orders.select(*VERSION_KEY, "unit_id").distinct(), VERSION_KEY, "inner")
 
     # The code comes from the text, so equal texts with a code already agree in two traits.
@@ -92,6 +94,9 @@ def duplicate_order_clusters(
     sized = lookup(linked, linked.groupBy("component").count(), ["component"])
 
     every_order = orders.select("order_no").distinct()
-    return every_order.join(sized.withColumnRenamed("node", "order_no"), "order_no", "left").selectExpr(
-        "order_no", "coalesce(component, order_no) AS cluster_id", "coalesce(count, 1) AS cluster_size"
+    placed = every_order.join(sized.withColumnRenamed("node", "order_no"), "order_no", "left")
+    return placed.select(
+        "order_no",
+        F.coalesce("component", "order_no").alias("cluster_id"),
+        F.coalesce("count", F.lit(1)).alias("cluster_size"),
     )

@@ -34,7 +34,9 @@ _INPUTS = ("service_orders", "order_notes", "interruptions")
 
 def _equipment_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     """One row per current order and equipment code that it names."""
-    orders = current_orders(tables["service_orders"]).select("order_no", "created_at", "concluded_at")
+    orders = current_orders(tables["service_orders"]).select(
+        "order_no", "created_at", "concluded_at"
+    )
     return named_equipment(tables["order_notes"], config).join(orders, "order_no")
 
 
@@ -71,7 +73,7 @@ def unattended_equipment(
 def impact_at_order_time(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Each order's equipment impact over the window before its creation, instead of before today."""
+    """Each order's equipment impact in the window before its creation, instead of before today."""
     tables = Tables(spark, sources).check(*_INPUTS)
     orders = _equipment_orders(tables, config).select("order_no", "equipment_code", "created_at")
     figures = _figures_by_class()
@@ -104,10 +106,12 @@ def impact_at_order_time(
 def impact_before_after_service(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Whether work helped: the equipment's interruptions in the days before and after a conclusion."""
+    """Whether work helped: the equipment's interruptions before and after each conclusion."""
     tables = Tables(spark, sources).check(*_INPUTS)
     concluded = _equipment_orders(tables, config).where(~is_open())
-    orders = cut_lineage(concluded.selectExpr("order_no", "equipment_code", "date(concluded_at) AS day"))
+    orders = cut_lineage(
+        concluded.selectExpr("order_no", "equipment_code", "date(concluded_at) AS day")
+    )
     figures = _figures_by_class()
     events = qualifying_interruptions(tables["interruptions"], config).withColumns(
         {**figures, "day": F.to_date("reference_at")}
@@ -169,7 +173,7 @@ def rolling_equipment_impact(
 def equipment_impact_pareto(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """All equipment of each class ranked by recent impact, with the cumulative share of the class."""
+    """The equipment of each class ranked by recent impact, with its cumulative share."""
     totals = recent_totals(Tables(spark, sources)["interruptions"], config).where("net_impact > 0")
     ranked = scan_in_order(
         totals.selectExpr(*EQUIPMENT_KEY, "net_impact", "1 AS piece"),

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, for figures whose exact value is not worth a full shuffle."""
+"""Estimates from fixed-size summaries, where the exact figure is not worth a full shuffle."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def units_by_period(sketches: DataFrame) -> DataFrame:
 def approx_requesting_units(
     spark: SparkSession, sources: Sources, output: str | None = None
 ) -> DataFrame:
-    """Store the monthly sketches, and estimate from them the units with orders per month and in all."""
+    """The units with orders per region, by month and in all, estimated from stored sketches."""
     sketches = monthly_unit_sketches(Tables(spark, sources))
     stored = sink_parquet(sketches, output or work_folder(spark, "unit-sketches"))
     periods = F.explode(F.array(month_name("month_start"), F.lit("all")))
@@ -49,7 +49,9 @@ def approx_requesting_units(
 def approx_travel_quantiles(spark: SparkSession, sources: Sources) -> DataFrame:
     """Typical and extreme travel distances per crew type and month."""
     visits = Tables(spark, sources)["dispatches"].select(
-        "crew_type", month_start("service_started_at").alias("month_start"), measured_km().alias("km")
+        "crew_type",
+        month_start("service_started_at").alias("month_start"),
+        measured_km().alias("km"),
     )
     quantiles = F.percentile_approx("km", list(TRAVEL_QUANTILES.values()), QUANTILE_ACCURACY)
     return visits.dropna(subset=["month_start", "km"]).groupBy("crew_type", "month_start").agg(

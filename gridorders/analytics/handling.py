@@ -40,7 +40,7 @@ def crew_monthly_workload(spark: SparkSession, sources: Sources) -> DataFrame:
 def org_unit_handoffs(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """How orders pass from the organisational unit that opened them to the one that last updated them."""
+    """How orders pass from the staff unit that opened them to the one that last updated them."""
     tables = Tables(spark, sources)
     units = staff_directory(tables["employees"]).groupBy("employee_no").agg(F.min("org_unit"))
     orders = current_orders(tables["service_orders"])
@@ -57,7 +57,9 @@ def org_unit_handoffs(
 def conclusion_mix(spark: SparkSession, sources: Sources) -> DataFrame:
     """How the concluded orders of each subtype ended, and how many visits each outcome took."""
     tables = Tables(spark, sources).check("service_orders", "dispatches", "code_lists")
-    visits = distinct_visits(tables["dispatches"]).groupBy("order_no").agg(F.count("*").alias("visits"))
+    visits = distinct_visits(tables["dispatches"]).groupBy("order_no").agg(
+        F.count("*").alias("visits")
+    )
     outcomes = (
         current_orders(tables["service_orders"])
         .where(~is_open())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
 from gridorders.functions.times import calendar_day, month_start
-from gridorders.operators.joins import lookup
 from gridorders.operators.rows import top_per_key
 from gridorders.plans.areas import mark_critical_areas
 from gridorders.plans.extract import EXTRACT_INPUTS, build_extract

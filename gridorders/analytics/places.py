@@ -47,9 +47,12 @@ def order_density_grid(
 
 
 def nearby_open_orders(
-    spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, metres: float = 500.0
+    spark: SparkSession,
+    sources: Sources,
+    config: ReportConfig = YEAR_END_2025,
+    metres: float = 500.0,
 ) -> DataFrame:
-    """For each open order, how many others could be served on the same trip, and the nearest one."""
+    """For each open order, how many others the same trip could serve, and the nearest one."""
     orders = _on_the_plane(positioned_orders(Tables(spark, sources), config).where(is_open()))
     runners_up = top_per_key(orders, _SPOT, ["order_no"], 2, "place").where("place = 2")
     second_ids = runners_up.selectExpr(*_SPOT, "order_no AS second_id")
@@ -68,7 +71,10 @@ def nearby_open_orders(
 
 
 def nearest_active_pole(
-    spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, metres: float = 500.0
+    spark: SparkSession,
+    sources: Sources,
+    config: ReportConfig = YEAR_END_2025,
+    metres: float = 500.0,
 ) -> DataFrame:
     """A nearby active pole for each unit that drops off the map because its own is inactive."""
     tables = Tables(spark, sources)

@@ -163,7 +163,7 @@ IMPACT_AT_ORDER_TIME = f"""
             ON q.equipment_code = o.equipment_code
            AND reference_at >= created_at - INTERVAL 90 DAY AND reference_at < created_at
           WHERE created_at IS NOT NULL GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY order_no, equipment_code ORDER BY equipment_class) = 1"""
+    QUALIFY rank() OVER (PARTITION BY order_no, equipment_code ORDER BY equipment_class) = 1"""
 
 IMPACT_BEFORE_AFTER_SERVICE = f"""
     SELECT order_no, equipment_code, equipment_class, concluded_at::DATE AS concluded_on,
@@ -258,7 +258,8 @@ DUPLICATE_ORDER_CLUSTERS = f"""
         UNION SELECT x.order_no, y.order_no FROM traits x JOIN traits y USING (unit_id, code)
         UNION SELECT x.order_no, y.order_no FROM traits x JOIN traits y USING (description, code)
     )
-    SELECT node AS order_no, origin AS cluster_id, count(*) OVER (PARTITION BY origin) AS cluster_size
+    SELECT node AS order_no, origin AS cluster_id,
+           count(*) OVER (PARTITION BY origin) AS cluster_size
     FROM {_least_reachable("links")}"""
 
 REPEATED_DESCRIPTION_GROUPS = """
@@ -290,6 +291,6 @@ MAJOR_EVENT_DAYS = f"""
             WHERE created_at::DATE = calendar_day) AS orders_created
     FROM (SELECT reference_at::DATE AS calendar_day, count(*) AS interruption_count,
                  sum(impact) AS net_impact
-          FROM {shared.QUALIFYING} GROUP BY ALL
-          HAVING net_impact > 0 AND calendar_day <= {shared.AS_OF})
+          FROM {shared.QUALIFYING} WHERE reference_at < TIMESTAMP '2026-01-01'
+          GROUP BY calendar_day HAVING net_impact > 0)
     QUALIFY net_impact > threshold"""

@@ -42,7 +42,7 @@ def territory_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def turnaround_percentiles(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Hours from creation to conclusion per region and subtype: mean, exact quantiles and maximum."""
+    """Hours from creation to conclusion per region and subtype, with exact quantiles."""
     orders = current_orders_with_locality(Tables(spark, sources))
     group = ["region_code", "subtype"]
     hours = orders.select(*group, turnaround_hours().alias("hours"))
@@ -59,7 +59,7 @@ def turnaround_percentiles(spark: SparkSession, sources: Sources) -> DataFrame:
 def daily_backlog(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Each district's opened, concluded and outstanding orders, from the start date to the as-of day."""
+    """Each district's opened, concluded and outstanding orders on every day since the start."""
     first, last = config.since, config.as_of.date()
     orders = current_orders_with_locality(Tables(spark, sources)).where(
         "created_at IS NOT NULL AND (concluded_at IS NULL OR concluded_at >= created_at)"

@@ -23,7 +23,7 @@ class ReportConfig:
     utm_zone: int = 22
     southern_hemisphere: bool = True
 
-    # Descriptions: the shape of an equipment code, and (keyword, programme) rules in priority order.
+    # Descriptions: the shape of an equipment code, and (keyword, programme) rules by priority.
     equipment_pattern: str = r"8\p{Nd}{4}[A-Za-z0-9]{5}"
     category_rules: tuple[tuple[str, str], ...] = (("#GML", "#GML"), ("#VCQSD", "#VCQSD"))
     default_category: str = "OUTROS"

@@ -49,9 +49,9 @@ class ImpactWindow:
         """Move the totals to `as_of` and return each one's previous and new value.
 
         `arrivals` are the interruptions delivered since the last advance, `earlier` those before.
-        Arrivals are added to the stored totals. A total that loses its oldest interruption is summed
-        again from `earlier`, because subtracting would let floating-point error build up over the
-        years. Advancing to the stored time again changes nothing.
+        Arrivals are added to the stored totals. A total that loses its oldest interruption is
+        summed again from `earlier`, because subtracting would let floating-point error build up
+        over the years. Advancing to the stored time again changes nothing.
         """
         start = replace(self._config, as_of=as_of).impact_start
         stored = self.table.read()
@@ -65,7 +65,9 @@ class ImpactWindow:
                 "reference_at AS oldest_at",
             )
 
-        remaining = lookup(contributions(earlier), stored.where(expires), EQUIPMENT_KEY, "left_semi")
+        remaining = lookup(
+            contributions(earlier), stored.where(expires), EQUIPMENT_KEY, "left_semi"
+        )
         parts = stack([stored.where(~expires), remaining, contributions(arrivals)])
         totals = parts.groupBy(*EQUIPMENT_KEY).agg(
             F.sum("interruption_count").alias("interruption_count"),
@@ -79,5 +81,7 @@ class ImpactWindow:
 def _movements(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(*EQUIPMENT_KEY, "net_impact AS previous_impact")
     both = old.join(after.select(*EQUIPMENT_KEY, "net_impact"), list(EQUIPMENT_KEY), "full")
-    kinds = [(F.col("previous_impact").isNull(), "added"), (F.col("net_impact").isNull(), "expired")]
+    kinds = [
+        (F.col("previous_impact").isNull(), "added"), (F.col("net_impact").isNull(), "expired")
+    ]
     return both.withColumn("change_kind", first_that_applies(kinds, "kept"))

@@ -17,7 +17,9 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (import_module(f"gridorders.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            for name, function in inspect.getmembers(
+                import_module(module.name), inspect.isfunction
+            ):
                 leading = list(inspect.signature(function).parameters)[:2]
                 if leading == ["spark", "sources"] and not name.startswith("_"):
                     jobs[name] = function

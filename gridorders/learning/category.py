@@ -53,7 +53,9 @@ def train_category_model(examples: DataFrame, config: ReportConfig) -> PipelineM
 def suggest_categories(model: PipelineModel, notes: DataFrame) -> DataFrame:
     """Add `predicted_category` and its probability, `confidence`, to rows with a `description`."""
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(_with_terms(notes)).select(*notes.columns, "predicted_category", confidence)
+    return model.transform(_with_terms(notes)).select(
+        *notes.columns, "predicted_category", confidence
+    )
 
 
 def learn_order_category(
@@ -63,13 +65,15 @@ def learn_order_category(
     cutoff: date = date(2025, 10, 1),
     output: str | None = None,
 ) -> DataFrame:
-    """Learn each programme's wording before `cutoff`, save the model, and score the later orders."""
+    """Learn each programme's wording before `cutoff`, save the model, and score later orders."""
     tables = Tables(spark, sources)
     first_created = tables["service_orders"].groupBy("order_no").agg(
         (F.min("created_at") < local_time(cutoff)).alias("is_past")
     )
     texts = tables["order_notes"].select("order_no", "description").dropna().distinct()
-    examples = with_category(cut_lineage(lookup(texts, first_created, ["order_no"], "inner")), config)
+    examples = with_category(
+        cut_lineage(lookup(texts, first_created, ["order_no"], "inner")), config
+    )
     model = train_category_model(examples.where("is_past"), config)
     model.save(output or work_folder(spark, "category-model"))
     return suggest_categories(model, examples.where("NOT is_past").drop("is_past"))

@@ -23,7 +23,7 @@ _FEATURES = (*LOOKBACKS, "total_count", "quiet_days")
 
 
 def equipment_records(events: DataFrame, *months: date) -> DataFrame:
-    """Each code's record before each `month`, given by its first day, and whether it `failed` in it."""
+    """Each code's record before each `month`, given by its first day, and if it then `failed`."""
     age = F.datediff("month", F.to_date("reference_at"))
     in_month = (age <= 0) & (F.to_date("reference_at") < F.add_months("month", 1))
     seen_from = events.withColumn("month", F.explode(F.array(*map(calendar_day, months))))
@@ -42,7 +42,7 @@ def _features() -> Column:
 
 
 def train_risk_model(records: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. A blank record of each outcome keeps it defined on a thin history."""
+    """Fit a logistic regression. A blank record of each outcome keeps it defined on thin data."""
     examples = with_placeholders(records, "failed", [False, True])
     training = examples.select(_features(), F.col("failed").cast("double").alias("label"))
     return Pipeline(stages=[LogisticRegression(regParam=0.01, tol=1e-4)]).fit(training)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -95,12 +97,13 @@ def choose_sites(spots: DataFrame, count: int) -> list[Site]:
 def crew_base_sites(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, count: int = 20
 ) -> DataFrame:
-    """Sites that keep the squared distance to the orders small, with the orders that each serves."""
+    """Sites that keep the squared distance to the orders small, with the orders each serves."""
     orders = positioned_orders(Tables(spark, sources), config)
     spots = cut_lineage(orders.groupBy(*POSITION).agg(F.count("*").alias("orders")))
     sites = choose_sites(spots, count)
+    listed = F.from_json(F.lit(json.dumps(sites)), "array<array<double>>")
     coordinates = (
-        F.element_at(F.lit([site[index] for site in sites]), F.col("site_no")).cast("double").alias(axis)
+        F.element_at(listed, F.col("site_no"))[index].alias(axis)
         for index, axis in enumerate(POSITION)
     )
     return _assigned(spots, sites).groupBy("site_no").agg(

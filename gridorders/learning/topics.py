@@ -9,6 +9,7 @@ of words for text classification" (SIGIR 1998), and each order joins the cluster
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +78,17 @@ def _found_topics(actions: np.ndarray, min_affinity: float, min_share: float) ->
 
 
 def _name(phrases: dict[str, float], wordings: int = 3) -> str:
-    """A topic's commonest wordings, pieced together from overlapping phrases that are as frequent."""
-    uses = {tuple(phrase.split()): count for phrase, count in phrases.items()}
+    """A topic's commonest wordings, pieced together from overlapping phrases.
+
+    A word that ends many different phrases merely leads on to the address and is left out.
+    """
+    pairs = {tuple(phrase.split()): count for phrase, count in phrases.items()}
+    endings = Counter(second for _, second in pairs)
+    uses = {pair: count for pair, count in pairs.items() if endings[pair[1]] < 3} or pairs
     found = []
     while uses and len(found) < wordings:
         wording = max(uses, key=uses.get)
-        least = 0.9 * uses.pop(wording)
+        least = uses.pop(wording) / 3
         while fitting := [
             (first, second)
             for (first, second), count in uses.items()

@@ -36,7 +36,9 @@ def train_turnaround_model(orders: DataFrame) -> PipelineModel:
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1000),
         LinearRegression(solver="normal", regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(examples.select("traits", F.log1p("actual_hours").alias("label")))
+    return Pipeline(stages=stages).fit(
+        examples.select("traits", F.log1p("actual_hours").alias("label"))
+    )
 
 
 def predict_turnaround(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -46,12 +48,17 @@ def predict_turnaround(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 
 def learn_order_turnaround(
-    spark: SparkSession, sources: Sources, cutoff: date = date(2025, 10, 1), output: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    cutoff: date = date(2025, 10, 1),
+    output: str | None = None,
 ) -> DataFrame:
-    """Learn from orders concluded before `cutoff`, save the model, and predict those created since."""
+    """Learn turnarounds concluded before `cutoff`, save the model, and predict newer orders."""
     located = current_orders_with_locality(Tables(spark, sources))
     needed = ("order_type", "subtype", "region_code", "district_code", "created_at", "concluded_at")
-    orders = cut_lineage(located.select("order_no", *needed, turnaround_hours().alias("actual_hours")))
+    orders = cut_lineage(
+        located.select("order_no", *needed, turnaround_hours().alias("actual_hours"))
+    )
     finished = F.col("actual_hours").isNotNull() & (F.col("concluded_at") < local_time(cutoff))
     model = train_turnaround_model(orders.where(finished))
     model.save(output or work_folder(spark, "turnaround-model"))

@@ -34,16 +34,22 @@ def density_clusters(
     side = radius / 1.5
     gridded = cut_lineage(with_cell(points, side))
     cell_weights = gridded.groupBy(*CELL).agg(F.sum("weight").alias("cell_weight"))
-    doubtful = lookup(gridded, cell_weights.where(F.col("cell_weight") < min_weight), CELL, "left_semi")
+    doubtful = lookup(
+        gridded, cell_weights.where(F.col("cell_weight") < min_weight), CELL, "left_semi"
+    )
     counted = weight_within(doubtful, gridded, radius, max_cell_points)
     too_light = counted.where(F.col("weight_in_reach") < min_weight)
     marked = flag_membership(gridded, too_light, ["id"], "is_light")
     marked = cut_lineage(marked.withColumn("is_core", ~F.col("is_light")))
 
     cell_nodes = marked.where("is_core").groupBy(*CELL, "is_core").agg(F.min("id").alias("node"))
-    nodes = lookup(marked, cell_nodes, [*CELL, "is_core"]).withColumn("node", F.coalesce("node", "id"))
+    nodes = lookup(marked, cell_nodes, [*CELL, "is_core"]).withColumn(
+        "node", F.coalesce("node", "id")
+    )
     grouped = nodes.withColumn("id", F.col("node"))
-    reach = cut_lineage(groups_within(grouped, grouped.where("is_core"), radius, side, max_cell_points))
+    reach = cut_lineage(
+        groups_within(grouped, grouped.where("is_core"), radius, side, max_cell_points)
+    )
 
     core_links = lookup(reach, cell_nodes.selectExpr("node AS id"), ["id"], "left_semi")
     clusters = connected_components(core_links.selectExpr("id AS a", "neighbour AS b"))

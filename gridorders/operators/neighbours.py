@@ -30,7 +30,7 @@ def _length(dx: str, dy: str) -> Column:
 
 
 def merge_coincident(points: DataFrame) -> DataFrame:
-    """One point per position, with the least `id` there and the number of points as its `weight`."""
+    """One point per position, with the least `id` there and the number of points as `weight`."""
     return points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
 
 
@@ -83,12 +83,16 @@ def _points_met(frontier: DataFrame, members: DataFrame, radius: float) -> DataF
 
 
 def _boxes_met(frontier: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
-    """The boxes in reach, with the distance to their nearest and farthest place and to one point."""
+    """The boxes in reach, with the least and greatest distance and that to one actual point."""
     near = _length("greatest(_left - x, x - _right, 0)", "greatest(_bottom - y, y - _top, 0)")
     far = _length("greatest(x - _left, _right - x)", "greatest(y - _bottom, _top - y)")
-    distances = {"_near": near, "_far": far, "_to_leftmost": _length("x - _left", "y - _leftmost_y")}
+    distances = {
+        "_near": near, "_far": far, "_to_leftmost": _length("x - _left", "y - _leftmost_y")
+    }
     pairs = lookup(frontier, boxes, CELL, "inner").withColumns(distances)
-    return pairs.where(F.col("_near") <= radius).select(*_FOUND, "x", "y", "_box", "_cuts", *distances)
+    return pairs.where(F.col("_near") <= radius).select(
+        *_FOUND, "x", "y", "_box", "_cuts", *distances
+    )
 
 
 def _search(

@@ -92,10 +92,14 @@ def scan_in_order(
 
     totals = sliced.groupBy(*piece).agg(*(m.of_slice().alias(name) for name, m in measures.items()))
     carried = totals.select(
-        *piece, *(m.scan(name, keys, _SLICE).alias(carried_as[name]) for name, m in measures.items())
+        *piece, *(
+            m.scan(name, keys, _SLICE).alias(carried_as[name]) for name, m in measures.items()
+        )
     ).where(" OR ".join(f"{name} IS NOT NULL" for name in carried_as.values()))
 
-    inside = sliced.withColumns({name: m.scan(m.column, piece, _PLACE) for name, m in measures.items()})
+    inside = sliced.withColumns(
+        {name: m.scan(m.column, piece, _PLACE) for name, m in measures.items()}
+    )
     # Only the first and the last group of a slice reach beyond it: at most two rows per slice.
     joined = lookup(inside, F.broadcast(carried), piece, match_nulls=True)
     combined = {name: m.combine(name, carried_as[name]) for name, m in measures.items()}
@@ -125,7 +129,9 @@ def exact_quantiles(
     A quantile q is the value at zero-based position q * (n - 1), interpolated linearly. Unlike
     Spark's `percentile`, this never holds the values of a group in one task's memory.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        F.count("*").alias("_n")
+    )
     placed = scan_in_order(counted, keys, [value], _below=SumBefore("_n"), _above=SumAfter("_n"))
     below, copies = F.col("_below"), F.col("_n")
     last_position = below + copies + F.col("_above") - 1
@@ -154,7 +160,7 @@ def trailing_sums(
     length: timedelta,
     values: Sequence[str],
 ) -> DataFrame:
-    """Give each distinct probe the sums of `values` over its key's events in the `length` before it.
+    """For each distinct probe, sum `values` over its key's events in the `length` before it.
 
     The window includes its start and excludes the probe's own time. With time cut into periods of
     `length`, it is the end of one period plus the beginning of the next. Two running sums give

@@ -33,7 +33,9 @@ def with_critical_flag(rows: DataFrame, sheet: DataFrame, config: ReportConfig)
 def mark_critical_areas(rows: DataFrame, sheet: DataFrame, config: ReportConfig) -> DataFrame:
     """Add `critical_area`, and turn the official `area_name` into `area_label`."""
     critical = F.col("critical_area") == config.critical_flag
-    label = format_area_label(F.col("area_name"), F.col("area_id"), critical, config.critical_suffix)
+    label = format_area_label(
+        F.col("area_name"), F.col("area_id"), critical, config.critical_suffix
+    )
     return with_critical_flag(rows, sheet, config).withColumn("area_label", label).drop("area_name")
 
 
@@ -48,7 +50,9 @@ def order_critical_areas(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
     """Every order row with its unit's current areas, flagged and labelled where critical."""
-    tables = Tables(spark, sources).check("service_orders", "unit_areas", "code_lists", "area_status")
+    tables = Tables(spark, sources).check(
+        "service_orders", "unit_areas", "code_lists", "area_status"
+    )
     return (
         tables["service_orders"]
         .join(current_memberships(tables), "unit_id", "left")

@@ -109,7 +109,7 @@ def with_net_impact(rows: DataFrame, impact_by_code: DataFrame) -> DataFrame:
 def equipment_interruption_impact(
     rows: DataFrame, interruptions: DataFrame, config: ReportConfig
 ) -> DataFrame:
-    """Add the `equipment_code` that `description` names and that equipment's recent `net_impact`."""
+    """Add the `equipment_code` that `description` names and its recent `net_impact`."""
     coded = with_equipment_code(rows, config)
     return with_net_impact(coded, recent_impact_by_code(interruptions, config))
 

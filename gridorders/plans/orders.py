@@ -61,7 +61,9 @@ def latest_order_versions(spark: SparkSession, sources: Sources) -> DataFrame:
     per_order = rows.distinct().groupBy("order_no").agg(
         F.max(ranked).alias("latest"), F.count("*").alias("version_count")
     )
-    return per_order.selectExpr("order_no", *(f"latest.{name}" for name in details), "version_count")
+    return per_order.selectExpr(
+        "order_no", *(f"latest.{name}" for name in details), "version_count"
+    )
 
 
 def orders_newest_first_export(

@@ -28,7 +28,9 @@ class Destinations:
 
     @classmethod
     def below(cls, folder: str) -> Destinations:
-        return cls(f"{folder}/service_orders", f"{folder}/repeated_descriptions", f"{folder}/refresh")
+        return cls(
+            f"{folder}/service_orders", f"{folder}/repeated_descriptions", f"{folder}/refresh"
+        )
 
 
 def publish(
@@ -83,9 +85,11 @@ def publish_reports(
     output: Destinations | str | None = None,
     headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Publish both reports and the refresh marker, and return control totals of the written files."""
+    """Publish both reports and the refresh marker; return control totals of the written files."""
     if not isinstance(output, Destinations):
         output = Destinations.below(output or work_folder(spark, "reports"))
     reports = publish(Tables(spark, sources), config, output, headings)
     totals = stack([control_totals(name, report, config) for name, report in reports.items()])
-    return totals.withColumn("marker_present", F.lit(RefreshMarker(spark, output.marker).is_present()))
+    return totals.withColumn(
+        "marker_present", F.lit(RefreshMarker(spark, output.marker).is_present())
+    )

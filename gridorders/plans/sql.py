@@ -44,7 +44,8 @@ def login_number(login: str) -> str:
 
 def latest_versions(order_rows: str) -> str:
     return f"""(SELECT * FROM {order_rows} QUALIFY row_number() OVER (PARTITION BY order_no
-        ORDER BY concluded_at DESC NULLS LAST, created_at DESC NULLS LAST, gen DESC, cpu DESC) = 1)"""
+        ORDER BY concluded_at DESC NULLS LAST, created_at DESC NULLS LAST, gen DESC, cpu DESC
+    ) = 1)"""
 
 
 def code_list(name: str) -> str:
@@ -333,7 +334,9 @@ NOTES_WITH_REPEATED_DESCRIPTION = f"FROM {repeated('order_notes')}"
 EQUIPMENT_NAMED_BY_ORDERS = f"FROM {NAMED_EQUIPMENT}"
 EXTRACT_WITH_CATEGORIES = f"SELECT *, {CATEGORY} AS category FROM {EXTRACT}"
 INTERRUPTION_EXPORT = "FROM interruptions"
-INTERRUPTION_TIMES = f"SELECT reference_date, {INTERRUPTION_TIME} AS reference_at FROM interruptions"
+
+INTERRUPTION_TIMES = f"""
+    SELECT reference_date, {INTERRUPTION_TIME} AS reference_at FROM interruptions"""
 
 RECENT_INTERRUPTIONS = f"""
     SELECT *, {INTERRUPTION_TIME} AS reference_at FROM interruptions

@@ -75,7 +75,9 @@ def enrich_user_names(
     """
     directory = staff_directory(employees)
     employment = F.col("employment_status").alias("status_by_employment")
-    created = expand_login(rows, directory, config, "created_by", CREATOR_DETAILS, distinct=distinct)
+    created = expand_login(
+        rows, directory, config, "created_by", CREATOR_DETAILS, distinct=distinct
+    )
     return expand_login(
         created, directory, config, "status_by", UPDATER_DETAILS, employment, distinct=distinct
     )

@@ -313,7 +313,9 @@ def interruptions_of_counted_equipment(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
     """The interruptions at anything but jumpers and consumer units, unknown types included."""
-    return interruption_export(spark, sources).where(impact.selection_rules(config)["excluded_type"])
+    return interruption_export(spark, sources).where(
+        impact.selection_rules(config)["excluded_type"]
+    )
 
 
 def interruption_classes(

@@ -29,9 +29,10 @@ def equipment_mentions(
     pattern = config.equipment_pattern
     with_codes = tables["order_notes"].where(F.col("description").rlike(pattern))
 
-    # The texts between the codes. Thanks to the padding, only two codes that touch leave an empty one.
+    # The texts between the codes. With the padding, only codes that touch leave an empty one.
     gaps = F.split(F.concat(F.lit(" "), "description", F.lit(" ")), pattern)
-    mentions = with_codes.select("order_no", "description").distinct().withColumn("gaps", gaps).select(
+    texts = with_codes.select("order_no", "description").distinct()
+    mentions = texts.withColumn("gaps", gaps).select(
         "order_no",
         "gaps",
         F.posexplode(F.regexp_extract_all("description", F.lit(pattern), 0)).alias("index", "code"),
@@ -69,7 +70,9 @@ def equipment_code_suggestions(
         .groupBy(F.col("equipment_code").alias("typed_code"))
         .agg(F.count("*").alias("order_count"))
         .join(known, F.col("typed_code") == F.col("known_code"), "left_anti")
-        .withColumn("upper", F.translate("typed_code", string.ascii_lowercase, string.ascii_uppercase))
+        .withColumn(
+            "upper", F.translate("typed_code", string.ascii_lowercase, string.ascii_uppercase)
+        )
     )
     candidates = unknown.withColumn("form", _with_one_blank("upper")).join(
         known.withColumn("form", _with_one_blank("known_code")), "form", "left"

@@ -17,7 +17,7 @@ _GRID_KM = 10_000
 
 
 def _median_metres(poles: DataFrame, axis: str) -> Column:
-    """The median along one axis, taken over whole kilometres, of which the grid has only so many."""
+    """The median along one axis, over whole kilometres, of which the grid has only so many."""
     kilometre = F.least(F.floor(F.col(axis) / 1000), F.lit(_GRID_KM))
     return poles.agg(F.median(kilometre) * 1000).scalar()
 
@@ -38,7 +38,8 @@ def pole_position_audit(
     centre = {f"median_{axis}": _median_metres(usable_poles(tables), axis) for axis in POSITION}
 
     def fits(northing: Column) -> Column:
-        return F.hypot(x - F.col("median_easting"), northing - F.col("median_northing")) <= max_metres
+        distance = F.hypot(x - F.col("median_easting"), northing - F.col("median_northing"))
+        return distance <= max_metres
 
     verdicts = [
         (~(is_finite(x) & is_finite(y)).eqNullSafe(True), "missing"),

@@ -7,7 +7,8 @@ def _key_figures(name: str, rows: str, key: str) -> str:
     return f"""
     SELECT '{name}' AS source_name, coalesce(sum(n), 0)::BIGINT AS row_count,
            coalesce(sum(n) FILTER (k IS NULL), 0)::BIGINT AS null_key_rows, count(k) AS key_count,
-           count(k) FILTER (n > 1) AS repeated_keys, count(k) FILTER (kinds > 1) AS conflicting_keys,
+           count(k) FILTER (n > 1) AS repeated_keys,
+           count(k) FILTER (kinds > 1) AS conflicting_keys,
            coalesce(max(n) FILTER (k IS NOT NULL), 0) AS max_rows_per_key
     FROM (SELECT {key} AS k, count(*) AS n, count(DISTINCT r) AS kinds FROM {rows} r GROUP BY 1)"""
 
@@ -39,7 +40,9 @@ def _link_figures(name: str, referring: str, target: str, keys: str) -> str:
 
 
 UNMATCHED_REFERENCE_AUDIT = " UNION ALL ".join([
-    _link_figures("status", "service_orders", shared.code_list("status"), "status_type status_code"),
+    _link_figures(
+        "status", "service_orders", shared.code_list("status"), "status_type status_code"
+    ),
     _link_figures("subtype", "service_orders", shared.code_list("subtype"), "order_type subtype"),
     _link_figures(
         "conclusion",
@@ -67,7 +70,8 @@ LOGIN_DIRECTORY_MATCH = f"""
         WHERE login IS NOT NULL GROUP BY login
     ), entries AS (SELECT DISTINCT * EXCLUDE (employee_id) FROM {shared.DIRECTORY})
     SELECT l.*, count(e.employee_no) AS directory_entries,
-           CASE WHEN l.employee_no IS NULL THEN 'no_number' WHEN directory_entries = 0 THEN 'unknown'
+           CASE WHEN l.employee_no IS NULL THEN 'no_number'
+                WHEN directory_entries = 0 THEN 'unknown'
                 WHEN directory_entries = 1 THEN 'matched' ELSE 'ambiguous' END AS outcome,
            CASE WHEN directory_entries = 1 THEN min(e.employee_name) END AS employee_name
     FROM logins l LEFT JOIN entries e ON e.employee_no = l.employee_no
@@ -92,11 +96,13 @@ ORDER_VERDICTS = f"""
     FROM (SELECT *, concat_ws(',',
         CASE WHEN created_at IS NULL THEN 'no_created_at' END,
         CASE WHEN concluded_at < created_at THEN 'concluded_early' END,
-        CASE WHEN {_is_bad_login("created_by")} OR {_is_bad_login("status_by")} THEN 'bad_login' END,
+        CASE WHEN {_is_bad_login("created_by")} OR {_is_bad_login("status_by")}
+            THEN 'bad_login' END,
         CASE WHEN NOT EXISTS (FROM {shared.code_list("subtype")} c
             WHERE c.order_type = o.order_type AND c.subtype = o.subtype) THEN 'unknown_subtype' END,
-        CASE WHEN NOT EXISTS (FROM {shared.code_list("status")} c WHERE c.status_type = o.status_type
-            AND c.status_code = o.status_code) THEN 'unknown_status' END,
+        CASE WHEN NOT EXISTS (FROM {shared.code_list("status")} c
+            WHERE c.status_type = o.status_type AND c.status_code = o.status_code)
+            THEN 'unknown_status' END,
         CASE WHEN NOT EXISTS (FROM localities l WHERE l.locality_id = o.locality_id)
             THEN 'unknown_locality' END,
         CASE WHEN unit_id IS NOT NULL AND unit_id NOT IN (SELECT unit_id FROM consumer_units)
@@ -123,7 +129,8 @@ INTERRUPTION_FILTER_FUNNEL = f"""
 ODOMETER_AUDIT = """
     SELECT crew_id, crew_type, service_started_at, order_no, cpu, gen, km_start, km_end,
            lag(km_end) OVER (PARTITION BY crew_id, crew_type
-               ORDER BY service_started_at, km_start, km_end, order_no, cpu, gen) AS previous_km_end,
+               ORDER BY service_started_at, km_start, km_end, order_no, cpu, gen
+           ) AS previous_km_end,
            CASE WHEN km_end < km_start THEN 'reversed'
                 WHEN km_start < previous_km_end THEN 'rollback' END AS problem
     FROM (SELECT DISTINCT * FROM dispatches)
@@ -142,7 +149,8 @@ _TEXT_COLUMNS = """book_code created_by subtype subtype_name status_code status_
 REPORT_COLUMN_PROFILE = f"WITH report AS MATERIALIZED ({shared.SERVICE_ORDER_REPORT})" + (
     " UNION ALL ".join(
         f"""
-        SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+        SELECT '{name}' AS column_name, count(*) AS row_count,
+               count(*) - count({name}) AS null_count,
                {"NULL" if name in _DOUBLE_COLUMNS else f"count(DISTINCT {name})"} AS distinct_count,
                {f"max(length({name}))" if name in _TEXT_COLUMNS else "NULL"}::INT AS max_length
         FROM report"""

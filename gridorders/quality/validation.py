@@ -66,7 +66,9 @@ def order_validation(
     tables.check("service_orders", "code_lists", "localities", "consumer_units")
     output = output or work_folder(spark, "validated-orders")
     checked = cut_lineage(with_order_problems(tables, config))
-    accepted = sink_parquet(checked.where("problems IS NULL").drop("problems"), f"{output}/accepted")
+    accepted = sink_parquet(
+        checked.where("problems IS NULL").drop("problems"), f"{output}/accepted"
+    )
     quarantine = sink_parquet(checked.where("problems IS NOT NULL"), f"{output}/quarantine")
     both = stack([accepted, quarantine])
     return both.selectExpr(*VERSION_KEY, "problems IS NULL AS accepted", "problems")
@@ -93,7 +95,7 @@ def interruption_filter_funnel(
 
 
 def odometer_audit(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The visits whose odometer runs backwards, within the visit or since the crew's previous one."""
+    """The visits whose odometer runs backwards, within the visit or since the crew's last one."""
     dispatches = Tables(spark, sources)["dispatches"]
     timed = dispatches.dropna(subset=[*CREW_KEY, "service_started_at"])
     visits = scan_in_order(

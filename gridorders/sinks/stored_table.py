@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
-from gridorders.operators.rows import latest_per_key, stack
+from gridorders.operators.rows import latest_per_key
 from gridorders.sources.schemas import ID, Schema, ddl
 from gridorders.storage import SharedPath
 
@@ -86,7 +86,7 @@ class StoredTable:
         self._commit(version, rows.withColumn("_deleted", F.lit(False)))
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
-        """Exchange the stored rows `old` for `new`, writing only what is inserted, updated or gone."""
+        """Exchange the stored rows `old` for `new`, writing only what is new, changed or gone."""
         sides = (
             rows.select(*self._keys, F.struct(*self._columns).alias(name))
             for name, rows in (("_old", old), ("_new", new))
@@ -96,7 +96,7 @@ class StoredTable:
         self._commit(version, entries.select("entry.*", "_deleted"))
 
     def unused_folders(self) -> list[str]:
-        """Subfolders left by compaction or by stops. They may go while no job is using the table."""
+        """Subfolders left by compaction or by stops, which may go while the table is not in use."""
         live = self._live_parts()
         return [part.folder for part in self._all_parts() if part not in live]
 

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from gridorders.functions.times import from_epoch_nanoseconds
 from gridorders.sources.schemas import Schema, SchemaError, conform
 
+_KEEP_LOCAL_TIMES = "spark.sql.parquet.inferTimestampNTZ.enabled"
+
 
 def scan_parquet(
     spark: SparkSession, path: str, nanosecond_columns: Sequence[str] = ()
@@ -21,10 +23,11 @@ def scan_parquet(
     Spark refuses to infer a schema that holds nanosecond timestamps unless a legacy setting is on.
     That is switched on in a side session only, so the caller's session stays as it was.
     """
-    if not nanosecond_columns:
+    if not nanosecond_columns and spark.conf.get(_KEEP_LOCAL_TIMES) == "true":
         return spark.read.parquet(path)
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    lenient.conf.set(_KEEP_LOCAL_TIMES, "true")
     stored = lenient.read.parquet(path).schema
     counters = {field.name for field in stored if field.dataType == T.LongType()}
     for name in nanosecond_columns:

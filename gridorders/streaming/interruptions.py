@@ -35,7 +35,8 @@ class DailyImpact(StreamingJob):
 
     def prepare(self, interruptions: DataFrame) -> DataFrame:
         events = qualifying_interruptions(interruptions, self.config)
-        return events.groupBy(F.to_date("reference_at").alias("calendar_day"), "equipment_class").agg(
+        dated = events.withColumn("calendar_day", F.to_date("reference_at"))
+        return dated.groupBy(*self.keys).agg(
             F.count("*").alias("interruption_count"),
             F.sum("impact").alias("net_impact"),
             F.max("impact").alias("max_impact"),
@@ -45,7 +46,7 @@ class DailyImpact(StreamingJob):
         self.table.upsert(version, batch)
 
     def start(self, interruptions: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with a few state partitions instead of the thousands that a cluster shuffles with."""
+        """Start with a few state partitions, not the thousands that a cluster shuffles with."""
         settings, name = interruptions.sparkSession.conf, "spark.sql.shuffle.partitions"
         usual = settings.get(name)
         settings.set(name, self.state_partitions)
@@ -79,7 +80,9 @@ class InterruptionBursts(StreamingJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         counts = F.count("*").alias("interruption_count"), F.sum("impact").alias("net_impact")
-        arrived = cut_lineage(condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts))
+        arrived = cut_lineage(
+            condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts)
+        )
         affected = self._runs_in_reach(arrived)
         sums = (F.sum(name).alias(name) for name in ("interruption_count", "net_impact"))
         runs = merge_spans(affected.unionByName(arrived), EQUIPMENT_KEY, self.gap, *sums)

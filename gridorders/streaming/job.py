@@ -53,7 +53,7 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and then stop, or keep running at an interval like '5 minutes'."""
+        """Process what has arrived and stop, or keep running at an interval like '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
         return writer.foreachBatch(self._apply).start(checkpointLocation=self._progress)

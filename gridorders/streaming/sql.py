@@ -12,7 +12,8 @@ LATEST_ORDERS = f"""
 FIRST_RESPONSES = """
     SELECT *, (epoch_us(first_visit_at) - epoch_us(created_at)) / 6e7 AS wait_minutes
     FROM (SELECT order_no, cpu, gen, created_at, min(service_started_at) FILTER (
-              service_started_at BETWEEN created_at AND created_at + INTERVAL 30 DAY) AS first_visit_at
+              service_started_at BETWEEN created_at AND created_at + INTERVAL 30 DAY
+          ) AS first_visit_at
           FROM service_orders LEFT JOIN dispatches USING (order_no, cpu, gen)
           WHERE created_at IS NOT NULL GROUP BY order_no, cpu, gen, created_at)"""
 

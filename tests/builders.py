@@ -93,21 +93,33 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return chance.sample(made + made[::5], len(made) + len(made[::5]))
 
     start, tick = datetime(2025, 10, 2, 12), timedelta(microseconds=1)
-    times = [None, datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30)]
-    times += [start + timedelta(days=days) + extra * tick for days in (0, 30, 90) for extra in (0, 1)]
+    times = [
+        None, datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30)
+    ]
+    times += [
+        start + timedelta(days=days) + extra * tick for days in (0, 30, 90) for extra in (0, 1)
+    ]
     dates = [f"{start + timedelta(hours=36 * step):%Y-%m-%d %H:%M:%S}" for step in range(-3, 4)]
-    dates += [None, "", "2025-02-30", "2025-11/01", " 2025-11-01", "2025-11-01 24:00:00", "2025/09/30"]
+    dates += [
+        None, "", "2025-02-30", "2025-11/01", " 2025-11-01", "2025-11-01 24:00:00", "2025/09/30"
+    ]
     dates += ["2025/10/02", "2025/10/02 11:59:59", "2025/11/01 12:00:00", "2025-07-04 12:00:00"]
-    dates += ["2025-12-01 12:00:00", "2025-12-31", "2026-03-31", "2026-04-01", "2025-03-09 02:30:00"]
+    dates += [
+        "2025-12-01 12:00:00", "2025-12-31", "2026-03-31", "2026-04-01", "2025-03-09 02:30:00"
+    ]
     codes = ["81234AB123", "81234AB124", "81234AB133", "80000GERAL"]
-    texts = [None, "", "ver rede", "Ver  rede.", "#GML", "#gml #VCQSD2 #obra #obra", "#VCQSD #GML 🙂"]
+    texts = [
+        None, "", "ver rede", "Ver  rede.", "#GML", "#gml #VCQSD2 #obra #obra", "#VCQSD #GML 🙂"
+    ]
     texts += [f"chave {code}" for code in (*codes, "81234ab123", "81234AB134", "8１234AB123")]
     texts += ["81234AB12381234AB124", "tel 5548999123456", "a b c d e f", "a b c d e f g", "ﬁ"]
     logins = [None, "", "C7", "c007", "T8x2", "E9", " C7", "W7", "CENTRAL", "C７", "C" + "9" * 20]
     readings = [None, math.nan, math.inf, 0.0, 10.5, 10.5, 20.25, 30.0]
     version = {"order_no": [*range(1, 70), *[7] * 20], "cpu": [1, 1, 2], "gen": [1, 1, 2, 3]}
     crew = {"crew_id": [1, 2, 3], "crew_type": [1, 2]}
-    kind = {"order_type": [None, 1, 2], "subtype": [None, "722", "722", "722", "669", "722 ", "215"]}
+    kind = {
+        "order_type": [None, 1, 2], "subtype": [None, "722", "722", "722", "669", "722 ", "215"]
+    }
     state = {"status_type": [None, 1], "status_code": [None, "AB", "CO"]}
     labels = [None, "Água", "água", "Zona"]
 
@@ -130,7 +142,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     code_lists = (
         unique(rows(6, list_name=["status"], label=labels, **state), *state)
         + unique(rows(9, list_name=["subtype"], label=labels, **kind), *kind)
-        + unique(rows(9, list_name=["conclusion"], conclusion_code=[1], label=labels, **kind), *kind)
+        + unique(
+            rows(9, list_name=["conclusion"], conclusion_code=[1], label=labels, **kind), *kind
+        )
         + unique(rows(6, list_name=["area"], area_id=[None, 1, 2, 3], label=labels), "area_id")
     )
     places = dict.fromkeys(list(SCHEMAS["localities"])[1:], (None, "A", "B"))
@@ -194,7 +208,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "area_status": [
-            {"area_id": "1.0", "status": " FORÇA Tarefa\t"},
+            {"area_id": "1.0", "status": "\u00a0FORÇA Tarefa\t"},
             {"area_id": " 001", "status": "força tarefa"},
             {"area_id": "2", "status": "forca tarefa"},
             {"area_id": "2.5", "status": "força tarefa"},

@@ -54,7 +54,9 @@ def test_publishing_from_files_a_database_and_a_workbook(spark, data, monkeypatc
     main(["publish", "--run-file", str(data / "run.toml")])
 
     (row,) = parquet.read_table(data / "main").to_pylist()
-    shown = [row[name] for name in ("usuario_inclusao", "indicador_cea_critico", "filtro", "ci_liquido")]
+    shown = [
+        row[name] for name in ("usuario_inclusao", "indicador_cea_critico", "filtro", "ci_liquido")
+    ]
     assert shown == ["C7 - Ana - OPS - ATIVO", "SIM", "OBRAS", 12.0]
     assert (data / "signals" / "refresh.txt").read_bytes() == b""
 

@@ -61,25 +61,31 @@ def test_the_first_equipment_code_is_taken_as_written(spark):
         "": None,
         None: None,
     }
-    check(spark, lambda value: text.extract_equipment_code(value, RULES.equipment_pattern), expected)
+    check(
+        spark, lambda value: text.extract_equipment_code(value, RULES.equipment_pattern), expected
+    )
 
 
 def test_the_order_of_rules_decides_the_category(spark):
     expected = {"#VCQSD e #GML": "#GML", "#GMLX": "#GML", "a#VCQSD": "#VCQSD"}
     expected |= dict.fromkeys(["#gml", "# GML", "", None], "OUTROS")
-    check(spark, lambda value: text.classify_keywords(value, RULES.category_rules, "OUTROS"), expected)
+    check(
+        spark, lambda value: text.classify_keywords(value, RULES.category_rules, "OUTROS"), expected
+    )
     check(spark, lambda value: text.classify_keywords(value, [], "OUTROS"), {"#GML": "OUTROS"})
 
 
 def test_status_text_ignores_only_case_and_padding(spark):
-    expected = dict.fromkeys(["\tFORÇA Tarefa\n", "\xa0força tarefa "], True)
-    near_misses = ["forca tarefa", "força tarefa", "força  tarefa", "força-tarefa", None]
+    expected = dict.fromkeys(["\tFORÇA Tarefa\n", "\xa0força tarefa\u2003"], True)
+    near_misses = ["forca tarefa", "forc\u0327a tarefa", "força  tarefa", "força-tarefa", None]
     expected |= dict.fromkeys(near_misses, False)
     check(spark, lambda value: text.equals_ignoring_case(value, "força tarefa"), expected)
 
 
 def test_null_is_neither_excluded_nor_a_transformer(spark):
-    check(spark, lambda value: text.is_none_of(value, ["JP"]), {"JP": False, "jp": True, None: True})
+    check(
+        spark, lambda value: text.is_none_of(value, ["JP"]), {"JP": False, "jp": True, None: True}
+    )
     classes = {"PT": "T", "T": "C", "pt": "C", None: "C"}
     check(spark, lambda value: text.recode_values(value, {"PT": "T"}, "C"), classes)
 
@@ -113,7 +119,9 @@ def test_only_whole_real_year_first_dates_are_read(spark):
         "0001-01-01": datetime(1, 1, 1),
         "1582-10-10": datetime(1582, 10, 10),
     }
-    unreadable = ["2025-02-29", "0000-01-01", "2025-03/04", "2025-3-4", "2025-03-04\n", " 2025-03-04"]
+    unreadable = [
+        "2025-02-29", "0000-01-01", "2025-03/04", "2025-3-4", "2025-03-04\n", " 2025-03-04"
+    ]
     unreadable += ["2025-03-04T01:00:00", "2025-03-04 24:00:00", "2025-03-04 23:59:60", "", None]
     check(spark, times.parse_year_first, expected | dict.fromkeys(unreadable))
 

@@ -24,7 +24,9 @@ ROWS = awkward_tables(seed=3)
 def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path, deliveries):
     rows = ROWS["service_orders"]
     for number in deliveries:
-        CurrentOrders(spark, str(tmp_path)).merge(table(spark, "service_orders", rows[number::3]), number)
+        CurrentOrders(spark, str(tmp_path)).merge(
+            table(spark, "service_orders", rows[number::3]), number
+        )
     stored = CurrentOrders(spark, str(tmp_path)).read().drop("batch_no")
     assert bag(stored) == bag(current_orders(table(spark, "service_orders", rows)))
 
@@ -32,13 +34,17 @@ def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path, deli
 def test_the_merged_extract_equals_a_rebuilt_one_and_says_what_changed(spark, tmp_path):
     growing = ("service_orders", "dispatches", "order_notes")
     everything = Tables(spark, sources(spark, **ROWS))
-    earlier = everything.replacing(**{name: table(spark, name, ROWS[name][90:]) for name in growing})
+    earlier = everything.replacing(
+        **{name: table(spark, name, ROWS[name][90:]) for name in growing}
+    )
     arrivals = [table(spark, name, ROWS[name][:90]) for name in growing]
     before = {row[0]: row for row in tuples(build_extract(earlier, YEAR_END_2025))}
     after = tuples(build_extract(everything, YEAR_END_2025))
 
     def kind(row):
-        return "inserted" if row[0] not in before else "updated" if before[row[0]] != row else "unchanged"
+        if row[0] not in before:
+            return "inserted"
+        return "unchanged" if before[row[0]] == row else "updated"
 
     assert len(set(map(kind, after))) == 3
     extract = StoredExtract(spark, str(tmp_path), YEAR_END_2025)
@@ -68,7 +74,9 @@ def test_an_advance_reports_added_kept_and_expired_totals(spark, tmp_path):
         names = ("equipment_code", "reference_date", "net_impact")
         return table(spark, "interruptions", [dict(zip(names, row)) for row in rows])
 
-    first = export(("old", "2025-09-10", 1.0), ("both", "2025-09-10", 1e30), ("both", "2025-11-01", 0.1))
+    first = export(
+        ("old", "2025-09-10", 1.0), ("both", "2025-09-10", 1e30), ("both", "2025-11-01", 0.1)
+    )
     window = ImpactWindow(spark, str(tmp_path), YEAR_END_2025)
     window.advance(datetime(2025, 12, 1), first, export())
     movements = window.advance(datetime(2025, 12, 31), export(("new", "2025-12-05", 0.0)), first)

@@ -50,7 +50,9 @@ def test_categories_are_recognised_without_their_hashtags(spark, folder, tmp_pat
         SELECT DISTINCT order_no, description, {sql.CATEGORY} AS category FROM order_notes
         WHERE description IS NOT NULL AND order_no IN (SELECT order_no FROM service_orders
             GROUP BY order_no HAVING min(created_at) >= DATE '2025-10-01')"""
-    assert_same_rows(scored.drop("predicted_category", "confidence"), run_sql(folder, later_examples))
+    assert_same_rows(
+        scored.drop("predicted_category", "confidence"), run_sql(folder, later_examples)
+    )
     rows = scored.toPandas()
     assert (rows.category == rows.predicted_category).groupby(rows.category).mean().mean() >= 0.7
     assert rows.confidence.between(1 / 3, 1).all()
@@ -83,7 +85,9 @@ def test_turnaround_beats_the_training_median(spark, folder, tmp_path):
     flat_error = (rows.actual_hours - np.log1p(training.actual_hours.median())).abs().mean()
     assert (rows.actual_hours - rows.predicted_hours).abs().mean() <= 0.7 * flat_error
 
-    strange = [{"order_no": 1, "subtype": "new"}, {"order_no": 2, "subtype": None, "created_at": None}]
+    strange = [
+        {"order_no": 1, "subtype": "new"}, {"order_no": 2, "subtype": None, "created_at": None}
+    ]
     new_orders = current_orders_with_locality(Tables(spark, sources(spark, service_orders=strange)))
     scored = predict_turnaround(PipelineModel.load(f"{tmp_path}/model"), new_orders)
     assert [0 <= hours < math.inf for (hours,) in tuples(scored, "predicted_hours")] == [True, True]
@@ -105,12 +109,15 @@ def test_risk_ranks_at_least_as_well_as_the_recent_count(spark, folder, tmp_path
     scored = learn_equipment_risk(spark, folder, output=f"{tmp_path}/model")
     records = f"""
         SELECT equipment_code,
-               count(*) FILTER (reference_at::DATE BETWEEN '2025-09-02' AND '2025-11-30') AS recent_count,
+               count(*) FILTER (reference_at::DATE BETWEEN '2025-09-02' AND '2025-11-30')
+               AS recent_count,
                bool_or(date_trunc('month', reference_at) = DATE '2025-12-01') AS failed
         FROM {sql.QUALIFYING} GROUP BY ALL HAVING min(reference_at) < DATE '2025-12-01'"""
     assert_same_rows(scored.drop("risk"), run_sql(folder, records))
     rows = scored.toPandas()
-    assert area_under_curve(rows.risk, rows.failed) >= area_under_curve(rows.recent_count, rows.failed)
+    assert area_under_curve(rows.risk, rows.failed) >= area_under_curve(
+        rows.recent_count, rows.failed
+    )
     assert abs(rows.risk.mean() - rows.failed.mean()) <= 0.15
 
     events = qualifying_interruptions(table(spark, "interruptions", [{}]), YEAR_END_2025)
@@ -137,7 +144,9 @@ def test_the_forecast_beats_the_flat_baseline_without_seeing_december(spark, dat
     assert_same_rows(forecast.drop("forecast_orders"), run_sql(folder, facts))
     rows = forecast.toPandas()
     error, flat_error = (
-        ((guess - rows.actual_orders) ** 2).sum() for guess in (rows.forecast_orders, rows.baseline_orders)
+        ((guess - rows.actual_orders) ** 2).sum() for guess in (
+            rows.forecast_orders, rows.baseline_orders
+        )
     )
     assert error < 0.7 * flat_error
 
@@ -145,7 +154,9 @@ def test_the_forecast_beats_the_flat_baseline_without_seeing_december(spark, dat
         tables = Tables(spark, {**parquet_folder(folder), "service_orders": order_rows})
         return current_orders_with_locality(tables).where("date(created_at) < DATE '2025-12-01'")
 
-    blind = forecast_district_orders(spark, altered(spark, folder, "service_orders", current_before_december))
+    blind = forecast_district_orders(
+        spark, altered(spark, folder, "service_orders", current_before_december)
+    )
     assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders").toArrow())
 
 
@@ -165,7 +176,8 @@ def best_k_means_cost(points, count, starts):
 
 
 def test_sites_rival_the_best_of_many_exhaustive_runs(spark, folder):
-    points = run_sql(folder, f"SELECT easting, northing FROM {POSITIONED_ORDERS}").to_pandas().values
+    positions = run_sql(folder, f"SELECT easting, northing FROM {POSITIONED_ORDERS}")
+    points = positions.to_pandas().to_numpy()
     rows = np.array(sorted(tuples(crew_base_sites(spark, folder))))
     sites = rows[:, 1:3]
     assert list(rows[:, 0]) == list(range(1, 21)) and sites.tolist() == sorted(sites.tolist())
@@ -201,15 +213,21 @@ def test_topics_follow_the_problem_and_not_the_caller_or_the_address(spark):
     for number in range(900):
         action, vague = chance.choice(list(kinds)), number % 10 == 0
         problem = "verificar rede" if vague else chance.choice(kinds[action])
-        text = f"{chance.choice(callers)} {problem} na rua {chance.choice(['das Flores', 'do Sol'])}"
-        notes.append({"order_no": number, "description": text, "execution_note": chance.choice([action, None])})
+        street, note = chance.choice(["das Flores", "do Sol"]), chance.choice([action, None])
+        text = f"{chance.choice(callers)} {problem} na rua {street}"
+        notes.append({"order_no": number, "description": text, "execution_note": note})
         truth[number] = None if vague else action
-    odd = [{"order_no": 1, "description": ""}, {"order_no": 901}, {"order_no": 902, "description": "#GML"}]
+    odd = [
+        {"order_no": 1, "description": ""},
+        {"order_no": 901},
+        {"order_no": 902, "description": "#GML"},
+    ]
 
     topics = tuples(description_topics(spark, sources(spark, order_notes=notes + odd)))
     assert sorted(number for number, *_ in topics) == sorted(truth)
     pairs = {(truth[number], topic) for number, topic, *_ in topics}
-    assert len(pairs) == len({topic for _, topic in pairs}) == 4 and (None, UNSPECIFIC_TOPIC) in pairs
+    assert len(pairs) == len({topic for _, topic in pairs}) == 4
+    assert (None, UNSPECIFIC_TOPIC) in pairs
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ pytestmark = pytest.mark.parametrize("max_cell_points", [4, 1000])
 
 @pytest.fixture(scope="module")
 def points():
-    """Dense clumps, a lattice with ties and exact radius distances, a line, and scattered points."""
+    """Dense clumps, a lattice with ties and distances of just the radius, a line, and strays."""
     chance = random.Random(3)
     places = {(chance.gauss(0, 15), chance.gauss(0, 15)) for _ in range(120)}
     places |= {(chance.gauss(170, 15), chance.gauss(20, 0.001)) for _ in range(80)}
@@ -49,7 +49,8 @@ def test_nearest_within(spark, points, max_cell_points):
         if distance <= RADIUS:
             expected.append((own_id, neighbour, distance))
     probes, merged = frame(spark, COLUMNS, points), merge_coincident(frame(spark, COLUMNS, targets))
-    assert sorted(tuples(nearest_within(probes, merged, RADIUS, max_cell_points))) == sorted(expected)
+    found = nearest_within(probes, merged, RADIUS, max_cell_points)
+    assert sorted(tuples(found)) == sorted(expected)
 
 
 def test_density_clusters(spark, points, max_cell_points):

@@ -33,7 +33,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
     rows = frame(spark, "key bigint", [(1,), (None,)])
     table = frame(spark, "key bigint, name string", [(1, "one"), (None, "none")])
     assert set(tuples(lookup(rows, table, ["key"]))) == {(1, "one"), (None, None)}
-    assert set(tuples(lookup(rows, table, ["key"], match_nulls=True))) == {(1, "one"), (None, "none")}
+    assert set(tuples(lookup(rows, table, ["key"], match_nulls=True))) == {
+        (1, "one"), (None, "none")
+    }
 
 
 def test_membership_never_multiplies_rows_or_matches_null(spark):
@@ -58,14 +60,18 @@ def test_the_latest_row_is_whole_and_independent_of_partitioning(spark, partitio
 
 
 def test_repeated_values_compare_exactly_and_selecting_twice_changes_nothing(spark):
-    rows = frame(spark, "id bigint, text string", enumerate(["a", "a", "A", "a ", None, None, "", ""]))
+    rows = frame(
+        spark, "id bigint, text string", enumerate(["a", "a", "A", "a ", None, None, "", ""])
+    )
     repeated = repeated_value_rows(rows, ["text"])
     assert sorted(tuples(repeated)) == [(0, "a"), (1, "a"), (6, ""), (7, "")]
     assert bag(repeated_value_rows(repeated, ["text"])) == bag(repeated)
 
 
 def test_scans_carry_over_slice_boundaries(spark, many_slices, chance):
-    rows = [(chance.choice(KEYS), place, chance.choice([None] * 9 + [place])) for place in range(400)]
+    rows = [
+        (chance.choice(KEYS), place, chance.choice([None] * 9 + [place])) for place in range(400)
+    ]
     scanned = ordered.scan_in_order(
         frame(spark, "key string, place bigint, value bigint", rows),
         ["key"],
@@ -120,7 +126,11 @@ def test_trailing_sums_respect_both_bounds_and_forget_outliers(spark, many_slice
         ["value"],
     )
     assert sorted(tuples(summed)) == sorted(
-        (key, end, sum(value for k, time, value in events if k == key and end - length <= time < end))
+        (
+            key,
+            end,
+            sum(value for k, time, value in events if k == key and end - length <= time < end),
+        )
         for key, end in probes
     )
 
@@ -128,7 +138,10 @@ def test_trailing_sums_respect_both_bounds_and_forget_outliers(spark, many_slice
 def test_runs_break_only_beyond_the_gap(spark, chance):
     gap = timedelta(hours=36)
     events = [
-        (chance.choice("ab"), START + timedelta(hours=12 * chance.randrange(200), microseconds=extra))
+        (
+            chance.choice("ab"),
+            START + timedelta(hours=12 * chance.randrange(200), microseconds=extra),
+        )
         for extra in [0, 0, 1] * 60
     ]
     runs = defaultdict(list)
@@ -203,12 +216,16 @@ def test_reprojection_inverts_an_independent_projection(spark, chance, zone, sou
         (chance.uniform(1, 70) * (-1 if south else 1), 6 * zone - 183 + chance.uniform(-3, 3))
         for _ in range(50)
     ]
-    grid = frame(spark, "easting double, northing double", [forward_projection(*p, zone) for p in places])
+    grid = frame(
+        spark, "easting double, northing double", [forward_projection(*p, zone) for p in places]
+    )
     np.testing.assert_allclose(tuples(utm_to_lat_lon(grid, zone, south)), places, rtol=0, atol=1e-8)
 
 
 def test_reprojection_needs_both_coordinates(spark):
     points = [(673000.0, 7186000.0), (None, 1.0), (1.0, math.nan), (math.inf, 1.0)]
-    known, *unknown = tuples(utm_to_lat_lon(frame(spark, "easting double, northing double", points), 22, True))
+    known, *unknown = tuples(
+        utm_to_lat_lon(frame(spark, "easting double, northing double", points), 22, True)
+    )
     assert known == pytest.approx((-25.432907758, -49.279683113), abs=1e-9)
     assert unknown == [(None, None)] * 3

@@ -31,7 +31,9 @@ def folder(data_dir):
     return data_dir / "sf0.001"
 
 
-def test_the_report_needs_no_python_no_nested_loops_and_no_broadcast(spark, folder, settings, plan_of):
+def test_the_report_needs_no_python_no_nested_loops_and_no_broadcast(
+    spark, folder, settings, plan_of
+):
     settings(NO_BROADCASTS)
     plan = plan_of(steps.main_report_in_portuguese(spark, folder))
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan)
@@ -65,7 +67,9 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, settings, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     })
-    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 10 = 0, id, 1) AS key", "id"
+    )
     joined = lookup(rows, rows.groupBy("key").agg(F.count("*")), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)

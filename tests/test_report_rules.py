@@ -20,7 +20,9 @@ def march(day):
 
 
 def employee(number, name, unit="OPS", status="ATIVO"):
-    return {"employee_id": number, "employee_name": name, "org_unit": unit, "employment_status": status}
+    return {
+        "employee_id": number, "employee_name": name, "org_unit": unit, "employment_status": status
+    }
 
 
 def test_the_last_conclusion_wins_then_the_newest_creation_then_the_last_visit(spark):
@@ -48,9 +50,13 @@ def test_an_order_survives_every_failed_lookup(spark):
         service_orders=[{"order_no": 1, "unit_id": 1}, {"order_no": 2, "unit_id": 2}],
         consumer_units=[{"unit_id": 1, "book_code": "007", "pole_id": 5}],
         poles=[{"pole_id": 5, "pole_status": "DS", "easting": 1.0, "northing": 2.0}],
-        unit_areas=[{"unit_id": 1, "area_id": 3, "valid_to": march(1)}, {"unit_id": 2, "area_id": 4}],
+        unit_areas=[
+            {"unit_id": 1, "area_id": 3, "valid_to": march(1)}, {"unit_id": 2, "area_id": 4}
+        ],
+    )
+    found = tuples(
+        service_order_extract(spark, inputs), "order_no", "book_code", "easting", "area_id"
     )
-    found = tuples(service_order_extract(spark, inputs), "order_no", "book_code", "easting", "area_id")
     assert sorted(found) == [(1, "007", None, None), (2, None, None, 4)]
 
 
@@ -81,7 +87,9 @@ def test_login_labels(spark, entry, expected):
     assert tuples(names, "created_by", "status_by", "status_by_employment") == [expected]
 
 
-@pytest.mark.parametrize(("matching", "expected"), [(True, "WEB - Bo - OPS - ATIVO"), (False, "WEB")])
+@pytest.mark.parametrize(
+    ("matching", "expected"), [(True, "WEB - Bo - OPS - ATIVO"), (False, "WEB")]
+)
 def test_missing_numbers_match_each_other_unless_switched_off(spark, matching, expected):
     order = {"order_no": 1, "created_by": "WEB"}
     inputs = sources(spark, service_orders=[order], employees=[employee("tbd", "Bo")])
@@ -97,7 +105,9 @@ def test_only_different_labels_multiply_an_order_and_make_it_repeat_itself(spark
             {"order_no": 2, "created_by": "C8", "status_by": "C8"},
             {"order_no": 3},
         ],
-        order_notes=[{"order_no": number, "description": f"texto {number}"} for number in (1, 2, 3)],
+        order_notes=[
+            {"order_no": number, "description": f"texto {number}"} for number in (1, 2, 3)
+        ],
         employees=[employee(number, name) for number in ("7", None) for name in ("Ana", "Bia")]
         + [employee("8", "Caio"), employee("008", "Caio")],
     )

@@ -23,7 +23,9 @@ from tests.fake_sources import embedded_database, text_cell, write_workbook
 
 
 def test_a_missing_column_is_an_error_that_names_it(spark, tmp_path):
-    parquet.write_table(arrow_table("crews", []).drop_columns("crew_name"), tmp_path / "crews.parquet")
+    parquet.write_table(
+        arrow_table("crews", []).drop_columns("crew_name"), tmp_path / "crews.parquet"
+    )
     with pytest.raises(SchemaError, match="crews.parquet lacks the columns crew_name"):
         Tables(spark, tmp_path).check("crews")
 
@@ -35,7 +37,9 @@ def test_a_type_that_could_lose_values_is_an_error(spark):
 
 
 def test_names_and_types_are_brought_into_the_declared_form(spark):
-    delivered = spark.sql("SELECT 'x' AS extra, 'Leve' AS CREW_NAME, 7BD AS Crew_Id, 1 AS crew_type")
+    delivered = spark.sql(
+        "SELECT 'x' AS extra, 'Leve' AS CREW_NAME, 7BD AS Crew_Id, 1 AS crew_type"
+    )
     crews = Tables(spark, {"crews": delivered})["crews"]
     assert crews.dtypes == [("crew_id", "bigint"), ("crew_type", "bigint"), ("crew_name", "string")]
     assert tuples(crews) == [(7, 1, "Leve")]
@@ -65,7 +69,9 @@ def test_jobs_accept_real_times_in_place_of_date_text(spark, nanosecond_folder):
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):
-    shared = ["<si><t> a </t></si>", "<si><r><t>For</t></r><r><t>ça</t></r><rPh><t>x</t></rPh></si>"]
+    shared = [
+        "<si><t> a </t></si>", "<si><r><t>For</t></r><r><t>ça</t></r><rPh><t>x</t></rPh></si>"
+    ]
     rows = [
         '<c r="A2"><v>14007</v></c><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>',
         '<c r="C3" t="str"><f>A1</f><v>cached</v></c><c r="AA3"><v>9</v></c>',
@@ -89,7 +95,9 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
 def test_an_unreadable_workbook_is_named(spark, tmp_path, content):
     write_workbook(tmp_path / "sound.xlsx", [text_cell("1")])
     (tmp_path / "broken.xlsx").write_bytes(content)
-    with pytest.raises((ValueError, PythonException), match=r"Cannot read the workbook \S*broken.xlsx"):
+    with pytest.raises(
+        (ValueError, PythonException), match=r"Cannot read the workbook \S*broken.xlsx"
+    ):
         scan_spreadsheet(spark, str(tmp_path), ["id"]).collect()
 
 
@@ -144,4 +152,6 @@ def test_the_directory_can_be_a_database_table(spark, database):
 
 
 def test_credentials_stay_out_of_messages():
-    assert "made-up" not in repr(DatabaseTable(Database("jdbc:x:made-up", {"password": "made-up"}), "t"))
+    assert "made-up" not in repr(
+        DatabaseTable(Database("jdbc:x:made-up", {"password": "made-up"}), "t")
+    )

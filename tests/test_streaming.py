@@ -61,7 +61,9 @@ def test_a_stop_right_after_a_commit_loses_and_doubles_nothing(spark, tmp_path,
 
 
 def test_a_late_record_joins_two_bursts_into_one(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, "interruptions"), InterruptionBursts(spark, f"{tmp_path}/job")
+    inbox, job = Inbox(spark, tmp_path, "interruptions"), InterruptionBursts(
+        spark, f"{tmp_path}/job"
+    )
 
     def bursts_after(*days):
         stream = inbox.deliver([{"reference_date": f"2025-03-{day:02d}"} for day in days])
@@ -73,7 +75,9 @@ def test_a_late_record_joins_two_bursts_into_one(spark, tmp_path):
 
 
 def test_the_first_order_is_flagged_in_the_batch_that_brings_a_second(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, "order_notes"), RepeatedDescriptions(spark, f"{tmp_path}/job")
+    inbox, job = Inbox(spark, tmp_path, "order_notes"), RepeatedDescriptions(
+        spark, f"{tmp_path}/job"
+    )
 
     def flagged_after(*orders):
         stream = inbox.deliver([{"order_no": number, "description": ""} for number in orders])
