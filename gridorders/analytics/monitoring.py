@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
 from gridorders.functions.times import calendar_day, month_start
+from gridorders.operators.joins import lookup
 from gridorders.operators.rows import top_per_key
 from gridorders.plans.areas import mark_critical_areas
 from gridorders.plans.extract import EXTRACT_INPUTS, build_extract
@@ -18,7 +19,7 @@ from gridorders.plans.impact import (
 )
 from gridorders.plans.network import units_per_area
 from gridorders.plans.notes import with_category, with_equipment_code
-from gridorders.plans.orders import is_open
+from gridorders.plans.orders import is_open, monitored
 from gridorders.sources.tables import Sources, Tables
 
 
@@ -62,9 +63,13 @@ def priority_open_orders(
     """Each district's open orders whose equipment caused the most recent impact, oldest first."""
     tables = Tables(spark, sources).check(*EXTRACT_INPUTS, "interruptions")
     shown = ("order_no", "created_at", "subtype", "equipment_code", "net_impact")
+
+    # An order is open only if all its monitored versions are, so the rest need not be extracted.
+    versions = monitored(tables["service_orders"], config)
+    concluded = versions.where(~is_open()).select("order_no").distinct()
+    still_open = lookup(versions.where(is_open()), concluded, ["order_no"], "left_anti")
     candidates = (
-        build_extract(tables, config)
-        .where(is_open())
+        build_extract(tables.replacing(service_orders=still_open), config)
         .transform(equipment_interruption_impact, tables["interruptions"], config)
         .where("net_impact > 0")
     )

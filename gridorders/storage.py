@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -53,7 +54,8 @@ class SharedPath:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one that the cluster names in `spark.checkpoint.dir`.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to a temporary folder, which lasts as long as
+    the process.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -63,7 +65,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridorders-"))
+        temporary = tempfile.TemporaryDirectory(prefix="gridorders-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
