@@ -57,14 +57,14 @@ def nearby_open_orders(
     runners_up = top_per_key(orders, _SPOT, ["order_no"], 2, "place").where("place = 2")
     second_ids = runners_up.selectExpr(*_SPOT, "order_no AS second_id")
     spots = cut_lineage(_spots(orders).join(second_ids, _SPOT, "left"))
-    counted = spots.join(weight_within(spots, spots, metres), "id")
+    counted = spots.join(weight_within(spots, spots, metres).toDF("id", "in_reach"), "id")
     surroundings = counted.join(nearest_within(spots, spots, metres), "id", "left")
 
     shares_spot = F.col("weight") > 1
     on_same_spot = F.expr("if(order_no = id, second_id, id)")
     return lookup(orders, surroundings, _SPOT).select(
         "order_no",
-        (F.col("weight_in_reach") - 1).alias("neighbour_count"),
+        (F.col("in_reach") - 1).alias("neighbour_count"),
         F.when(shares_spot, on_same_spot).otherwise(F.col("neighbour")).alias("nearest_order_no"),
         F.when(shares_spot, 0.0).otherwise(F.col("distance")).alias("nearest_metres"),
     )

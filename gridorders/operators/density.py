@@ -38,7 +38,7 @@ def density_clusters(
         gridded, cell_weights.where(F.col("cell_weight") < min_weight), CELL, "left_semi"
     )
     counted = weight_within(doubtful, gridded, radius, max_cell_points)
-    too_light = counted.where(F.col("weight_in_reach") < min_weight)
+    too_light = counted.where(F.col("weight") < min_weight)
     marked = flag_membership(gridded, too_light, ["id"], "is_light")
     marked = cut_lineage(marked.withColumn("is_core", ~F.col("is_light")))
 

@@ -3,7 +3,7 @@
 Points and probes are rows of (`id`, `x`, `y`); points also have a `weight` and stand at distinct
 positions. A probe meets only the grid cells that its circle touches. It is compared point by point
 only with cells of bounded size. A crowded cell is judged as a whole by its bounding box and, where
-that settles nothing, cut into smaller cells, so a dense district never yields all its pairs.
+that settles nothing, cut into smaller boxes, so a dense district never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -19,16 +19,14 @@ from gridorders.storage import save_pass
 
 MAX_CELL_POINTS = 256
 CELL = ("_cell_a", "_cell_b")
-_FOUND = ("id", "neighbour", "neighbour_weight")
+
+_PROBE = ("id", "x", "y")
+_FOUND = ("id", "neighbour", "weight")
 
 # Splits (probe, box) rows into those that count as a whole and those that need a closer look.
 _Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
-def _length(dx: str, dy: str) -> Column:
-    return F.expr(f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))")
-
-
 def merge_coincident(points: DataFrame) -> DataFrame:
     """One point per position, with the least `id` there and the number of points as `weight`."""
     return points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
@@ -47,24 +45,25 @@ def _with_touched_cells(probes: DataFrame, radius: float, side: float) -> DataFr
     return probes
 
 
-def _crowded_boxes(members: DataFrame, max_cell_points: int) -> DataFrame:
-    """The cells with too many points: their extent, weight and least id, and one of the points."""
+def _boxes(members: DataFrame, max_cell_points: int) -> DataFrame:
+    """Each cell's extent, weight and least id, one of its points, and how to cut it if crowded."""
+    points = F.count("*")
+    cuts = F.least(F.ceil(F.sqrt(points * 4 / max_cell_points)), F.lit(4))
     boxes = members.groupBy(*CELL).agg(
-        F.count("*").alias("_points"),
+        (points > max_cell_points).alias("_crowded"),
+        cuts.alias("_cuts"),
         F.min("neighbour").alias("neighbour"),
-        F.sum("neighbour_weight").alias("neighbour_weight"),
+        F.sum("weight").alias("weight"),
         F.min("_x").alias("_left"),
         F.max("_x").alias("_right"),
         F.min("_y").alias("_bottom"),
         F.max("_y").alias("_top"),
         F.min_by("_y", "_x").alias("_leftmost_y"),
     )
-    cuts = F.least(F.ceil(F.sqrt(F.col("_points") * 2 / max_cell_points)), F.lit(4))
-    crowded = boxes.where(F.col("_points") > max_cell_points)
-    return crowded.withColumns({"_box": F.monotonically_increasing_id(), "_cuts": cuts})
+    return boxes.withColumn("_box", F.monotonically_increasing_id())
 
 
-def _members_of_parts(members: DataFrame, boxes: DataFrame) -> DataFrame:
+def _members_of_parts(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Move the points of crowded cells into the parts of their boxes."""
 
     def step(value: str, low: str, high: str) -> str:
@@ -72,27 +71,31 @@ def _members_of_parts(members: DataFrame, boxes: DataFrame) -> DataFrame:
         return f"least(floor({share} * _cuts), _cuts - 1)"
 
     part = F.expr(f"{step('_x', '_left', '_right')} * _cuts + {step('_y', '_bottom', '_top')}")
-    inside = lookup(members, boxes.drop("neighbour", "neighbour_weight"), CELL, "inner")
+    inside = lookup(members, crowded.drop("neighbour", "weight"), CELL, "inner")
     return inside.withColumns(dict(zip(CELL, (F.col("_box"), part)))).select(*members.columns)
 
 
+def _length(dx: str, dy: str) -> Column:
+    return F.expr(f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))")
+
+
 def _points_met(frontier: DataFrame, members: DataFrame, radius: float) -> DataFrame:
     distance = _length("x - _x", "y - _y")
-    pairs = lookup(frontier, members, CELL, "inner").where(distance <= radius)
-    return pairs.select(*_FOUND, distance.alias("distance"))
+    pairs = lookup(frontier.select(*_PROBE, *CELL), members, CELL, "inner")
+    return pairs.where(distance <= radius).select(*_FOUND, distance.alias("distance"))
 
 
 def _boxes_met(frontier: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
-    """The boxes in reach, with the least and greatest distance and that to one actual point."""
+    """The boxes in reach: how near they come, whether wholly, and how far one actual point is."""
     near = _length("greatest(_left - x, x - _right, 0)", "greatest(_bottom - y, y - _top, 0)")
     far = _length("greatest(x - _left, _right - x)", "greatest(y - _bottom, _top - y)")
-    distances = {
-        "_near": near, "_far": far, "_to_leftmost": _length("x - _left", "y - _leftmost_y")
+    findings = {
+        "_near": near,
+        "_wholly_inside": far <= radius,
+        "_to_leftmost": _length("x - _left", "y - _leftmost_y"),
     }
-    pairs = lookup(frontier, boxes, CELL, "inner").withColumns(distances)
-    return pairs.where(F.col("_near") <= radius).select(
-        *_FOUND, "x", "y", "_box", "_cuts", *distances
-    )
+    pairs = lookup(frontier, boxes, CELL, "inner").where(near <= radius).withColumns(findings)
+    return pairs.select(*_FOUND, "x", "y", *CELL, "_box", "_crowded", "_cuts", *findings)
 
 
 def _search(
@@ -101,36 +104,46 @@ def _search(
     radius: float,
     side: float,
     judge: _Judge,
+    condense: Callable[[DataFrame], DataFrame],
     max_cell_points: int,
 ) -> DataFrame:
-    """Pair each probe with the points and accepted boxes in reach; a box has no `distance`."""
-    frontier = _with_touched_cells(probes.select("id", "x", "y"), radius, side)
+    """Pair each probe with the points and accepted boxes in reach, and `condense` the pairs."""
+    frontier = _with_touched_cells(probes.select(*_PROBE), radius, side)
     members = with_cell(points, side).selectExpr(
-        *CELL, "id AS neighbour", "weight AS neighbour_weight", "x AS _x", "y AS _y"
+        *CELL, "id AS neighbour", "weight", "x AS _x", "y AS _y"
     )
-    found = []
-    while not (crowded := _crowded_boxes(members, max_cell_points)).isEmpty():
-        boxes = save_pass(crowded)
-        accepted, undecided = judge(save_pass(_boxes_met(frontier, boxes, radius)))
-        found.append(_points_met(frontier, lookup(members, boxes, CELL, "left_anti"), radius))
-        found.append(accepted.select(*_FOUND))
+    boxes = _boxes(members, max_cell_points).where("_crowded")
+    if boxes.isEmpty():
+        return condense(_points_met(frontier, members, radius))
+
+    boxes = save_pass(boxes)
+    found = [_points_met(frontier, lookup(members, boxes, CELL, "left_anti"), radius)]
+    while True:
+        accepted, undecided = judge(_boxes_met(frontier, boxes, radius))
+        undecided = save_pass(undecided.select(*_PROBE, *CELL, "_box", "_crowded", "_cuts"))
+        found.append(accepted.selectExpr(*_FOUND, "double(NULL) AS distance"))
+        found.append(_points_met(undecided.where("NOT _crowded"), members, radius))
+        to_cut = undecided.where("_crowded")
+        if to_cut.isEmpty():
+            return condense(stack([condense(pairs) for pairs in found]))
         parts = (f"_box AS {CELL[0]}", f"explode(sequence(0, _cuts * _cuts - 1)) AS {CELL[1]}")
-        frontier = undecided.selectExpr("id", "x", "y", *parts)
-        members = save_pass(_members_of_parts(members, boxes))
-    return stack([_points_met(frontier, members, radius), *found])
+        frontier = to_cut.selectExpr(*_PROBE, *parts)
+        members = save_pass(_members_of_parts(members, boxes.where("_crowded")))
+        boxes = save_pass(_boxes(members, max_cell_points))
 
 
 def weight_within(
     probes: DataFrame, points: DataFrame, radius: float, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
-    """The `weight_in_reach` of each probe `id` that has any point within `radius`."""
+    """The total `weight` within `radius` of each probe `id` that has any point so near."""
 
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        wholly_inside = F.col("_far") <= radius
-        return met.where(wholly_inside), met.where(~wholly_inside)
+        return met.where("_wholly_inside"), met.where("NOT _wholly_inside")
 
-    found = _search(probes, points, radius, 2 * radius, judge, max_cell_points)
-    return found.groupBy("id").agg(F.sum("neighbour_weight").alias("weight_in_reach"))
+    def condense(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("id").agg(F.sum("weight").alias("weight"))
+
+    return _search(probes, points, radius, 2 * radius, judge, condense, max_cell_points)
 
 
 def nearest_within(
@@ -138,17 +151,19 @@ def nearest_within(
 ) -> DataFrame:
     """The nearest `neighbour` and its `distance` for each probe `id` that has one within `radius`.
 
-    Ties go to the least id, and a point with the probe's own id is passed over.
+    Ties go to the least id. A probe that is itself among the points is not its own neighbour.
     """
 
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        surely_reached = F.expr("if(_to_leftmost > 0, _to_leftmost, _far)")
-        bounded = met.withColumn("_bound", F.min(surely_reached).over(Window.partitionBy("id")))
-        return met.limit(0), bounded.where("_near <= _bound")
+        reached = F.when(F.col("_to_leftmost") > 0, F.col("_to_leftmost")).otherwise(radius)
+        bounded = met.withColumn("_bound", F.min(reached).over(Window.partitionBy("id")))
+        return met.where(F.lit(False)), bounded.where("_near <= _bound")
+
+    def condense(pairs: DataFrame) -> DataFrame:
+        others = pairs.where("neighbour != id").select("id", "neighbour", "distance")
+        return first_per_key(others, ["id"], ["distance", "neighbour"])
 
-    found = _search(probes, points, radius, 2 * radius, judge, max_cell_points)
-    nearest = first_per_key(found.where("neighbour != id"), ["id"], ["distance", "neighbour"])
-    return nearest.select("id", "neighbour", "distance")
+    return _search(probes, points, radius, 2 * radius, judge, condense, max_cell_points)
 
 
 def groups_within(
@@ -164,10 +179,11 @@ def groups_within(
     pair settles two groups, so the search between them ends as soon as it finds one.
     """
 
+    def condense(pairs: DataFrame) -> DataFrame:
+        return pairs.select("id", "neighbour").distinct()
+
     def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         reached = met.where(F.col("_to_leftmost") <= radius)
-        settled = reached.select("id", "neighbour").distinct()
-        return reached, lookup(met, settled, settled.columns, "left_anti")
+        return reached, lookup(met, condense(reached), ["id", "neighbour"], "left_anti")
 
-    found = _search(probes, points, radius, side, judge, max_cell_points)
-    return found.select("id", "neighbour").distinct()
+    return _search(probes, points, radius, side, judge, condense, max_cell_points)
