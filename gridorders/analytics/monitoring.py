@@ -31,11 +31,12 @@ def area_scorecard(
     A piece of equipment counts once per area, however many orders name it.
     """
     tables = Tables(spark, sources).check(*EXTRACT_INPUTS, "interruptions", "area_status")
+    totals = recent_impact_by_code(tables["interruptions"], config)
     per_equipment = (
         with_equipment_code(build_extract(tables, config), config)
         .groupBy("area_id", "area_name", "equipment_code")
         .agg(F.count("*").alias("orders"), F.count_if(is_open()).alias("open"))
-        .transform(with_net_impact, recent_impact_by_code(tables["interruptions"], config))
+        .transform(with_net_impact, totals, salt="area_id")
     )
     per_area = per_equipment.groupBy("area_id", "area_name").agg(
         F.sum("orders").alias("order_count"),

@@ -1,4 +1,4 @@
-"""Publish the service-order reports, or run any other batch job."""
+"""Publish the service-order reports, or run any other batch job or stream."""
 
 from __future__ import annotations
 
@@ -11,12 +11,41 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from gridorders.jobs import batch_jobs
+from gridorders.jobs import STREAMS, batch_jobs
 from gridorders.plans.publishing import Destinations, publish_reports
 from gridorders.run_file import Run, read_run_file
 from gridorders.session import build_session
 from gridorders.sinks.reports import logged_stage, sink_parquet
-from gridorders.sources.tables import parquet_folder
+from gridorders.sources.tables import Tables, parquet_folder
+from gridorders.streaming.job import arriving
+
+
+def _publish(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
+    destinations = Destinations.below(options.output) if options.output else run.destinations
+    publish_reports(spark, run.sources, run.config, destinations, run.headings).show()
+
+
+def _run_job(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
+    job = batch_jobs()[options.job]
+    offered = {"config": run.config, "output": options.output}
+    accepted = offered.keys() & inspect.signature(job).parameters.keys()
+    with logged_stage(options.job):
+        rows = job(spark, run.sources, **{name: offered[name] for name in accepted})
+        if options.save:
+            sink_parquet(rows, options.save)
+        else:
+            rows.show()
+
+
+def _run_stream(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
+    kind, tables = STREAMS[options.job], Tables(spark, run.sources)
+    job = kind(spark, options.state, *(tables[name] for name in kind.static_inputs), run.config)
+    streams = [
+        arriving(spark, f"{options.inbox}/{name}", name, options.files_per_batch)
+        for name in kind.inputs
+    ]
+    with logged_stage(options.job):
+        job.start(*streams, every=options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,32 +53,37 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--run-file", help="TOML file with sources, outputs and rules")
     common.add_argument("--data", help="folder with <name>.parquet for inputs not in the run file")
     common.add_argument("--as-of", type=datetime.fromisoformat, help="local time; default: now")
-    common.add_argument("--output", help="folder for the files or the model that the job writes")
+    common.add_argument("--log-file", help="file to append the log to, instead of showing it")
 
     parser = argparse.ArgumentParser(prog="gridorders", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the batch jobs")
-    commands.add_parser("publish", parents=[common], help="publish both reports and the marker")
+    commands.add_parser("list", help="list the batch jobs and streams")
+
+    publish = commands.add_parser("publish", parents=[common], help="publish both reports")
+    publish.add_argument("--output", help="folder for both reports and the marker")
+    publish.set_defaults(action=_publish)
+
     run = commands.add_parser("run", parents=[common], help="run one batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="job")
+    run.add_argument("--output", help="folder for the files or the model that the job writes")
     run.add_argument("--save", help="folder to write the job's rows to, instead of showing some")
-    return parser
+    run.set_defaults(action=_run_job)
 
-
-def _publish(spark: SparkSession, run: Run) -> None:
-    publish_reports(spark, run.sources, run.config, run.destinations, run.headings).show()
+    stream = commands.add_parser("stream", parents=[common], help="start or resume a stream")
+    stream.add_argument("job", choices=STREAMS, metavar="job")
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder per arriving input")
+    stream.add_argument("--state", required=True, help="folder for the table and the progress")
+    stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.set_defaults(action=_run_stream)
+    return parser
 
 
-def _run_job(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
-    job = batch_jobs()[options.job]
-    offered = {"config": run.config, "output": options.output}
-    accepted = inspect.signature(job).parameters
-    with logged_stage(options.job):
-        rows = job(spark, run.sources, **{k: v for k, v in offered.items() if k in accepted})
-        if options.save:
-            sink_parquet(rows, options.save)
-        else:
-            rows.show()
+def _listing() -> str:
+    commands = {f"run {name}": job for name, job in batch_jobs().items()}
+    commands |= {f"stream {name}": job for name, job in STREAMS.items()}
+    lines = (f"{name:40}{inspect.getdoc(job).splitlines()[0]}" for name, job in commands.items())
+    return "\n".join(lines)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -57,8 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in batch_jobs().items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+        print(_listing())
         return
 
     run = read_run_file(options.run_file)
@@ -66,16 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run = replace(run, sources={**parquet_folder(options.data), **run.sources})
     if options.as_of:
         run = replace(run, config=replace(run.config, as_of=options.as_of))
-    if options.output:
-        run = replace(run, destinations=Destinations.below(options.output))
-    if not run.sources:
+    if options.command != "stream" and not run.sources:
         parser.error("name the sources with --data or in a run file")
-    if options.command == "publish" and not run.destinations:
+    if options.command == "publish" and not (options.output or run.destinations):
         parser.error("name the destination with --output or in a run file")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridorders").setLevel(logging.INFO)
-    if options.command == "publish":
-        _publish(build_session(), run)
-    else:
-        _run_job(build_session(), run, options)
+    options.action(build_session(), run, options)

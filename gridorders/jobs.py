@@ -1,4 +1,4 @@
-"""The batch jobs by name."""
+"""The batch jobs and streams by name."""
 
 from __future__ import annotations
 
@@ -9,6 +9,19 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from gridorders.streaming.interruptions import DailyImpact, InterruptionBursts
+from gridorders.streaming.notes import EnrichedNotes, RepeatedDescriptions
+from gridorders.streaming.orders import FirstResponses, LatestOrders
+
+STREAMS = {
+    "latest_orders": LatestOrders,
+    "first_responses": FirstResponses,
+    "enriched_notes": EnrichedNotes,
+    "repeated_descriptions": RepeatedDescriptions,
+    "daily_impact": DailyImpact,
+    "interruption_bursts": InterruptionBursts,
+}
+
 _PACKAGES = ("plans", "quality", "analytics", "learning")
 
 

@@ -13,6 +13,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Equi-join `rows` to `table` on same-named `keys`, in a form that survives hot keys in `rows`.
@@ -32,6 +33,27 @@ def lookup(
     return rows.join(keyed, F.expr(condition), how).drop(*copies.values())
 
 
+def lookup_optional(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
+    """A left `lookup` on a key that many rows lack.
+
+    All nulls would hash to one partition. Here they are scattered by the column `salt` instead,
+    under stand-in keys that the second join column keeps from ever matching.
+    """
+    stand_in = F.xxhash64(salt).try_cast(rows.schema[key].dataType)
+    has_key = F.col(key).isNotNull()
+    salted = rows.withColumns({"_salted": F.coalesce(key, stand_in), "_has_key": has_key})
+    keyed = table.withColumn("_has_key", has_key).withColumnRenamed(key, "_salted")
+    return lookup(salted, keyed, ["_salted", "_has_key"]).drop("_salted", "_has_key")
+
+
+def lookup_with_default(
+    rows: DataFrame, table: DataFrame, key: str, value: str, default: float, salt: str
+) -> DataFrame:
+    """Add `table`'s `value` for each row's key: `default` if it is unlisted, null without a key."""
+    found = lookup_optional(rows, table.select(key, value), key, salt)
+    return found.withColumn(value, F.coalesce(value, F.when(F.col(key).isNotNull(), default)))
+
+
 def flag_membership(
     rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
@@ -41,11 +63,3 @@ def flag_membership(
     """
     marks = members.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marks, keys).withColumn(flag, F.col(flag).isNotNull())
-
-
-def lookup_with_default(
-    rows: DataFrame, table: DataFrame, key: str, value: str, default: float
-) -> DataFrame:
-    """Add `table`'s `value` for each row's key: `default` if it is unlisted, null without a key."""
-    found = lookup(rows, table.select(key, value), [key])
-    return found.withColumn(value, F.coalesce(value, F.when(F.col(key).isNotNull(), default)))

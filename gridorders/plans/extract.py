@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.operators.rows import latest_per_key
 from gridorders.plans.network import POSITION, active_poles, current_memberships
 from gridorders.plans.orders import monitored
@@ -97,7 +97,7 @@ def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
     visits = latest_per_key(all_visits.select(*key, *VISIT_COLUMNS), key, VISIT_COLUMNS)
 
     order_rows = monitored(tables["service_orders"], config)
-    located = lookup(order_rows, _unit_details(tables, config), ["unit_id"])
+    located = lookup_optional(order_rows, _unit_details(tables, config), "unit_id", salt="order_no")
     without_copies = latest_per_key(located, key, ["status_at"])
     versions = (
         without_copies.join(notes, key, "left")

@@ -101,9 +101,9 @@ def recent_impact_by_code(interruptions: DataFrame, config: ReportConfig) -> Dat
     )
 
 
-def with_net_impact(rows: DataFrame, impact_by_code: DataFrame) -> DataFrame:
+def with_net_impact(rows: DataFrame, totals: DataFrame, salt: str = "order_no") -> DataFrame:
     """Add `net_impact` for `equipment_code`: 0 for quiet equipment, null if none is named."""
-    return lookup_with_default(rows, impact_by_code, "equipment_code", "net_impact", 0.0)
+    return lookup_with_default(rows, totals, "equipment_code", "net_impact", 0.0, salt)
 
 
 def equipment_interruption_impact(

@@ -11,6 +11,7 @@ from typing import Any
 from gridorders.config import ReportConfig
 from gridorders.plans.publishing import Destinations
 from gridorders.plans.reports import PORTUGUESE_HEADINGS
+from gridorders.sources.catalog import CatalogTable, SeparateCodeLists
 from gridorders.sources.database import Database, DatabaseTable
 from gridorders.sources.parquet import ParquetFiles
 from gridorders.sources.schemas import SCHEMAS
@@ -51,7 +52,12 @@ def _source(name: str, entry: dict[str, Any], databases: dict[str, Database]) ->
             return Workbooks(path, **options)
         case {"database": database, **options}:
             return DatabaseTable(databases[database], **options)
-    raise ValueError(f"The source of {name} needs one of 'parquet', 'workbooks' and 'database'")
+        case {"catalog": table, **options}:
+            return CatalogTable(table, **options)
+        case {"lists": lists, **options}:
+            sources = {key: _source(name, source, databases) for key, source in lists.items()}
+            return SeparateCodeLists(sources, **options)
+    raise ValueError(f"The source of {name} needs parquet, workbooks, database, catalog or lists")
 
 
 def read_run_file(path: str | os.PathLike | None) -> Run:

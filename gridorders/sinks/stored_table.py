@@ -76,9 +76,9 @@ class StoredTable:
         if self._stored_schema[leading] == ID:
             lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
             in_range = F.col(leading).between(lowest, highest) | F.col(leading).isNull()
-        distinct = wanted.distinct()
+        keys, values = wanted.columns, wanted.distinct()
         return self._current(
-            lambda rows: lookup(rows.where(in_range), distinct, wanted.columns, "left_semi", True)
+            lambda rows: lookup(rows.where(in_range), values, keys, "left_semi", match_nulls=True)
         )
 
     def upsert(self, version: int, rows: DataFrame) -> None:
@@ -91,7 +91,7 @@ class StoredTable:
             rows.select(*self._keys, F.struct(*self._columns).alias(name))
             for name, rows in (("_old", old), ("_new", new))
         )
-        changed = lookup(*sides, self._keys, "full", True).where("NOT (_old <=> _new)")
+        changed = lookup(*sides, self._keys, "full", match_nulls=True).where("NOT (_old <=> _new)")
         entries = changed.selectExpr("coalesce(_new, _old) AS entry", "_new IS NULL AS _deleted")
         self._commit(version, entries.select("entry.*", "_deleted"))
 
@@ -148,13 +148,19 @@ class StoredTable:
         SharedPath(self._spark, f"{folder}/{_COMMITTED}").create_empty_file()
 
     def _compact(self) -> None:
-        """Keep reads cheap: fold many changes into one part, and large ones into the bulk."""
-        bulk, *changes = self._live_parts()
-        if len(changes) <= self._max_change_parts:
+        """Keep the parts few by merging the newest ones.
+
+        An older part joins in only if it is not much larger than those after it, so a small batch
+        never causes the bulk to be rewritten.
+        """
+        parts = self._live_parts()
+        if len(parts) - 1 <= self._max_change_parts:
             return
-        bulk_size, *sizes = (SharedPath(self._spark, p.folder).size() for p in (bulk, *changes))
-        parts = [bulk, *changes] if 4 * sum(sizes) >= bulk_size else changes
-        entries = self._overlay(parts, lambda rows: rows)
-        if bulk in parts:
+        sizes = [SharedPath(self._spark, part.folder).size() for part in parts]
+        oldest = len(parts) - 2
+        while oldest > 0 and sizes[oldest - 1] <= 4 * sum(sizes[oldest:]):
+            oldest -= 1
+        entries = self._overlay(parts[oldest:], lambda rows: rows)
+        if oldest == 0:
             entries = entries.where("NOT _deleted")
-        self._write(entries.orderBy(*self._keys), parts[0].first, parts[-1].last)
+        self._write(entries.orderBy(*self._keys), parts[oldest].first, parts[-1].last)

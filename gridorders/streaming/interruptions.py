@@ -23,6 +23,7 @@ class DailyImpact(StreamingJob):
     Spark's own state holds the running totals, since it grows by only two rows a day.
     """
 
+    inputs = ("interruptions",)
     schema = {
         "calendar_day": "date",
         "equipment_class": TEXT,
@@ -63,6 +64,7 @@ class InterruptionBursts(StreamingJob):
     next. Runs lie more than `gap` apart, so the calendar bounds their number for any one code.
     """
 
+    inputs = ("interruptions",)
     schema = {
         "equipment_code": TEXT,
         "equipment_class": TEXT,

@@ -30,6 +30,11 @@ class StreamingJob(ABC):
     Spark's own record of progress, the replayed batch is recognised and skipped.
     """
 
+    # The inputs that `start` takes as streams, and those that the constructor takes as tables.
+    inputs: Sequence[str]
+    static_inputs: Sequence[str] = ()
+
+    # The columns and the key of the stored table.
     schema: Schema
     keys: Sequence[str]
 

@@ -21,6 +21,8 @@ class EnrichedNotes(StreamingJob):
     The impact totals are computed once per start, from `interruptions` as they are then.
     """
 
+    inputs = ("order_notes",)
+    static_inputs = ("interruptions",)
     schema = {
         **dict.fromkeys(VERSION_KEY, ID),
         "description": TEXT,
@@ -57,6 +59,7 @@ class RepeatedDescriptions(StreamingJob):
     A batch consults only each description's first order, never the many that share a stock phrase.
     """
 
+    inputs = ("order_notes",)
     schema = {"description": TEXT, "is_first": "boolean", "order_no": ID, "flagged": "boolean"}
     keys = ("description", "is_first", "order_no")
 

@@ -19,6 +19,7 @@ from gridorders.streaming.job import StreamingJob
 class LatestOrders(StreamingJob):
     """The current state of each monitored order. A late row wins only if it is the greater."""
 
+    inputs = ("service_orders",)
     schema = {
         **dict.fromkeys(VERSION_KEY, ID),
         "unit_id": ID,
@@ -43,6 +44,7 @@ class FirstResponses(StreamingJob):
     A visit that comes before its order is stored under `waiting_visit_at` until the order is there.
     """
 
+    inputs = ("service_orders", "dispatches")
     schema = {
         **dict.fromkeys(VERSION_KEY, ID),
         "waiting_visit_at": TIME,

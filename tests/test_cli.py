@@ -1,10 +1,14 @@
 """The command line and its run files. The accounts and the password are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyarrow import parquet
 
 from gridorders.cli import main
+from gridorders.config import ReportConfig
 from gridorders.run_file import read_run_file
+from gridorders.sources.schemas import SCHEMAS
 from tests.builders import write_tables
 from tests.fake_sources import embedded_database, text_cell, write_workbook
 
@@ -68,6 +72,22 @@ def test_any_job_can_be_run_and_saved(spark, data, as_of, rows):
     assert parquet.read_table(data / "totals").num_rows == rows
 
 
+def test_a_stream_catches_up_and_stops(spark, data):
+    inbox = data / "inbox"
+    spark.read.parquet(f"{data}/order_notes.parquet").write.parquet(f"{inbox}/order_notes")
+    options = ["--data", str(data), "--as-of", "2025-12-31", "--inbox", str(inbox)]
+    main(["stream", "enriched_notes", *options, "--state", f"{data}/state"])
+    assert parquet.read_table(data / "state" / "table")["net_impact"].to_pylist() == [12.0]
+
+
+def test_the_example_run_file_is_valid(monkeypatch):
+    for variable in ("OPERATIONS_PASSWORD", "DIRECTORY_PASSWORD"):
+        monkeypatch.setenv(variable, "made-up")
+    run = read_run_file(Path(__file__).parents[1] / "examples" / "nightly.toml")
+    assert run.sources.keys() == SCHEMAS.keys()
+    assert run.config == ReportConfig(as_of=run.config.as_of)
+
+
 def test_the_list_says_what_each_job_does(capsys):
     main(["list"])
     assert "The whole pole register in latitude and longitude" in capsys.readouterr().out

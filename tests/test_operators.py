@@ -46,10 +46,11 @@ def test_membership_never_multiplies_rows_or_matches_null(spark):
 
 
 def test_the_default_is_for_unlisted_keys_not_missing_ones(spark):
-    rows = frame(spark, "key string", [("a",), ("b",), (None,)])
-    table = frame(spark, "key string, value double", [("a", 7.0)])
-    found = lookup_with_default(rows, table, "key", "value", 0.0)
-    assert dict(tuples(found)) == {"a": 7.0, "b": 0.0, None: None}
+    rows = frame(spark, "id bigint, key string", enumerate(["a", "b", None]))
+    table = frame(spark, "key string, value double", [("a", 7.0), (None, 8.0)])
+    like_stand_ins = rows.selectExpr("string(xxhash64(id)) AS key", "9D AS value")
+    found = lookup_with_default(rows, table.union(like_stand_ins), "key", "value", 0.0, salt="id")
+    assert bag(found, "key", "value") == {("a", 7.0): 1, ("b", 0.0): 1, (None, None): 1}
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

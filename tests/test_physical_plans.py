@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridorders.analytics.monitoring import priority_open_orders
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.plans import steps
 from gridorders.plans.extract import service_order_extract
 from gridorders.plans.impact import equipment_impact_totals
 from gridorders.plans.notes import note_categories
+from gridorders.sources.catalog import CatalogTable
+from gridorders.sources.schemas import VERSION_KEY
+from gridorders.sources.tables import Tables, parquet_folder
+from tests.builders import bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,6 +64,24 @@ def test_every_ranking_is_cut_down_before_its_shuffle(spark, folder, plan_of):
     assert limits and len(limits) == len(re.findall(r"Window \[", plan))
 
 
+def test_notes_bucketed_by_version_are_not_shuffled_on_their_own(spark, folder, settings, plan_of):
+    settings(NO_BROADCASTS)
+    Tables(spark, folder)["order_notes"].write.bucketBy(8, *VERSION_KEY).saveAsTable("notes")
+    bucketed = {**parquet_folder(folder), "order_notes": CatalogTable("notes")}
+    usual, fewer = (
+        plan_of(service_order_extract(spark, sources)).count("Exchange")
+        for sources in (folder, bucketed)
+    )
+    assert fewer == usual - 1
+
+
+def test_rows_without_a_key_do_not_gather_in_one_task(spark, settings, many_slices):
+    settings(NO_BROADCASTS)
+    rows = spark.range(8000).selectExpr("id", "if(id % 10 = 0, id, NULL) AS key")
+    joined = lookup_optional(rows, rows.selectExpr("key", "id AS value"), "key", salt="id")
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 1200
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, settings, plan_of):
     settings({
         **NO_BROADCASTS,

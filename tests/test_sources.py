@@ -13,9 +13,10 @@ from gridorders.config import YEAR_END_2025
 from gridorders.plans.impact import equipment_impact_totals
 from gridorders.plans.loads import load_monitored_orders, load_nanosecond_interruptions
 from gridorders.plans.staff import employee_directory_load
+from gridorders.sources.catalog import SeparateCodeLists
 from gridorders.sources.database import Database, DatabaseTable, scan_sql_query
 from gridorders.sources.parquet import ParquetFiles
-from gridorders.sources.schemas import SchemaError
+from gridorders.sources.schemas import CODE_LIST_KEYS, SchemaError
 from gridorders.sources.tables import Tables
 from gridorders.sources.workbooks import scan_spreadsheet
 from tests.builders import arrow_table, bag, table, tuples
@@ -45,6 +46,16 @@ def test_names_and_types_are_brought_into_the_declared_form(spark):
     assert tuples(crews) == [(7, 1, "Leve")]
 
 
+def test_separate_code_lists_stack_up_to_the_combined_one(spark, data_dir, tmp_path):
+    combined, lists = Tables(spark, data_dir / "sf0.001"), {}
+    for name in CODE_LIST_KEYS:
+        entries = combined.code_list(name).withColumnRenamed(f"{name}_name", "label")
+        entries.write.parquet(f"{tmp_path}/{name}")
+        lists[name] = ParquetFiles(f"{tmp_path}/{name}")
+    stacked = Tables(spark, {"code_lists": SeparateCodeLists(lists)})
+    assert bag(stacked["code_lists"]) == bag(combined["code_lists"])
+
+
 @pytest.fixture
 def nanosecond_folder(tmp_path):
     times = pa.array([1_764_547_200_000_001_999, -1, None], pa.timestamp("ns"))

@@ -14,13 +14,13 @@ from tests.comparison import assert_same_rows, run_sql
 
 ROWS = awkward_tables(seed=4)
 
-STREAMS = {
-    LatestOrders: (["service_orders"], sql.LATEST_ORDERS),
-    FirstResponses: (["service_orders", "dispatches"], sql.FIRST_RESPONSES),
-    EnrichedNotes: (["order_notes"], sql.ENRICHED_NOTES),
-    RepeatedDescriptions: (["order_notes"], sql.REPEATED_DESCRIPTIONS),
-    DailyImpact: (["interruptions"], sql.DAILY_IMPACT),
-    InterruptionBursts: (["interruptions"], sql.INTERRUPTION_BURSTS),
+STATEMENTS = {
+    LatestOrders: sql.LATEST_ORDERS,
+    FirstResponses: sql.FIRST_RESPONSES,
+    EnrichedNotes: sql.ENRICHED_NOTES,
+    RepeatedDescriptions: sql.REPEATED_DESCRIPTIONS,
+    DailyImpact: sql.DAILY_IMPACT,
+    InterruptionBursts: sql.INTERRUPTION_BURSTS,
 }
 
 
@@ -38,11 +38,10 @@ class Inbox:
         return self.stream
 
 
-@pytest.mark.parametrize("kind", STREAMS)
+@pytest.mark.parametrize("kind", STATEMENTS)
 def test_a_stop_right_after_a_commit_loses_and_doubles_nothing(spark, tmp_path, kind):
-    names, statement = STREAMS[kind]
-    inboxes = [Inbox(spark, tmp_path, name) for name in names]
-    static = [table(spark, "interruptions", ROWS["interruptions"])] if kind is EnrichedNotes else []
+    inboxes = [Inbox(spark, tmp_path, name) for name in kind.inputs]
+    static = [table(spark, name, ROWS[name]) for name in kind.static_inputs]
 
     class Stopping(kind):
         def merge(self, batch, version):
@@ -57,7 +56,7 @@ def test_a_stop_right_after_a_commit_loses_and_doubles_nothing(spark, tmp_path,
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         Stopping(spark, str(tmp_path / "job"), *static).catch_up(*deliver(1))
     result = kind(spark, str(tmp_path / "job"), *static).catch_up(*deliver(2))
-    assert_same_rows(result, run_sql(write_tables(tmp_path, ROWS), statement))
+    assert_same_rows(result, run_sql(write_tables(tmp_path, ROWS), STATEMENTS[kind]))
 
 
 def test_a_late_record_joins_two_bursts_into_one(spark, tmp_path):
