@@ -59,6 +59,23 @@ def near_duplicate_descriptions(
     return similar_items(items, threshold).toDF("description_a", "description_b", "similarity")
 
 
+def _trait_pairs(tables: Tables, config: ReportConfig) -> DataFrame:
+    """Rows of (`order_no`, `unit_id`, `trait`) that are equal where orders agree in two traits."""
+    code, unit, text = F.col("equipment_code"), F.col("unit_id"), F.col("text")
+    described = with_equipment_code(tables["order_notes"].dropna(subset=["description"]), config)
+    notes = described.select(*VERSION_KEY, code, fingerprint("description").alias("text"))
+    units = tables["service_orders"].select(*VERSION_KEY, unit).distinct()
+
+    def pair(unit_id: Column, trait: Column) -> Column:
+        return F.struct(unit_id.cast("long").alias("unit_id"), trait.cast("binary").alias("trait"))
+
+    # The code comes from the text, so equal texts with a code agree in two traits at any unit.
+    by_text = F.when(code.isNotNull(), pair(F.lit(None), text))
+    by_unit = F.when(unit.isNotNull(), pair(unit, F.coalesce(code.cast("binary"), text)))
+    pairs = F.inline(F.array_compact(F.array(by_text, by_unit)))
+    return lookup(notes, units, VERSION_KEY, "inner").select("order_no", pairs)
+
+
 def duplicate_order_clusters(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
@@ -68,32 +85,15 @@ def duplicate_order_clusters(
     tied only to the least order with the same two traits, which connects a group without its pairs.
     """
     tables = Tables(spark, sources)
-    orders = tables["service_orders"]
-    described = with_equipment_code(tables["order_notes"].dropna(subset=["description"]), config)
-    notes = described.select(
-        *VERSION_KEY, "equipment_code", fingerprint("description").alias("text")
-    )
-    traits = lookup(notes, orders.select(*VERSION_KEY, "unit_id").distinct(), VERSION_KEY, "inner")
-
-    # The code comes from the text, so equal texts with a code already agree in two traits.
-    agreements = cut_lineage(
-        traits.selectExpr(
-            "order_no",
-            """stack(2,
-                if(equipment_code IS NULL, unit_id, NULL), text, equipment_code,
-                unit_id, NULL, equipment_code
-            ) AS (unit, wording, code)""",
-        ).dropna(thresh=2, subset=["unit", "wording", "code"])
-    )
-    groups = agreements.groupBy("unit", "wording", "code").agg(
+    pairs, traits = cut_lineage(_trait_pairs(tables, config)), ["unit_id", "trait"]
+    groups = pairs.groupBy(*traits).agg(
         F.min("order_no").alias("least"), F.max("order_no").alias("greatest")
     )
-    shared = groups.where("least != greatest")
-    links = lookup(agreements, shared, ["unit", "wording", "code"], "inner", match_nulls=True)
+    links = lookup(pairs, groups.where("least != greatest"), traits, "inner", match_nulls=True)
     linked = connected_components(links.selectExpr("order_no AS a", "least AS b"))
     sized = lookup(linked, linked.groupBy("component").count(), ["component"])
 
-    every_order = orders.select("order_no").distinct()
+    every_order = tables["service_orders"].select("order_no").distinct()
     placed = every_order.join(sized.withColumnRenamed("node", "order_no"), "order_no", "left")
     return placed.select(
         "order_no",

@@ -57,9 +57,8 @@ def org_unit_handoffs(
 def conclusion_mix(spark: SparkSession, sources: Sources) -> DataFrame:
     """How the concluded orders of each subtype ended, and how many visits each outcome took."""
     tables = Tables(spark, sources).check("service_orders", "dispatches", "code_lists")
-    visits = distinct_visits(tables["dispatches"]).groupBy("order_no").agg(
-        F.count("*").alias("visits")
-    )
+    all_visits = distinct_visits(tables["dispatches"])
+    visits = all_visits.groupBy("order_no").agg(F.count("*").alias("visits"))
     outcomes = (
         current_orders(tables["service_orders"])
         .where(~is_open())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def number_array(values: Sequence, element_type: str) -> Column:
+    """A literal array, possibly nested. Unlike `lit`, it takes no call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def odometer_distance(start: Column, end: Column) -> Column:
     """End reading minus start reading: null if either is missing, negative if they are swapped."""
     return nan_to_null(end - start)

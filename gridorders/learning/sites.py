@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
+from gridorders.functions.numbers import number_array
 from gridorders.plans.network import POSITION, positioned_orders
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import cut_lineage
@@ -101,7 +100,7 @@ def crew_base_sites(
     orders = positioned_orders(Tables(spark, sources), config)
     spots = cut_lineage(orders.groupBy(*POSITION).agg(F.count("*").alias("orders")))
     sites = choose_sites(spots, count)
-    listed = F.from_json(F.lit(json.dumps(sites)), "array<array<double>>")
+    listed = number_array(sites, "array<double>")
     coordinates = (
         F.element_at(listed, F.col("site_no"))[index].alias(axis)
         for index, axis in enumerate(POSITION)

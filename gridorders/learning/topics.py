@@ -12,10 +12,11 @@ import math
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
+from gridorders.functions.numbers import number_array
 from gridorders.functions.text import plain_words, without_hashtags, word_pairs
 from gridorders.operators.joins import lookup
 from gridorders.plans.notes import is_uncategorised
@@ -118,10 +119,12 @@ def _topics(phrases: DataFrame, min_affinity: float, min_share: float) -> tuple[
 
 def _with_closest_topic(phrases: DataFrame, mixes: list[list[float]]) -> DataFrame:
     """Add the `topic_id`, counted from 1, whose actions are most like those of the phrase."""
-    affinities = F.expr(f"""transform(
-        from_json('{mixes}', 'array<array<double>>'),
-        mix -> aggregate(zip_with(mix, actions, (p, q) -> sqrt(p * q)), 0D, (sum, x) -> sum + x)
-    )""")
+
+    def affinity(mix: Column) -> Column:
+        terms = F.zip_with(mix, "actions", lambda share, count: F.sqrt(share * count))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    affinities = F.transform(number_array(mixes, "array<double>"), affinity)
     return phrases.withColumn("affinities", affinities).selectExpr(
         "phrase", "strength", "int(array_position(affinities, array_max(affinities))) AS topic_id"
     )

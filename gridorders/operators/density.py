@@ -20,6 +20,18 @@ from gridorders.operators.neighbours import (
 from gridorders.storage import cut_lineage
 
 
+def _with_core_flag(
+    gridded: DataFrame, radius: float, min_weight: int, max_cell_points: int
+) -> DataFrame:
+    """Add `is_core`. The points of a cell that is heavy enough by itself need no counting."""
+    too_light = F.col("weight") < min_weight
+    light_cells = gridded.groupBy(*CELL).agg(F.sum("weight").alias("weight")).where(too_light)
+    doubtful = lookup(gridded, light_cells, CELL, "left_semi")
+    not_core = weight_within(doubtful, gridded, radius, max_cell_points).where(too_light)
+    flagged = flag_membership(gridded, not_core, ["id"], "_not_core")
+    return flagged.select(*gridded.columns, (~F.col("_not_core")).alias("is_core"))
+
+
 def density_clusters(
     points: DataFrame, radius: float, min_weight: int, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
@@ -27,34 +39,23 @@ def density_clusters(
 
     A point is core if at least `min_weight` lies within `radius`. Chains of close core points form
     a cluster, named after its least core id; other points take the least cluster in their reach.
-
-    The grid is so fine that a cell's points are all close to each other. A heavy cell is therefore
-    core without any counting, and the core points of a cell enter the graph as a single node.
     """
+    # The grid is so fine that all points of a cell are close to each other.
     side = radius / 1.5
     gridded = cut_lineage(with_cell(points, side))
-    cell_weights = gridded.groupBy(*CELL).agg(F.sum("weight").alias("cell_weight"))
-    doubtful = lookup(
-        gridded, cell_weights.where(F.col("cell_weight") < min_weight), CELL, "left_semi"
-    )
-    counted = weight_within(doubtful, gridded, radius, max_cell_points)
-    too_light = counted.where(F.col("weight") < min_weight)
-    marked = flag_membership(gridded, too_light, ["id"], "is_light")
-    marked = cut_lineage(marked.withColumn("is_core", ~F.col("is_light")))
-
-    cell_nodes = marked.where("is_core").groupBy(*CELL, "is_core").agg(F.min("id").alias("node"))
-    nodes = lookup(marked, cell_nodes, [*CELL, "is_core"]).withColumn(
-        "node", F.coalesce("node", "id")
-    )
-    grouped = nodes.withColumn("id", F.col("node"))
-    reach = cut_lineage(
-        groups_within(grouped, grouped.where("is_core"), radius, side, max_cell_points)
-    )
-
-    core_links = lookup(reach, cell_nodes.selectExpr("node AS id"), ["id"], "left_semi")
-    clusters = connected_components(core_links.selectExpr("id AS a", "neighbour AS b"))
+    marked = cut_lineage(_with_core_flag(gridded, radius, min_weight, max_cell_points))
+
+    # The core points of a cell are therefore one node of the graph; any other point is its own.
+    core_nodes = marked.where("is_core").groupBy(*CELL, "is_core").agg(F.min("id").alias("node"))
+    with_core_node = lookup(marked, core_nodes, [*CELL, "is_core"])
+    nodes = with_core_node.withColumn("node", F.coalesce("node", "id"))
+    probes = nodes.withColumn("id", F.col("node"))
+    cores = probes.where("is_core")
+    reach = cut_lineage(groups_within(probes, cores, radius, side, max_cell_points))
+
+    core_links = lookup(reach, core_nodes.selectExpr("node AS id"), ["id"], "left_semi")
+    clusters = connected_components(core_links.toDF("a", "b"))
     reached = lookup(reach, clusters.withColumnRenamed("node", "neighbour"), ["neighbour"])
-    per_node = reached.groupBy(F.col("id").alias("node")).agg(
-        F.min(F.coalesce("component", "neighbour")).alias("cluster")
-    )
+    least_cluster = F.min(F.coalesce("component", "neighbour")).alias("cluster")
+    per_node = reached.groupBy(F.col("id").alias("node")).agg(least_cluster)
     return lookup(nodes, per_node, ["node"]).select(*points.columns, "is_core", "cluster")

@@ -7,15 +7,15 @@ then corrected by what the group's other slices carry into it.
 
 from __future__ import annotations
 
-import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridorders.functions.numbers import number_array
 from gridorders.functions.times import duration, period_number
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import stack
@@ -30,34 +30,49 @@ def _earlier_rows(keys: Sequence[str], order: Column) -> WindowSpec:
 
 
 @dataclass(frozen=True)
-class SumBefore:
-    """The sum of a column over the earlier rows of the group; 0 if there are none."""
+class Measure(ABC):
+    """Something to accumulate over a column, in a way that can be split into slices."""
 
     column: str
 
+    @abstractmethod
     def of_slice(self) -> Column:
-        return F.sum(self.column)
+        """The aggregate that one slice of a group passes on to the others."""
 
+    @abstractmethod
     def scan(self, value: str, keys: Sequence[str], position: str) -> Column:
-        return F.sum(value).over(_earlier_rows(keys, F.asc(position)))
+        """The window expression; it runs both over a slice's rows and over a group's slices."""
+
+    @abstractmethod
+    def combine(self, inside: str, carried: str) -> Column:
+        """The result, from what was found inside the row's slice and what was carried into it."""
+
+
+class _Sum(Measure):
+    def of_slice(self) -> Column:
+        return F.sum(self.column)
 
     def combine(self, inside: str, carried: str) -> Column:
         return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
-class SumAfter(SumBefore):
+class SumBefore(_Sum):
+    """The sum of a column over the earlier rows of the group; 0 if there are none."""
+
+    def scan(self, value: str, keys: Sequence[str], position: str) -> Column:
+        return F.sum(value).over(_earlier_rows(keys, F.asc(position)))
+
+
+class SumAfter(_Sum):
     """The sum of a column over the later rows of the group; 0 if there are none."""
 
     def scan(self, value: str, keys: Sequence[str], position: str) -> Column:
         return F.sum(value).over(_earlier_rows(keys, F.desc(position)))
 
 
-@dataclass(frozen=True)
-class LastBefore:
+class LastBefore(Measure):
     """The last non-null value of a column among the earlier rows of the group."""
 
-    column: str
-
     def of_slice(self) -> Column:
         return F.max_by(self.column, F.when(F.col(self.column).isNotNull(), F.col(_PLACE)))
 
@@ -80,30 +95,23 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    **measures: SumBefore | LastBefore,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
     """Add one column per named measure, taken along `order` within each group of `keys`."""
     sliced = _in_slices(rows, [*keys, *order])
     piece = [_SLICE, *keys]
-    carried_as = {name: f"_carried_{name}" for name in measures}
-
-    totals = sliced.groupBy(*piece).agg(*(m.of_slice().alias(name) for name, m in measures.items()))
-    carried = totals.select(
-        *piece, *(
-            m.scan(name, keys, _SLICE).alias(carried_as[name]) for name, m in measures.items()
-        )
-    ).where(" OR ".join(f"{name} IS NOT NULL" for name in carried_as.values()))
-
-    inside = sliced.withColumns(
-        {name: m.scan(m.column, piece, _PLACE) for name, m in measures.items()}
-    )
+    totals, across, inside, combined = [], {}, {}, {}
+    for name, measure in measures.items():
+        totals.append(measure.of_slice().alias(name))
+        across[f"_carried_{name}"] = measure.scan(name, keys, _SLICE)
+        inside[name] = measure.scan(measure.column, piece, _PLACE)
+        combined[name] = measure.combine(name, f"_carried_{name}")
+
+    pieces = sliced.groupBy(*piece).agg(*totals).withColumns(across).drop(*measures)
     # Only the first and the last group of a slice reach beyond it: at most two rows per slice.
-    joined = lookup(inside, F.broadcast(carried), piece, match_nulls=True)
-    combined = {name: m.combine(name, carried_as[name]) for name, m in measures.items()}
-    return joined.withColumns(combined).drop(_SLICE, _PLACE, *carried_as.values())
+    carried = F.broadcast(pieces.where(" OR ".join(f"{name} IS NOT NULL" for name in across)))
+    joined = lookup(sliced.withColumns(inside), carried, piece, match_nulls=True)
+    return joined.withColumns(combined).drop(_SLICE, _PLACE, *across)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -112,12 +120,13 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -
     The partitions of the result stay in sorted order, so it can be written without another shuffle.
     """
     sliced = _in_slices(rows, order)
-    extents = sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_PLACE)).collect()
-    numbers, sizes, firsts = zip(*sorted(extents)) if extents else ((), (), ())
-    shifts = [0] * (max(numbers, default=0) + 1)
-    for number, first, start in zip(numbers, firsts, accumulate(sizes, initial=1)):
-        shifts[number] = start - first
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]
+    extents = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect()
+    shifts, next_place = {}, 1
+    for number, first_place, size in sorted(extents):
+        shifts[number] = next_place - first_place
+        next_place += size
+    by_slice = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+    shift = number_array(by_slice, "bigint")[F.col(_SLICE)]
     return sliced.select((F.col(_PLACE) + shift).alias(name), *rows.columns)
 
 
@@ -129,9 +138,7 @@ def exact_quantiles(
     A quantile q is the value at zero-based position q * (n - 1), interpolated linearly. Unlike
     Spark's `percentile`, this never holds the values of a group in one task's memory.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        F.count("*").alias("_n")
-    )
+    counted = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     placed = scan_in_order(counted, keys, [value], _below=SumBefore("_n"), _above=SumAfter("_n"))
     below, copies = F.col("_below"), F.col("_n")
     last_position = below + copies + F.col("_above") - 1

@@ -90,6 +90,5 @@ def publish_reports(
         output = Destinations.below(output or work_folder(spark, "reports"))
     reports = publish(Tables(spark, sources), config, output, headings)
     totals = stack([control_totals(name, report, config) for name, report in reports.items()])
-    return totals.withColumn(
-        "marker_present", F.lit(RefreshMarker(spark, output.marker).is_present())
-    )
+    marker = RefreshMarker(spark, output.marker)
+    return totals.withColumn("marker_present", F.lit(marker.is_present()))

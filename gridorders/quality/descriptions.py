@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,7 @@ def equipment_code_suggestions(
         .groupBy(F.col("equipment_code").alias("typed_code"))
         .agg(F.count("*").alias("order_count"))
         .join(known, F.col("typed_code") == F.col("known_code"), "left_anti")
-        .withColumn(
-            "upper", F.translate("typed_code", string.ascii_lowercase, string.ascii_uppercase)
-        )
+        .withColumn("upper", F.translate("typed_code", ascii_lowercase, ascii_uppercase))
     )
     candidates = unknown.withColumn("form", _with_one_blank("upper")).join(
         known.withColumn("form", _with_one_blank("known_code")), "form", "left"

@@ -15,7 +15,7 @@ from gridorders.operators.rows import latest_per_key
 from gridorders.sources.schemas import ID, Schema, ddl
 from gridorders.storage import SharedPath
 
-_PART_NAME = re.compile(r"versions-(\d+)-to-(\d+)-[0-9a-f]+")
+_PART_NAME = re.compile(r"versions-(?P<first>\d+)-to-(?P<last>\d+)-[0-9a-f]+")
 _COMMITTED = "_COMMITTED"
 
 
@@ -101,8 +101,11 @@ class StoredTable:
         return [part.folder for part in self._all_parts() if part not in live]
 
     def _all_parts(self) -> list[_Part]:
-        names = map(_PART_NAME.fullmatch, SharedPath(self._spark, self._folder).entries())
-        return [_Part(int(m[1]), int(m[2]), f"{self._folder}/{m[0]}") for m in names if m]
+        return [
+            _Part(int(match["first"]), int(match["last"]), f"{self._folder}/{name}")
+            for name in SharedPath(self._spark, self._folder).entries()
+            if (match := _PART_NAME.fullmatch(name))
+        ]
 
     def _live_parts(self) -> list[_Part]:
         """The committed parts that no compaction has absorbed, oldest first."""

@@ -104,7 +104,7 @@ _LOCAL_TIMES = (T.TimestampNTZType, T.DateType)
 
 
 class SchemaError(ValueError):
-    """A source lacks a declared column or delivers it in a type that cannot hold its values."""
+    """A source lacks a declared column or delivers it in an unsuitable type."""
 
 
 def ddl(schema: Schema) -> str:
@@ -112,8 +112,8 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def _converts_safely(found: T.DataType, declared: str) -> bool:
-    """Whether casting keeps every value; under ANSI rules a value that does not fit is an error."""
+def _is_acceptable(found: T.DataType, declared: str) -> bool:
+    """Whether `found` is a usual way to deliver `declared`, such as a decimal for an id."""
     accepted = {
         ID: (T.IntegralType, T.DecimalType),
         NUMBER: (T.NumericType,),
@@ -140,7 +140,7 @@ def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
         found = fields[name]
         if name in TEXT_OR_TIME and isinstance(found.dataType, _LOCAL_TIMES):
             declared = TIME
-        if not _converts_safely(found.dataType, declared):
+        if not _is_acceptable(found.dataType, declared):
             raise SchemaError(f"{source}.{name} is {found.dataType.simpleString()}, not {declared}")
         selected.append(f"CAST(`{found.name}` AS {declared}) AS `{name}`")
     return rows if rows.dtypes == list(schema.items()) else rows.selectExpr(*selected)
