@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyarrow import parquet
@@ -129,6 +130,13 @@ def test_validation_keeps_all_columns_and_replaces_both_outputs(spark, tmp_path)
     assert parquet.read_table(tmp_path / "quarantine").column_names == [*columns, "problems"]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     named = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(named.glob("*/rdd-*"))
