@@ -18,6 +18,7 @@ Site = tuple[float, float]
 
 _SUMMARY_POINTS_PER_SITE = 10
 _STARTS = 30
+_TRIES_PER_SITE = 5
 _SEED = 1
 
 
@@ -35,7 +36,7 @@ def _fine_clusters(spots: DataFrame, count: int) -> list[tuple[float, float, int
 
 
 def _best_of_many_starts(summary: np.ndarray, count: int) -> list[Site]:
-    """Weighted k-means++ on the summary's rows of (easting, northing, orders)."""
+    """Greedy, weighted k-means++ on the summary's rows of (easting, northing, orders)."""
     points, weights = summary[:, :2], summary[:, 2]
     generator = np.random.default_rng(_SEED)
 
@@ -43,11 +44,13 @@ def _best_of_many_starts(summary: np.ndarray, count: int) -> list[Site]:
         return ((points[:, None] - sites) ** 2).sum(axis=2)
 
     def one_start() -> np.ndarray:
-        chosen, pull = [], weights
-        while len(chosen) < count and pull.any():
-            chosen.append(generator.choice(len(points), p=pull / pull.sum()))
-            pull = weights * squared_distances(points[chosen]).min(axis=1)
-        sites = points[chosen]
+        sites = generator.choice(points, 1, p=weights / weights.sum())
+        gaps = squared_distances(sites)[:, 0]
+        while len(sites) < count and gaps.any():
+            tried = generator.choice(points, _TRIES_PER_SITE, p=weights * gaps / (weights @ gaps))
+            remaining = np.minimum(gaps[:, None], squared_distances(tried))
+            best = (weights @ remaining).argmin()
+            sites, gaps = np.vstack([sites, tried[best]]), remaining[:, best]
         for _ in range(10):
             nearest = squared_distances(sites).argmin(axis=1)
             served = (nearest == np.unique(nearest)[:, None]) * weights

@@ -2,7 +2,7 @@
 
 Points and probes are rows of (`id`, `x`, `y`); points also have a `weight` and stand at distinct
 positions. A probe meets only the grid cells that its circle touches. It is compared point by point
-only with cells of bounded size. A crowded cell is judged as a whole by its bounding box and, where
+only with cells of bounded size. A crowded cell is assessed as a whole by its bounding box and, where
 that settles nothing, cut into smaller boxes, so a dense district never yields all its pairs.
 """
 
@@ -24,7 +24,7 @@ _PROBE = ("id", "x", "y")
 _FOUND = ("id", "neighbour", "weight")
 
 # Splits (probe, box) rows into those that count as a whole and those that need a closer look.
-_Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+_Triage = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def merge_coincident(points: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _search(
     points: DataFrame,
     radius: float,
     side: float,
-    judge: _Judge,
+    triage: _Triage,
     condense: Callable[[DataFrame], DataFrame],
     max_cell_points: int,
 ) -> DataFrame:
@@ -119,7 +119,7 @@ def _search(
     boxes = save_pass(boxes)
     found = [_points_met(frontier, lookup(members, boxes, CELL, "left_anti"), radius)]
     while True:
-        accepted, undecided = judge(_boxes_met(frontier, boxes, radius))
+        accepted, undecided = triage(_boxes_met(frontier, boxes, radius))
         undecided = save_pass(undecided.select(*_PROBE, *CELL, "_box", "_crowded", "_cuts"))
         found.append(accepted.selectExpr(*_FOUND, "double(NULL) AS distance"))
         found.append(_points_met(undecided.where("NOT _crowded"), members, radius))
@@ -137,13 +137,13 @@ def weight_within(
 ) -> DataFrame:
     """The total `weight` within `radius` of each probe `id` that has any point so near."""
 
-    def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def triage(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         return met.where("_wholly_inside"), met.where("NOT _wholly_inside")
 
     def condense(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("id").agg(F.sum("weight").alias("weight"))
 
-    return _search(probes, points, radius, 2 * radius, judge, condense, max_cell_points)
+    return _search(probes, points, radius, 2 * radius, triage, condense, max_cell_points)
 
 
 def nearest_within(
@@ -154,7 +154,7 @@ def nearest_within(
     Ties go to the least id. A probe that is itself among the points is not its own neighbour.
     """
 
-    def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def triage(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         reached = F.when(F.col("_to_leftmost") > 0, F.col("_to_leftmost")).otherwise(radius)
         bounded = met.withColumn("_bound", F.min(reached).over(Window.partitionBy("id")))
         return met.where(F.lit(False)), bounded.where("_near <= _bound")
@@ -163,7 +163,7 @@ def nearest_within(
         others = pairs.where("neighbour != id").select("id", "neighbour", "distance")
         return first_per_key(others, ["id"], ["distance", "neighbour"])
 
-    return _search(probes, points, radius, 2 * radius, judge, condense, max_cell_points)
+    return _search(probes, points, radius, 2 * radius, triage, condense, max_cell_points)
 
 
 def groups_within(
@@ -182,8 +182,8 @@ def groups_within(
     def condense(pairs: DataFrame) -> DataFrame:
         return pairs.select("id", "neighbour").distinct()
 
-    def judge(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def triage(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         reached = met.where(F.col("_to_leftmost") <= radius)
         return reached, lookup(met, condense(reached), ["id", "neighbour"], "left_anti")
 
-    return _search(probes, points, radius, side, judge, condense, max_cell_points)
+    return _search(probes, points, radius, side, triage, condense, max_cell_points)

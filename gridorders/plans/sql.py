@@ -201,6 +201,21 @@ PUBLISHED_CONTROL_TOTALS = " UNION ALL ".join(
     for name, report in (("main", SERVICE_ORDER_REPORT), ("repeats", REPEATED_DESCRIPTION_REPORT))
 )
 
+
+def _completed_attempt(attempt: int, as_of: str) -> str:
+    figures = "count(*) AS n, coalesce(sum(net_impact), 0) AS impact"
+    return f"""
+        SELECT {attempt} AS attempt, true AS succeeded, true AS marker_present, m.n AS main_rows,
+               r.n AS repeat_rows, m.impact AS main_impact, r.impact AS repeat_impact
+        FROM (SELECT {figures} FROM {enriched(as_of)}) m,
+             (SELECT {figures} FROM {repeated(enriched(as_of))}) r"""
+
+
+PUBLISH_REPORTS_AFTER_STOP = f"""
+    {_completed_attempt(1, "TIMESTAMP '2025-12-01 12:00:00'")}
+    UNION ALL SELECT 2, false, false, NULL, NULL, NULL, NULL
+    UNION ALL {_completed_attempt(3, AS_OF)}"""
+
 ORDER_USER_NAMES = f"""
     SELECT order_no, cpu, gen, created_by, status_by, status_by_employment
     FROM {with_user_names("service_orders")}"""

@@ -47,12 +47,12 @@ def pole_position_audit(
         (fits(y), "sound"),
         (fits(y * 10), "dropped_digit"),
     ]
-    judged = active_poles(tables, config).withColumns(centre).select(
+    graded = active_poles(tables, config).withColumns(centre).select(
         "pole_id", *POSITION, first_that_applies(verdicts, "remote").alias("problem")
     )
     units = tables["consumer_units"].groupBy("pole_id").agg(F.count("*").alias("unit_count"))
     return (
-        judged.where("problem != 'sound'")
+        graded.where("problem != 'sound'")
         .distinct()
         .withColumn("suggested_northing", F.when(F.col("problem") == "dropped_digit", y * 10))
         .transform(lookup, units, ["pole_id"])

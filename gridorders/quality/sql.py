@@ -110,7 +110,7 @@ ORDER_VERDICTS = f"""
     FROM service_orders o)"""
 
 INTERRUPTION_FILTER_FUNNEL = f"""
-    WITH judged AS (
+    WITH graded AS (
         SELECT coalesce({shared.no_nan("net_impact")}, 0) AS impact,
                {shared.INTERRUPTION_TIME} AS reference_at,
                CASE WHEN reference_at IS NULL THEN 'unreadable_date'
@@ -124,7 +124,7 @@ INTERRUPTION_FILTER_FUNNEL = f"""
     SELECT outcome, count(impact) AS row_count, coalesce(sum(impact), 0) AS net_impact
     FROM unnest(['unreadable_date', 'too_old', 'not_accidental', 'not_network', 'excluded_type',
                  'no_code', 'counted']) AS outcomes(outcome)
-    LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+    LEFT JOIN graded USING (outcome) GROUP BY outcome"""
 
 ODOMETER_AUDIT = """
     SELECT crew_id, crew_type, service_started_at, order_no, cpu, gen, km_start, km_end,
@@ -224,10 +224,10 @@ AREA_SHEET_AUDIT = f"""
     ), counted AS (
         SELECT typed_id, area_name, status, area_id, count(DISTINCT unit_id) AS unit_count
         FROM meant_critical LEFT JOIN {shared.MEMBERSHIPS} USING (area_id) GROUP BY ALL
-    ), judged AS (
+    ), graded AS (
         SELECT *, CASE WHEN area_id IS NULL THEN 'unreadable_id'
                        WHEN unit_count = 0 THEN 'empty_area'
                        WHEN {shared.CRITICAL_FLAG} = 'NÃO' THEN 'misspelt_status' END AS problem
         FROM counted
     )
-    FROM judged WHERE problem IS NOT NULL"""
+    FROM graded WHERE problem IS NOT NULL"""

@@ -85,11 +85,11 @@ def interruption_filter_funnel(
         **selection_rules(config),
     }
     failures = [(~passes.eqNullSafe(True), name) for name, passes in rules.items()]
-    judged = export.withColumn("reference_at", interruption_time(export)).select(
+    graded = export.withColumn("reference_at", interruption_time(export)).select(
         first_that_applies(failures, "counted").alias("outcome"),
         interruption_impact().alias("impact"),
     )
-    return with_placeholders(judged, "outcome", [*rules, "counted"]).groupBy("outcome").agg(
+    return with_placeholders(graded, "outcome", [*rules, "counted"]).groupBy("outcome").agg(
         F.count("impact").alias("row_count"), sum_or_zero("impact").alias("net_impact")
     )
 
