@@ -34,10 +34,8 @@ _INPUTS = ("service_orders", "order_notes", "interruptions")
 
 def _equipment_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     """One row per current order and equipment code that it names."""
-    orders = current_orders(tables["service_orders"]).select(
-        "order_no", "created_at", "concluded_at"
-    )
-    return named_equipment(tables["order_notes"], config).join(orders, "order_no")
+    named = named_equipment(tables["order_notes"], config)
+    return lookup(named, current_orders(tables["service_orders"]), ["order_no"], "inner")
 
 
 def _figures_by_class() -> dict[str, Column]:
@@ -103,41 +101,39 @@ def impact_at_order_time(
     )
 
 
+def _before_and_after(equipment_class: str, days: int) -> Column:
+    """One class's counts and impacts in the `days` before and after each row of daily totals."""
+    calendar = Window.partitionBy("equipment_code").orderBy(F.unix_date("day"))
+    sides = {"before": calendar.rangeBetween(-days, -1), "after": calendar.rangeBetween(1, days)}
+    fields = [F.lit(equipment_class).alias("equipment_class")]
+    for figure in ("count", "impact"):
+        for side, window in sides.items():
+            total = F.sum(f"{figure}_{equipment_class}").over(window)
+            fields.append(F.coalesce(total, F.lit(0)).alias(f"{figure}_{side}"))
+    return F.struct(*fields)
+
+
 def impact_before_after_service(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Whether work helped: the equipment's interruptions before and after each conclusion."""
+    """Whether work helped: the equipment's interruptions before and after each conclusion.
+
+    Both sides are whole calendar days, and the day of the conclusion belongs to neither.
+    """
     tables = Tables(spark, sources).check(*_INPUTS)
     concluded = _equipment_orders(tables, config).where(~is_open())
-    orders = cut_lineage(
-        concluded.selectExpr("order_no", "equipment_code", "date(concluded_at) AS day")
-    )
+    conclusion_day = F.to_date("concluded_at").alias("day")
+    orders = cut_lineage(concluded.select("order_no", "equipment_code", conclusion_day))
+
     figures = _figures_by_class()
-    events = qualifying_interruptions(tables["interruptions"], config).withColumns(
-        {**figures, "day": F.to_date("reference_at")}
-    )
-    daily = stack([events, orders]).groupBy("equipment_code", "day").agg(
+    events = qualifying_interruptions(tables["interruptions"], config).withColumns(figures)
+    timeline = stack([events.withColumn("day", F.to_date("reference_at")), orders])
+    daily = timeline.groupBy("equipment_code", "day").agg(
         F.count("order_no").alias("conclusions"), *(F.sum(name).alias(name) for name in figures)
     )
-
-    calendar = Window.partitionBy("equipment_code").orderBy(F.unix_date("day"))
-    sides = {
-        "before": calendar.rangeBetween(-config.impact_days, -1),
-        "after": calendar.rangeBetween(1, config.impact_days),
-    }
-    per_class = F.array(*(
-        F.struct(
-            F.lit(name).alias("equipment_class"),
-            *(
-                F.coalesce(F.sum(f"{figure}_{name}").over(days), F.lit(0)).alias(f"{figure}_{side}")
-                for figure in ("count", "impact")
-                for side, days in sides.items()
-            ),
-        )
-        for name in (SWITCH, TRANSFORMER)
-    ))
+    per_class = [_before_and_after(name, config.impact_days) for name in (SWITCH, TRANSFORMER)]
     around_conclusions = (
-        daily.withColumn("per_class", per_class)
+        daily.withColumn("per_class", F.array(*per_class))
         .where("conclusions > 0")
         .select("equipment_code", "day", F.inline("per_class"))
         .where("count_before + count_after > 0")
@@ -221,13 +217,14 @@ def equipment_repeat_orders(
         for value in ("number", "time")
     ))
     numbered = cut_lineage(per_order.drop("start_time"))
-    repeats = numbered.selectExpr(
+    first, last, own = F.col("start_number"), F.col("end_number") - 1, F.col("own_number")
+    precedes_itself = F.when(own.between(first, last), 1).otherwise(0)
+    repeats = numbered.select(
         "order_no",
         "equipment_code",
-        "end_time AS created_at",
-        "end_number - start_number"
-        " - if(own_number BETWEEN start_number AND end_number - 1, 1, 0) AS predecessor_count",
-        "end_number - if(own_number = end_number - 1, 2, 1) AS number",
+        F.col("end_time").alias("created_at"),
+        (last - first + 1 - precedes_itself).alias("predecessor_count"),
+        F.when(own == last, last - 1).otherwise(last).alias("number"),
     ).where("predecessor_count > 0")
     conclusions = numbered.selectExpr(
         "equipment_code",

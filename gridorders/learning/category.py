@@ -53,9 +53,8 @@ def train_category_model(examples: DataFrame, config: ReportConfig) -> PipelineM
 def suggest_categories(model: PipelineModel, notes: DataFrame) -> DataFrame:
     """Add `predicted_category` and its probability, `confidence`, to rows with a `description`."""
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(_with_terms(notes)).select(
-        *notes.columns, "predicted_category", confidence
-    )
+    scored = model.transform(_with_terms(notes))
+    return scored.select(*notes.columns, "predicted_category", confidence)
 
 
 def learn_order_category(
@@ -71,9 +70,8 @@ def learn_order_category(
         (F.min("created_at") < local_time(cutoff)).alias("is_past")
     )
     texts = tables["order_notes"].select("order_no", "description").dropna().distinct()
-    examples = with_category(
-        cut_lineage(lookup(texts, first_created, ["order_no"], "inner")), config
-    )
+    dated = lookup(texts, first_created, ["order_no"], "inner")
+    examples = cut_lineage(with_category(dated, config))
     model = train_category_model(examples.where("is_past"), config)
     model.save(output or work_folder(spark, "category-model"))
     return suggest_categories(model, examples.where("NOT is_past").drop("is_past"))

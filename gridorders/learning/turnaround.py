@@ -29,16 +29,18 @@ def _with_traits(orders: DataFrame) -> DataFrame:
 def train_turnaround_model(orders: DataFrame) -> PipelineModel:
     """Fit a ridge regression to the logarithm of `actual_hours`, so that each trait is a factor.
 
+    Orders with the same traits enter as one weighted mean, which gives the same least-squares fit.
     One blank example of a day keeps the model defined where nothing has been concluded yet.
     """
     examples = _with_traits(with_placeholders(orders, "actual_hours", [24.0]))
+    means = examples.groupBy("traits").agg(
+        F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight")
+    )
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1000),
-        LinearRegression(solver="normal", regParam=0.01),
+        LinearRegression(solver="normal", weightCol="weight", regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(
-        examples.select("traits", F.log1p("actual_hours").alias("label"))
-    )
+    return Pipeline(stages=stages).fit(cut_lineage(means))
 
 
 def predict_turnaround(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -56,9 +58,8 @@ def learn_order_turnaround(
     """Learn turnarounds concluded before `cutoff`, save the model, and predict newer orders."""
     located = current_orders_with_locality(Tables(spark, sources))
     needed = ("order_type", "subtype", "region_code", "district_code", "created_at", "concluded_at")
-    orders = cut_lineage(
-        located.select("order_no", *needed, turnaround_hours().alias("actual_hours"))
-    )
+    hours = turnaround_hours().alias("actual_hours")
+    orders = cut_lineage(located.select("order_no", *needed, hours))
     finished = F.col("actual_hours").isNotNull() & (F.col("concluded_at") < local_time(cutoff))
     model = train_turnaround_model(orders.where(finished))
     model.save(output or work_folder(spark, "turnaround-model"))

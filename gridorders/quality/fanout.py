@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
 from gridorders.functions.text import fingerprint
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.operators.rows import stack
 from gridorders.plans.extract import (
     EXTRACT_INPUTS,
@@ -66,15 +66,12 @@ def _counted_versions(
     dates = F.struct("concluded_at", "created_at").alias("dates")
     poles = _matches_per_key(active_poles(tables, config), ["pole_id"], "pole")
     areas = _matches_per_key(current_memberships(tables), ["unit_id"], "area")
+    units = lookup(tables["consumer_units"], poles, ["pole_id"]).join(areas, "unit_id", "full")
     return (
         labelled.select(*key, "unit_id", "copies", dates, look.alias("look"))
         .join(_matches_per_key(notes, key, "note"), key, "left")
         .join(_matches_per_key(visits, key, "visit"), key, "left")
-        .transform(
-            lookup,
-            lookup(tables["consumer_units"], poles, ["pole_id"]).join(areas, "unit_id", "full"),
-            ["unit_id"],
-        )
+        .transform(lookup_optional, units, "unit_id", salt="order_no")
         .selectExpr(
             *key,
             "dates",
