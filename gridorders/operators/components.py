@@ -66,7 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not remaining.isEmpty():
         leaders = save_pass(_leaders(remaining, "xxhash64" if passes else "bigint"))
         passes.append(leaders)
-        remaining = _distinct_links(_follow(_follow(remaining, "a", leaders), "b", leaders))
+        # The leaves of a star go first and collapse, so that its centre is no hot key afterwards.
+        half_moved = _follow(remaining, "b", leaders).distinct()
+        remaining = _distinct_links(_follow(half_moved, "a", leaders))
     if len(passes) == 1:
         return passes[0]
 

@@ -2,8 +2,8 @@
 
 Points and probes are rows of (`id`, `x`, `y`); points also have a `weight` and stand at distinct
 positions. A probe meets only the grid cells that its circle touches. It is compared point by point
-only with cells of bounded size. A crowded cell is assessed as a whole by its bounding box and, where
-that settles nothing, cut into smaller boxes, so a dense district never yields all its pairs.
+only with cells of bounded size. A crowded cell is assessed as a whole by its bounding box and,
+where that settles nothing, cut into smaller boxes, so a dense district never yields all its pairs.
 """
 
 from __future__ import annotations

@@ -5,44 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridorders.functions.times import from_epoch_nanoseconds
-from gridorders.sources.schemas import Schema, SchemaError, conform
+from gridorders.sources.schemas import TEXT_OR_TIME, TIME, Schema, conform
 
 _KEEP_LOCAL_TIMES = "spark.sql.parquet.inferTimestampNTZ.enabled"
 
 
 def scan_parquet(
-    spark: SparkSession, path: str, nanosecond_columns: Sequence[str] = ()
+    spark: SparkSession, path: str, nanosecond_columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a Parquet file or folder. `nanosecond_columns` become local times in microseconds.
+    """Read a Parquet file or folder, with `nanosecond_columns` cut down to microseconds.
 
     Spark refuses to infer a schema that holds nanosecond timestamps unless a legacy setting is on.
     That is switched on in a side session only, so the caller's session stays as it was.
     """
-    if not nanosecond_columns and spark.conf.get(_KEEP_LOCAL_TIMES) == "true":
+    if nanosecond_columns is None and spark.conf.get(_KEEP_LOCAL_TIMES) == "true":
         return spark.read.parquet(path)
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     lenient.conf.set(_KEEP_LOCAL_TIMES, "true")
-    stored = lenient.read.parquet(path).schema
-    counters = {field.name for field in stored if field.dataType == T.LongType()}
-    for name in nanosecond_columns:
-        if name not in counters:
-            raise SchemaError(f"{path} has no nanosecond column {name}")
-    times = {name: from_epoch_nanoseconds(F.col(name)) for name in nanosecond_columns}
-    return spark.read.schema(stored).parquet(path).withColumns(times)
+    rows = spark.read.schema(lenient.read.parquet(path).schema).parquet(path)
+    named = {name.lower() for name in nanosecond_columns or ()}
+    counts = [name for name, kind in rows.dtypes if name.lower() in named and kind == "bigint"]
+    return rows.withColumns({name: from_epoch_nanoseconds(F.col(name)) for name in counts})
 
 
 @dataclass(frozen=True)
 class ParquetFiles:
-    """An input kept as a Parquet file or folder."""
+    """An input kept as a Parquet file or folder.
+
+    Nanosecond times are recognised without being named, at the cost of one failed schema read.
+    """
 
     path: str
-    nanosecond_columns: Sequence[str] = ()
+    nanosecond_columns: Sequence[str] | None = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        return conform(scan_parquet(spark, self.path, self.nanosecond_columns), schema, self.path)
+        try:
+            rows = scan_parquet(spark, self.path, self.nanosecond_columns)
+        except AnalysisException as error:
+            if "TIMESTAMP(NANOS,false)" not in str(error):
+                raise
+            times = [name for name, kind in schema.items() if kind == TIME or name in TEXT_OR_TIME]
+            rows = scan_parquet(spark, self.path, times)
+        return conform(rows, schema, self.path)

@@ -10,13 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.sinks.stored_table import StoredTable
-from gridorders.sources.schemas import SCHEMAS, Schema, ddl
+from gridorders.sources.schemas import SCHEMAS, Schema, conform, ddl
+from gridorders.storage import SharedPath
 
 
 def arriving(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream in the schema of the input `name`."""
+    """The Parquet files that arrive in `folder`, as a stream in the schema of the input `name`.
+
+    A stream reads a missing column as null, so a file that is already there is checked first.
+    """
+    if any(entry.endswith(".parquet") for entry in SharedPath(spark, folder).entries()):
+        conform(spark.read.parquet(folder), SCHEMAS[name], folder)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark ignores a file whose timestamp is a week behind the newest that it has seen.
     reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(maxFileAge="36500d", **limit)

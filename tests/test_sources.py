@@ -73,8 +73,9 @@ def test_nanosecond_times_are_read_without_changing_the_session(spark, nanosecon
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
-def test_jobs_accept_real_times_in_place_of_date_text(spark, nanosecond_folder):
-    files = ParquetFiles(nanosecond_folder, nanosecond_columns=["reference_date"])
+@pytest.mark.parametrize("named", [["reference_date"], None])
+def test_jobs_accept_real_times_in_place_of_date_text(spark, nanosecond_folder, named):
+    files = ParquetFiles(nanosecond_folder, named)
     totals = equipment_impact_totals(spark, {"interruptions": files})
     assert tuples(totals) == [("81234AB123", "C", 1, 5.0)]
 

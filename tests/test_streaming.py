@@ -4,6 +4,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
+from gridorders.sources.schemas import SchemaError
 from gridorders.streaming import sql
 from gridorders.streaming.interruptions import DailyImpact, InterruptionBursts
 from gridorders.streaming.job import arriving
@@ -59,6 +60,12 @@ def test_a_stop_right_after_a_commit_loses_and_doubles_nothing(spark, tmp_path,
     assert_same_rows(result, run_sql(write_tables(tmp_path, ROWS), STATEMENTS[kind]))
 
 
+def test_files_that_lack_a_column_are_refused_at_the_start(spark, tmp_path):
+    parquet.write_table(arrow_table("order_notes", []).drop_columns("gen"), tmp_path / "0.parquet")
+    with pytest.raises(SchemaError, match="lacks the columns gen"):
+        arriving(spark, str(tmp_path), "order_notes")
+
+
 def test_a_late_record_joins_two_bursts_into_one(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "interruptions"), InterruptionBursts(
         spark, f"{tmp_path}/job"
