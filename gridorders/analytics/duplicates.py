@@ -17,7 +17,10 @@ from gridorders.storage import cut_lineage
 
 
 def repeated_description_groups(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Each description that several orders share, to tell stock phrases from double entries."""
+    """Each description that several orders share, to tell stock phrases from double entries.
+
+    Texts compare exactly and in full. Repeats within the versions of one order do not count.
+    """
     notes = Tables(spark, sources)["order_notes"].where("description IS NOT NULL")
     groups = notes.groupBy("description").agg(
         F.count_distinct("order_no").alias("order_count"),

@@ -51,7 +51,10 @@ def _figures_by_class() -> dict[str, Column]:
 def unattended_equipment(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """The equipment with recent impact that no open order names, with its past orders."""
+    """The equipment with recent impact that no open order names, with its past orders.
+
+    These are the trouble spots that nobody is working on. Notes without an order do not count.
+    """
     tables = Tables(spark, sources).check(*_INPUTS)
     attention = _equipment_orders(tables, config).groupBy("equipment_code").agg(
         F.bool_or(is_open()).alias("attended"),
@@ -71,7 +74,11 @@ def unattended_equipment(
 def impact_at_order_time(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Each order's equipment impact in the window before its creation, instead of before today."""
+    """Each order's equipment impact in the window before its creation, instead of before today.
+
+    As in the reports, the interruptions as a switch count if the window has any, and otherwise
+    those as a transformer.
+    """
     tables = Tables(spark, sources).check(*_INPUTS)
     orders = _equipment_orders(tables, config).select("order_no", "equipment_code", "created_at")
     figures = _figures_by_class()
@@ -152,7 +159,11 @@ def impact_before_after_service(
 def rolling_equipment_impact(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Each piece of equipment's trailing impact on every day on which it was interrupted."""
+    """Each piece of equipment's trailing impact on every day on which it was interrupted.
+
+    The window is that day and the calendar days before it, so days without interruptions use it up
+    too.
+    """
     days = config.impact_days
     events = qualifying_interruptions(Tables(spark, sources)["interruptions"], config)
     daily = events.groupBy(*EQUIPMENT_KEY, F.to_date("reference_at").alias("calendar_day")).agg(
@@ -169,7 +180,10 @@ def rolling_equipment_impact(
 def equipment_impact_pareto(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """The equipment of each class ranked by recent impact, with its cumulative share."""
+    """The equipment of each class ranked by recent impact, with its cumulative share.
+
+    Only positive totals are ranked, and ties go to the lesser code.
+    """
     totals = recent_totals(Tables(spark, sources)["interruptions"], config).where("net_impact > 0")
     ranked = scan_in_order(
         totals.selectExpr(*EQUIPMENT_KEY, "net_impact", "1 AS piece"),

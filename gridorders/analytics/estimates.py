@@ -47,7 +47,11 @@ def approx_requesting_units(
 
 
 def approx_travel_quantiles(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Typical and extreme travel distances per crew type and month."""
+    """Typical and extreme travel distances per crew type and month.
+
+    Each quantile is a distance that really occurred. Visits with missing or backward readings are
+    left out.
+    """
     visits = Tables(spark, sources)["dispatches"].select(
         "crew_type",
         month_start("service_started_at").alias("month_start"),

@@ -18,7 +18,10 @@ from gridorders.sources.tables import Sources, Tables
 
 
 def crew_monthly_workload(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Each crew's visits, orders, working days and kilometres per month."""
+    """Each crew's visits, orders, working days and kilometres per month.
+
+    Visits with missing or backward readings add no kilometres and are counted as unmeasured.
+    """
     tables = Tables(spark, sources)
     visits = distinct_visits(tables["dispatches"]).dropna(subset=[*CREW_KEY, "service_started_at"])
     # One bit per day of the month counts the days without a second distinct aggregation.
@@ -40,7 +43,11 @@ def crew_monthly_workload(spark: SparkSession, sources: Sources) -> DataFrame:
 def org_unit_handoffs(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """How orders pass from the staff unit that opened them to the one that last updated them."""
+    """How orders pass from the staff unit that opened them to the one that last updated them.
+
+    Where the directory gives one number several units, the least is taken, so every order counts
+    once. A login without a number has no unit.
+    """
     tables = Tables(spark, sources)
     units = staff_directory(tables["employees"]).groupBy("employee_no").agg(F.min("org_unit"))
     orders = current_orders(tables["service_orders"])
@@ -55,7 +62,10 @@ def org_unit_handoffs(
 
 
 def conclusion_mix(spark: SparkSession, sources: Sources) -> DataFrame:
-    """How the concluded orders of each subtype ended, and how many visits each outcome took."""
+    """How the concluded orders of each subtype ended, and how many visits each outcome took.
+
+    The visits of all of an order's versions count, each once.
+    """
     tables = Tables(spark, sources).check("service_orders", "dispatches", "code_lists")
     all_visits = distinct_visits(tables["dispatches"])
     visits = all_visits.groupBy("order_no").agg(F.count("*").alias("visits"))

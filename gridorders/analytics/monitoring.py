@@ -61,7 +61,11 @@ def area_scorecard(
 def priority_open_orders(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, places: int = 10
 ) -> DataFrame:
-    """Each district's open orders whose equipment caused the most recent impact, oldest first."""
+    """Each district's open orders whose equipment caused the most impact lately.
+
+    Each district gets `places` orders. Equal impacts go by age, and orders without impact are left
+    out.
+    """
     tables = Tables(spark, sources).check(*EXTRACT_INPUTS, "interruptions")
     shown = ("order_no", "created_at", "subtype", "equipment_code", "net_impact")
 

@@ -52,7 +52,11 @@ def nearby_open_orders(
     config: ReportConfig = YEAR_END_2025,
     metres: float = 500.0,
 ) -> DataFrame:
-    """For each open order, how many others the same trip could serve, and the nearest one."""
+    """For each open order, how many others the same trip could serve, and the nearest one.
+
+    Distances are straight lines, regardless of locality borders. Orders at one position are
+    neighbours at distance 0, and ties go to the least order number.
+    """
     orders = _on_the_plane(positioned_orders(Tables(spark, sources), config).where(is_open()))
     runners_up = top_per_key(orders, _SPOT, ["order_no"], 2, "place").where("place = 2")
     second_ids = runners_up.selectExpr(*_SPOT, "order_no AS second_id")
@@ -76,7 +80,11 @@ def nearest_active_pole(
     config: ReportConfig = YEAR_END_2025,
     metres: float = 500.0,
 ) -> DataFrame:
-    """A nearby active pole for each unit that drops off the map because its own is inactive."""
+    """A nearby active pole for each unit that drops off the map because its own is inactive.
+
+    The search starts from the inactive pole's position, and ties go to the least pole id. A unit
+    without an active pole within `metres` is listed without a proposal.
+    """
     tables = Tables(spark, sources)
     active = F.col("pole_status").eqNullSafe(config.active_pole_status)
     rows = usable_poles(tables).withColumn("active", active)

@@ -17,7 +17,10 @@ from gridorders.sources.tables import Sources, Tables
 def unit_request_episodes(
     spark: SparkSession, sources: Sources, gap: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Episodes of several orders from one unit, each at most `gap` after the one before."""
+    """Episodes of several orders from one unit, each at most `gap` after the one before.
+
+    They show the customers who had to ask again and again.
+    """
     orders = current_orders(Tables(spark, sources)["service_orders"])
     spans = condense_events(
         orders.dropna(subset=["unit_id", "created_at"]),

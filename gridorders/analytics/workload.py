@@ -23,7 +23,11 @@ AGE_BANDS = {"days_0_7": (0, 7), "days_8_30": (8, 30), "days_31_90": (31, 90)}
 
 
 def territory_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Orders, open orders and distinct units by section, district, region and in total."""
+    """Orders, open orders and distinct units by section, district, region and in total.
+
+    `level_name` tells a subtotal from a group whose code is unknown. A unit can have orders in
+    several sections, so unit counts need not add up.
+    """
     orders = current_orders_with_locality(Tables(spark, sources))
     per_unit = orders.groupBy(*TERRITORY, "unit_id").agg(
         F.count("*").alias("orders"), F.count_if(is_open()).alias("open")
@@ -42,7 +46,10 @@ def territory_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def turnaround_percentiles(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Hours from creation to conclusion per region and subtype, with exact quantiles."""
+    """Hours from creation to conclusion per region and subtype, with exact quantiles.
+
+    Open orders, and those that were concluded before their creation, are left out.
+    """
     orders = current_orders_with_locality(Tables(spark, sources))
     group = ["region_code", "subtype"]
     hours = orders.select(*group, turnaround_hours().alias("hours"))
@@ -59,7 +66,11 @@ def turnaround_percentiles(spark: SparkSession, sources: Sources) -> DataFrame:
 def daily_backlog(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Each district's opened, concluded and outstanding orders on every day since the start."""
+    """Each district's opened, concluded and outstanding orders on every day since the start.
+
+    The days run up to the as-of day, quiet ones included. The backlog includes orders from before
+    the start date. Orders that were concluded before their creation are ignored.
+    """
     first, last = config.since, config.as_of.date()
     orders = current_orders_with_locality(Tables(spark, sources)).where(
         "created_at IS NOT NULL AND (concluded_at IS NULL OR concluded_at >= created_at)"
@@ -89,7 +100,11 @@ def with_quiet_days(daily: DataFrame, first: date, last: date) -> DataFrame:
 def open_order_ageing(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """How long the orders outstanding at the as-of time have waited, per district and subtype."""
+    """How long the orders outstanding at the as-of time have waited, per district and subtype.
+
+    An order that was concluded only after the as-of time is outstanding too. Its age is the number
+    of complete 24-hour days.
+    """
     as_of = local_time(config.as_of)
     outstanding = current_orders_with_locality(Tables(spark, sources)).where(
         (F.col("created_at") <= as_of) & (is_open() | (F.col("concluded_at") > as_of))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -29,8 +30,9 @@ def _run_job(spark: SparkSession, run: Run, options: argparse.Namespace) -> None
     job = batch_jobs()[options.job]
     offered = {"config": run.config, "output": options.output}
     accepted = offered.keys() & inspect.signature(job).parameters.keys()
+    own = tomllib.loads("\n".join(options.set))
     with logged_stage(options.job):
-        rows = job(spark, run.sources, **{name: offered[name] for name in accepted})
+        rows = job(spark, run.sources, **{name: offered[name] for name in accepted}, **own)
         if options.save:
             sink_parquet(rows, options.save)
         else:
@@ -67,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=batch_jobs(), metavar="job")
     run.add_argument("--output", help="folder for the files or the model that the job writes")
     run.add_argument("--save", help="folder to write the job's rows to, instead of showing some")
+    run.add_argument("--set", action="append", default=[], help="job parameter, as in metres=250")
     run.set_defaults(action=_run_job)
 
     stream = commands.add_parser("stream", parents=[common], help="start or resume a stream")

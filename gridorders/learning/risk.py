@@ -60,7 +60,11 @@ def learn_equipment_risk(
     config: ReportConfig = YEAR_END_2025,
     output: str | None = None,
 ) -> DataFrame:
-    """Learn from the month before the as-of month, save the model, and score the as-of month."""
+    """Learn from the month before the as-of month, save the model, and score the as-of month.
+
+    `failed` is the outcome as far as it is known. It is there to check the scores and never enters
+    them.
+    """
     month = config.as_of.date().replace(day=1)
     month_before = (month - timedelta(days=1)).replace(day=1)
     events = qualifying_interruptions(Tables(spark, sources)["interruptions"], config)

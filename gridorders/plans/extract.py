@@ -73,6 +73,12 @@ def with_labels(rows: DataFrame, tables: Tables, *lists: str) -> DataFrame:
     return rows
 
 
+def visit_rows(tables: Tables) -> DataFrame:
+    """Every dispatch row with its version key and the columns that the extract shows of it."""
+    visits = with_crew_and_distance(tables["dispatches"], tables["crews"])
+    return visits.select(*VERSION_KEY, *VISIT_COLUMNS)
+
+
 def _unit_details(tables: Tables, config: ReportConfig) -> DataFrame:
     """One row per unit that has a book, a position or an area, with the greatest of each."""
     poles = latest_per_key(active_poles(tables, config), ["pole_id"], POSITION)
@@ -93,8 +99,7 @@ def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
     tables.check(*EXTRACT_INPUTS)
     key = list(VERSION_KEY)
     notes = latest_per_key(tables["order_notes"], key, NOTE_COLUMNS)
-    all_visits = with_crew_and_distance(tables["dispatches"], tables["crews"])
-    visits = latest_per_key(all_visits.select(*key, *VISIT_COLUMNS), key, VISIT_COLUMNS)
+    visits = latest_per_key(visit_rows(tables), key, VISIT_COLUMNS)
 
     order_rows = monitored(tables["service_orders"], config)
     located = lookup_optional(order_rows, _unit_details(tables, config), "unit_id", salt="order_no")

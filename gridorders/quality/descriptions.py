@@ -61,7 +61,12 @@ def _with_one_blank(code: str) -> Column:
 def equipment_code_suggestions(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """The likely intended equipment for mistyped codes, which otherwise silently get no impact."""
+    """The likely intended equipment for mistyped codes, which otherwise silently get no impact.
+
+    A known code is one that has had an interruption. It is a candidate if it differs from the
+    upper-cased typed code in at most one character. The least of the closest candidates is
+    suggested.
+    """
     tables = Tables(spark, sources)
     recorded = tables["interruptions"].selectExpr("equipment_code AS known_code").distinct()
     known = recorded.where(F.col("known_code").rlike(WELL_FORMED_CODE))
@@ -87,7 +92,11 @@ def equipment_code_suggestions(
 def hashtag_census(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """How many orders use each hashtag, and how many of those the category rules miss."""
+    """How many orders use each hashtag, and how many of those the category rules miss.
+
+    Frequent hashtags with uncategorised orders point to misspellings and to programmes without a
+    rule.
+    """
     uses = Tables(spark, sources)["order_notes"].select(
         "order_no",
         is_uncategorised(config).alias("uncategorised"),

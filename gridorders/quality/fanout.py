@@ -20,12 +20,11 @@ from gridorders.plans.extract import (
     EXTRACT_INPUTS,
     EXTRACT_SCHEMA,
     NOTE_COLUMNS,
-    VISIT_COLUMNS,
+    visit_rows,
     with_labels,
 )
 from gridorders.plans.network import active_poles, current_memberships
 from gridorders.plans.orders import monitored
-from gridorders.plans.visits import with_crew_and_distance
 from gridorders.sources.schemas import VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import cut_lineage
@@ -112,8 +111,7 @@ def extract_fanout_audit(
     """
     tables = Tables(spark, sources).check(*EXTRACT_INPUTS)
     notes = tables["order_notes"].select(*VERSION_KEY, *NOTE_COLUMNS)
-    all_visits = with_crew_and_distance(tables["dispatches"], tables["crews"])
-    visits = all_visits.select(*VERSION_KEY, *VISIT_COLUMNS)
+    visits = visit_rows(tables)
 
     versions = cut_lineage(_counted_versions(tables, config, notes, visits))
     greatest = versions.groupBy("order_no").agg(F.max("dates").alias("greatest_dates"))

@@ -43,7 +43,11 @@ def _rows_per_key(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def source_key_audit(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """Per source, the null, repeated and conflicting keys that would multiply or confuse rows."""
+    """Per source, the null, repeated and conflicting keys that would multiply or confuse rows.
+
+    A key is repeated if it has several rows, and conflicting if those differ in some other column.
+    Only the rows that the reports use are counted: active poles and current memberships.
+    """
     keys = {
         "service_orders": ["order_no"],
         "order_notes": VERSION_KEY,

@@ -77,7 +77,11 @@ def order_validation(
 def interruption_filter_funnel(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
-    """How many rows and how much impact each selection rule removes from the raw export."""
+    """How many rows and how much impact each selection rule removes from the raw export.
+
+    Each row falls to the first rule that it fails, so the outcomes add up to the whole export and
+    'counted' agrees with the equipment totals.
+    """
     export = Tables(spark, sources)["interruptions"]
     rules = {
         "unreadable_date": F.col("reference_at").isNotNull(),
@@ -95,7 +99,12 @@ def interruption_filter_funnel(
 
 
 def odometer_audit(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The visits whose odometer runs backwards, within the visit or since the crew's last one."""
+    """The visits whose odometer runs backwards, within the visit or since the crew's last one.
+
+    A visit is 'reversed' if it ends below its start, and otherwise a 'rollback' if it starts below
+    the end of the crew's previous visit. Visits without a crew, a time or both readings are
+    ignored.
+    """
     dispatches = Tables(spark, sources)["dispatches"]
     timed = dispatches.dropna(subset=[*CREW_KEY, "service_started_at"])
     visits = scan_in_order(

@@ -1,5 +1,6 @@
 """The command line and its run files. The accounts and the password are made up."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,13 @@ def test_any_job_can_be_run_and_saved(spark, data, as_of, rows):
     assert parquet.read_table(data / "totals").num_rows == rows
 
 
+def test_a_job_takes_its_own_parameters(spark, data):
+    options = ["--data", str(data), "--set", "cutoff=2026-02-01", "--save", str(data / "forecast")]
+    main(["run", "forecast_district_orders", *options])
+    days = parquet.read_table(data / "forecast")["calendar_day"].to_pylist()
+    assert (min(days), max(days)) == (date(2026, 2, 1), date(2026, 2, 28))
+
+
 def test_a_stream_catches_up_and_stops(spark, data):
     inbox = data / "inbox"
     spark.read.parquet(f"{data}/order_notes.parquet").write.parquet(f"{inbox}/order_notes")
