@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
 
+_STOCK_VALUES = 100
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -36,11 +38,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 def repeated_value_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every row whose non-null values in `columns` occur in another row too.
 
-    The values are counted and joined back rather than windowed, so that a stock value shared by
-    a large part of the table never gathers in one task.
+    The values are counted and joined back rather than windowed. The commonest few are broadcast,
+    so the rows of a stock value are not shuffled at all. Every other value holds under a hundredth
+    of the rows and takes an ordinary join.
     """
-    counts = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("_rows"))
-    return lookup(rows, counts.where("_rows > 1").select(*columns), columns, "left_semi")
+    filled = rows.dropna(subset=list(columns))
+    repeated = filled.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    stock = F.broadcast(repeated.orderBy(F.desc("_rows"), *columns).limit(_STOCK_VALUES))
+    # Null-safe joins push no filters of their own into the count, so all three share its shuffle.
+    join = partial(lookup, keys=columns, match_nulls=True)
+    others = join(filled, stock, how="left_anti")
+    return join(filled, stock, how="left_semi").union(join(others, repeated, how="left_semi"))
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -69,6 +69,16 @@ def test_repeated_values_compare_exactly_and_selecting_twice_changes_nothing(spa
     assert bag(repeated_value_rows(repeated, ["text"])) == bag(repeated)
 
 
+def test_repeats_beyond_the_commonest_values_are_kept_and_a_stock_value_stays_spread(
+    spark, settings, many_slices
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    value = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 900 ELSE id END AS value"
+    repeated = repeated_value_rows(spark.range(0, 9000, 1, 8).selectExpr("id", value), ["value"])
+    assert sorted(tuples(repeated, "id")) == [(id_,) for id_ in range(9000) if id_ % 3 != 2]
+    assert max(bag(repeated.select(F.spark_partition_id())).values()) < 1000
+
+
 def test_scans_carry_over_slice_boundaries(spark, many_slices, chance):
     rows = [
         (chance.choice(KEYS), place, chance.choice([None] * 9 + [place])) for place in range(400)
