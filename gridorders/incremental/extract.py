@@ -47,9 +47,8 @@ class StoredExtract:
 
         whole_row = F.struct(*EXTRACT_SCHEMA)
         stored = self.table.rows_matching(touched).select("order_no", whole_row.alias("stored"))
-        changed = rebuilt.join(stored, "order_no", "left").where(
-            ~whole_row.eqNullSafe(F.col("stored"))
-        )
+        compared = rebuilt.join(stored, "order_no", "left")
+        changed = compared.where(~whole_row.eqNullSafe(F.col("stored")))
         kind = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
         self._commit(changed.withColumn("change_kind", kind))
 

@@ -50,9 +50,8 @@ def order_critical_areas(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025
 ) -> DataFrame:
     """Every order row with its unit's current areas, flagged and labelled where critical."""
-    tables = Tables(spark, sources).check(
-        "service_orders", "unit_areas", "code_lists", "area_status"
-    )
+    tables = Tables(spark, sources)
+    tables.check("service_orders", "unit_areas", "code_lists", "area_status")
     return (
         tables["service_orders"]
         .join(current_memberships(tables), "unit_id", "left")

@@ -66,9 +66,8 @@ def order_validation(
     tables.check("service_orders", "code_lists", "localities", "consumer_units")
     output = output or work_folder(spark, "validated-orders")
     checked = cut_lineage(with_order_problems(tables, config))
-    accepted = sink_parquet(
-        checked.where("problems IS NULL").drop("problems"), f"{output}/accepted"
-    )
+    sound = checked.where("problems IS NULL").drop("problems")
+    accepted = sink_parquet(sound, f"{output}/accepted")
     quarantine = sink_parquet(checked.where("problems IS NOT NULL"), f"{output}/quarantine")
     both = stack([accepted, quarantine])
     return both.selectExpr(*VERSION_KEY, "problems IS NULL AS accepted", "problems")
@@ -113,10 +112,9 @@ def odometer_audit(spark: SparkSession, sources: Sources) -> DataFrame:
         ["service_started_at", "km_start", "km_end", *VERSION_KEY],
         previous_km_end=LastBefore("km_end"),
     )
-    problem = F.when(F.col("km_end") < F.col("km_start"), "reversed").when(
-        F.col("km_start") < F.col("previous_km_end"), "rollback"
-    )
     readings = ("km_start", "km_end", "previous_km_end")
+    start, end, previous_end = map(F.col, readings)
+    problem = F.when(end < start, "reversed").when(start < previous_end, "rollback")
     return visits.select(
         *CREW_KEY, "service_started_at", *VERSION_KEY, *readings, problem.alias("problem")
     ).where("problem IS NOT NULL")

@@ -75,9 +75,8 @@ class RepeatedDescriptions(StreamingJob):
             ((least != greatest) | (F.count_if("flagged") > 0)).alias("flagged"),
         )
         holders = lookup(known.select(*batch.columns).distinct(), per_description, ["description"])
-        self.table.upsert(
-            version, holders.withColumn("is_first", F.col("order_no") == F.col("first"))
-        )
+        is_first = F.col("order_no") == F.col("first")
+        self.table.upsert(version, holders.withColumn("is_first", is_first))
 
     def read(self) -> DataFrame:
         return self.table.read().where("flagged").select("order_no", "description")
