@@ -6,7 +6,7 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,67 +14,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
-from gridorders.storage import save_pass
+from gridorders.storage import save_pass, scratch_tables
 
-# With Spark's default batch size, a task holds a million edges at a time.
-_BATCHES_AT_ONCE = 100
 
-
-def _leaders(edges: DataFrame, rank: str) -> DataFrame:
+def _leaders(edges: DataFrame, rank: str, edges_at_once: int) -> DataFrame:
     """For every node, the node of least `rank` that any one task finds connected to it."""
 
+    def contract(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunk = pa.Table.from_batches(held)
+        ids, ranks = (np.concatenate(chunk.columns[start::2]) for start in (0, 1))
+        _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes, ends = ids[first_seen], ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
+
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
-            ids, ranks = (np.concatenate(chunk.columns[start::2]) for start in (0, 1))
-            _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
-            nodes, ends = ids[first_seen], ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= edges_at_once:
+                yield contract(held)
+                held, count = [], 0
+        if held:
+            yield contract(held)
 
     ranked = edges.selectExpr("a", f"{rank}(a) AS rank_a", "b", f"{rank}(b) AS rank_b")
     proposals = ranked.mapInArrow(within_task, "node bigint, root bigint")
     return proposals.groupBy("node").agg(F.expr(f"min_by(root, {rank}(root)) AS component"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    moved = lookup(rows, leaders.selectExpr(f"node AS {column}", "component AS _leader"), [column])
+def follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each `node` in `column` by its `component`, where it has one."""
+    leaders = components.selectExpr(f"node AS {column}", "component AS _leader")
+    moved = lookup(rows, leaders, [column])
     return moved.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return save_pass(undirected.distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Map each `node` that the edges (`a`, `b`) link to another to its `component`'s least node.
 
-    Every pass merges each node into a leader and keeps only the edges between different leaders.
-    The first pass ranks nodes by id, which folds up stars at once. Later ones rank by a hash, which
-    shortens even a chain of ascending ids by a constant factor each time. Edges are never grouped
-    by node, so neither a node with many neighbours nor a giant component burdens a single task.
+    In every pass, each task merges the nodes of about `edges_at_once` edges into leaders, and only
+    the edges between different leaders remain. The first pass ranks nodes by id, which folds up
+    stars at once. Later ones rank by a hash, which shortens even a chain of ascending ids by a
+    constant factor each time. Edges are never grouped by node, so neither a node with many
+    neighbours nor a giant component burdens a single task.
     """
-    remaining = _distinct_links(edges)
-    passes: list[DataFrame] = []
-    while not passes or not remaining.isEmpty():
-        leaders = save_pass(_leaders(remaining, "xxhash64" if passes else "bigint"))
-        passes.append(leaders)
-        # The leaves of a star go first and collapse, so that its centre is no hot key afterwards.
-        half_moved = _follow(remaining, "b", leaders).distinct()
-        remaining = _distinct_links(_follow(half_moved, "a", leaders))
-    if len(passes) == 1:
-        return passes[0]
-
-    # A component's least node leads itself in the first pass, so it takes part in the second.
-    later = passes.pop()
-    for leaders in reversed(passes[1:]):
-        later = _follow(leaders, "component", later)
-    least = later.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return _follow(passes[0], "component", save_pass(_follow(later, "component", least)))
+    with scratch_tables(edges.sparkSession) as save:
+        remaining = save(_distinct_links(edges))
+        passes: list[DataFrame] = []
+        while True:
+            tasks = max(1, ceil(remaining.count() / edges_at_once))
+            rank = "xxhash64" if passes else "bigint"
+            later = _leaders(remaining.coalesce(tasks), rank, edges_at_once)
+            if tasks == 1:
+                break
+            passes.append(save(later))
+            # The leaves of a star go first and collapse, so that its centre is no hot key later.
+            half_moved = follow(remaining, "b", passes[-1]).distinct()
+            remaining = save(_distinct_links(follow(half_moved, "a", passes[-1])))
+        if not passes:
+            return save_pass(later)
+
+        # A component's least node leads itself in the first pass, so it takes part in the second.
+        for leaders in reversed(passes[1:]):
+            later = follow(leaders, "component", later)
+        later = save(later)
+        least = later.groupBy("component").agg(F.min("node")).toDF("node", "component")
+        return save_pass(follow(passes[0], "component", follow(later, "component", least)))

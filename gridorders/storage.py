@@ -5,10 +5,15 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Saver = Callable[[DataFrame], DataFrame]
 
 
 class SharedPath:
@@ -46,6 +51,13 @@ class SharedPath:
     def create_empty_file(self) -> None:
         self._fs.create(self._path, True).close()
 
+    def create_file(self, content: bytes) -> None:
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
@@ -82,12 +94,35 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as a new table. The shuffle files that led to it are released at once."""
+    spark = rows.sparkSession
+    previous = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, previous)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def save_pass(rows: DataFrame) -> DataFrame:
-    """Cut lineage between the passes of a loop, by writing `rows` as a table in shared storage.
+    """Cut lineage by writing `rows` as a table in shared storage, kept until the application ends.
 
-    A checkpoint would inherit the plan's size estimate, which every join multiplies. After a dozen
-    passes that number has millions of digits and planning stalls. A table has its true size.
+    Unlike a checkpoint, a table can be read column by column and has its true size. A checkpoint
+    inherits the plan's size estimate, which every join multiplies until planning stalls.
     """
-    folder = work_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = SharedPath(rows.sparkSession, work_folder(rows.sparkSession, "pass"))
+    saved = _write_and_reopen(rows, str(folder))
+    folder._fs.deleteOnExit(folder._path)
+    return saved
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Saver]:
+    """Give a function like `save_pass`, whose tables last only until the block ends."""
+    folder = SharedPath(spark, work_folder(spark, "scratch"))
+    try:
+        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        folder._fs.delete(folder._path, True)
