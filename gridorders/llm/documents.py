@@ -9,6 +9,7 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,17 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(str(target))
 
 
+def run_frugally[T](task: Callable[..., T], *arguments: object, **options: object) -> T:
+    """Run `task` in a worker, with an Arrow allocator that hands freed memory back to the system.
+
+    The default one keeps the peak of every earlier task, and workers serve many tasks.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+    return task(*arguments, **options)
+
+
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Run `task(batches, **options)`, a function of this library, over each partition of `rows`."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **options), schema)
+    return rows.mapInArrow(partial(run_frugally, task, **options), schema)

@@ -129,7 +129,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     percentile: float = 90,
-    text_per_file: int = 16 << 20,
+    text_per_file: int = 8 << 20,
 ) -> None:
     """Encode every text, append `end_id`, and write the ids to `folder`, which must hold none yet.
 

@@ -19,7 +19,7 @@ from gridorders.llm.arrays import binary_array, flat_binary, hash_values, join_g
 ID = np.dtype("<u4")
 
 _SLOTS = 1 << 22
-_CAPACITY_BYTES = 56 << 20
+_CAPACITY_BYTES = 40 << 20
 
 
 def _cut_table() -> np.ndarray:
