@@ -85,3 +85,15 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **op
     """Run `task(batches, **options)`, a function of this library, over each partition of `rows`."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(partial(run_frugally, task, **options), schema)
+
+
+def map_columns(
+    spark: SparkSession, task: Callable[..., pa.Array], result_type: str, *columns: Column | str
+) -> Column:
+    """A column that `task`, a function of this library, computes from batches of `columns`."""
+    ship_library(spark)
+
+    def compute(*arrays: pa.Array) -> pa.Array:
+        return run_frugally(task, *arrays)
+
+    return F.arrow_udf(compute, result_type)(*columns)
