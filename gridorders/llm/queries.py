@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridorders.llm import bpe, chat, packing, sharding, token_files
+from gridorders.llm import (
+    bm25,
+    bpe,
+    chat,
+    jaccard,
+    packing,
+    repeats,
+    sharding,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from gridorders.llm.documents import doc_id, text_bytes, tokenizer_file
 from gridorders.storage import work_folder
 
@@ -29,6 +40,29 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def held_out() -> Column:
+    """Whether a row's `doc_id` is in the fifth that is kept for measuring a classifier."""
+    return F.coalesce(F.crc32(doc_id().cast("string")) % 5 == 0, F.lit(False)).alias("held_out")
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from the documents that are not held out, some of which `labels` confirm as `toxic`.
+
+    The labels that say "not toxic" serve only to estimate the share of toxic documents.
+    """
+    known = labels.where(~held_out()).select(doc_id(), (F.col("toxic") == 1).alias("toxic"))
+    prior = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    return toxicity.train_toxicity(documents.where(~held_out()), known.where("toxic"), prior)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity `score`, the label `predicted` from it, and its fold."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity_model(documents, read_table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out(), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read each conversation back from its examples.
 
@@ -74,6 +108,31 @@ def stored_tokens(
     return located.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses and keeps when all repeats of 100 bytes or more are removed."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors for each vector whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where("vec_id % 20 = 0").selectExpr("vec_id AS query_id", "embedding")
+    return vector_search.build_index(embeddings).search(queries)
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The BM25 top ten of all documents for the whole text of each whose id is divisible by 50."""
+    documents = read_table(spark, folder, "documents")
+    queries = documents.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
+    return bm25.bm25_search(documents, queries)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode each document, with digests of its decimal ids and of the decoded text."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
@@ -107,3 +166,8 @@ def stratified_shards(spark: SparkSession, folder: str, shards: int = 8) -> Data
         "cast(null AS int) AS grown_shard",
         "source",
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"))
