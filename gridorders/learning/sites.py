@@ -1,65 +1,117 @@
-"""Sites for crew bases that lie close to where orders arise."""
+"""Sites for crew bases that lie close to where orders arise.
+
+One run of k-means often stops at a poor optimum, so several runs share each of Spark's passes over
+the positions. Between passes only the runs' sites and their totals are held outside Spark.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched, groupby
+from itertools import count as counting
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import number_array
 from gridorders.plans.network import POSITION, positioned_orders
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage
+from gridorders.storage import save_pass
 
-Site = tuple[float, float]
+type Site = tuple[float, float]
 
-_SUMMARY_POINTS_PER_SITE = 10
-_STARTS = 30
+_RUNS = 12
 _TRIES_PER_SITE = 5
-_SEED = 1
+_PROGRESS = 0.9999
+
+# What a task finds for one site of a run, or, in a negative slot, for one of the run's draws.
+_FINDINGS = pa.schema(
+    dict.fromkeys(["run", "slot"], pa.int64())
+    | dict.fromkeys(["orders", *POSITION, "squared", "lot"], pa.float64())
+)
 
 
-def _centres_of_mass(spots: DataFrame, group: str) -> list[tuple[float, float, int]]:
-    centre = (F.sum(F.col(axis) * F.col("orders")) / F.sum("orders") for axis in POSITION)
-    rows = spots.groupBy(group).agg(*centre, F.sum("orders")).drop(group).collect()
-    return sorted(map(tuple, rows))
+class _Survey(NamedTuple):
+    """A run's `cost`, the `centres` of its sites that have orders, and `draws` for one more."""
 
+    cost: float
+    sites: list[Site]
+    centres: list[Site]
+    draws: list[Site]
 
-def _fine_clusters(spots: DataFrame, count: int) -> list[tuple[float, float, int]]:
-    """Reduce any number of positions to at most `count` weighted points, with Spark's k-means."""
-    points = spots.withColumn("features", array_to_vector(F.array(*POSITION)))
-    model = KMeans(k=count, weightCol="orders", initSteps=3, maxIter=2, seed=_SEED).fit(points)
-    return _centres_of_mass(model.transform(points), "prediction")
 
+def _survey(spots: DataFrame, runs: list[list[Site]], seed: int) -> list[_Survey]:
+    """Assign every position to the nearest site of each run, in one pass.
 
-def _best_of_many_starts(summary: np.ndarray, count: int) -> list[Site]:
-    """Greedy, weighted k-means++ on the summary's rows of (easting, northing, orders)."""
-    points, weights = summary[:, :2], summary[:, 2]
-    generator = np.random.default_rng(_SEED)
+    A position is drawn in proportion to its orders and its squared distance from its site: it gets
+    an exponential lot at that rate, and the least lot wins.
+    """
+    shape = len(runs), _TRIES_PER_SITE, 1
+    multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | 1
+
+    def assess(batch: pa.RecordBatch, run: int) -> Iterator[tuple]:
+        x, y, orders, key = (column.to_numpy() for column in batch.columns)
+        costs = orders
+        if runs[run]:
+            east, north = np.array(runs[run]).T[:, :, None]
+            squared = (x - east) ** 2 + (y - north) ** 2
+            nearest, costs = squared.argmin(axis=0), squared.min(axis=0) * orders
+            sums = (np.bincount(nearest, each) for each in (orders, x * orders, y * orders, costs))
+            yield from ((run, slot, *own, None) for slot, own in enumerate(zip(*sums)) if own[0])
+        away = np.flatnonzero(costs)
+        if len(away):
+            uniform = (key[away].view(np.uint64) * multipliers[run] + 1.0) / 2.0**64
+            for attempt, lots in enumerate(-np.log(uniform) / costs[away]):
+                winner = away[lots.argmin()]
+                yield run, -1 - attempt, 0.0, x[winner], y[winner], 0.0, lots.min()
+
+    def assess_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for run in range(len(runs)) for row in assess(batch, run)]
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_FINDINGS)
+
+    keyed = spots.select(*POSITION, "orders", F.xxhash64(*POSITION))
+    findings = keyed.mapInArrow(assess_all, from_arrow_schema(_FINDINGS))
+    totals = findings.groupBy("run", "slot").agg(
+        F.sum("squared").alias("cost"),
+        F.array(*(F.try_divide(F.sum(axis), F.sum("orders")) for axis in POSITION)).alias("centre"),
+        F.array(*(F.min_by(axis, "lot") for axis in POSITION)).alias("draw"),
+    )
+    surveys = []
+    for run, (*rows,) in groupby(sorted(totals.collect()), key=lambda row: row.run):
+        centres = [tuple(row.centre) for row in rows if row.slot >= 0]
+        draws = [tuple(row.draw) for row in rows if row.slot < 0]
+        surveys.append(_Survey(sum(row.cost for row in rows), runs[run], centres, draws))
+    return surveys
 
-    def squared_distances(sites: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - sites) ** 2).sum(axis=2)
 
-    def one_start() -> np.ndarray:
-        sites = generator.choice(points, 1, p=weights / weights.sum())
-        gaps = squared_distances(sites)[:, 0]
-        while len(sites) < count and gaps.any():
-            tried = generator.choice(points, _TRIES_PER_SITE, p=weights * gaps / (weights @ gaps))
-            remaining = np.minimum(gaps[:, None], squared_distances(tried))
-            best = (weights @ remaining).argmin()
-            sites, gaps = np.vstack([sites, tried[best]]), remaining[:, best]
-        for _ in range(10):
-            nearest = squared_distances(sites).argmin(axis=1)
-            served = (nearest == np.unique(nearest)[:, None]) * weights
-            sites = served @ points / served.sum(axis=1, keepdims=True)
-        return sites
+def choose_sites(spots: DataFrame, count: int) -> list[Site]:
+    """`count` sites in ascending order, none without orders, for positions weighted by `orders`.
 
-    starts = (one_start() for _ in range(_STARTS))
-    best = min(starts, key=lambda sites: weights @ squared_distances(sites).min(axis=1))
-    return sorted(map(tuple, best.tolist()))
+    Each run adds one site after the other, the best of a few draws (greedy k-means++). Then its
+    sites move to the centres of their orders, and a site without orders to a new draw, until its
+    cost no longer falls. The cheapest run wins.
+    """
+    if spots.count() <= count:
+        return sorted(map(tuple, spots.select(*POSITION).collect()))
+    seeds = counting()
+    moving = _survey(spots, [[]] * _RUNS, next(seeds))
+    for _ in range(count):
+        extended = [sorted([*run.sites, draw]) for run in moving for draw in run.draws]
+        moving = list(map(min, batched(_survey(spots, extended, next(seeds)), _TRIES_PER_SITE)))
+
+    best = min(moving)
+    while moving:
+        moved = [sorted((run.centres + run.draws + run.sites)[:count]) for run in moving]
+        surveys = _survey(spots, moved, next(seeds))
+        best = min([best, *(run for run in surveys if len(run.centres) == count)])
+        moving = [new for new, old in zip(surveys, moving) if new.cost < _PROGRESS * old.cost]
+    return best.sites
 
 
 def _assigned(spots: DataFrame, sites: list[Site]) -> DataFrame:
@@ -71,37 +123,12 @@ def _assigned(spots: DataFrame, sites: list[Site]) -> DataFrame:
     return measured.withColumns({"site_no": site_no, "squared": least})
 
 
-def choose_sites(spots: DataFrame, count: int) -> list[Site]:
-    """`count` sites, none without orders, for distinct positions weighted by `orders`.
-
-    One run of k-means often stops at a poor optimum, and many runs over all positions are costly.
-    So Spark condenses the positions into many small clusters, the restarts work on those, and the
-    best result is corrected against all positions again.
-    """
-    summary_size = count * _SUMMARY_POINTS_PER_SITE
-    busiest = spots.orderBy(F.desc("orders"), *POSITION).take(summary_size + 1)
-    spares = [(row.easting, row.northing) for row in busiest]
-    if len(spares) <= count:
-        return sorted(spares)
-    summary = busiest if len(busiest) <= summary_size else _fine_clusters(spots, summary_size)
-    sites = _best_of_many_starts(np.array(summary, dtype=float), count)
-    sites = [(x, y) for x, y, _ in _centres_of_mass(_assigned(spots, sites), "site_no")]
-
-    # A site that is left without orders moves onto a busy position, which it then always keeps.
-    while True:
-        sites = sorted(list(dict.fromkeys(sites + spares))[:count])
-        in_use = _assigned(spots, sites).select("site_no").distinct().collect()
-        if len(in_use) == count:
-            return sites
-        sites = [sites[site_no - 1] for (site_no,) in in_use]
-
-
 def crew_base_sites(
     spark: SparkSession, sources: Sources, config: ReportConfig = YEAR_END_2025, count: int = 20
 ) -> DataFrame:
     """Sites that keep the squared distance to the orders small, with the orders each serves."""
     orders = positioned_orders(Tables(spark, sources), config)
-    spots = cut_lineage(orders.groupBy(*POSITION).agg(F.count("*").alias("orders")))
+    spots = save_pass(orders.groupBy(*POSITION).agg(F.count("*").alias("orders")))
     sites = choose_sites(spots, count)
     listed = number_array(sites, "array<double>")
     coordinates = (

@@ -1,165 +1,227 @@
 """The recurring kinds of problem in descriptions that no hashtag rule categorises.
 
-Most of a description says who called and where to go, and an ordinary topic model groups by that.
-What marks a phrase as naming a problem is that it foretells the crew's work. So phrases are
-clustered by the actions that followed them, as in Baker and McCallum, "Distributional clustering
-of words for text classification" (SIGIR 1998), and each order joins the cluster of its phrases.
+A description strings together wordings for who called, what is wrong and where to go, and an
+ordinary topic model groups by all three. Here each description is represented by one key word:
+
+- The wording of the problem is the most informative part. So the best key word is the one whose
+  descriptions say least apart from that word and the neighbours that usually come with it.
+- Where crews have written execution notes, a word that foretells their work goes first.
+
+Key words then form one topic if they lead to the same work, or often stand in one description.
+All of this is counted in Spark, over every description and note in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
-from gridorders.functions.numbers import number_array
-from gridorders.functions.text import plain_words, without_hashtags, word_pairs
+from gridorders.functions.text import plain_words, without_hashtags
+from gridorders.operators.components import connected_components, follow
 from gridorders.operators.joins import lookup
+from gridorders.operators.ordered import number_in_order
+from gridorders.operators.rows import first_per_key, top_per_key
 from gridorders.plans.notes import is_uncategorised
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage
+from gridorders.storage import Saver, save_pass, scratch_tables
 
 UNSPECIFIC_TOPIC, UNSPECIFIC_NAME = 0, "no specific problem named"
 
-# How many of the commonest actions make up a profile, and how many phrases may found a topic.
-_ACTIONS, _FOUNDING_PHRASES = 50, 500
+# A capitalised word that follows one in lower case, as the names of streets and people do.
+_PROPER_NAME = r"(?<=\p{Ll} )\p{Lu}[\p{Ll}\p{M}]++(?! \p{Lu}\p{Ll})"
+_NEIGHBOURHOOD = 5
+_WORDINGS_IN_NAME = 3
+
+
+def _count(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
+def _vocabulary(notes: DataFrame, texts: DataFrame, min_orders: int) -> DataFrame:
+    """Each `word` that recurs and is no name, with its number of `texts` and its `information`."""
+    uses = notes.select("order_no", F.explode("words").alias("word")).distinct()
+    recurring = uses.groupBy("word").count().where(F.col("count") >= min_orders).select("word")
+    mentions = texts.select("names", F.explode(F.array_distinct("words")).alias("word"))
+    as_name = F.avg(F.array_contains("names", F.col("word")).cast("int")).alias("as_name")
+    common = mentions.groupBy("word").agg(_count("texts"), as_name).where("as_name < 0.3")
+    information = F.log(texts.count() / F.col("texts")).alias("information")
+    return common.join(recurring, "word").select("word", "texts", information)
+
+
+def _wordings(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per `word`, the `wording` of its usual neighbours and the information `explained` by it."""
+    places = texts.select(F.expr(f"""inline(transform(words, (word, at) -> struct(
+        text_id, word, least(at, {_NEIGHBOURHOOD}) AS own,
+        slice(words, greatest(at - {_NEIGHBOURHOOD}, 0) + 1,
+              least(at, {_NEIGHBOURHOOD}) + 1 + {_NEIGHBOURHOOD}) AS near)))"""))
+    pairs = places.selectExpr("text_id", "word", "own", "posexplode(near) AS (place, other)")
+    per_text = pairs.groupBy("text_id", "word", "other").agg(F.expr("avg(place - own) AS offset"))
+    offset = F.avg("offset").alias("offset")
+    together = per_text.groupBy("word", "other").agg(_count("both"), offset)
+    usual = lookup(together, vocabulary.select("word", "texts"), ["word"], "inner").where(
+        "2 * both > texts"
+    )
+    others = vocabulary.selectExpr("word AS other", "information")
+    # One text is discounted, since any word has the same neighbours as itself.
+    explained = F.expr("sum(if(word = other, 1, (both - 1) / texts) * information) AS explained")
+    close = F.when(F.col("both") >= 0.8 * F.col("texts"), F.struct("offset", "other"))
+    wording = F.array_join(F.sort_array(F.collect_list(close))["other"], " ").alias("wording")
+    return lookup(usual, others, ["other"], "inner").groupBy("word").agg(explained, wording)
 
 
-def _problem_phrases(texts: DataFrame) -> DataFrame:
-    """The phrases that foretell the crew's action, with their `uses`, `strength` and `actions`.
+def _actions(notes: DataFrame, mentions: DataFrame, min_orders: int, save: Saver) -> DataFrame:
+    """For each `word`, how often each `action`, a recurring word of the crews' notes, followed it.
 
-    `strength` is an unbiased estimate of the chi-squared divergence between the actions after the
-    phrase and all actions. It must exceed 1 by three times what chance alone would give.
+    `both` of the word's `cases` have the action, which the `usual` share of all cases has.
     """
-    common = texts.where("action != ''").groupBy("action").count()
-    totals = dict(common.orderBy(F.desc("count"), "action").take(_ACTIONS)) or {"": 1}
-    shares = F.lit([count / sum(totals.values()) for count in totals.values()])
-    action_no = F.array_position(F.lit(list(totals)), F.col("action")).cast("int")
-    observed = texts.select(action_no.alias("action_no"), F.explode("phrases").alias("phrase"))
-    together = observed.where("action_no > 0").groupBy("phrase", "action_no").count()
-
-    count, uses = F.col("count"), F.col("uses")
-    per_phrase = together.groupBy("phrase").agg(
-        F.sum(count).cast("double").alias("uses"),
-        F.sum(count / F.element_at(shares, F.col("action_no")) * (count - 1)).alias("agreement"),
-        F.map_from_entries(F.collect_list(F.struct("action_no", "count"))).alias("counts"),
+    cases = save(notes.where("size(actions) > 0").select("text_id", "order_no", "actions"))
+    done = cases.select("text_id", "order_no", F.explode("actions").alias("action")).distinct()
+    orders = cases.select("order_no").distinct().count()
+    totals = done.groupBy("action").agg(F.count_distinct("order_no").alias("orders"))
+    recurring = totals.where(F.col("orders") >= min_orders).selectExpr(
+        "action", f"orders / {max(orders, 1)} AS usual"
     )
-    strength = F.try_divide("agreement", uses * (uses - 1)) - 1
-    chance = math.sqrt(2 * len(totals)) / uses
-    actions = f"transform(sequence(1, {len(totals)}), number -> coalesce(counts[number], 0))"
-    return per_phrase.where((uses >= 5) & (strength > 1 + 3 * chance)).select(
-        "phrase", "uses", strength.alias("strength"), F.expr(actions).alias("actions")
+    words = mentions.select("text_id", "word")
+    per_word = lookup(cases, words, ["text_id"], "inner").groupBy("word")
+    together = lookup(done, words, ["text_id"], "inner").groupBy("word", "action")
+    return (
+        together.agg(F.count_distinct("order_no").cast("double").alias("both"))
+        .transform(lookup, recurring, ["action"], "inner")
+        .transform(lookup, per_word.agg(F.count_distinct("order_no").alias("cases")), ["word"])
     )
 
 
-def _mixes(actions: np.ndarray) -> np.ndarray:
-    return actions / actions.sum(axis=-1, keepdims=True)
+def _verdicts(actions: DataFrame) -> DataFrame:
+    """Whether each `word` clearly `foretells` the crews' work, or clearly `says_nothing` about it.
 
+    Its strength is an unbiased estimate of the chi-squared divergence between the actions after the
+    word and all actions. A verdict needs a margin over what chance alone would give.
+    """
+    noise = math.sqrt(2 * actions.select("action").distinct().count()) / F.col("cases")
+    actions_per_case = actions.select("action", "usual").distinct().agg(F.sum("usual")).scalar()
+    agreement = F.expr("sum(try_divide(both * (both - 1), usual * cases * (cases - 1)))")
+    per_word = actions.groupBy("word", "cases").agg(
+        (agreement - 2 * F.sum("both") / F.col("cases")).alias("excess")
+    )
+    strength = F.col("strength")
+    return per_word.withColumn("strength", F.col("excess") + actions_per_case).select(
+        "word",
+        (strength > 1 + 2 * noise).alias("foretells"),
+        (strength < 1 - noise).alias("says_nothing"),
+    )
 
-def _found_topics(actions: np.ndarray, min_affinity: float, min_share: float) -> np.ndarray:
-    """Each topic's mix of actions, largest topic first, from one row of counts per phrase.
 
-    Phrase after phrase joins the closest topic or starts a new one. Closeness is the Bhattacharyya
-    coefficient: 1 for the same mix of actions, 0 for mixes with none in common.
-    """
-    topics = actions[:1].copy()
-    for counts in actions[1:]:
-        affinities = np.sqrt(_mixes(topics) * _mixes(counts)).sum(axis=1)
-        if affinities.max() >= min_affinity:
-            topics[affinities.argmax()] += counts
-        else:
-            topics = np.vstack([topics, counts])
-    sizes = topics.sum(axis=1)
-    recurring = [index for index in np.argsort(-sizes) if sizes[index] >= min_share * sizes.max()]
-    return _mixes(topics[recurring])
-
-
-def _name(phrases: dict[str, float], wordings: int = 3) -> str:
-    """A topic's commonest wordings, pieced together from overlapping phrases.
-
-    A word that ends many different phrases merely leads on to the address and is left out.
-    """
-    pairs = {tuple(phrase.split()): count for phrase, count in phrases.items()}
-    endings = Counter(second for _, second in pairs)
-    uses = {pair: count for pair, count in pairs.items() if endings[pair[1]] < 3} or pairs
-    found = []
-    while uses and len(found) < wordings:
-        wording = max(uses, key=uses.get)
-        least = uses.pop(wording) / 3
-        while fitting := [
-            (first, second)
-            for (first, second), count in uses.items()
-            if count >= least and (first == wording[-1] or second == wording[0])
-        ]:
-            first, second = max(fitting, key=uses.get)
-            wording = (*wording, second) if first == wording[-1] else (first, *wording)
-            del uses[first, second]
-        found.append(" ".join(wording))
-    return "; ".join(found)
-
-
-def _topics(phrases: DataFrame, min_affinity: float, min_share: float) -> tuple[list, list[str]]:
-    """The topics' mixes of actions and their names, as the commonest problem phrases give them."""
-    founding = phrases.orderBy(F.desc("uses"), "phrase").take(_FOUNDING_PHRASES)
-    if not founding:
-        return [], []
-    actions = np.array([row.actions for row in founding], dtype=float)
-    mixes = _found_topics(actions, min_affinity, min_share)
-    closest = (np.sqrt(actions) @ np.sqrt(mixes).T).argmax(axis=1)
-    names = [
-        _name({row.phrase: row.uses for row, own in zip(founding, closest) if own == topic})
-        for topic in range(len(mixes))
-    ]
-    return mixes.tolist(), names
-
-
-def _with_closest_topic(phrases: DataFrame, mixes: list[list[float]]) -> DataFrame:
-    """Add the `topic_id`, counted from 1, whose actions are most like those of the phrase."""
-
-    def affinity(mix: Column) -> Column:
-        terms = F.zip_with(mix, "actions", lambda share, count: F.sqrt(share * count))
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-    affinities = F.transform(number_array(mixes, "array<double>"), affinity)
-    return phrases.withColumn("affinities", affinities).selectExpr(
-        "phrase", "strength", "int(array_position(affinities, array_max(affinities))) AS topic_id"
+def _ranked_words(mentions: DataFrame, wordings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each `word` with its wording, its verdicts and a `rank`, of which the least is the best."""
+    totals = mentions.groupBy("text_id").agg(F.sum("information").alias("total"))
+    typical = F.expm1(F.avg(F.log1p("total"))).alias("typical")
+    words = lookup(mentions, totals, ["text_id"]).groupBy("word", "texts").agg(typical)
+    judged = words.join(wordings, "word").join(verdicts, "word", "left").fillna(False)
+    left_unsaid = F.round(F.col("typical") - F.col("explained"), 6)
+    return judged.withColumn("rank", F.struct(~F.col("foretells"), left_unsaid, "word"))
+
+
+def _same_work(key_words: DataFrame, actions: DataFrame, min_affinity: float) -> DataFrame:
+    """Links from a key word to the closest of the leading key words of its typical actions."""
+    typical = actions.where("both > 1 AND both >= 2 * usual * cases").join(
+        key_words.where("foretells").select("word"), "word"
     )
+    shares = typical.selectExpr("word", "cases", "action", "both", "both - usual * cases AS excess")
+    lengths = shares.groupBy("word").agg(F.expr("sqrt(sum(excess * excess)) AS length"))
+    profiles = shares.join(lengths, "word").withColumn("weight", F.expr("excess / length"))
+    leaders = profiles.groupBy("action").agg(F.expr("max(struct(both, word)).word AS leader"))
+
+    candidates = lookup(profiles, leaders, ["action"]).select("word", "leader").distinct()
+    theirs = profiles.selectExpr("word AS leader", "action", "weight AS their_weight")
+    products = lookup(candidates.join(profiles, "word"), theirs, ["leader", "action"], "inner")
+    affinities = products.groupBy("word", "leader").agg(F.expr("sum(weight * their_weight) AS cos"))
+    return affinities.where(F.col("cos") >= min_affinity).selectExpr("word", "leader AS other")
+
+
+def _same_texts(key_words: DataFrame, mentions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Links from a key word to a better one that takes many of its texts, far beyond chance."""
+    taken = mentions.join(chosen.selectExpr("text_id", "word AS other"), "text_id")
+    pairs = taken.where("word != other").groupBy("word", "other").agg(_count("both"))
+    own = key_words.select("word", "texts", "foretells", "chosen_by")
+    theirs = key_words.selectExpr("word AS other", "texts AS their_texts", "foretells AS theirs")
+    both = lookup(lookup(pairs, own, ["word"], "inner"), theirs, ["other"], "inner")
+    close = both.where(
+        f"""foretells = theirs AND both > 2 AND 5 * both >= greatest(texts, their_texts)
+        AND both / texts >= 3 * their_texts / {max(chosen.count(), 1)}"""
+    )
+    return first_per_key(close, ["word"], [F.desc("both"), "other"]).select("word", "other")
+
+
+def _topics(key_words: DataFrame, links: DataFrame) -> DataFrame:
+    """Each key `word` with a `topic_id`, from 1 for the largest topic, and its `topic_terms`."""
+    edges = links.select(F.xxhash64("word").alias("a"), F.xxhash64("other").alias("b"))
+    alone = key_words.withColumn("topic", F.xxhash64("word"))
+    grouped = follow(alone, "topic", connected_components(edges))
+    by_use = [F.desc("chosen_by"), "word"]
+    commonest = top_per_key(grouped, ["topic"], by_use, _WORDINGS_IN_NAME, "n")
+    wordings = F.sort_array(F.collect_list(F.struct("n", "wording")))["wording"]
+    names = commonest.groupBy("topic").agg(F.array_join(wordings, "; ").alias("topic_terms"))
+    sized = grouped.groupBy("topic").agg(F.sum("chosen_by").alias("size")).join(names, "topic")
+    numbered = number_in_order(sized, [F.desc("size"), "topic"], "topic_id")
+    return lookup(grouped, numbered, ["topic"]).select("word", "topic_id", "topic_terms")
+
+
+def _specific(key_words: DataFrame) -> DataFrame:
+    """Leave out the key words that say nothing of the work, unless hardly any word does."""
+    telling = F.sum(F.when(F.col("foretells"), F.col("chosen_by"))) / F.sum("chosen_by")
+    notes_tell = (key_words.agg(telling).first()[0] or 0) >= 0.25
+    return key_words.where("NOT says_nothing") if notes_tell else key_words
 
 
 def description_topics(
     spark: SparkSession,
     sources: Sources,
     config: ReportConfig = YEAR_END_2025,
+    min_orders: int = 4,
     min_affinity: float = 0.7,
-    min_share: float = 0.05,
 ) -> DataFrame:
     """The kind of problem of every order that has an uncategorised description.
 
-    The number of topics follows from the data; a higher `min_affinity` gives more and finer ones.
-    A topic smaller than `min_share` of the largest is taken for noise and joins its closest.
-    `confidence` is the share of the order's evidence that points to its topic. Orders that name no
-    problem go to topic 0, with confidence 0. An order needs no execution note to be assigned.
+    A word recurs if `min_orders` orders have it. The number of topics follows from the data, and a
+    higher `min_affinity` gives more and finer ones. Execution notes are optional: without them,
+    different wordings of one problem stay different topics. Orders whose descriptions have no
+    recurring word, or only wordings that the notes show to be vague, go to topic 0. `confidence`
+    is the share of the order's descriptions that point to its topic, and 0 in topic 0.
     """
-    notes = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
-    worded = notes.select("order_no", "description", "execution_note").distinct().select(
+    uncategorised = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
+    names = F.regexp_extract_all("description", F.lit(_PROPER_NAME), 0)
+    worded = uncategorised.select("order_no", "description", "execution_note").distinct().select(
         "order_no",
-        plain_words(without_hashtags("description")).alias("phrases"),
-        F.array_join(F.slice(plain_words("execution_note"), 1, 2), " ").alias("action"),
-    )
-    texts = cut_lineage(worded.withColumn("phrases", word_pairs(F.col("phrases"))))
-    phrases = cut_lineage(_problem_phrases(texts))
-    mixes, names = _topics(phrases, min_affinity, min_share)
-
-    mentions = texts.select("order_no", F.explode_outer("phrases").alias("phrase"))
-    evidence = lookup(mentions, _with_closest_topic(phrases, mixes), ["phrase"])
-    votes = evidence.groupBy("order_no", "topic_id").agg(F.sum(F.ceil("strength")).alias("votes"))
-    winner = F.coalesce(F.max(F.struct("votes", "topic_id"))["topic_id"], F.lit(UNSPECIFIC_TOPIC))
-    return votes.groupBy("order_no").agg(
-        winner.alias("topic_id"),
-        F.lit([UNSPECIFIC_NAME, *names])[winner].alias("topic_terms"),
-        F.coalesce(F.max("votes") / F.sum("votes"), F.lit(0.0)).alias("confidence"),
+        plain_words(without_hashtags("description")).alias("words"),
+        F.transform(names, F.lower).alias("names"),
+        F.array_distinct(plain_words("execution_note")).alias("actions"),
     )
+    with scratch_tables(spark) as save:
+        notes = save(worded.withColumn("text_id", F.xxhash64("words")))
+        texts = save(notes.groupBy("text_id", "words").agg(F.max("names").alias("names")))
+        vocabulary = save(_vocabulary(notes, texts, min_orders))
+        every_word = texts.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
+        mentions = save(lookup(every_word, vocabulary, ["word"], "inner"))
+        actions = save(_actions(notes, mentions, min_orders, save))
+        ranked = save(_ranked_words(mentions, _wordings(texts, vocabulary), _verdicts(actions)))
+
+        candidates = lookup(mentions, ranked.select("word", "rank"), ["word"], "inner")
+        chosen = save(candidates.groupBy("text_id").agg(F.min("rank")["word"].alias("word")))
+        counts = chosen.groupBy("word").agg(_count("chosen_by"))
+        key_words = _specific(save(ranked.join(counts, "word")))
+        links = _same_work(key_words, actions, min_affinity)
+        topics = _topics(key_words, links.union(_same_texts(key_words, mentions, chosen)))
+
+        described = lookup(notes.select("order_no", "text_id").distinct(), chosen, ["text_id"])
+        votes = lookup(described, topics, ["word"]).groupBy("order_no", "topic_id", "topic_terms")
+        ballot = F.struct("votes", -F.col("topic_id"), "topic_id", "topic_terms")
+        winner = F.max(F.when(F.col("topic_id").isNotNull(), ballot))
+        decided = votes.agg(_count("votes")).groupBy("order_no").agg(
+            F.coalesce(winner["topic_id"].cast("int"), F.lit(UNSPECIFIC_TOPIC)).alias("topic_id"),
+            F.coalesce(winner["topic_terms"], F.lit(UNSPECIFIC_NAME)).alias("topic_terms"),
+            F.coalesce(winner["votes"] / F.sum("votes"), F.lit(0.0)).alias("confidence"),
+        )
+        return save_pass(decided)

@@ -19,6 +19,8 @@ from gridorders.storage import cut_lineage, work_folder
 # What is known when an order is created and bears on its duration.
 TRAITS = ("order_type", "subtype", "region_code", "district_code", "weekday(created_at)")
 
+_EVERY_TRAIT = 2**31 - 1
+
 
 def _with_traits(orders: DataFrame) -> DataFrame:
     """Add the traits as texts like 'subtype=722'. A null is a trait of its own."""
@@ -29,6 +31,7 @@ def _with_traits(orders: DataFrame) -> DataFrame:
 def train_turnaround_model(orders: DataFrame) -> PipelineModel:
     """Fit a ridge regression to the logarithm of `actual_hours`, so that each trait is a factor.
 
+    Every trait that occurs is learned, however many there are.
     Orders with the same traits enter as one weighted mean, which gives the same least-squares fit.
     One blank example of a day keeps the model defined where nothing has been concluded yet.
     """
@@ -37,8 +40,8 @@ def train_turnaround_model(orders: DataFrame) -> PipelineModel:
         F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight")
     )
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1000),
-        LinearRegression(solver="normal", weightCol="weight", regParam=0.01),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT),
+        LinearRegression(solver="l-bfgs", weightCol="weight", regParam=0.01, maxIter=1000),
     ]
     return Pipeline(stages=stages).fit(cut_lineage(means))
 

@@ -72,6 +72,16 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for `table` or `sources`, from tuples and column names such as 'unit_id pole_id'."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def assert_rows(rows: DataFrame, *expected: tuple) -> None:
+    found = bag(rows)
+    assert found == Counter(expected), f"found {list(found.elements())}"
+
+
 def write_tables(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> Path:
     for name in SCHEMAS:
         parquet.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
@@ -216,4 +226,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"area_id": "3", "area_name": "Sul", "status": None},
             {"area_id": "", "area_name": "", "status": None},
         ],
+        "equipment_register": unique(
+            rows(
+                30,
+                entry_id=range(100),
+                equipment_code=["81234ab123", *codes[:3], *(f"8000{n}ABCDE" for n in range(10))],
+                pole_id=[None, *range(1, 20)],
+                area_id=[None, 1, 2, 3, 9],
+            ),
+            "entry_id",
+        ),
     }

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,14 +14,14 @@ from gridorders.config import YEAR_END_2025
 from gridorders.learning.category import learn_order_category, suggest_categories
 from gridorders.learning.forecast import forecast_district_orders
 from gridorders.learning.risk import equipment_records, learn_equipment_risk, score_risk
-from gridorders.learning.sites import crew_base_sites
+from gridorders.learning.sites import choose_sites, crew_base_sites
 from gridorders.learning.topics import UNSPECIFIC_TOPIC, description_topics
 from gridorders.learning.turnaround import learn_order_turnaround, predict_turnaround
 from gridorders.plans import sql
 from gridorders.plans.impact import qualifying_interruptions
 from gridorders.plans.orders import current_orders_with_locality
 from gridorders.sources.tables import Tables, parquet_folder
-from tests.builders import awkward_tables, frame, sources, table, tuples, write_tables
+from tests.builders import awkward_tables, frame, records, sources, table, tuples, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 HOURS = """CASE WHEN concluded_at >= created_at
@@ -105,6 +105,23 @@ def test_later_conclusions_never_train_the_turnaround_model(spark):
     assert prediction(datetime(2025, 10, 1)) == pytest.approx(prediction(datetime(2030, 1, 1)))
 
 
+def test_every_one_of_many_districts_is_learned(spark):
+    hours = {district: 10 if district % 2 else 200 for district in range(1500)}
+    start, later = datetime(2025, 6, 2), datetime(2025, 10, 6)
+    orders = [
+        (10 * district + n, district, at, at + timedelta(hours=hours[district]))
+        for district in hours
+        for n, at in enumerate([start, start, start, later])
+    ]
+    inputs = sources(
+        spark,
+        service_orders=records("order_no locality_id created_at concluded_at", *orders),
+        localities=[{"locality_id": number, "district_code": f"D{number}"} for number in hours],
+    )
+    rows = learn_order_turnaround(spark, inputs).toPandas()
+    assert len(rows) == 1500 and (rows.predicted_hours / rows.actual_hours).between(0.9, 1.1).all()
+
+
 def test_risk_ranks_at_least_as_well_as_the_recent_count(spark, folder, tmp_path):
     scored = learn_equipment_risk(spark, folder, output=f"{tmp_path}/model")
     records = f"""
@@ -188,6 +205,19 @@ def test_sites_rival_the_best_of_many_exhaustive_runs(spark, folder):
     assert rows[:, 4].sum() <= 1.1 * best_k_means_cost(points, 20, starts=20)
 
 
+@pytest.mark.parametrize("positions", [200, 201, 5000])
+def test_sites_are_good_at_any_number_of_positions(spark, positions):
+    draw = np.random.default_rng(positions)
+    towns = draw.uniform(1e5, 9e5, (30, 2))[(30 * draw.random(positions) ** 3).astype(int)]
+    points = towns + draw.normal(0, 2000, (positions, 2))
+    rows = [(*point, 1) for point in points]
+    spots = frame(spark, "easting double, northing double, orders bigint", rows)
+    sites = np.array(choose_sites(spots.repartition(2), 20))
+    squared = ((points[:, None] - sites) ** 2).sum(axis=2)
+    assert len(set(squared.argmin(axis=1))) == 20
+    assert squared.min(axis=1).sum() <= 1.1 * best_k_means_cost(points, 20, starts=20)
+
+
 @pytest.mark.parametrize("positions", [1, 3, 21])
 def test_few_positions_give_as_many_sites_up_to_twenty(spark, positions):
     inputs = sources(
@@ -230,6 +260,26 @@ def test_topics_follow_the_problem_and_not_the_caller_or_the_address(spark):
     assert (None, UNSPECIFIC_TOPIC) in pairs
 
 
+@pytest.mark.parametrize("note", ["{action} feita", "Equipe informa: {action} feita", None])
+def test_eighty_kinds_are_recovered_whatever_the_execution_notes(spark, note):
+    # Made-up words: each kind has two of its own, and so has its action.
+    chance = random.Random(2)
+    kinds = [["".join(chance.choices("abcdefghijlmnop", k=8)) for _ in range(3)] for _ in range(80)]
+    callers = ["cliente informa", "vizinha avisa por telefone", "síndico reclama de"]
+    notes = []
+    for number in range(4000):
+        *problem, action = kinds[number % 80]
+        street = "".join(chance.choices("aeiou", k=3)).title()
+        text = f"{chance.choice(callers)} {' '.join(problem)} na rua {street} {number}"
+        notes.append((number, text, note and note.format(action=action)))
+    inputs = sources(spark, order_notes=records("order_no description execution_note", *notes))
+    topics = tuples(description_topics(spark, inputs))
+    pairs = {(number % 80, topic) for number, topic, *_ in topics}
+    assert len(topics) == 4000 and len(pairs) == 80
+    assert {topic for _, topic in pairs} == set(range(1, 81))
+    assert all(" ".join(kinds[number % 80][:2]) in terms for number, _, terms, _ in topics)
+
+
 @pytest.mark.parametrize(
     ("job", "estimate"),
     [
