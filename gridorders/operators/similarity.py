@@ -1,94 +1,114 @@
-"""An exact self-join of sets by Jaccard similarity.
+"""A self-join of sets by Jaccard similarity: MinHash bands, then an exact check.
 
-Prefix and position filters after Xiao et al., "Efficient similarity joins for near duplicate
-detection" (WWW 2008), with the longer prefixes of Wang, Li and Feng, "Can we beat the prefix
-filtering?" (SIGMOD 2012).
+Bands after Broder, "On the resemblance and containment of documents" (1997). Large buckets are
+split, without losing a pair, by the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import with_computed_once
-from gridorders.storage import cut_lineage
+from gridorders.storage import Saver, save_pass, scratch_tables
 
-# Sets up to this size are found by pairs of tokens. Larger ones would have too many such pairs.
-_PAIRED_UP_TO = 40
+_BUCKET_SETS = 64
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's `size` and those of its tokens that other sets have too, rarest first."""
-    postings = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
-    frequencies = postings.groupBy("token").count().where("count > 1")
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ranked = lookup(postings, frequencies, ["token"], "inner")
-    return ranked.groupBy("id", "size").agg(in_order.alias("shared"))
+def band_layout(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """How many bands, of how many hashes, miss a pair at `threshold` with at most `miss_rate`.
 
+    More sets get longer bands, so that chance meetings grow little faster than the sets do.
+    """
+    if threshold == 1:
+        return 1, 64
+    meets_in_one_band = max(0.04, min(0.5, 4 * max(sets, 1) ** -0.36))
+    hashes = math.ceil(math.log(meets_in_one_band) / math.log(threshold))
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes))), hashes
 
-def _signatures(ranked: DataFrame, threshold: float) -> DataFrame:
-    """One row per token, or pair of tokens, that can be the first that a set shares with a match.
 
-    `reach` is the greatest overlap that is still possible then. Templated texts have few rare
-    tokens, but a pair of their rarest is rare indeed, which keeps the buckets small. In `bits`,
-    every bit by which two sets differ stands for at least one token by which they do.
-    """
-    least_overlap = f"size * {threshold}D"
-    bits = "aggregate(shared, 0L, (seen, token) -> seen | shiftleft(1L, int(token & 63)))"
-    prefix = f"slice(shared, 1, greatest(size(shared) - int(ceil({least_overlap})) + 2, 0))"
-    as_pair = f"if({least_overlap} <= {_PAIRED_UP_TO}, slice(shared, 1, position), array())"
-    alone = f"if(size > {_PAIRED_UP_TO}, array(second), array())"
-    return (
-        ranked.selectExpr("*", f"{bits} AS bits")
-        .selectExpr("*", f"posexplode({prefix}) AS (position, second)")
-        .selectExpr("*", f"explode(concat({as_pair}, {alone})) AS first")
-        .selectExpr(
-            "id",
-            "size",
-            "bits",
-            "size - size(shared) AS unshared",
-            "xxhash64(first, second) AS signature",
-            "first != second AS is_pair",
-            "size(shared) - position + int(first != second) AS reach",
-        )
-        .where(f"reach >= {least_overlap}")
-    )
+def _banded(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """Each set's `id` with one `bucket` for each band: a hash of that band's min-hashes."""
+    multipliers = np.random.default_rng(1).integers(2**64, size=(bands, hashes), dtype="u8") | 1
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["hashes"].flatten().to_numpy().view(np.uint64)
+            sizes = batch["hashes"].value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            for band in multipliers:
+                bucket = sum(np.minimum.reduceat(tokens * each, starts) for each in band)
+                yield pa.record_batch({"id": batch["id"], "bucket": bucket.view(np.int64)})
+
+    scrambled = sets.select("id", F.transform("tokens", lambda t: F.xxhash64(t)).alias("hashes"))
+    return scrambled.mapInArrow(sign, "id bigint, bucket bigint")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (`id_a`, `id_b`) of different sets that the filters cannot rule out."""
-    lenient = threshold - 1e-9
-    overlap_share = lenient / (1 + lenient)
-    signatures = cut_lineage(_signatures(_rarest_first(sets), lenient))
-    as_smaller = signatures.where(
-        f"reach >= 2 * size * {overlap_share}D AND is_pair = (size <= {_PAIRED_UP_TO})"
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their `bucket`, with its `count`."""
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    return lookup(entries, shared, ["bucket"], "inner")
+
+
+def _split_by_rarest_tokens(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Move each entry into one smaller bucket for each of the tokens that are rarest in its own.
+
+    Two similar sets share one of these. The smaller of the two has it among fewer still, and only
+    there does it `lead` a comparison.
+    """
+    postings = lookup(entries, sets, ["id"], "inner").selectExpr(
+        "id", "bucket", "size(tokens) AS size", "explode(tokens) AS token"
+    )
+    counted = lookup(postings, postings.groupBy("bucket", "token").count(), ["bucket", "token"])
+    commonest_first = Window.partitionBy("bucket", "id").orderBy(F.desc("count"), "token")
+    share_left = F.row_number().over(commonest_first) / F.col("size") + 1e-9
+    prefixes = counted.withColumn("left", share_left).where(f"left >= {threshold}D AND count > 1")
+    lead = F.col("left") >= 2 * threshold / (1 + threshold)
+    return prefixes.select("id", F.xxhash64("bucket", "token").alias("bucket"), lead.alias("lead"))
+
+
+def bucket_pairs(sets: DataFrame, threshold: float, miss_rate: float, save: Saver) -> DataFrame:
+    """One row (`id_a` < `id_b`) for each time that two of the `sets` meet in a bucket."""
+    banded = save(_banded(sets, *band_layout(sets.count(), threshold, miss_rate)))
+    entries, is_large = save(_shared_buckets(banded)), F.col("count") > _BUCKET_SETS
+    final = entries.where(~is_large).withColumn("lead", F.lit(True))
+    if not entries.where(is_large).isEmpty():
+        split = save(_split_by_rarest_tokens(entries.where(is_large), sets, threshold))
+        final = save(final.unionByName(_shared_buckets(split)))
+
+    # A bucket that is large even now is shared out among several tasks.
+    parts = F.ceil(F.col("count") / _BUCKET_SETS)
+    leading = final.where("lead").withColumn("part", F.pmod("id", parts))
+    others = final.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = leading.alias("a").join(others.alias("b"), ["bucket", "part"])
+    return met.where("a.id < b.id OR NOT b.lead").selectExpr(
+        "least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b"
     )
-    can_match = F.expr(f"""
-        a.signature = b.signature AND (a.size, a.id) < (b.size, b.id)
-        AND least(a.reach, b.reach) >= (a.size + b.size) * {overlap_share}D
-        AND a.unshared + b.unshared + bit_count(a.bits ^ b.bits)
-            <= (a.size + b.size) * {1 - 2 * overlap_share}D
-    """)
-    pairs = as_smaller.alias("a").join(signatures.alias("b"), can_match)
-    return pairs.selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
 
 
-def similar_items(items: DataFrame, threshold: float) -> DataFrame:
-    """Every pair `item_a` < `item_b` whose sets have a `similarity` of at least `threshold`.
+def similar_items(items: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
+    """The pairs `item_a` < `item_b` whose sets have a `similarity` of at least `threshold`.
 
-    `items` has one row per `item`, with its `tokens` as an array of 64-bit numbers. Items with the
-    same set are searched as one, and items without tokens match nothing.
+    `items` has one row per `item`, with its `tokens` as an array of 64-bit numbers. A pair right at
+    the threshold is missed with the chance `miss_rate`, a closer one far more rarely, and items
+    with the same set never. Every similarity is exact. Items without tokens match nothing.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")
     as_sets = items.select("item", F.sort_array(F.array_distinct("tokens")).alias("tokens"))
-    members = cut_lineage(as_sets.withColumn("id", F.xxhash64("tokens"))).where("size(tokens) > 0")
+    members = save_pass(as_sets.withColumn("id", F.xxhash64("tokens"))).where("size(tokens) > 0")
+    with scratch_tables(items.sparkSession) as save:
+        sets = save(members.select("id", "tokens").distinct())
+        candidates = save_pass(bucket_pairs(sets, threshold, miss_rate, save).distinct())
 
     shared_sets = members.groupBy("id").count().where("count > 1")
-    pairs = _candidates(members.select("id", "tokens").distinct(), threshold).unionByName(
-        shared_sets.selectExpr("id AS id_a", "id AS id_b")
-    )
+    pairs = candidates.unionByName(shared_sets.selectExpr("id AS id_a", "id AS id_b"))
     for side in "ab":
         renamed = members.toDF(*(f"{name}_{side}" for name in members.columns))
         pairs = lookup(pairs, renamed, [f"id_{side}"], "inner")

@@ -15,7 +15,8 @@ from gridorders.operators.joins import flag_membership, lookup, lookup_with_defa
 from gridorders.operators.projection import utm_to_lat_lon
 from gridorders.operators.rows import latest_per_key, repeated_value_rows
 from gridorders.operators.runs import condense_events, merge_spans
-from gridorders.operators.similarity import similar_items
+from gridorders.operators.similarity import bucket_pairs, similar_items
+from gridorders.storage import save_pass
 from tests.builders import bag, frame, tuples
 
 START = datetime(2025, 1, 1)
@@ -168,9 +169,9 @@ def test_runs_break_only_beyond_the_gap(spark, chance):
     assert sorted(tuples(merged)) == expected
 
 
-@pytest.mark.parametrize("batch_rows", ["1", "10000"])
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, settings, chance, batch_rows):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+@pytest.mark.parametrize("at_once", [100, 1_000_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, settings, chance, at_once):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     edges = [(node, node + 1) for node in range(3000)]
     edges += [(9000, leaf) for leaf in range(8000, 8500)]
     edges += [(-chance.randrange(1, 400), -chance.randrange(1, 400)) for _ in range(250)]
@@ -181,7 +182,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, settings, c
         if a != b:
             joined = groups.get(a, {a}) | groups.get(b, {b})
             groups.update(dict.fromkeys(joined, joined))
-    found = connected_components(frame(spark, "a bigint, b bigint", edges))
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), at_once)
     assert sorted(tuples(found)) == sorted((node, min(group)) for node, group in groups.items())
 
 
@@ -202,7 +203,29 @@ def test_the_similarity_join_misses_nothing_at_any_size(spark, chance, threshold
         for a in range(b)
         if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    assert sorted(tuples(similar_items(items, threshold))) == sorted(expected)
+    assert sorted(tuples(similar_items(items, threshold, miss_rate=1e-6))) == sorted(expected)
+    found = set(tuples(similar_items(items, threshold)))
+    assert {pair for pair in expected if pair[2] == 1} <= found <= set(expected)
+    assert len(found) >= 0.99 * len(expected)
+
+
+def test_meetings_of_form_like_sets_grow_about_as_their_number(spark):
+    def meetings(count):
+        value = "pmod(xxhash64(id, n div 2), 6)"
+        tokens = f"transform(sequence(0, 22), n -> xxhash64(n, {value})) AS tokens"
+        forms = spark.range(count, numPartitions=4).selectExpr("id", tokens)
+        return bucket_pairs(forms, 0.8, 0.002, save_pass).count()
+
+    few, many = meetings(10_000), meetings(40_000)
+    assert many <= 6 * few and many < 40_000
+
+
+def test_large_buckets_are_split_without_losing_a_pair(spark):
+    # All share 40 tokens. Sets with 4 more are similar to each other; those with 7 more are not.
+    own = "transform(sequence(1, if(id < 150, 4, 7)), n -> 100 + 10 * id + n)"
+    items = spark.range(900).selectExpr("id AS item", f"concat(sequence(1L, 40L), {own}) AS tokens")
+    expected = {(a, b, 40 / 48): 1 for b in range(150) for a in range(b)}
+    assert bag(similar_items(items, 0.8, miss_rate=1e-6)) == expected
 
 
 def forward_projection(latitude, longitude, zone):
