@@ -9,7 +9,6 @@ from gridorders.functions.times import month_name, month_start
 from gridorders.plans.visits import measured_km
 from gridorders.sinks.reports import sink_parquet
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import work_folder
 
 # 2^14 HyperLogLog registers: a standard error of about 0.8% in at most 16 kB.
 SKETCH_BITS = 14
@@ -41,7 +40,7 @@ def approx_requesting_units(
 ) -> DataFrame:
     """The units with orders per region, by month and in all, estimated from stored sketches."""
     sketches = monthly_unit_sketches(Tables(spark, sources))
-    stored = sink_parquet(sketches, output or work_folder(spark, "unit-sketches"))
+    stored = sink_parquet(sketches, Tables(spark, sources).output_folder(output, "unit-sketches"))
     periods = F.explode(F.array(month_name("month_start"), F.lit("all")))
     return units_by_period(stored.withColumn("period_name", periods))
 

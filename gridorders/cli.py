@@ -31,6 +31,7 @@ def _run_job(spark: SparkSession, run: Run, options: argparse.Namespace) -> None
     offered = {"config": run.config, "output": options.output}
     accepted = offered.keys() & inspect.signature(job).parameters.keys()
     own = tomllib.loads("\n".join(options.set))
+    Tables(spark, run.sources).require_outside(*filter(None, [options.output, options.save]))
     with logged_stage(options.job):
         rows = job(spark, run.sources, **{name: offered[name] for name in accepted}, **own)
         if options.save:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -10,6 +12,18 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd or yyyy/MM/dd, optionally followed by one space and HH:mm:ss.
 _YEAR_FIRST = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
+# The fields of a date form, and the digits that each accepts.
+_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"[01]\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "SSS": r"\d{3}",
+    "SSSSSS": r"\d{6}",
+}
+
 
 def local_time(moment: date | datetime) -> Column:
     """A literal local time; a date means its midnight."""
@@ -35,6 +49,32 @@ def parse_year_first(text: Column) -> Column:
     return F.when(text.rlike(_YEAR_FIRST), dashed.try_cast("timestamp_ntz"))
 
 
+def _parse_form(text: Column, form: str) -> Column:
+    pattern, fields = "", {}
+    for match in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", form):
+        if not match[2]:
+            pattern += re.escape(match[1] or match[0])
+        elif match[0] in _FIELDS:
+            pattern += f"(?<{match[0]}>{_FIELDS[match[0]]})"
+            fields[match[2]] = f"${{{match[0]}}}"
+        else:
+            raise ValueError(f"The date form {form} has {match[0]}; use {', '.join(_FIELDS)}")
+    if not fields.keys() >= set("yMd"):
+        raise ValueError(f"The date form {form} needs yyyy, MM and dd")
+    standard = "{y}-{M}-{d} {H}:{m}:{s}.{S}".format_map(dict.fromkeys("HmsS", "00") | fields)
+    whole = rf"\A{pattern}\z"
+    rewritten = F.when(text.rlike(whole), F.regexp_replace(text, whole, standard))
+    return rewritten.try_cast("timestamp_ntz")
+
+
+def parse_in_forms(text: Column, forms: Sequence[str]) -> Column:
+    """Read a local time in the first of `forms`, such as "yyyy-MM-dd'T'HH:mm", that fits it whole.
+
+    Missing parts are zero. Other text and impossible dates give null.
+    """
+    return F.coalesce(*(_parse_form(text, form) for form in forms))
+
+
 def year_first_text_since(text: Column, day: date) -> Column:
     """A plain text comparison that every year-first date from `day` on passes.
 

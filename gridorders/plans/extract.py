@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
+from gridorders.functions.numbers import nan_to_null
 from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.operators.rows import latest_per_key
 from gridorders.plans.network import POSITION, active_poles, current_memberships
 from gridorders.plans.orders import monitored
 from gridorders.plans.visits import with_crew_and_distance
-from gridorders.sources.schemas import CODE_LIST_KEYS, ID, NUMBER, TEXT, TIME, VERSION_KEY
+from gridorders.sources.schemas import CODE_LIST_KEYS, EXTRACT_SCHEMA, JOINED_ORDERS, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 
 EXTRACT_INPUTS = (
@@ -26,37 +27,6 @@ EXTRACT_INPUTS = (
     "code_lists",
 )
 
-EXTRACT_SCHEMA = {
-    "order_no": ID,
-    "unit_id": ID,
-    "book_code": TEXT,
-    "created_at": TIME,
-    "created_by": TEXT,
-    "subtype": TEXT,
-    "subtype_name": TEXT,
-    "status_at": TIME,
-    "status_code": TEXT,
-    "status_name": TEXT,
-    "status_by": TEXT,
-    "service_started_at": TIME,
-    "km_travelled": NUMBER,
-    "crew_name": TEXT,
-    "concluded_at": TIME,
-    "conclusion_name": TEXT,
-    "description": TEXT,
-    "execution_note": TEXT,
-    "region_code": TEXT,
-    "municipality": TEXT,
-    "district_code": TEXT,
-    "district_name": TEXT,
-    "section_code": TEXT,
-    "section_name": TEXT,
-    "easting": NUMBER,
-    "northing": NUMBER,
-    "area_id": ID,
-    "area_name": TEXT,
-}
-
 NOTE_COLUMNS = ("description", "execution_note")
 VISIT_COLUMNS = ("service_started_at", "km_travelled", "crew_name")
 
@@ -87,6 +57,17 @@ def _unit_details(tables: Tables, config: ReportConfig) -> DataFrame:
     return units.join(areas, "unit_id", "full")
 
 
+def extract_inputs(tables: Tables) -> tuple[str, ...]:
+    """What the extract is made from: rows that are already joined, if any are given."""
+    return (JOINED_ORDERS,) if JOINED_ORDERS in tables else EXTRACT_INPUTS
+
+
+def one_row_per_order(joined: DataFrame) -> DataFrame:
+    """The surviving row of each order among rows in `EXTRACT_SCHEMA`, with NaN as null."""
+    readings = {name: nan_to_null(name) for name in ("km_travelled", *POSITION)}
+    return latest_per_key(joined.withColumns(readings), ["order_no"], _SURVIVOR_RANK)
+
+
 def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
     """One row per monitored order number, with the columns of `EXTRACT_SCHEMA`.
 
@@ -95,7 +76,12 @@ def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
     the same row as joining everything and choosing afterwards, and no join ever multiplies rows.
     Versions, notes and visits all end up partitioned by the version key, so joining them takes no
     further shuffle; the labels are added late, to keep the earlier shuffles narrow.
+
+    If the database has done the filtering and joining and delivers `joined_orders`, those rows are
+    only reduced, and none of the operational tables is read.
     """
+    if JOINED_ORDERS in tables:
+        return one_row_per_order(tables[JOINED_ORDERS])
     tables.check(*EXTRACT_INPUTS)
     key = list(VERSION_KEY)
     notes = latest_per_key(tables["order_notes"], key, NOTE_COLUMNS)
@@ -111,7 +97,7 @@ def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
         .transform(with_labels, tables, *CODE_LIST_KEYS)
         .selectExpr(*EXTRACT_SCHEMA)
     )
-    return latest_per_key(versions, ["order_no"], _SURVIVOR_RANK)
+    return one_row_per_order(versions)
 
 
 def service_order_extract(

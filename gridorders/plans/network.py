@@ -38,17 +38,26 @@ def units_per_area(tables: Tables) -> DataFrame:
     return members.groupBy("area_id").agg(F.count("*").alias("unit_count"))
 
 
+def has_position() -> Column:
+    """Whether distances can be measured from a row's `easting` and `northing`."""
+    x, y = (F.col(axis) for axis in POSITION)
+    return (x > 0) & (y > 0) & is_finite(x) & is_finite(y)
+
+
 def usable_poles(tables: Tables) -> DataFrame:
     """The rows of the pole register that distances can be measured from."""
-    x, y = (F.col(axis) for axis in POSITION)
-    return tables["poles"].where((x > 0) & (y > 0) & is_finite(x) & is_finite(y))
+    return tables["poles"].where(has_position())
+
+
+def active_positions(tables: Tables, config: ReportConfig) -> DataFrame:
+    """Each pole's least usable position among its active rows."""
+    active = usable_poles(tables).where(F.col("pole_status") == config.active_pole_status)
+    return first_per_key(active.drop("pole_status"), ["pole_id"], POSITION)
 
 
 def positioned_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     """The current orders whose unit has a usable active pole, at that pole's least position."""
-    active = usable_poles(tables).where(F.col("pole_status") == config.active_pole_status)
-    poles = first_per_key(active.drop("pole_status"), ["pole_id"], POSITION)
-    units = lookup(tables["consumer_units"], poles, ["pole_id"], "inner")
+    units = lookup(tables["consumer_units"], active_positions(tables, config), ["pole_id"], "inner")
     orders = current_orders(tables["service_orders"])
     return lookup(orders, units.select("unit_id", *POSITION), ["unit_id"], "inner")
 

@@ -13,7 +13,6 @@ from gridorders.operators.ordered import number_in_order
 from gridorders.operators.rows import latest_per_key
 from gridorders.sinks.reports import sink_parquet
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import work_folder
 
 # The greater version wins, with nulls lowest: a concluded version beats an open one, even a newer.
 VERSION_RANK = ("concluded_at", "created_at", "gen", "cpu")
@@ -73,9 +72,10 @@ def orders_newest_first_export(
     output: str | None = None,
 ) -> DataFrame:
     """Export the monitored order rows, numbered and sorted newest first across all files."""
-    rows = monitored(Tables(spark, sources)["service_orders"], config).select(
+    tables = Tables(spark, sources)
+    output = tables.output_folder(output, "order-export")
+    rows = monitored(tables["service_orders"], config).select(
         "order_no", "cpu", "gen", "created_at", "subtype", "status_code", "concluded_at"
     )
     newest_first = [F.desc(name) for name in ("created_at", "order_no", "cpu", "gen")]
-    numbered = number_in_order(rows, newest_first, "sort_position")
-    return sink_parquet(numbered, output or work_folder(spark, "order-export"))
+    return sink_parquet(number_in_order(rows, newest_first, "sort_position"), output)

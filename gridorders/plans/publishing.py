@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
 from gridorders.operators.rows import stack
-from gridorders.plans.reports import enriched_orders, main_report, repeats_report
+from gridorders.plans.reports import enriched_orders, main_report, repeats_report, report_inputs
 from gridorders.sinks.reports import RefreshMarker, logged_stage, publish_with_marker, require_apart
-from gridorders.sources.schemas import SCHEMAS
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage, work_folder
+from gridorders.storage import scratch_tables, work_folder
 
 
 @dataclass(frozen=True)
@@ -47,12 +46,13 @@ def publish(
     `headings` renames the columns in the written files.
     """
     headings = dict(headings or {})
-    with logged_stage("publish the reports"):
+    with logged_stage("publish the reports"), scratch_tables(tables.spark) as save:
         with logged_stage("check the sources"):
             require_apart(tables.spark, destinations.main, destinations.repeats)
-            tables.check(*SCHEMAS)
+            tables.require_outside(destinations.main, destinations.repeats, destinations.marker)
+            tables.check(*report_inputs(tables))
         with logged_stage("extract and enrich the orders"):
-            enriched = cut_lineage(enriched_orders(tables, config))
+            enriched = save(enriched_orders(tables, config))
         outputs = {
             destinations.main: main_report(enriched, config).withColumnsRenamed(headings),
             destinations.repeats: repeats_report(enriched).withColumnsRenamed(headings),

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans.areas import mark_critical_areas
-from gridorders.plans.extract import EXTRACT_SCHEMA, build_extract
+from gridorders.plans.extract import build_extract, extract_inputs
 from gridorders.plans.impact import equipment_interruption_impact
-from gridorders.plans.network import with_map_position
+from gridorders.plans.network import POSITION, with_map_position
 from gridorders.plans.notes import with_category
 from gridorders.plans.staff import enrich_user_names
 from gridorders.sinks.reports import sink_parquet
-from gridorders.sources.schemas import SCHEMAS
+from gridorders.sources.schemas import EXTRACT_SCHEMA, NUMBER, TEXT
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage, work_folder
+from gridorders.storage import scratch_tables
 
 ENRICHED_COLUMNS = (
     *(name for name in EXTRACT_SCHEMA if name != "area_name"),
@@ -28,50 +28,23 @@ ENRICHED_COLUMNS = (
     "net_impact",
 )
 
-# The column headings that the Portuguese-language dashboards read.
-PORTUGUESE_HEADINGS = {
-    "order_no": "numero_ss",
-    "unit_id": "unidade_consumidora",
-    "book_code": "codigo_livro",
-    "created_at": "data_criacao_ss",
-    "created_by": "usuario_inclusao",
-    "subtype": "tipo_ss",
-    "subtype_name": "descricao_tipo_ss",
-    "status_at": "data_situacao_ss",
-    "status_code": "situacao_ss",
-    "status_name": "descricao_situacao_ss",
-    "status_by": "usuario_status",
-    "service_started_at": "data_inicio_servico",
-    "km_travelled": "km_percorrido",
-    "crew_name": "equipe",
-    "concluded_at": "data_conclusao",
-    "conclusion_name": "descricao_tipo_conclusao",
-    "description": "descricao_ss",
-    "execution_note": "observacao_execucao",
-    "region_code": "regional",
-    "municipality": "municipio",
-    "district_code": "distrital",
-    "district_name": "descricao_distrital",
-    "section_code": "sigla_seccional",
-    "section_name": "descricao_seccional",
-    "easting": "coordx",
-    "northing": "coordy",
-    "area_id": "num_cea",
-    "equipment_code": "equipamento_descricao",
-    "status_by_employment": "situacao_profissional",
-    "critical_area": "indicador_cea_critico",
-    "area_label": "nome_num_cea",
-    "category": "filtro",
-    "net_impact": "ci_liquido",
+MAIN_REPORT_SCHEMA = {
+    **{name: EXTRACT_SCHEMA.get(name, TEXT) for name in ENRICHED_COLUMNS if name not in POSITION},
+    **dict.fromkeys(["net_impact", "latitude", "longitude"], NUMBER),
 }
 
 
+def report_inputs(tables: Tables) -> tuple[str, ...]:
+    """The inputs that the reports are made from."""
+    return *extract_inputs(tables), "interruptions", "employees", "area_status"
+
+
 def enriched_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     """The extract with equipment, impact, staff names, critical area and programme.
 
     The rows are distinct. An order has several only where directory entries label it differently.
     """
-    tables.check(*SCHEMAS)
+    tables.check(*report_inputs(tables))
     return (
         build_extract(tables, config)
         .transform(equipment_interruption_impact, tables["interruptions"], config)
@@ -99,8 +72,10 @@ def service_order_report(
     output: str | None = None,
 ) -> DataFrame:
     """Write the main report: orders with names, equipment, area, programme, impact and position."""
-    report = main_report(enriched_orders(Tables(spark, sources), config), config)
-    return sink_parquet(report, output or work_folder(spark, "main-report"))
+    tables = Tables(spark, sources)
+    output = tables.output_folder(output, "main-report")
+    with scratch_tables(spark) as save:
+        return sink_parquet(main_report(save(enriched_orders(tables, config)), config), output)
 
 
 def repeated_description_report(
@@ -110,5 +85,7 @@ def repeated_description_report(
     output: str | None = None,
 ) -> DataFrame:
     """Write the second report: enriched orders that share their description with another row."""
-    enriched = cut_lineage(enriched_orders(Tables(spark, sources), config))
-    return sink_parquet(repeats_report(enriched), output or work_folder(spark, "repeats-report"))
+    tables = Tables(spark, sources)
+    output = tables.output_folder(output, "repeats-report")
+    with scratch_tables(spark) as save:
+        return sink_parquet(repeats_report(save(enriched_orders(tables, config))), output)

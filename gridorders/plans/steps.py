@@ -16,6 +16,7 @@ from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans import areas, extract, impact, network, notes, orders, reports, staff
 from gridorders.plans.publishing import Destinations, publish
 from gridorders.sinks.reports import sink_parquet
+from gridorders.sources.portuguese import PORTUGUESE_HEADINGS
 from gridorders.sources.schemas import CREW_KEY, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import work_folder
@@ -144,8 +145,9 @@ def saved_extract(
     output: str | None = None,
 ) -> DataFrame:
     """Write the extract as Parquet, so that it can be examined without the source systems."""
-    rows = extract.service_order_extract(spark, sources, config)
-    return sink_parquet(rows, output or work_folder(spark, "extract"))
+    tables = Tables(spark, sources)
+    output = tables.output_folder(output, "extract")
+    return sink_parquet(extract.build_extract(tables, config), output)
 
 
 # Staff names
@@ -366,7 +368,7 @@ def main_report_in_portuguese(
 ) -> DataFrame:
     """The main report under the headings of the Portuguese-language dashboards, unpublished."""
     report = reports.main_report(enriched_order_rows(spark, sources, config), config)
-    return report.withColumnsRenamed(reports.PORTUGUESE_HEADINGS)
+    return report.withColumnsRenamed(PORTUGUESE_HEADINGS)
 
 
 def published_repeats(

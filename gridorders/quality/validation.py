@@ -18,7 +18,7 @@ from gridorders.plans.visits import has_readings
 from gridorders.sinks.reports import sink_parquet
 from gridorders.sources.schemas import CODE_LIST_KEYS, CREW_KEY, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage, work_folder
+from gridorders.storage import cut_lineage
 
 
 def _is_bad_login(name: str, config: ReportConfig) -> Column:
@@ -64,7 +64,7 @@ def order_validation(
     """
     tables = Tables(spark, sources)
     tables.check("service_orders", "code_lists", "localities", "consumer_units")
-    output = output or work_folder(spark, "validated-orders")
+    output = tables.output_folder(output, "validated-orders")
     checked = cut_lineage(with_order_problems(tables, config))
     sound = checked.where("problems IS NULL").drop("problems")
     accepted = sink_parquet(sound, f"{output}/accepted")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
 from gridorders.config import ReportConfig
 from gridorders.plans.publishing import Destinations
-from gridorders.plans.reports import PORTUGUESE_HEADINGS
 from gridorders.sources.catalog import CatalogTable, SeparateCodeLists
 from gridorders.sources.database import Database, DatabaseTable
+from gridorders.sources.exports import Export, InterruptionExports
 from gridorders.sources.parquet import ParquetFiles
-from gridorders.sources.schemas import SCHEMAS
+from gridorders.sources.portuguese import PORTUGUESE_COLUMNS, PORTUGUESE_HEADINGS
+from gridorders.sources.schemas import INPUT_SCHEMAS
 from gridorders.sources.tables import Source, parquet_folder
 from gridorders.sources.workbooks import Workbooks
 
@@ -42,10 +44,20 @@ def _database(url: str, password_variable: str | None = None, **options: str) ->
     return Database(url, options)
 
 
+def _export(databases: dict[str, Database], date_forms: Sequence[str] = (), **entry: Any) -> Export:
+    return Export(_source("interruptions", entry, databases), date_forms)
+
+
 def _source(name: str, entry: dict[str, Any], databases: dict[str, Database]) -> Source:
-    if name not in SCHEMAS:
+    if name not in INPUT_SCHEMAS:
         raise ValueError(f"There is no input called {name}")
     match entry:
+        case {"columns": "portuguese"} if name in PORTUGUESE_COLUMNS:
+            return _source(name, {**entry, "columns": PORTUGUESE_COLUMNS[name]}, databases)
+        case {"columns": str(preset)}:
+            raise ValueError(f"There are no {preset} column names for {name}; list them")
+        case {"exports": exports, **options} if name == "interruptions":
+            return InterruptionExports([_export(databases, **each) for each in exports], **options)
         case {"parquet": path, **options}:
             return ParquetFiles(path, **options)
         case {"workbooks": path, **options}:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,10 +11,15 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridorders.storage import SharedPath
+from gridorders.storage import SharedPath, input_folders
 
 log = logging.getLogger(__name__)
 
+# Spark's Parquet files and success flag, their checksums, and the folder of a write that stopped.
+_WRITTEN_BY_SPARK = re.compile(
+    r"(\.)?(part-\d{5,}-[0-9a-f-]{36}[.-]c\d{3,}(\.\w+)?\.parquet|_SUCCESS)(?(1)\.crc)|_temporary"
+)
+
 
 @contextmanager
 def logged_stage(name: str) -> Iterator[None]:
@@ -30,14 +36,21 @@ def logged_stage(name: str) -> Iterator[None]:
 
 def require_replaceable(spark: SparkSession, folder: str, *partition_by: str) -> None:
     """Refuse a path that holds anything but an earlier output, so that a typo destroys nothing."""
-    own = ("part-", "_", ".", *(f"{name}=" for name in partition_by))
-    for name in SharedPath(spark, folder).entries():
-        if not name.startswith(own):
+    path = SharedPath(spark, folder)
+    for name in path.entries():
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            require_replaceable(spark, f"{folder}/{name}", *partition_by[1:])
+        elif not _WRITTEN_BY_SPARK.fullmatch(name) or str(path).endswith(f"/{name}"):
             raise ValueError(f"{folder} holds {name}, which is not part of an earlier output")
 
 
 def sink_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `rows` as Parquet in place of the folder's previous output, and read them back."""
+    target = SharedPath(rows.sparkSession, folder)
+    if target.exists():
+        for place in input_folders(rows):
+            if target.holds(SharedPath(rows.sparkSession, place)):
+                raise ValueError(f"The output {folder} overlaps the input {place}")
     require_replaceable(rows.sparkSession, folder, *partition_by)
     rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

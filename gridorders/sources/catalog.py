@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.operators.rows import stack
-from gridorders.sources.schemas import CODE_LIST_KEYS, Schema, conform
+from gridorders.sources.schemas import CODE_LIST_KEYS, ColumnNames, Schema, conform
 from gridorders.sources.tables import Source
+from gridorders.storage import input_folders
 
 
 @dataclass(frozen=True)
@@ -18,9 +19,13 @@ class CatalogTable:
     """An input kept as a catalog table. Its bucketing, if it has any, saves the jobs a shuffle."""
 
     name: str
+    columns: ColumnNames = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        return conform(spark.table(self.name), schema, self.name)
+        return conform(spark.table(self.name), schema, self.name, self.columns)
+
+    def locations(self, spark: SparkSession) -> set[str]:
+        return input_folders(spark.table(self.name))
 
 
 @dataclass(frozen=True)
@@ -39,3 +44,6 @@ class SeparateCodeLists:
             return self.lists[name].read(spark, own).withColumn("list_name", F.lit(name))
 
         return stack([entries(name) for name in self.lists]).select(*schema)
+
+    def locations(self, spark: SparkSession) -> list[str]:
+        return [place for source in self.lists.values() for place in source.locations(spark)]

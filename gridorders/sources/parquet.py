@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.functions.times import from_epoch_nanoseconds
-from gridorders.sources.schemas import TEXT_OR_TIME, TIME, Schema, conform
+from gridorders.sources.schemas import (
+    TEXT_OR_TIME,
+    TIME,
+    ColumnNames,
+    Schema,
+    conform,
+    delivered_names,
+)
 
 _KEEP_LOCAL_TIMES = "spark.sql.parquet.inferTimestampNTZ.enabled"
 
@@ -36,13 +43,14 @@ def scan_parquet(
 
 @dataclass(frozen=True)
 class ParquetFiles:
-    """An input kept as a Parquet file or folder.
+    """An input kept as a Parquet file or folder, whose own names for the `columns` may differ.
 
     Nanosecond times are recognised without being named, at the cost of one failed schema read.
     """
 
     path: str
     nanosecond_columns: Sequence[str] | None = None
+    columns: ColumnNames = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         try:
@@ -50,6 +58,10 @@ class ParquetFiles:
         except AnalysisException as error:
             if "TIMESTAMP(NANOS,false)" not in str(error):
                 raise
+            names = delivered_names(schema, self.columns)
             times = [name for name, kind in schema.items() if kind == TIME or name in TEXT_OR_TIME]
-            rows = scan_parquet(spark, self.path, times)
-        return conform(rows, schema, self.path)
+            rows = scan_parquet(spark, self.path, [names[name] for name in times])
+        return conform(rows, schema, self.path, self.columns)
+
+    def locations(self, spark: SparkSession) -> list[str]:
+        return [self.path]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Schema = Mapping[str, str]
+# The name under which a source delivers each declared column that it calls otherwise.
+ColumnNames = Mapping[str, str] | None
 
 ID, TEXT, TIME, NUMBER = "bigint", "string", "timestamp_ntz", "double"
 
@@ -61,6 +63,7 @@ SCHEMAS: dict[str, Schema] = {
         "equipment_code": TEXT,
         "net_impact": NUMBER,
     },
+    "equipment_register": {"entry_id": ID, "equipment_code": TEXT, "pole_id": ID, "area_id": ID},
     "localities": {
         "locality_id": ID,
         "region_code": TEXT,
@@ -89,6 +92,41 @@ SCHEMAS: dict[str, Schema] = {
     "area_status": {"area_id": TEXT, "area_name": TEXT, "status": TEXT},
 }
 
+EXTRACT_SCHEMA = {
+    "order_no": ID,
+    "unit_id": ID,
+    "book_code": TEXT,
+    "created_at": TIME,
+    "created_by": TEXT,
+    "subtype": TEXT,
+    "subtype_name": TEXT,
+    "status_at": TIME,
+    "status_code": TEXT,
+    "status_name": TEXT,
+    "status_by": TEXT,
+    "service_started_at": TIME,
+    "km_travelled": NUMBER,
+    "crew_name": TEXT,
+    "concluded_at": TIME,
+    "conclusion_name": TEXT,
+    "description": TEXT,
+    "execution_note": TEXT,
+    "region_code": TEXT,
+    "municipality": TEXT,
+    "district_code": TEXT,
+    "district_name": TEXT,
+    "section_code": TEXT,
+    "section_name": TEXT,
+    "easting": NUMBER,
+    "northing": NUMBER,
+    "area_id": ID,
+    "area_name": TEXT,
+}
+
+# An optional input: order rows that the database has joined, in place of the tables behind them.
+JOINED_ORDERS = "joined_orders"
+INPUT_SCHEMAS = {**SCHEMAS, JOINED_ORDERS: EXTRACT_SCHEMA}
+
 # The key columns of each list that is stacked in code_lists.
 CODE_LIST_KEYS = {
     "status": ("status_type", "status_code"),
@@ -125,22 +163,31 @@ def _is_acceptable(found: T.DataType, declared: str) -> bool:
     )
 
 
-def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
-    """Select the declared columns, in lower case and in their declared types, or raise.
+def delivered_names(schema: Schema, columns: ColumnNames) -> dict[str, str]:
+    """For each declared column, the source's name for it in lower case."""
+    return {name: (columns or {}).get(name, name).lower() for name in schema}
+
+
+def conform(rows: DataFrame, schema: Schema, source: str, columns: ColumnNames = None) -> DataFrame:
+    """Select the declared columns, under their declared names and types, or raise.
 
     Only metadata is read, so a broken source is reported before any work starts.
     """
     fields = {field.name.lower(): field for field in rows.schema}
-    missing = [name for name in schema if name not in fields]
+    delivered = delivered_names(schema, columns)
+    missing = [name for name in delivered.values() if name not in fields]
     if missing:
         raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
+    if not columns and rows.dtypes == list(schema.items()):
+        return rows
 
     selected = []
     for name, declared in schema.items():
-        found = fields[name]
+        found = fields[delivered[name]]
         if name in TEXT_OR_TIME and isinstance(found.dataType, _LOCAL_TIMES):
             declared = TIME
         if not _is_acceptable(found.dataType, declared):
-            raise SchemaError(f"{source}.{name} is {found.dataType.simpleString()}, not {declared}")
+            kind = found.dataType.simpleString()
+            raise SchemaError(f"{source}.{delivered[name]} is {kind}, not {declared}")
         selected.append(f"CAST(`{found.name}` AS {declared}) AS `{name}`")
-    return rows if rows.dtypes == list(schema.items()) else rows.selectExpr(*selected)
+    return rows.selectExpr(*selected)

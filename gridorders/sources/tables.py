@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.sources.parquet import ParquetFiles
-from gridorders.sources.schemas import CODE_LIST_KEYS, SCHEMAS, Schema, conform
+from gridorders.sources.schemas import CODE_LIST_KEYS, INPUT_SCHEMAS, SCHEMAS, Schema, conform
+from gridorders.storage import SharedPath, input_folders, work_folder
 
 
 class Source(Protocol):
@@ -20,6 +21,9 @@ class Source(Protocol):
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame: ...
 
+    def locations(self, spark: SparkSession) -> Collection[str]:
+        """The files or folders that hold the input."""
+
 
 # A folder that holds <name>.parquet for each input, or a source or DataFrame for each name.
 Sources = str | os.PathLike | Mapping[str, Source | DataFrame]
@@ -38,15 +42,18 @@ class Tables:
         self._sources = sources if isinstance(sources, Mapping) else parquet_folder(sources)
         self._opened: dict[str, DataFrame] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._sources
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self._sources:
                 raise KeyError(f"No source is given for {name}")
             source = self._sources[name]
             if isinstance(source, DataFrame):
-                self._opened[name] = conform(source, SCHEMAS[name], name)
+                self._opened[name] = conform(source, INPUT_SCHEMAS[name], name)
             else:
-                self._opened[name] = source.read(self.spark, SCHEMAS[name])
+                self._opened[name] = source.read(self.spark, INPUT_SCHEMAS[name])
         return self._opened[name]
 
     def check(self, *names: str) -> Tables:
@@ -61,6 +68,24 @@ class Tables:
             future.result()
         return self
 
+    def require_outside(self, *outputs: str) -> None:
+        """Refuse outputs that would replace the files of any input, or be mixed in with them."""
+        for name, source in self._sources.items():
+            for output in (SharedPath(self.spark, path) for path in outputs):
+                if isinstance(source, DataFrame):
+                    places, clashes = input_folders(source), output.holds
+                else:
+                    places, clashes = source.locations(self.spark), output.overlaps
+                if any(clashes(SharedPath(self.spark, place)) for place in places):
+                    raise ValueError(f"The output {output} overlaps the input {name}")
+
+    def output_folder(self, chosen: str | None, purpose: str) -> str:
+        """The `chosen` folder if it is clear of the inputs, or a fresh one if none is chosen."""
+        if not chosen:
+            return work_folder(self.spark, purpose)
+        self.require_outside(chosen)
+        return chosen
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same inputs with some of them swapped for the given rows."""
         changed = Tables(self.spark, {**self._sources, **frames})

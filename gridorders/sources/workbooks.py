@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,21 +19,32 @@ from gridorders.storage import SharedPath
 
 # Names that start with '~' are the lock files of workbooks that someone has open.
 WORKBOOK_NAMES = "[!~]*.[xX][lL][sS][xX]"
+_MACOS_METADATA = "._"
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sheet_cells)
 
 
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """All workbooks at `path`. Spark passes over empty files and some names, which is an error."""
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=WORKBOOK_NAMES)
+    listed = {unquote(file.rpartition("/")[2]) for file in files.inputFiles()}
+    for name, size in SharedPath(spark, path).entries().items():
+        is_workbook = fnmatchcase(name, WORKBOOK_NAMES) and not name.startswith(_MACOS_METADATA)
+        if is_workbook and not (size and name in listed):
+            reason = "Spark hides such names, so rename it" if size else "the file is empty"
+            raise ValueError(f"Cannot read the workbook {name} in {path}: {reason}")
+    if not listed:
+        raise ValueError(f"There is no .xlsx workbook in {path}")
+    return files
+
+
 def scan_spreadsheet(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read the first sheet of a workbook, or of every workbook in a folder, as text columns.
 
     Each sheet's header row is discarded and `names` are given by position. Blank rows are skipped.
-    A workbook that cannot be read fails the job with an error that names it.
+    A workbook that cannot be read fails the job by its name, and so does a folder without any.
     """
-    # Spark passes over files without content, which would hide a failed upload.
-    for name, size in SharedPath(spark, path).entries().items():
-        if size == 0 and fnmatchcase(name, WORKBOOK_NAMES):
-            raise ValueError(f"Cannot read the workbook {name} in {path}: the file is empty")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,8 +58,8 @@ def scan_spreadsheet(spark: SparkSession, path: str, names: Sequence[str]) -> Da
                     columns = [pa.array(column, pa.string()) for column in zip(*rows)]
                     yield pa.RecordBatch.from_arrays(columns, list(names))
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter=WORKBOOK_NAMES)
-    return files.select("path", "content").mapInArrow(decode, ddl(dict.fromkeys(names, TEXT)))
+    files = _workbook_files(spark, path).select("path", "content")
+    return files.mapInArrow(decode, ddl(dict.fromkeys(names, TEXT)))
 
 
 @dataclass(frozen=True)
@@ -59,3 +71,6 @@ class Workbooks:
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         cells = scan_spreadsheet(spark, self.path, list(schema))
         return cells.select(*(F.col(name).cast(kind) for name, kind in schema.items()))
+
+    def locations(self, spark: SparkSession) -> list[str]:
+        return [self.path]

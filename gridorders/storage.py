@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,9 @@ class SharedPath:
         """Whether `other` is this path or lies below it."""
         return f"{other}/".startswith(str(self).rstrip("/") + "/")
 
+    def overlaps(self, other: SharedPath) -> bool:
+        return self.holds(other) or other.holds(self)
+
     def entries(self) -> dict[str, int]:
         """The name and size of each entry of the folder; nothing if the folder does not exist."""
         if not self.exists():
@@ -58,11 +62,23 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def rename_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 
 
+def input_folders(rows: DataFrame) -> set[str]:
+    """The folders of the files that `rows` are read from."""
+    return {unquote(name.rpartition("/")[0]) for name in rows.inputFiles()}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one that the cluster names in `spark.checkpoint.dir`.
 

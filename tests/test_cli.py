@@ -8,11 +8,16 @@ from pyarrow import parquet
 
 from gridorders.cli import main
 from gridorders.config import ReportConfig
+from gridorders.plans import sql
 from gridorders.run_file import read_run_file
-from gridorders.sources.schemas import SCHEMAS
-from tests.builders import write_tables
+from gridorders.sources.portuguese import PORTUGUESE_COLUMNS
+from gridorders.sources.schemas import JOINED_ORDERS, SCHEMAS
+from tests.builders import awkward_tables, write_tables
+from tests.comparison import assert_same_rows, run_sql
 from tests.fake_sources import embedded_database, text_cell, write_workbook
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 @pytest.fixture
 def data(tmp_path):
@@ -66,6 +71,23 @@ def test_publishing_from_files_a_database_and_a_workbook(spark, data, monkeypatc
     assert (data / "signals" / "refresh.txt").read_bytes() == b""
 
 
+def test_the_same_reports_come_from_joined_rows_under_portuguese_names(spark, tmp_path):
+    folder, entries = write_tables(tmp_path, awkward_tables(seed=5)), []
+    for name, columns in PORTUGUESE_COLUMNS.items():
+        rows = run_sql(folder, f"FROM {sql.JOINED_ORDER_ROWS if name == JOINED_ORDERS else name}")
+        delivered = rows.rename_columns([columns[column] for column in rows.column_names])
+        parquet.write_table(delivered.select(delivered.column_names[::-1]), folder / name)
+        entries.append(f'{name} = {{ parquet = "{folder / name}", columns = "portuguese" }}')
+    (folder / "run.toml").write_text("\n".join(["[sources]", *entries]))
+    options = ["--as-of", "2025-12-31T12:00", "--output", f"{folder}/out"]
+    main(["publish", "--run-file", f"{folder}/run.toml", *options])
+    for report, statement in [
+        ("service_orders", sql.SERVICE_ORDER_REPORT),
+        ("repeated_descriptions", sql.REPEATED_DESCRIPTION_REPORT),
+    ]:
+        assert_same_rows(spark.read.parquet(f"{folder}/out/{report}"), run_sql(folder, statement))
+
+
 @pytest.mark.parametrize(("as_of", "rows"), [("2025-12-31T12:00", 1), ("2026-06-01", 0)])
 def test_any_job_can_be_run_and_saved(spark, data, as_of, rows):
     options = ["--data", str(data), "--as-of", as_of, "--save", str(data / "totals")]
@@ -88,12 +110,15 @@ def test_a_stream_catches_up_and_stops(spark, data):
     assert parquet.read_table(data / "state" / "table")["net_impact"].to_pylist() == [12.0]
 
 
-def test_the_example_run_file_is_valid(monkeypatch):
+def test_the_example_run_files_are_valid(monkeypatch):
     for variable in ("OPERATIONS_PASSWORD", "DIRECTORY_PASSWORD"):
         monkeypatch.setenv(variable, "made-up")
-    run = read_run_file(Path(__file__).parents[1] / "examples" / "nightly.toml")
+    run = read_run_file(EXAMPLES / "nightly.toml")
     assert run.sources.keys() == SCHEMAS.keys()
     assert run.config == ReportConfig(as_of=run.config.as_of)
+    delivered = read_run_file(EXAMPLES / "joined_extract.toml").sources
+    assert delivered.keys() == PORTUGUESE_COLUMNS.keys()
+    assert delivered["interruptions"].exports[1].source.columns["net_impact"] == "clientes"
 
 
 def test_the_list_says_what_each_job_does(capsys):

@@ -142,3 +142,17 @@ def test_elapsed_time_ignores_daylight_saving(spark):
     start, end = datetime(2025, 3, 9, 1), datetime(2025, 3, 9, 4, 0, 0, 360)
     hours = times.elapsed(times.local_time(start), times.local_time(end), timedelta(hours=1))
     assert spark.range(1).select(hours).first()[0] == pytest.approx(3.0000001, abs=1e-12)
+
+
+def test_a_date_form_must_fit_the_whole_text_and_name_a_real_time(spark):
+    forms = ["yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy/MM/dd HH:mm", "yyyyMMdd"]
+    expected = {
+        "2025-03-09T02:30:09.250": datetime(2025, 3, 9, 2, 30, 9, 250_000),
+        "2025/04/03 23:59": datetime(2025, 4, 3, 23, 59),
+        "20240229": datetime(2024, 2, 29),
+    }
+    unreadable = [None, "", "20250229", "00000101", "20240229\n", "2025/04/03 24:00", "2025-04-03"]
+    expected |= dict.fromkeys([*unreadable, "2025-03-09T02:30:09x250"])
+    check(spark, lambda value: times.parse_in_forms(value, forms), expected)
+    with pytest.raises(ValueError, match="has yy;"):
+        times.parse_in_forms(F.lit(""), ["yy-MM-dd"])

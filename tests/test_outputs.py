@@ -4,6 +4,7 @@ import logging
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyarrow import parquet
@@ -13,11 +14,14 @@ from gridorders.config import YEAR_END_2025
 from gridorders.plans.loads import interruption_history_load
 from gridorders.plans.orders import orders_newest_first_export
 from gridorders.plans.publishing import Destinations, publish, publish_reports
+from gridorders.plans.reports import service_order_report
 from gridorders.quality.validation import order_validation
 from gridorders.sinks.reports import publish_with_marker, sink_parquet
+from gridorders.sources.parquet import ParquetFiles
 from gridorders.sources.schemas import SCHEMAS, SchemaError
 from gridorders.sources.tables import Tables
-from gridorders.storage import cut_lineage, shared_folder
+from gridorders.sources.workbooks import Workbooks
+from gridorders.storage import cut_lineage, scratch_tables, shared_folder
 from tests.builders import awkward_tables, sources, tuples
 
 
@@ -96,6 +100,41 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("entry", [".git", "_archive", "part-time", "month=2025-01/_archive"])
+def test_hidden_and_similar_names_are_not_taken_for_an_earlier_output(spark, tmp_path, entry):
+    (tmp_path / entry).mkdir(parents=True)
+    with pytest.raises(ValueError, match="not part of an earlier output"):
+        sink_parquet(spark.sql("SELECT 1 AS id, '2025-01' AS month"), str(tmp_path), "month")
+    assert (tmp_path / entry).exists()
+
+
+@pytest.mark.parametrize("job", [service_order_report, orders_newest_first_export])
+def test_an_output_never_replaces_an_input_table(spark, tmp_path, job):
+    inputs, folder = sources(spark, crews=[{"crew_id": 1}]), str(tmp_path / "our crews")
+    inputs["crews"].write.parquet(folder)
+    for source in (ParquetFiles(folder), spark.read.parquet(folder)):
+        with pytest.raises(ValueError, match="overlaps the input crews"):
+            job(spark, {**inputs, "crews": source}, output=folder)
+    with pytest.raises(ValueError, match="overlaps the input"):
+        sink_parquet(spark.read.parquet(folder), folder)
+    assert tuples(spark.read.parquet(folder), "crew_id") == [(1,)]
+
+
+def test_a_folder_without_workbooks_stops_the_publication_at_once(spark, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    inputs = {**sources(spark), "area_status": Workbooks(str(tmp_path / "sheets"))}
+    with pytest.raises(ValueError, match="no .xlsx workbook"):
+        publish_reports(spark, inputs, output=str(tmp_path / "reports"))
+    assert not (tmp_path / "reports").exists()
+
+
+def test_scratch_tables_are_removed_when_their_block_ends(spark):
+    with scratch_tables(spark) as save:
+        (file,) = save(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()
+
+
 def test_overlapping_outputs_are_refused(spark, tmp_path):
     nested = Destinations(f"{tmp_path}/a", f"{tmp_path}/a/b", f"{tmp_path}/refresh")
     with pytest.raises(ValueError, match="overlap"):
@@ -115,9 +154,10 @@ def test_history_is_stored_by_month_and_loading_again_adds_nothing(spark, tmp_pa
     inputs = sources(spark, interruptions=[{"reference_date": written} for written in dates])
     for _ in range(2):
         assert interruption_history_load(spark, inputs, str(tmp_path)).count() == 4
-    months = sorted(entry.name for entry in (tmp_path / "history").glob("month=*"))
+    months = sorted(entry.name for entry in (tmp_path / "quarantined=false").glob("month=*"))
     assert months == ["month=2025-01", "month=2025-02"]
-    assert parquet.read_table(tmp_path / "quarantine")["reference_date"].to_pylist() == ["sem data"]
+    quarantine = parquet.read_table(tmp_path / "quarantined=true")
+    assert quarantine["reference_date"].to_pylist() == ["sem data"]
 
 
 def test_validation_keeps_all_columns_and_replaces_both_outputs(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Reading Parquet files, workbooks and databases. All content and credentials are made up."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
@@ -15,7 +15,9 @@ from gridorders.plans.loads import load_monitored_orders, load_nanosecond_interr
 from gridorders.plans.staff import employee_directory_load
 from gridorders.sources.catalog import SeparateCodeLists
 from gridorders.sources.database import Database, DatabaseTable, scan_sql_query
+from gridorders.sources.exports import Export, InterruptionExports
 from gridorders.sources.parquet import ParquetFiles
+from gridorders.sources.portuguese import PORTUGUESE_COLUMNS
 from gridorders.sources.schemas import CODE_LIST_KEYS, SchemaError
 from gridorders.sources.tables import Tables
 from gridorders.sources.workbooks import scan_spreadsheet
@@ -113,6 +115,38 @@ def test_an_unreadable_workbook_is_named(spark, tmp_path, content):
         scan_spreadsheet(spark, str(tmp_path), ["id"]).collect()
 
 
+@pytest.mark.parametrize("name", ["_sul.xlsx", ".sul.xlsx"])
+def test_a_workbook_whose_name_spark_hides_is_not_passed_over(spark, tmp_path, name):
+    write_workbook(tmp_path / "região norte.xlsx", [text_cell("1")])
+    (tmp_path / "._região norte.xlsx").write_text("metadata")
+    assert scan_spreadsheet(spark, str(tmp_path), ["id"]).count() == 1
+    write_workbook(tmp_path / name, [text_cell("2")])
+    with pytest.raises(ValueError, match=f"Cannot read the workbook {name}"):
+        scan_spreadsheet(spark, str(tmp_path), ["id"])
+
+
+def test_exports_of_different_layouts_serve_as_one_source(spark, tmp_path):
+    names = PORTUGUESE_COLUMNS["interruptions"]
+
+    def export(file, dates, forms=(), columns=names):
+        rows = arrow_table("interruptions", [{"net_impact": 1.0}] * len(dates))
+        undated = rows.rename_columns(names).drop_columns("data_referencia")
+        parquet.write_table(undated.append_column("Data_Referencia", [dates]), tmp_path / file)
+        return Export(ParquetFiles(str(tmp_path / file), columns=columns), forms)
+
+    texts = export("a", ["2025-12-01T10:07:09.250", "2025-12-01"], ["yyyy-MM-dd'T'HH:mm:ss.SSS"])
+    exports = InterruptionExports([texts, export("b", [date(2025, 12, 2)])])
+    assert bag(exports.unified(spark), "export_no", "reference_at") == {
+        (0, datetime(2025, 12, 1, 10, 7, 9, 250_000)): 1,
+        (0, None): 1,
+        (1, datetime(2025, 12, 2)): 1,
+    }
+    assert equipment_impact_totals(spark, {"interruptions": exports}).first().net_impact == 2
+    misnamed = export("c", ["2025-12-01"], columns={**names, "net_impact": "clientes"})
+    with pytest.raises(SchemaError, match="/c lacks the columns clientes"):
+        InterruptionExports([texts, misnamed]).unified(spark)
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return embedded_database(
