@@ -27,7 +27,7 @@ from gridorders.plans.impact import (
 from gridorders.plans.notes import named_equipment
 from gridorders.plans.orders import current_orders, is_open
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import cut_lineage
+from gridorders.storage import cut_lineage, scratch_tables
 
 _INPUTS = ("service_orders", "order_notes", "interruptions")
 
@@ -81,16 +81,16 @@ def impact_at_order_time(
     """
     tables = Tables(spark, sources).check(*_INPUTS)
     orders = _equipment_orders(tables, config).select("order_no", "equipment_code", "created_at")
-    figures = _figures_by_class()
-    events = qualifying_interruptions(tables["interruptions"], config).withColumns(figures)
-    summed = trailing_sums(
-        orders.where("created_at IS NOT NULL"),
-        events.selectExpr("equipment_code", "reference_at AS created_at", *figures),
-        ["equipment_code"],
-        "created_at",
-        timedelta(days=config.impact_days),
-        list(figures),
-    )
+    figures, code = _figures_by_class(), ["equipment_code"]
+    with scratch_tables(spark) as save:
+        probes = save(orders.where("created_at IS NOT NULL"))
+        events = qualifying_interruptions(tables["interruptions"], config)
+        moments = events.groupBy(*code, F.col("reference_at").alias("created_at")).agg(
+            *(F.sum(figure).alias(name) for name, figure in figures.items())
+        )
+        named = save(lookup(moments, probes.select(code).distinct(), code, "left_semi"))
+        window = timedelta(days=config.impact_days)
+        summed = trailing_sums(probes, named, code, "created_at", window, list(figures))
 
     def of_first_class(as_switch: Column | str, as_transformer: Column | str) -> Column:
         chosen = F.when(F.col(f"count_{SWITCH}") > 0, as_switch)

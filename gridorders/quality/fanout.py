@@ -16,16 +16,10 @@ from gridorders.functions.numbers import sum_or_zero
 from gridorders.functions.text import fingerprint
 from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.operators.rows import stack
-from gridorders.plans.extract import (
-    EXTRACT_INPUTS,
-    EXTRACT_SCHEMA,
-    NOTE_COLUMNS,
-    visit_rows,
-    with_labels,
-)
+from gridorders.plans.extract import EXTRACT_INPUTS, NOTE_COLUMNS, visit_rows, with_labels
 from gridorders.plans.network import active_poles, current_memberships
 from gridorders.plans.orders import monitored
-from gridorders.sources.schemas import VERSION_KEY
+from gridorders.sources.schemas import EXTRACT_SCHEMA, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import cut_lineage
 
@@ -83,12 +77,18 @@ def _counted_versions(
 
 
 def _shared_with_twins(twins: DataFrame, details: DataFrame, name: str) -> DataFrame:
-    """Each twin's different notes or visits, as far as another version of its look has them too."""
+    """Each twin's different notes or visits, as far as another version of its look has them too.
+
+    Those that exactly the same versions hold are one row, with their number as `<name>s`.
+    """
     key = list(VERSION_KEY)
     content = fingerprint(*(column for column in details.columns if column not in key))
     held = twins.join(details, key, "left").select(*twins.columns, content.alias(name)).distinct()
-    shared = held.groupBy("look", name).count().where("count > 1")
-    return lookup(held, shared, ["look", name], "left_semi")
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *key)) for half in range(2)))
+    shared = held.groupBy("look", name).agg(holders.alias("holders"), F.count("*").alias("count"))
+    alike = shared.where("count > 1").groupBy("look", "holders")
+    examples = alike.agg(F.min(name).alias(name), F.count("*").alias(f"{name}s")).drop("holders")
+    return lookup(held, examples, ["look", name], "inner")
 
 
 def _outcomes_counted_twice(tied: DataFrame, notes: DataFrame, visits: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def _outcomes_counted_twice(tied: DataFrame, notes: DataFrame, visits: DataFrame
     twins = lookup(tied.select(*VERSION_KEY, "look", "places"), shared_looks, ["look"], "left_semi")
     shared_notes = _shared_with_twins(twins, notes, "note")
     pairs = shared_notes.join(_shared_with_twins(twins, visits, "visit"), twins.columns)
-    holders = pairs.groupBy("order_no", "look", "places", "note", "visit").count()
-    return holders.selectExpr("order_no", "(1 - count) * places AS outcomes")
+    held = pairs.groupBy("order_no", "look", "places", "note", "notes", "visit", "visits").count()
+    return held.selectExpr("order_no", "(1 - count) * notes * visits * places AS outcomes")
 
 
 def extract_fanout_audit(
