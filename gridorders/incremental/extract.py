@@ -6,15 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import ReportConfig
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, scan_filter
 from gridorders.operators.rows import stack
-from gridorders.plans.extract import EXTRACT_INPUTS, EXTRACT_SCHEMA, build_extract
+from gridorders.plans.extract import EXTRACT_INPUTS, build_extract
 from gridorders.sinks.stored_table import StoredTable
-from gridorders.sources.schemas import ID, TEXT
+from gridorders.sources.schemas import EXTRACT_SCHEMA, ID, TEXT
 from gridorders.sources.tables import Tables
-from gridorders.storage import cut_lineage
+from gridorders.storage import Saver, scratch_tables
 
-_ORDER_INPUTS = ("service_orders", "order_notes", "dispatches")
+
+def _narrowed(tables: Tables, order_numbers: DataFrame, save: Saver) -> Tables:
+    """The inputs cut down to the given orders, their crews, their units and those units' poles.
+
+    The keys are saved, so Spark knows their size and broadcasts them if they are few. They also
+    reach the scans as filters.
+    """
+
+    def matching(keys: DataFrame, *names: str) -> dict[str, DataFrame]:
+        in_reach = scan_filter(keys, *keys.columns)
+        candidates = {name: tables[name].where(in_reach) for name in names}
+        return {name: lookup(candidates[name], keys, keys.columns, "left_semi") for name in names}
+
+    def keys_in(rows: DataFrame, key: str) -> DataFrame:
+        return save(rows.select(key).dropna().distinct())
+
+    orders = matching(order_numbers, "service_orders", "order_notes", "dispatches")
+    units = matching(keys_in(orders["service_orders"], "unit_id"), "consumer_units", "unit_areas")
+    poles = matching(keys_in(units["consumer_units"], "pole_id"), "poles")
+    crews = matching(keys_in(orders["dispatches"], "crew_id"), "crews")
+    return tables.replacing(**orders, **units, **poles, **crews)
 
 
 class StoredExtract:
@@ -39,18 +59,16 @@ class StoredExtract:
         to any other table, such as a moved pole, reaches an order when it is next rebuilt.
         """
         tables.check(*EXTRACT_INPUTS)
-        touched = cut_lineage(stack([rows.select("order_no") for rows in arrivals]).distinct())
-        narrowed = {
-            name: lookup(tables[name], touched, ["order_no"], "left_semi") for name in _ORDER_INPUTS
-        }
-        rebuilt = build_extract(tables.replacing(**narrowed), self._config)
-
-        whole_row = F.struct(*EXTRACT_SCHEMA)
-        stored = self.table.rows_matching(touched).select("order_no", whole_row.alias("stored"))
-        compared = rebuilt.join(stored, "order_no", "left")
-        changed = compared.where(~whole_row.eqNullSafe(F.col("stored")))
-        kind = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-        self._commit(changed.withColumn("change_kind", kind))
+        with scratch_tables(tables.spark) as save:
+            touched = save(stack([rows.select("order_no") for rows in arrivals]).distinct())
+            rebuilt = build_extract(_narrowed(tables, touched, save), self._config)
+
+            whole_row = F.struct(*EXTRACT_SCHEMA)
+            stored = self.table.rows_matching(touched).select("order_no", whole_row.alias("stored"))
+            compared = rebuilt.join(stored, "order_no", "left")
+            changed = compared.where(~whole_row.eqNullSafe(F.col("stored")))
+            kind = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+            self._commit(changed.withColumn("change_kind", kind))
 
     def read(self) -> DataFrame:
         """The extract, with `change_kind` telling what the last merge did to each order."""

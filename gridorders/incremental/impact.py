@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gridorders.operators.joins import lookup
 from gridorders.operators.rows import stack
 from gridorders.plans.impact import EQUIPMENT_KEY, qualifying_interruptions
 from gridorders.sinks.stored_table import StoredTable
-from gridorders.sources.schemas import ID, NUMBER, TEXT, TIME
+from gridorders.sources.schemas import ID, NUMBER, SCHEMAS, TEXT, TIME
 
 _SCHEMA = {
     "equipment_code": TEXT,
@@ -24,37 +25,53 @@ _SCHEMA = {
     "net_impact": NUMBER,
     "oldest_at": TIME,
 }
-_TICK = timedelta(microseconds=1)
 
 
 class ImpactWindow:
     """The recent totals per equipment code and class, kept in `folder`.
 
-    The table's version is the as-of time of its totals, so the two are always stored together.
+    Each commit carries the as-of time of its totals and the deliveries applied at that time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: ReportConfig) -> None:
         self.table = StoredTable(spark, folder, _SCHEMA, EQUIPMENT_KEY)
         self._config = config
 
+    def _progress(self) -> tuple[datetime | None, list[str]]:
+        if note := self.table.note():
+            as_of, *deliveries = json.loads(note)
+            return datetime.fromisoformat(as_of), deliveries
+        return None, []
+
     def as_of(self) -> datetime | None:
         """The time that the stored totals describe; None before the first advance."""
-        version = self.table.version()
-        return datetime.min + version * _TICK if version >= 0 else None
+        return self._progress()[0]
 
     def read(self) -> DataFrame:
         return self.table.read().drop("oldest_at")
 
-    def advance(self, as_of: datetime, arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    def advance(
+        self, as_of: datetime, arrivals: DataFrame, earlier: DataFrame, delivery: str | None = None
+    ) -> DataFrame:
         """Move the totals to `as_of` and return each one's previous and new value.
 
         `arrivals` are the interruptions delivered since the last advance, `earlier` those before.
         Arrivals are added to the stored totals. A total that loses its oldest interruption is
         summed again from `earlier`, because subtracting would let floating-point error build up
-        over the years. Advancing to the stored time again changes nothing.
+        over the years.
+
+        Several deliveries may come at one as-of time, and replaying any of them changes nothing.
+        A delivery is known by its rows. Name it as `delivery` if two may have just the same rows.
         """
+        stored, (stored_as_of, applied) = self.table.read(), self._progress()
+        if stored_as_of and as_of < stored_as_of:
+            raise ValueError(f"The totals already describe {stored_as_of}, which is after {as_of}")
+        delivery = delivery or _digest(arrivals)
+        applied = applied if as_of == stored_as_of else []
+        if delivery in applied:
+            return _movements(stored, stored)
+
         start = replace(self._config, as_of=as_of).impact_start
-        stored = self.table.read()
         expires = F.col("oldest_at") < local_time(start)
 
         def contributions(interruptions: DataFrame) -> DataFrame:
@@ -74,10 +91,18 @@ class ImpactWindow:
             F.sum("net_impact").alias("net_impact"),
             F.min("oldest_at").alias("oldest_at"),
         )
-        self.table.replace((as_of - datetime.min) // _TICK, stored, totals)
+        note = json.dumps([as_of.isoformat(), *applied, delivery])
+        self.table.replace(self.table.version() + 1, stored, totals, note)
         return _movements(stored, self.table.read())
 
 
+def _digest(arrivals: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*SCHEMAS["interruptions"]))).cast("decimal(28, 0)")
+    count, checksum = arrivals.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count} rows with checksum {checksum}"
+
+
 def _movements(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(*EQUIPMENT_KEY, "net_impact AS previous_impact")
     both = old.join(after.select(*EQUIPMENT_KEY, "net_impact"), list(EQUIPMENT_KEY), "full")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LISTED_VALUES = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -63,3 +65,17 @@ def flag_membership(
     """
     marks = members.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marks, keys).withColumn(flag, F.col(flag).isNotNull())
+
+
+def scan_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition on the number `key` that all its values in `wanted` meet, and that scans can use.
+
+    Few values are listed and many are given as a range, so that Parquet can skip the rest.
+    """
+    values = [value for (value,) in wanted.select(key).distinct().take(_LISTED_VALUES + 1)]
+    if len(values) > _LISTED_VALUES:
+        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+        return F.col(key).between(lowest, highest) | F.col(key).isNull()
+    listed = ", ".join(f"{value}L" for value in values if value is not None)
+    among = F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
+    return among | F.col(key).isNull() if None in values else among

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, scan_filter
 from gridorders.operators.rows import latest_per_key
 from gridorders.sources.schemas import ID, Schema, ddl
 from gridorders.storage import SharedPath
 
 _PART_NAME = re.compile(r"versions-(?P<first>\d+)-to-(?P<last>\d+)-[0-9a-f]+")
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _NOTE = "_COMMITTED", "_NOTE"
 
 
 class _Part(NamedTuple):
@@ -62,30 +62,38 @@ class StoredTable:
             raise ValueError(f"{self._folder} is already at version {current}, beyond {version}")
         return version == current
 
+    def note(self) -> str | None:
+        """The text that the last version was committed with, if any."""
+        parts = self._live_parts()
+        file = SharedPath(self._spark, f"{parts[-1].folder}/{_NOTE}") if parts else None
+        return file.read_text() if file and file.exists() else None
+
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._current(lambda rows: rows)
+        return self._undeleted(self._overlay(self._live_parts()))
 
-    def rows_matching(self, wanted: DataFrame) -> DataFrame:
+    def rows_matching(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of `wanted`, which holds some of the key columns.
 
-        Where the first of them is a number, its range reaches the scan. Arrivals mostly concern
-        recent numbers, so the files of older ones are skipped.
+        The stored files are scanned once. They are sorted by key, so most can be skipped by the
+        values of the first wanted column, if that is a number, and by `condition`. A row must meet
+        that condition too, and must go on meeting it through all its later versions.
         """
-        leading, in_range = wanted.columns[0], F.lit(True)
-        if self._stored_schema[leading] == ID:
-            lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
-            in_range = F.col(leading).between(lowest, highest) | F.col(leading).isNull()
-        keys, values = wanted.columns, wanted.distinct()
-        return self._current(
-            lambda rows: lookup(rows.where(in_range), values, keys, "left_semi", match_nulls=True)
-        )
+        keys, entries = wanted.columns, self._scan(self._live_parts())
+        if self._stored_schema[keys[0]] == ID and self.version() >= 0:
+            entries = entries.where(scan_filter(wanted, keys[0]))
+        if condition is not None:
+            entries = entries.where(condition)
+        matching = lookup(entries, wanted.distinct(), keys, "left_semi", match_nulls=True)
+        return self._undeleted(latest_per_key(matching, self._keys, ["_version"]))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert `rows`, which hold each key once, in place of any stored rows with their keys."""
         self._commit(version, rows.withColumn("_deleted", F.lit(False)))
 
-    def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
+    def replace(
+        self, version: int, old: DataFrame, new: DataFrame, note: str | None = None
+    ) -> None:
         """Exchange the stored rows `old` for `new`, writing only what is new, changed or gone."""
         sides = (
             rows.select(*self._keys, F.struct(*self._columns).alias(name))
@@ -93,7 +101,7 @@ class StoredTable:
         )
         changed = lookup(*sides, self._keys, "full", match_nulls=True).where("NOT (_old <=> _new)")
         entries = changed.selectExpr("coalesce(_new, _old) AS entry", "_new IS NULL AS _deleted")
-        self._commit(version, entries.select("entry.*", "_deleted"))
+        self._commit(version, entries.select("entry.*", "_deleted"), note)
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by compaction or by stops, which may go while the table is not in use."""
@@ -118,36 +126,36 @@ class StoredTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self._spark.read.schema(ddl(self._stored_schema))
-        return reader.parquet(*(part.folder for part in parts))
+        entries = reader.parquet(*(part.folder for part in parts))
+        return entries if parts else entries.limit(0)
 
-    def _overlay(
-        self, parts: Sequence[_Part], restrict: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _overlay(self, parts: Sequence[_Part]) -> DataFrame:
         """The newest entry of each key, deletions included. Only the changes are sorted."""
-        bulk = restrict(self._scan(parts[:1]))
-        if len(parts) == 1:
+        bulk = self._scan(parts[:1])
+        if len(parts) <= 1:
             return bulk
-        changes = restrict(self._scan(parts[1:]))
+        changes = self._scan(parts[1:])
         changed_keys = changes.select(*self._keys)
         unchanged = lookup(bulk, changed_keys, self._keys, "left_anti", match_nulls=True)
         if len(parts) > 2:
             changes = latest_per_key(changes, self._keys, ["_version"])
         return unchanged.unionByName(changes)
 
-    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        parts = self._live_parts()
-        entries = self._overlay(parts, restrict) if parts else self._scan([]).limit(0)
+    def _undeleted(self, entries: DataFrame) -> DataFrame:
         return entries.where("NOT _deleted").selectExpr(*self._columns)
 
-    def _commit(self, version: int, entries: DataFrame) -> None:
+    def _commit(self, version: int, entries: DataFrame, note: str | None = None) -> None:
         if not self.has_applied(version):
-            self._write(entries.withColumn("_version", F.lit(version)), version, version)
+            in_order = entries.sortWithinPartitions(*self._keys)
+            self._write(in_order.withColumn("_version", F.lit(version)), version, version, note)
             self._compact()
 
-    def _write(self, entries: DataFrame, first: int, last: int) -> None:
+    def _write(self, entries: DataFrame, first: int, last: int, note: str | None) -> None:
         folder = f"{self._folder}/versions-{first}-to-{last}-{uuid.uuid4().hex[:12]}"
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_schema.items())
         entries.selectExpr(*typed).write.parquet(folder)
+        if note:
+            SharedPath(self._spark, f"{folder}/{_NOTE}").create_file(note.encode())
         SharedPath(self._spark, f"{folder}/{_COMMITTED}").create_empty_file()
 
     def _compact(self) -> None:
@@ -163,7 +171,7 @@ class StoredTable:
         oldest = len(parts) - 2
         while oldest > 0 and sizes[oldest - 1] <= 4 * sum(sizes[oldest:]):
             oldest -= 1
-        entries = self._overlay(parts[oldest:], lambda rows: rows)
+        entries = self._overlay(parts[oldest:])
         if oldest == 0:
             entries = entries.where("NOT _deleted")
-        self._write(entries.orderBy(*self._keys), parts[oldest].first, parts[-1].last)
+        self._write(entries.orderBy(*self._keys), parts[oldest].first, parts[-1].last, self.note())

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridorders.functions.times import duration
-from gridorders.operators.joins import lookup
+from gridorders.functions.times import duration, local_time
 from gridorders.operators.runs import condense_events, merge_spans
 from gridorders.plans.impact import EQUIPMENT_KEY, qualifying_interruptions
 from gridorders.sources.schemas import ID, NUMBER, TEXT, TIME
-from gridorders.storage import cut_lineage
+from gridorders.storage import scratch_tables
 from gridorders.streaming.job import StreamingJob
 
 
@@ -62,6 +63,7 @@ class InterruptionBursts(StreamingJob):
 
     The table holds every run, however short, since a late record can extend it or join it to the
     next. Runs lie more than `gap` apart, so the calendar bounds their number for any one code.
+    They are stored in order of time, and a batch reads only those near its own records.
     """
 
     inputs = ("interruptions",)
@@ -73,7 +75,7 @@ class InterruptionBursts(StreamingJob):
         "interruption_count": ID,
         "net_impact": NUMBER,
     }
-    keys = (*EQUIPMENT_KEY, "started_at")
+    keys = ("started_at", *EQUIPMENT_KEY)
     gap = timedelta(hours=36)
     min_interruptions = 3
 
@@ -82,22 +84,30 @@ class InterruptionBursts(StreamingJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         counts = F.count("*").alias("interruption_count"), F.sum("impact").alias("net_impact")
-        arrived = cut_lineage(
-            condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts)
-        )
-        affected = self._runs_in_reach(arrived)
         sums = (F.sum(name).alias(name) for name in ("interruption_count", "net_impact"))
-        runs = merge_spans(affected.unionByName(arrived), EQUIPMENT_KEY, self.gap, *sums)
-        self.table.replace(version, affected, runs)
-
-    def _runs_in_reach(self, arrived: DataFrame) -> DataFrame:
-        """The stored runs that lie close enough in time to be extended by the arrived spans."""
-        reach = arrived.groupBy(*EQUIPMENT_KEY).agg(
-            (F.min("started_at") - duration(self.gap)).alias("earliest"),
-            (F.max("ended_at") + duration(self.gap)).alias("latest"),
+        with scratch_tables(batch.sparkSession) as save:
+            arrived = save(condense_events(batch, EQUIPMENT_KEY, "reference_at", self.gap, *counts))
+            equipment = arrived.select(*EQUIPMENT_KEY)
+            affected = save(self.table.rows_matching(equipment, self._in_reach(arrived)))
+            runs = merge_spans(affected.unionByName(arrived), EQUIPMENT_KEY, self.gap, *sums)
+            self.table.replace(version, affected, runs)
+
+    def _in_reach(self, arrived: DataFrame) -> Column:
+        """Whether a stored run lies near one of the periods in which spans have arrived.
+
+        Periods double in length with their age, so there are few, and one late record does not
+        draw in all the time since.
+        """
+        newest = arrived.agg(F.max("started_at")).scalar()
+        age = F.floor(F.log2(F.datediff(newest, "started_at") + 1))
+        by_age = arrived.withColumn("age", age).groupBy("age")
+        periods = by_age.agg(F.min("started_at"), F.max("ended_at"))
+        near = (
+            (F.col("ended_at") >= local_time(first) - duration(self.gap))
+            & (F.col("started_at") <= local_time(last) + duration(self.gap))
+            for _, first, last in periods.collect()
         )
-        stored = lookup(self.table.read(), reach, EQUIPMENT_KEY, "inner")
-        return stored.where("ended_at >= earliest AND started_at <= latest").select(*self.schema)
+        return reduce(or_, near, F.lit(False))
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("interruption_count") >= self.min_interruptions)

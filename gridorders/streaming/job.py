@@ -5,28 +5,59 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.sinks.stored_table import StoredTable
-from gridorders.sources.schemas import SCHEMAS, Schema, conform, ddl
+from gridorders.sources.schemas import ID, NUMBER, SCHEMAS, TEXT, TIME, Schema, conform, ddl
 from gridorders.storage import SharedPath
 
+# What a column reads as in a file that lacks it: for each type, a value that no real row has.
+_ABSENT = {
+    ID: "-9223372036854775783L",
+    NUMBER: "-1.2345678987654321E-300D",
+    TEXT: "'absent 6f1c0d52-3b7e-4a19-9c58-e2d47ab01f36'",
+    TIME: "TIMESTAMP_NTZ '1601-02-03 04:05:06.070809'",
+}
+
+
+def _marking_absent_columns(schema: Schema) -> StructType:
+    fields = StructType.fromDDL(ddl(schema))
+    for field in fields:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[schema[field.name]]}
+    return fields
+
+
+def _has_all_columns(schema: Schema) -> Column:
+    """True for a row of a complete file. Any other row fails its task, with the file's name."""
+    marks = (f"if({name} <=> {_ABSENT[kind]}, '{name}', NULL)" for name, kind in schema.items())
+    absent = f"concat_ws(', ', {', '.join(marks)})"
+    failure = f"raise_error(_metadata.file_path || ' lacks the columns ' || {absent})"
+    return F.expr(f"if({absent} = '', true, {failure})")
+
 
 def arriving(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream in the schema of the input `name`.
 
-    A stream reads a missing column as null, so a file that is already there is checked first.
+    A file that lacks a column fails its batch before anything is committed, and the error names
+    it. Once a complete file has taken its place, the stream can be resumed.
     """
+    schema = SCHEMAS[name]
     if any(entry.endswith(".parquet") for entry in SharedPath(spark, folder).entries()):
-        conform(spark.read.parquet(folder), SCHEMAS[name], folder)
+        sample = spark.read.parquet(folder)
+        conform(sample, schema, min(sample.inputFiles()))
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark ignores a file whose timestamp is a week behind the newest that it has seen.
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(maxFileAge="36500d", **limit)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    rows = reader.schema(_marking_absent_columns(schema)).parquet(folder)
+    unmarked = (F.col(column).alias(column, metadata={"input": name}) for column in schema)
+    # The generator keeps later filters from being moved ahead of the check and hiding rows from it.
+    return rows.where(_has_all_columns(schema)).select(F.inline(F.array(F.struct(*unmarked))))
 
 
 class StreamingJob(ABC):

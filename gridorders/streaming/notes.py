@@ -11,7 +11,7 @@ from gridorders.operators.rows import stack
 from gridorders.plans.impact import recent_impact_by_code, with_net_impact
 from gridorders.plans.notes import with_category, with_equipment_code
 from gridorders.sources.schemas import ID, NUMBER, TEXT, VERSION_KEY
-from gridorders.storage import cut_lineage
+from gridorders.storage import cut_lineage, scratch_tables
 from gridorders.streaming.job import StreamingJob
 
 
@@ -57,17 +57,31 @@ class RepeatedDescriptions(StreamingJob):
     """The orders whose description another order has too, flagged in the batch that reveals it.
 
     A batch consults only each description's first order, never the many that share a stock phrase.
+    First orders are stored together, sorted by a `digest` of their text, so a small batch reads
+    only the pages that can hold its digests. The texts themselves decide what is equal.
     """
 
     inputs = ("order_notes",)
-    schema = {"description": TEXT, "is_first": "boolean", "order_no": ID, "flagged": "boolean"}
-    keys = ("description", "is_first", "order_no")
+    schema = {
+        "is_first": "boolean",
+        "digest": ID,
+        "description": TEXT,
+        "order_no": ID,
+        "flagged": "boolean",
+    }
+    keys = ("is_first", "digest", "description", "order_no")
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return notes.select("order_no", "description").dropna()
+        described = notes.select("order_no", "description").dropna()
+        return described.withColumn("digest", F.xxhash64("description"))
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        firsts = self.table.rows_matching(batch.selectExpr("description", "true AS is_first"))
+        stored = self.table.rows_matching(batch.select("digest"), F.col("is_first"))
+        with scratch_tables(batch.sparkSession) as save:
+            self.table.upsert(version, self._holders(save(stored), batch))
+
+    @staticmethod
+    def _holders(firsts: DataFrame, batch: DataFrame) -> DataFrame:
         known = stack([firsts, batch])
         least, greatest = F.min("order_no"), F.max("order_no")
         per_description = known.groupBy("description").agg(
@@ -76,7 +90,7 @@ class RepeatedDescriptions(StreamingJob):
         )
         holders = lookup(known.select(*batch.columns).distinct(), per_description, ["description"])
         is_first = F.col("order_no") == F.col("first")
-        self.table.upsert(version, holders.withColumn("is_first", is_first))
+        return holders.withColumn("is_first", is_first)
 
     def read(self) -> DataFrame:
         return self.table.read().where("flagged").select("order_no", "description")

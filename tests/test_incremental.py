@@ -85,3 +85,21 @@ def test_an_advance_reports_added_kept_and_expired_totals(spark, tmp_path):
         ("new", None, 0.0, "added"),
         ("old", 1.0, None, "expired"),
     ]
+
+
+def test_a_second_delivery_at_one_time_counts_and_a_replay_does_not(spark, tmp_path):
+    def export(*impacts):
+        return table(spark, "interruptions", [{"net_impact": impact} for impact in impacts])
+
+    def total_after(day, arrivals, earlier, delivery=None):
+        window = ImpactWindow(spark, str(tmp_path), YEAR_END_2025)
+        window.advance(datetime(2025, 12, day), export(*arrivals), export(*earlier), delivery)
+        return window.read().first().net_impact
+
+    assert total_after(2, [1.0], []) == 1.0
+    assert total_after(2, [10.0], [1.0]) == total_after(2, [1.0], []) == 11.0
+    assert total_after(3, [], [1.0, 10.0]) == 11.0
+    assert total_after(3, [1.0], [1.0, 10.0], "morning") == 12.0
+    assert total_after(3, [1.0], [1.0, 10.0, 1.0], "evening") == 13.0
+    with pytest.raises(ValueError, match="already describe 2025-12-03"):
+        total_after(2, [5.0], [])

@@ -3,17 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridorders.analytics.equipment import impact_at_order_time
 from gridorders.analytics.monitoring import priority_open_orders
+from gridorders.config import YEAR_END_2025
+from gridorders.incremental.extract import StoredExtract
 from gridorders.operators.joins import lookup, lookup_optional
 from gridorders.plans import steps
 from gridorders.plans.extract import service_order_extract
 from gridorders.plans.impact import equipment_impact_totals
+from gridorders.plans.loads import interruption_history_load
 from gridorders.plans.notes import note_categories
 from gridorders.sources.catalog import CatalogTable
 from gridorders.sources.schemas import VERSION_KEY
 from gridorders.sources.tables import Tables, parquet_folder
+from gridorders.streaming.interruptions import InterruptionBursts
+from gridorders.streaming.notes import RepeatedDescriptions
 from tests.builders import bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,6 +37,19 @@ def plan_of(settings, capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plans of all rows that are written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def folder(data_dir):
     return data_dir / "sf0.001"
@@ -95,3 +115,34 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, settings, plan_of):
     joined = lookup(rows, rows.groupBy("key").agg(F.count("*")), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("job", [impact_at_order_time, interruption_history_load])
+def test_the_largest_table_is_scanned_once(spark, folder, written_plans, plan_of, job):
+    result = plan_of(job(spark, folder))
+    assert "".join(written_plans).count("interruptions.parquet") == 1
+    assert "interruptions.parquet" not in result
+
+
+def test_a_small_merge_pushes_its_keys_into_all_large_scans(spark, folder, tmp_path, written_plans):
+    tables, extract = Tables(spark, folder), StoredExtract(spark, str(tmp_path), YEAR_END_2025)
+    extract.create(tables)
+    extract.merge(tables, tables["service_orders"].limit(20))
+    scans = re.findall(r"FileScan.*", written_plans[-1])
+    large = [scan for scan in scans if not re.search("scratch-|code_lists|localities", scan)]
+    assert len(large) == 8 and all(re.search(r"PushedFilters: .*In\(", scan) for scan in large)
+
+
+@pytest.mark.parametrize(
+    ("kind", "pushed"),
+    [(RepeatedDescriptions, r"In\(digest"), (InterruptionBursts, r"GreaterThanOrEqual\(ended_at")],
+)
+def test_a_small_batch_reads_stored_state_once_through_a_filter(
+    spark, folder, tmp_path, written_plans, kind, pushed
+):
+    job, rows = kind(spark, str(tmp_path)), Tables(spark, folder)[kind.inputs[0]]
+    for version, batch in enumerate([rows, rows.limit(50), rows.limit(20)]):
+        written_plans.clear()
+        job.merge(job.prepare(batch), version)
+    (scan,) = re.findall(r"FileScan.*versions-.*", "".join(written_plans))
+    assert re.search(f"PushedFilters: .*{pushed}", scan)

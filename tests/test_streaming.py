@@ -66,6 +66,23 @@ def test_files_that_lack_a_column_are_refused_at_the_start(spark, tmp_path):
         arriving(spark, str(tmp_path), "order_notes")
 
 
+@pytest.mark.parametrize(
+    ("kind", "column"),
+    [(DailyImpact, "electrical_zone"), (DailyImpact, "net_impact"), (LatestOrders, "created_at")],
+)
+def test_a_later_file_without_a_column_fails_by_name_until_mended(spark, tmp_path, kind, column):
+    (name,) = kind.inputs
+    inbox, job = Inbox(spark, tmp_path, name), kind(spark, f"{tmp_path}/job")
+    job.catch_up(inbox.deliver(ROWS[name][::2]))
+    rest, file = arrow_table(name, ROWS[name][1::2]), inbox.folder / "second.parquet"
+    parquet.write_table(rest.drop_columns(column), file)
+    with pytest.raises(StreamingQueryException, match=f"second.parquet lacks the columns {column}"):
+        job.catch_up(inbox.stream)
+    parquet.write_table(rest, file)
+    expected = run_sql(write_tables(tmp_path, ROWS), STATEMENTS[kind])
+    assert_same_rows(job.catch_up(inbox.stream), expected)
+
+
 def test_a_late_record_joins_two_bursts_into_one(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "interruptions"), InterruptionBursts(
         spark, f"{tmp_path}/job"
