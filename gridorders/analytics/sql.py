@@ -294,3 +294,54 @@ MAJOR_EVENT_DAYS = f"""
           FROM {shared.QUALIFYING} WHERE reference_at < TIMESTAMP '2026-01-01'
           GROUP BY calendar_day HAVING net_impact > 0)
     QUALIFY net_impact > threshold"""
+
+_REGISTER = """(FROM equipment_register
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY equipment_code))"""
+
+AREA_INTERRUPTION_FREQUENCY = f"""
+    WITH events AS (
+        SELECT area_id, date_trunc('month', reference_at)::DATE AS month_start, impact
+        FROM {shared.QUALIFYING} LEFT JOIN {_REGISTER} USING (equipment_code)
+    ), areas AS (
+        SELECT area_id, count(DISTINCT unit_id) AS unit_count
+        FROM (FROM {shared.MEMBERSHIPS} WHERE area_id IS NOT NULL
+              UNION ALL SELECT NULL, area_id FROM events)
+        GROUP BY area_id
+    ), totals AS (
+        SELECT a.area_id, m.month_start, unit_count, count(impact) AS interruption_count,
+               coalesce(sum(impact), 0) AS net_impact,
+               net_impact / nullif(unit_count, 0) AS impact_per_unit
+        FROM areas a CROSS JOIN (SELECT DISTINCT month_start FROM events) m
+        LEFT JOIN events e
+            ON e.area_id IS NOT DISTINCT FROM a.area_id AND e.month_start = m.month_start
+        GROUP BY a.area_id, m.month_start, unit_count
+    )
+    SELECT area_id, month_start, {shared.CRITICAL_FLAG} AS critical_area,
+           * EXCLUDE (area_id, month_start),
+           CASE WHEN unit_count > 0 THEN 1 + (SELECT count(*) FROM totals o
+               WHERE o.month_start = t.month_start AND o.impact_per_unit > t.impact_per_unit)
+           END AS frequency_rank
+    FROM totals t"""
+
+ORDER_EQUIPMENT_BY_PLACE = f"""
+    WITH equipment AS (FROM {_REGISTER} JOIN {_ACTIVE_POSITIONS} USING (pole_id)),
+    orders AS (
+        SELECT order_no, equipment_code, northing, CASE WHEN isfinite(easting + northing)
+               AND easting > 0 AND northing > 0 THEN easting END AS easting
+        FROM {shared.CODED_EXTRACT}
+    ), checked AS (
+        SELECT order_no, a.easting, a.northing, equipment_code AS named_code,
+               {_DISTANCE} AS named_metres,
+               CASE WHEN named_code IS NULL THEN 'unnamed' WHEN named_metres <= 500 THEN 'near'
+                    WHEN named_metres > 500 THEN 'far' ELSE 'unchecked' END AS outcome
+        FROM orders a LEFT JOIN equipment b USING (equipment_code)
+    ), proposed AS (
+        SELECT order_no, named_code, named_metres, outcome, min({_DISTANCE}) AS proposed_metres,
+               first(b.equipment_code ORDER BY {_DISTANCE}, b.equipment_code) AS equipment_code
+        FROM checked a
+        LEFT JOIN equipment b ON if(outcome IN ('far', 'unnamed'), {_DISTANCE}, NULL) <= 500
+        GROUP BY ALL
+    )
+    SELECT order_no, named_code, named_metres, outcome, equipment_code AS proposed_code,
+           proposed_metres, net_impact AS proposed_impact
+    FROM {shared.with_impact("proposed")}"""
