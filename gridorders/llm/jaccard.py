@@ -45,12 +45,16 @@ def _matches(rows: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndar
 
 
 def _spanning_links(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    """At most one link for each row, which together unite the groups that all matches would."""
+    """A link from each group to the least one that matches lead to.
+
+    They do not depend on the order of the rows, so a task that is run again gives the same links.
+    """
     before = rows["group"].to_numpy()
     groups = before.copy()
     for member, found in _matches(rows, threshold):
         if (groups[found] != groups[member]).any():
-            groups[np.isin(groups, groups[found])] = groups[member]
+            united = np.append(groups[found], groups[member])
+            groups[np.isin(groups, united)] = united.min()
     return pa.table({"a": before, "b": groups}).filter(before != groups)
 
 
