@@ -15,7 +15,7 @@ from gridorders.llm.arrays import ranges
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions of `text`, in the order of at least the `depth` bytes that start there.
 
-    Each round sorts by as many of the previous round's ranks as fit into 64 bits.
+    Each pass sorts by as many of the previous pass's ranks as fit into 64 bits.
     """
     ranks, bits, known = text.astype(np.uint64), 8, 1
     while True:

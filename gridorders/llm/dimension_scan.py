@@ -17,7 +17,7 @@ import numpy as np
 
 _BLOCK_WIDTH = 24
 _ROUNDING = 1e-4
-_KMEANS_ROUNDS = 12
+_KMEANS_PASSES = 12
 _ROWS_AT_ONCE = 2048
 
 
@@ -55,7 +55,7 @@ def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's k-means from the first `count` of the shuffled `points`. Empty lists are dropped."""
     centroids = points[:count]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         lists = nearest_centroids(points, centroids)
         sizes = np.bincount(lists)
         sums = np.column_stack([np.bincount(lists, column) for column in points.T])

@@ -5,7 +5,7 @@ blocks aligned on document numbers as in Dimopoulos, Nepomnyachiy and Suel (WSDM
 NumPy, the cursors advance over a window of blocks at a time instead of over one document.
 
 Scores are sums of products of two fixed-point numbers, a term's weight and a posting's impact.
-They are exact in any order of addition, so neither pruning nor sharding can disturb a tie.
+Up to 8,192 they are exact in any order of addition, so neither pruning nor sharding disturbs a tie.
 """
 
 from __future__ import annotations
