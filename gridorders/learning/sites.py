@@ -36,7 +36,7 @@ _FINDINGS = pa.schema(
 )
 
 
-class _Survey(NamedTuple):
+class _Assessment(NamedTuple):
     """A run's `cost`, the `centres` of its sites that have orders, and `draws` for one more."""
 
     cost: float
@@ -45,7 +45,7 @@ class _Survey(NamedTuple):
     draws: list[Site]
 
 
-def _survey(spots: DataFrame, runs: list[list[Site]], seed: int) -> list[_Survey]:
+def _assess(spots: DataFrame, runs: list[list[Site]], seed: int) -> list[_Assessment]:
     """Assign every position to the nearest site of each run, in one pass.
 
     A position is drawn in proportion to its orders and its squared distance from its site: it gets
@@ -54,7 +54,7 @@ def _survey(spots: DataFrame, runs: list[list[Site]], seed: int) -> list[_Survey
     shape = len(runs), _TRIES_PER_SITE, 1
     multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | 1
 
-    def assess(batch: pa.RecordBatch, run: int) -> Iterator[tuple]:
+    def findings_in(batch: pa.RecordBatch, run: int) -> Iterator[tuple]:
         x, y, orders, key = (column.to_numpy() for column in batch.columns)
         costs = orders
         if runs[run]:
@@ -70,24 +70,24 @@ def _survey(spots: DataFrame, runs: list[list[Site]], seed: int) -> list[_Survey
                 winner = away[lots.argmin()]
                 yield run, -1 - attempt, 0.0, x[winner], y[winner], 0.0, lots.min()
 
-    def assess_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for run in range(len(runs)) for row in assess(batch, run)]
+            rows = [row for run in range(len(runs)) for row in findings_in(batch, run)]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_FINDINGS)
 
     keyed = spots.select(*POSITION, "orders", F.xxhash64(*POSITION))
-    findings = keyed.mapInArrow(assess_all, from_arrow_schema(_FINDINGS))
+    findings = keyed.mapInArrow(within_task, from_arrow_schema(_FINDINGS))
     totals = findings.groupBy("run", "slot").agg(
         F.sum("squared").alias("cost"),
         F.array(*(F.try_divide(F.sum(axis), F.sum("orders")) for axis in POSITION)).alias("centre"),
         F.array(*(F.min_by(axis, "lot") for axis in POSITION)).alias("draw"),
     )
-    surveys = []
+    assessed = []
     for run, (*rows,) in groupby(sorted(totals.collect()), key=lambda row: row.run):
         centres = [tuple(row.centre) for row in rows if row.slot >= 0]
         draws = [tuple(row.draw) for row in rows if row.slot < 0]
-        surveys.append(_Survey(sum(row.cost for row in rows), runs[run], centres, draws))
-    return surveys
+        assessed.append(_Assessment(sum(row.cost for row in rows), runs[run], centres, draws))
+    return assessed
 
 
 def choose_sites(spots: DataFrame, count: int) -> list[Site]:
@@ -100,17 +100,17 @@ def choose_sites(spots: DataFrame, count: int) -> list[Site]:
     if spots.count() <= count:
         return sorted(map(tuple, spots.select(*POSITION).collect()))
     seeds = counting()
-    moving = _survey(spots, [[]] * _RUNS, next(seeds))
+    moving = _assess(spots, [[]] * _RUNS, next(seeds))
     for _ in range(count):
         extended = [sorted([*run.sites, draw]) for run in moving for draw in run.draws]
-        moving = list(map(min, batched(_survey(spots, extended, next(seeds)), _TRIES_PER_SITE)))
+        moving = list(map(min, batched(_assess(spots, extended, next(seeds)), _TRIES_PER_SITE)))
 
     best = min(moving)
     while moving:
         moved = [sorted((run.centres + run.draws + run.sites)[:count]) for run in moving]
-        surveys = _survey(spots, moved, next(seeds))
-        best = min([best, *(run for run in surveys if len(run.centres) == count)])
-        moving = [new for new, old in zip(surveys, moving) if new.cost < _PROGRESS * old.cost]
+        assessed = _assess(spots, moved, next(seeds))
+        best = min([best, *(run for run in assessed if len(run.centres) == count)])
+        moving = [new for new, old in zip(assessed, moving) if new.cost < _PROGRESS * old.cost]
     return best.sites
 
 
