@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gridorders.config import ReportConfig
 from gridorders.operators.joins import lookup, scan_filter
 from gridorders.operators.rows import stack
-from gridorders.plans.extract import EXTRACT_INPUTS, build_extract
+from gridorders.plans.extract import build_extract, extract_inputs
 from gridorders.sinks.stored_table import StoredTable
-from gridorders.sources.schemas import EXTRACT_SCHEMA, ID, TEXT
+from gridorders.sources.schemas import EXTRACT_SCHEMA, ID, JOINED_ORDERS, TEXT
 from gridorders.sources.tables import Tables
 from gridorders.storage import Saver, scratch_tables
 
@@ -30,6 +30,8 @@ def _narrowed(tables: Tables, order_numbers: DataFrame, save: Saver) -> Tables:
     def keys_in(rows: DataFrame, key: str) -> DataFrame:
         return save(rows.select(key).dropna().distinct())
 
+    if JOINED_ORDERS in tables:
+        return tables.replacing(**matching(order_numbers, JOINED_ORDERS))
     orders = matching(order_numbers, "service_orders", "order_notes", "dispatches")
     units = matching(keys_in(orders["service_orders"], "unit_id"), "consumer_units", "unit_areas")
     poles = matching(keys_in(units["consumer_units"], "pole_id"), "poles")
@@ -58,7 +60,7 @@ class StoredExtract:
         `arrivals` are new order versions, visits or notes; `tables` already includes them. A change
         to any other table, such as a moved pole, reaches an order when it is next rebuilt.
         """
-        tables.check(*EXTRACT_INPUTS)
+        tables.check(*extract_inputs(tables))
         with scratch_tables(tables.spark) as save:
             touched = save(stack([rows.select("order_no") for rows in arrivals]).distinct())
             rebuilt = build_extract(_narrowed(tables, touched, save), self._config)

@@ -72,10 +72,10 @@ def scan_filter(wanted: DataFrame, key: str) -> Column:
 
     Few values are listed and many are given as a range, so that Parquet can skip the rest.
     """
-    values = [value for (value,) in wanted.select(key).distinct().take(_LISTED_VALUES + 1)]
-    if len(values) > _LISTED_VALUES:
-        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    rows, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if rows > _LISTED_VALUES:
         return F.col(key).between(lowest, highest) | F.col(key).isNull()
+    values = {value for (value,) in wanted.select(key).collect()}
     listed = ", ".join(f"{value}L" for value in values if value is not None)
     among = F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
     return among | F.col(key).isNull() if None in values else among
