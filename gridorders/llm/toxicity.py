@@ -25,7 +25,10 @@ _STEM_LENGTHS = range(3, 9)
 _BATCH_BYTES = 1 << 20
 # A feature begins to saturate at one use in 50 words. Texts count as 60 words longer than they are.
 _WORDS_PER_USE, _PADDING = 50, 60
-_DENSITY_SUMS = "feature string, in_toxic double, in_unlabelled double, toxic_texts double"
+_MIN_ENRICHMENT = 0.7
+_DENSITY_SUMS = (
+    "feature string, in_toxic double, in_unlabelled double, toxic_texts double, squares double"
+)
 
 
 def _densities(texts: pa.Array, features: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
@@ -71,14 +74,14 @@ def _sum_densities(batches: Batches) -> Batches:
     for batch in resized(batches, "text", _BATCH_BYTES):
         features, cells = _densities(batch["text"])
         toxic, unlabelled = numbers(batch, "toxic", "unlabelled")
-        yield pa.record_batch(
-            {
-                "feature": features,
-                "in_toxic": cells.transposed_times(toxic, len(features)),
-                "in_unlabelled": cells.transposed_times(unlabelled, len(features)),
-                "toxic_texts": cells._replace(values=1.0).transposed_times(toxic, len(features)),
-            }
-        )
+        summands = {
+            "in_toxic": (cells, toxic),
+            "in_unlabelled": (cells, unlabelled),
+            "toxic_texts": (cells._replace(values=1.0), toxic),
+            "squares": (cells._replace(values=cells.values**2), toxic),
+        }
+        sums = [matrix.transposed_times(rows, len(features)) for matrix, rows in summands.values()]
+        yield pa.record_batch([features, *sums], ["feature", *summands])
 
 
 def _list_cells(batches: Batches, features: pa.Array) -> Batches:
@@ -105,15 +108,17 @@ def _training_sample(
     return distinct.agg((F.count("toxic") > 0).alias("toxic")).withColumn("unlabelled", unlabelled)
 
 
-def _telling_features(sample: DataFrame, toxic_per_unlabelled: float, count: int) -> pa.Array:
-    """The features whose excess in the toxic texts is least likely to be chance."""
+def _telling_features(sample: DataFrame, toxic_per_unlabelled: float, prior: float) -> pa.Array:
+    """Every feature that is much denser in the toxic texts, by two standard errors or more."""
     sums = map_batches(sample, _sum_densities, _DENSITY_SUMS)
     totals = sums.groupBy("feature").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
     found, expected = F.col("in_toxic"), (F.col("in_unlabelled") + 0.1) * toxic_per_unlabelled
-    evidence = F.round(found * F.log(found / expected) - (found - expected), 6)
-    enriched = totals.where((F.col("toxic_texts") > 1) & (found > expected))
-    best = enriched.orderBy(evidence.desc(), "feature").limit(count)
-    return best.toArrow()["feature"].combine_chunks()
+    deviance = 2 * (found * F.log(found / expected) - (found - expected))
+    # A feature of toxic texts alone is 1 / prior times as dense in them as in all texts.
+    much_denser = found >= expected * prior**-_MIN_ENRICHMENT
+    beyond_chance = (F.col("toxic_texts") > 1) & (deviance * found >= 2**2 * F.col("squares"))
+    telling = totals.where(much_denser & beyond_chance).select("feature")
+    return telling.toArrow()["feature"].combine_chunks().sort()
 
 
 def train_toxicity(
@@ -122,13 +127,12 @@ def train_toxicity(
     prior: float,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
-    n_features: int = 500,
 ) -> ToxicityModel:
     """Learn from the `confirmed` toxic `doc_id`s, knowing that the share `prior` of all is toxic.
 
     No document has to be confirmed as clean. The fit uses the whole texts of at most `max_toxic`
     confirmed documents and of about `max_unlabelled` drawn from all, each distinct text once. Spark
-    weighs all their features, and the model is fitted on the `n_features` most telling ones.
+    weighs all their features, and the model is fitted on all that are typical of the toxic texts.
     Without a confirmed text, or with a prior of 0 or 1, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
@@ -140,7 +144,7 @@ def train_toxicity(
         if prior in (0, 1) or not (toxic.any() and unlabelled.any()):
             bounded = np.clip(prior, 1e-9, 1 - 1e-9)
             return ToxicityModel((), np.zeros(0), float(np.log(bounded / (1 - bounded))))
-        features = _telling_features(sample, float(toxic.sum() / unlabelled.sum()), n_features)
+        features = _telling_features(sample, float(toxic.sum() / unlabelled.sum()), prior)
         schema = "key bigint, feature int, value double"
         cells = map_batches(sample, _list_cells, schema, features=features).toArrow()
     in_order = cells.sort_by([("key", "ascending"), ("feature", "ascending")])
