@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,19 +30,22 @@ from gridorders.storage import scratch_tables
 _TERM_COUNTS = "term bigint, documents bigint, occurrences bigint"
 
 
-def invert(shard: pa.RecordBatch) -> Postings:
-    """The postings of the column `text`, with terms as hashes and documents as row numbers."""
-    parts, first_row = [], 0
+def _invert_in_parts(shard: pa.RecordBatch) -> Iterator[Postings]:
+    first_row = 0
     for batch in resized([shard], "text", BATCH_BYTES):
         words = alphanumeric_words(batch["text"])
         terms, term_of_word = np.unique(hash_values(words.distinct).view("i8"), return_inverse=True)
         pairs, counts = counted(term_of_word.take(words.codes) << 32 | owners(words.offsets))
         rows = first_row + pairs.astype(np.int32)
-        parts.append((terms.take(pairs >> 32), rows, counts.astype(np.int32)))
+        yield Postings(terms.take(pairs >> 32), rows, counts.astype(np.int32))
         first_row += batch.num_rows
-    columns = [np.concatenate(column) for column in zip(*parts)]
+
+
+def invert(shard: pa.RecordBatch) -> Postings:
+    """The postings of the column `text`, with terms as hashes and documents as row numbers."""
+    columns = [np.concatenate(column) for column in zip(*_invert_in_parts(shard))]
     by_term = np.argsort(columns[0], kind="stable")
-    return Postings(*(column.take(by_term) for column in columns))
+    return Postings(*(columns.pop(0).take(by_term) for _ in Postings._fields))
 
 
 def _count_terms(batches: Batches, shard_bytes: int) -> Batches:
@@ -90,7 +94,7 @@ def bm25_search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = 32 << 20,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The `k` best documents for each of the `queries` (`query_id`, `text`).

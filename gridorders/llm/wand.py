@@ -21,7 +21,7 @@ WEIGHT_UNIT = 2.0**-20
 IMPACT_UNIT = 2.0**-20
 
 _BLOCK = 8
-_WINDOW = 4096
+_WINDOW = 16384
 _FIRST_BATCH = 64
 _DOCUMENT_BITS = 32
 
@@ -46,11 +46,12 @@ class ShardIndex:
         self._size = -(-len(doc_ids) // _BLOCK) * _BLOCK
         self._documents = postings.documents
         saturation = postings.counts / (postings.counts + dampings[postings.documents])
-        self._impacts = np.ceil(saturation / IMPACT_UNIT).astype(np.int32)
+        impacts = np.ceil(saturation / IMPACT_UNIT).astype(np.int32)
+        self._postings = memoryview(np.column_stack([self._documents, impacts]).view("i8").ravel())
         self._offsets = run_offsets(postings.terms)
         self._terms, lengths = postings.terms[self._offsets[:-1]], np.diff(self._offsets)
         self._keys = (np.arange(len(lengths)) << _DOCUMENT_BITS).repeat(lengths) | self._documents
-        self._list_maxima = np.maximum.reduceat(self._impacts, self._offsets[:-1])
+        self._list_maxima = np.maximum.reduceat(impacts, self._offsets[:-1])
 
         long = np.flatnonzero(lengths * _BLOCK >= self._size)
         self._long_row = np.full(len(lengths), -1)
@@ -58,7 +59,7 @@ class ShardIndex:
         own = ranges(self._offsets[long], lengths[long])
         self._long_impacts = np.zeros((self._size, len(long)), np.int32)
         columns = np.arange(len(long)).repeat(lengths[long])
-        self._long_impacts[self._documents[own], columns] = self._impacts[own]
+        self._long_impacts[self._documents[own], columns] = impacts[own]
         in_blocks = self._long_impacts.reshape(self._size // _BLOCK, _BLOCK, len(long))
         self._block_maxima = np.ascontiguousarray(in_blocks.max(axis=1).T, np.float64)
         self.fully_scored = 0
@@ -92,14 +93,21 @@ class ShardIndex:
             stop = min(start + _WINDOW, self._size)
             ends = self._seek(lists, stop)
             rows = self._long_row[lists]
-            long = rows >= 0
-            lengths = np.where(long, 0, ends - cursors)
-            passed = ranges(cursors, lengths)
-            gains = self._impacts.take(passed) * weights.repeat(lengths)
-            partial = np.bincount(self._documents.take(passed) - start, gains, stop - start)
+            long, short = rows >= 0, rows < 0
+            partial = self._add_up(cursors[short], ends[short], weights[short], start, stop)
             self._score_window(start, partial, rows[long], weights[long], best, query)
             cursors, start = ends, stop
 
+    def _add_up(
+        self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray, start: int, stop: int
+    ) -> np.ndarray:
+        """The scores that the postings from `cursors` to `ends` give the window's documents."""
+        passed = b"".join([self._postings[a:b] for a, b in zip(cursors.tolist(), ends.tolist())])
+        documents, impacts = np.frombuffer(passed, np.int32).reshape(-1, 2).T
+        gains = weights.repeat(ends - cursors)
+        gains *= impacts
+        return np.bincount(documents, gains, stop)[start:]
+
     def _score_window(
         self,
         start: int,
@@ -116,14 +124,16 @@ class ShardIndex:
         blocks = slice(start // _BLOCK, (start + len(partial)) // _BLOCK)
         bounds = partial + (weights @ self._block_maxima[rows, blocks]).repeat(_BLOCK)
         hopeful = np.flatnonzero(bounds >= max(best.scores[query, -1], 1))
-        hopeful, count = hopeful[np.argsort(-bounds[hopeful])], _FIRST_BATCH
+        count = _FIRST_BATCH
         while len(hopeful):
-            chosen, hopeful = hopeful[:count], hopeful[count:]
+            if len(hopeful) > count:
+                hopeful = hopeful.take(np.argpartition(bounds.take(hopeful), -count))
+            hopeful, chosen = hopeful[:-count], hopeful[-count:]
             impacts = self._long_impacts.take(start + chosen, axis=0).take(rows, axis=1)
             scores = partial[chosen] + impacts @ weights
             self.fully_scored += len(chosen)
             good = np.flatnonzero(scores >= max(best.scores[query, -1], 1))
             if len(good):
                 best.offer(query, scores[good], self._doc_ids[start + chosen[good]])
-                hopeful = hopeful[bounds[hopeful] >= best.scores[query, -1]]
-            count *= 4
+                hopeful = hopeful[bounds.take(hopeful) >= best.scores[query, -1]]
+            count *= 8
