@@ -31,12 +31,16 @@ def _marking_absent_columns(schema: Schema) -> StructType:
     return fields
 
 
-def _has_all_columns(schema: Schema) -> Column:
-    """True for a row of a complete file. Any other row fails its task, with the file's name."""
+def _complete_row(schema: Schema) -> Column:
+    """The columns of a row from a complete file. Any other row fails its task by the file's name.
+
+    They come from a generator, so that no later filter is moved ahead of the check.
+    """
     marks = (f"if({name} <=> {_ABSENT[kind]}, '{name}', NULL)" for name, kind in schema.items())
     absent = f"concat_ws(', ', {', '.join(marks)})"
     failure = f"raise_error(_metadata.file_path || ' lacks the columns ' || {absent})"
-    return F.expr(f"if({absent} = '', true, {failure})")
+    row = F.struct(*(F.col(name).alias(name, metadata={"checked": True}) for name in schema))
+    return F.inline(F.when(F.expr(absent) == "", F.array(row)).otherwise(F.expr(failure)))
 
 
 def arriving(
@@ -55,9 +59,7 @@ def arriving(
     # By default Spark ignores a file whose timestamp is a week behind the newest that it has seen.
     reader = spark.readStream.options(maxFileAge="36500d", **limit)
     rows = reader.schema(_marking_absent_columns(schema)).parquet(folder)
-    unmarked = (F.col(column).alias(column, metadata={"input": name}) for column in schema)
-    # The generator keeps later filters from being moved ahead of the check and hiding rows from it.
-    return rows.where(_has_all_columns(schema)).select(F.inline(F.array(F.struct(*unmarked))))
+    return rows.select(_complete_row(schema))
 
 
 class StreamingJob(ABC):
