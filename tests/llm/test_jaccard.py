@@ -19,6 +19,8 @@ def shingles(text, length=5):
 
 
 def linked(one, other, threshold=Fraction(3, 4)):
+    if min(len(one), len(other)) < threshold * max(len(one), len(other)):
+        return False
     common = len(one & other)
     return common > 0 and common >= threshold * (len(one) + len(other) - common)
 
