@@ -94,7 +94,7 @@ def bm25_search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int = 16 << 20,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The `k` best documents for each of the `queries` (`query_id`, `text`).
