@@ -51,6 +51,15 @@ def repeated_value_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return join(filled, stock, how="left_semi").union(join(others, repeated, how="left_semi"))
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A seeded hash of all columns. Maps and variants, which Spark cannot hash, count as text."""
+    values = [F.lit(seed)]
+    for name, kind in rows.dtypes:
+        value = F.col(f"`{name.replace('`', '``')}`")
+        values.append(value.cast("string") if "map<" in kind or "variant" in kind else value)
+    return F.xxhash64(*values)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that will be filtered on.
 
