@@ -15,6 +15,7 @@ from gridorders.llm.bin_plan import Pattern, plan_bins
 from gridorders.llm.documents import BATCH_BYTES, doc_id, map_batches, share_vocabulary, whole_text
 from gridorders.llm.tokenizing import text_encoder
 from gridorders.operators.ordered import SumBefore, scan_in_order
+from gridorders.operators.rows import row_hash
 from gridorders.storage import save_pass
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -87,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         pieces.select(
             F.struct("*").alias("piece"),
             F.col("length").alias("length"),
-            F.xxhash64("*").alias("tie"),
+            row_hash(pieces).alias("tie"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.operators.ordered import SumAfter, SumBefore, number_in_order, scan_in_order
+from gridorders.operators.rows import row_hash
 
 
 def interleave_into_shards(
@@ -25,11 +26,10 @@ def interleave_into_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     rows = rows.drop("shard", "slot")
-    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.col(stratum).alias("stratum"),
-        F.xxhash64(F.lit(seed), *hashable).alias("draw"),
+        row_hash(rows, seed).alias("draw"),
         F.lit(1).alias("one"),
     )
     counts = {"rank": SumBefore("one"), "later": SumAfter("one")}

@@ -108,6 +108,12 @@ def test_a_mass_of_equal_lengths_is_packed_alike_under_any_partitioning(spark, m
     assert one == other and len({row[-3:-1] for row in one}) == 3000
 
 
+def test_pieces_may_carry_maps_and_variants(spark):
+    columns = "50 AS length", "map('k', id) AS notes", "parse_json(string(id)) AS `raw.json`"
+    packed = pack_pieces(spark.range(6).selectExpr(*columns), 100)
+    assert tuples(packed, "sequence_id", "offset") == [(n // 2, n % 2 * 50) for n in range(6)]
+
+
 def test_no_documents_give_no_pieces(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
     assert pack_pieces(pieces).count() == 0

@@ -43,6 +43,13 @@ def test_only_the_seed_changes_the_order(spark):
     assert one == same != other
 
 
+def test_rows_that_differ_only_in_maps_or_variants_are_shuffled_too(spark):
+    columns = "'web' AS source", "map('k', id) AS notes", "parse_json(string(id)) AS `raw.json`"
+    sharded = interleave_into_shards(spark.range(50).selectExpr(*columns), 1)
+    slots = [slot for _, slot in tuples(sharded.selectExpr("notes.k", "slot"))]
+    assert sorted(slots) == list(range(50)) != slots
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_there_may_be_fewer_rows_than_shards(spark, count):
     places = tuples(interleave_into_shards(corpus(spark, count), 8), "shard", "slot")
