@@ -24,8 +24,8 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
-def _rendered_turns(conversations: DataFrame, assistant: str) -> DataFrame:
-    """Per conversation, its rendered `turns` in order, and their `reply_chars` (null: no reply)."""
+def _gathered_turns(conversations: DataFrame, assistant: str, part_bytes: int) -> DataFrame:
+    """Each conversation's `turns`, once for each `part` of the `parts` that its examples fill."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -33,7 +33,21 @@ def _rendered_turns(conversations: DataFrame, assistant: str) -> DataFrame:
         role.alias("role"),
         text.alias("text"),
     )
-    ordered = F.array_sort(F.collect_list(turn)).alias("turns")
+    size = F.sum(F.octet_length(role) + F.octet_length(text) + len(_OPEN + _TEXT + _CLOSE))
+    replies = F.greatest(F.count_if(role == assistant), F.lit(1))
+    # An example holds half of its conversation on average.
+    parts = F.least(replies, F.ceil(size / 2 * replies / part_bytes)).cast("int").alias("parts")
+    gathered = conversations.groupBy("conv_id").agg(F.collect_list(turn).alias("turns"), parts)
+
+    whole = gathered.where("parts = 1").withColumn("part", F.lit(0))
+    copies = gathered.where("parts > 1").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    # The copies are small beside their examples, so adaptive execution must not merge their tasks.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return whole.union(copies.repartition(tasks, "conv_id", "part"))
+
+
+def _rendered_turns(gathered: DataFrame, assistant: str) -> DataFrame:
+    """Put the `turns` in order and render them, and add their `reply_chars` (null: no reply)."""
 
     def render(turn: Column) -> Column:
         parts = _OPEN, escape(turn["role"]), _TEXT, escape(turn["text"]), _CLOSE
@@ -42,50 +56,56 @@ def _rendered_turns(conversations: DataFrame, assistant: str) -> DataFrame:
     def reply_chars(turn: Column) -> Column:
         return F.when(turn["role"] == assistant, F.length(escape(turn["text"])))
 
-    return (
-        conversations.groupBy("conv_id")
-        .agg(ordered)
-        .select(
-            "conv_id",
-            F.transform("turns", render).alias("turns"),
-            F.transform("turns", reply_chars).alias("reply_chars"),
-        )
+    return gathered.withColumn("turns", F.array_sort("turns")).withColumns(
+        {"turns": F.transform("turns", render), "reply_chars": F.transform("turns", reply_chars)}
     )
 
 
 def expand_replies(
-    conversations: DataFrame, assistant: str = "assistant", keep_unanswered: bool = False
+    conversations: DataFrame,
+    assistant: str = "assistant",
+    keep_unanswered: bool = False,
+    part_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One example per assistant turn, with all earlier turns as context and only it trainable.
 
     Reads `conv_id`, `turn`, `role` and `text`, and ignores other columns. Returns `conv_id`,
-    `example` (from 0), `n_turns`, `formatted`, and the loss mask as the code points from
-    `loss_start` (from 0) on, `loss_length` of them: the escaped text of the final reply.
+    `example` (from 0), `n_turns`, `formatted`, the loss mask as the code points from `loss_start`
+    (from 0) on, `loss_length` of them, which are the escaped text of the final reply, and the
+    conversation's `n_examples`.
 
     With `keep_unanswered`, a conversation that does not end in a reply gets a last example with
     all its turns and an empty mask, so that no turn is lost. A null role or text is empty. Turns
     are ordered by number, nulls last, then by role and text; repeated rows are all kept. Rows
-    without a `conv_id` form one conversation. Since an example holds all earlier turns, a
-    conversation must fit in one row; its examples are produced one at a time.
+    without a `conv_id` form one conversation.
+
+    Since an example holds all earlier turns, a conversation must fit in one row. Its examples grow
+    with the square of its length, so they are shared out among tasks in parts of about
+    `part_bytes`, which does not affect the result.
     """
-    rendered = _rendered_turns(conversations, assistant)
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
+    rendered = _rendered_turns(_gathered_turns(conversations, assistant, part_bytes), assistant)
     count = F.size("turns")
 
     def ends_example(number: Column) -> Column:
         is_reply = F.element_at("reply_chars", number).isNotNull()
         return is_reply | (F.lit(keep_unanswered) & (number == count))
 
-    ends = F.posexplode(F.filter(F.sequence(F.lit(1), count), ends_example))
-    examples = rendered.select("*", ends.alias("example", "n_turns")).select(
+    ended = rendered.withColumn("ends", F.filter(F.sequence(F.lit(1), count), ends_example))
+    numbered = F.transform("ends", lambda n, i: F.struct(i.alias("example"), n.alias("n_turns")))
+    own = F.filter(numbered, lambda each: each["example"] % F.col("parts") == F.col("part"))
+    examples = ended.select("*", F.inline(own)).select(
         "conv_id",
         "example",
         "n_turns",
         F.array_join(F.slice("turns", 1, F.col("n_turns")), "").alias("formatted"),
         F.coalesce(F.element_at("reply_chars", F.col("n_turns")), F.lit(0)).alias("loss_length"),
+        F.size("ends").alias("n_examples"),
     )
-    loss_start = F.length("formatted") - len(_CLOSE) - F.col("loss_length")
+    loss_start = (F.length("formatted") - len(_CLOSE) - F.col("loss_length")).alias("loss_start")
     return examples.select(
-        "conv_id", "example", "n_turns", "formatted", loss_start.alias("loss_start"), "loss_length"
+        "conv_id", "example", "n_turns", "formatted", loss_start, "loss_length", "n_examples"
     )
 
 

@@ -71,7 +71,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """
     examples = chat.expand_replies(conversations, keep_unanswered=True)
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    read_back = examples.withColumn("turns", chat.parse_turns(F.col("formatted"))).select(
+    turns = F.when(F.expr("example = n_examples - 1"), chat.parse_turns(F.col("formatted")))
+    read_back = examples.withColumn("turns", turns).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
         _sha256(F.array_join(lines, "")).alias("digest"),

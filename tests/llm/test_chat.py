@@ -1,8 +1,9 @@
 """Prefix-target expansion. All conversations are made up for these tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridorders.llm.chat import expand_replies, parse_turns, trainable_text
@@ -42,14 +43,15 @@ def test_each_reply_becomes_an_example_in_which_only_it_is_trainable(spark):
     first = "<turn>user<text>Hi</turn>\n<turn>assistant<text>"
     second = first + "Olá</turn>\n<turn>user<text>And?</turn>\n<turn>assistant<text>"
     assert tuples(expand_replies(table(spark, [*rows[::-1], (2, 0, "user", "Anyone?")]))) == [
-        (1, 0, 2, first + "Olá</turn>\n", len(first), 3),
-        (1, 1, 4, second + "<\\/turn></turn>\n", len(second), 8),
+        (1, 0, 2, first + "Olá</turn>\n", len(first), 3, 2),
+        (1, 1, 4, second + "<\\/turn></turn>\n", len(second), 8, 2),
     ]
 
 
-def test_examples_parse_back_whatever_the_texts_imitate(spark, chance):
+@pytest.mark.parametrize("part_bytes", [1, 200, 64 << 20])
+def test_examples_parse_back_whatever_the_texts_imitate(spark, chance, part_bytes):
     rows = hostile_rows(chance)
-    examples = expand_replies(table(spark, rows))
+    examples = expand_replies(table(spark, rows), part_bytes=part_bytes)
     parsed = examples.select("conv_id", parse_turns(F.col("formatted")), trainable_text())
     found = [(i, list(map(tuple, turns)), target) for i, turns, target in parsed.collect()]
     assert in_order(found) == in_order(
@@ -60,6 +62,17 @@ def test_examples_parse_back_whatever_the_texts_imitate(spark, chance):
     )
 
 
+def test_the_examples_of_a_long_conversation_spread_over_tasks(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600)]
+    examples = expand_replies(table(spark, rows), part_bytes=50_000)
+    placed = examples.select("example", "n_turns", "n_examples", F.spark_partition_id())
+    found = sorted(placed.collect())
+    assert [row[:3] for row in found] == [(n, 2 * n + 2, 300) for n in range(300)]
+    assert max(Counter(row[3] for row in found).values()) < 100
+    # Long and short conversations come from one scan and one shuffle.
+    assert "ReusedExchange" in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_digests_cover_every_turn_and_each_reply_once(spark, chance):
     rows, expected = hostile_rows(chance), []
     for conv_id, turns in ordered_turns(rows).items():
