@@ -17,6 +17,7 @@ _STEPS = 400
 _STEP_SIZE = 0.6
 _WEIGHT_DECAY = 0.003
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
+_BOUND_FAILS = 0.1
 
 
 class SparseRows(NamedTuple):
@@ -46,6 +47,24 @@ def negative_risk(
     return losses[unlabelled].mean() - prior * losses[positive].mean()
 
 
+def estimate_prior(scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled rows, from `scores` not fitted on these rows.
+
+    Above a score that no negative reaches, the unlabelled rows are `prior` times as frequent as the
+    positives. That score is taken where an upper confidence bound on this ratio is least: the best
+    bin estimate of Garg, Wu, Smola, Balakrishnan and Lipton (NeurIPS 2021). The result is 0 if no
+    score favours the positives.
+    """
+    if not (positive.any() and unlabelled.any()):
+        return 0.0
+    cuts, samples = np.unique(scores[positive]), (scores[positive], scores[unlabelled])
+    of_positive, of_unlabelled = (1 - np.sort(own).searchsorted(cuts) / len(own) for own in samples)
+    doubt = sum(np.sqrt(np.log(4 / _BOUND_FAILS) / (2 * len(own))) for own in samples)
+    bounds = np.where(of_unlabelled < of_positive, (of_unlabelled + doubt) / of_positive, np.inf)
+    best = bounds.argmin()
+    return float(of_unlabelled[best] / of_positive[best]) if bounds[best] < np.inf else 0.0
+
+
 def fit_non_negative_pu(
     features: SparseRows, width: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:

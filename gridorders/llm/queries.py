@@ -48,10 +48,12 @@ def held_out() -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the documents that are not held out, some of which `labels` confirm as `toxic`.
 
-    The labels that say "not toxic" serve only to estimate the share of toxic documents.
+    The labels that say "not toxic" serve only to estimate the share of toxic documents. If there
+    are none, that share is estimated from the texts.
     """
     known = labels.where(~held_out()).select(doc_id(), (F.col("toxic") == 1).alias("toxic"))
-    prior = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    prior = share if share < 1 else None
     return toxicity.train_toxicity(documents.where(~held_out()), known.where("toxic"), prior)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridorders.llm.arrays import Batches, counted, numbers, offsets_of, owners, ranges, resized
 from gridorders.llm.documents import doc_id, map_batches, map_columns, whole_text
-from gridorders.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
+from gridorders.llm.pu_learning import SparseRows, estimate_prior, fit_non_negative_pu, sigmoid
 from gridorders.llm.words import alphanumeric_words
 from gridorders.storage import scratch_tables
 
@@ -26,6 +26,8 @@ _BATCH_BYTES = 1 << 20
 # A feature begins to saturate at one use in 50 words. Texts count as 60 words longer than they are.
 _WORDS_PER_USE, _PADDING = 50, 60
 _MIN_ENRICHMENT = 0.7
+# The prior of the model that only has to rank texts, so that the true prior can be estimated.
+_FIRST_PRIOR = 0.3
 _DENSITY_SUMS = (
     "feature string, in_toxic double, in_unlabelled double, toxic_texts double, squares double"
 )
@@ -121,41 +123,56 @@ def _telling_features(sample: DataFrame, toxic_per_unlabelled: float, prior: flo
     return telling.toArrow()["feature"].combine_chunks().sort()
 
 
+def _fit(sample: DataFrame, prior: float) -> ToxicityModel:
+    flags = sample.drop("text").toArrow().sort_by("key")
+    keys, toxic, unlabelled = numbers(flags, "key", "toxic", "unlabelled")
+    if prior in (0, 1) or not (toxic.any() and unlabelled.any()):
+        bounded = np.clip(prior, 1e-9, 1 - 1e-9)
+        return ToxicityModel((), np.zeros(0), float(np.log(bounded / (1 - bounded))))
+    features = _telling_features(sample, float(toxic.sum() / unlabelled.sum()), prior)
+    schema = "key bigint, feature int, value double"
+    cells = map_batches(sample, _list_cells, schema, features=features).toArrow()
+    in_order = cells.sort_by([("key", "ascending"), ("feature", "ascending")])
+    cell_keys, columns, values = numbers(in_order, "key", "feature", "value")
+    matrix = SparseRows(len(keys), np.searchsorted(keys, cell_keys), columns, values)
+    weights, bias = fit_non_negative_pu(matrix, len(features), toxic, unlabelled, prior)
+    return ToxicityModel(tuple(features.to_pylist()), weights, bias)
+
+
+def _score(documents: DataFrame, model: ToxicityModel) -> Column:
+    return map_columns(documents.sparkSession, model.scores, "double", whole_text())
+
+
+def _estimated_prior(sample: DataFrame) -> float:
+    """Fit a first model on one half of the sample, and see how it ranks the other half."""
+    fitted, judged = (sample.where(f"pmod(key, 2) = {half}") for half in (0, 1))
+    score = _score(judged, _fit(fitted, _FIRST_PRIOR)).alias("score")
+    scored = judged.select(score, "toxic", "unlabelled").toArrow()
+    return estimate_prior(*numbers(scored, "score", "toxic", "unlabelled"))
+
+
 def train_toxicity(
     documents: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
 ) -> ToxicityModel:
-    """Learn from the `confirmed` toxic `doc_id`s, knowing that the share `prior` of all is toxic.
+    """Learn from the `confirmed` toxic `doc_id`s, given that the share `prior` of all is toxic.
 
     No document has to be confirmed as clean. The fit uses the whole texts of at most `max_toxic`
     confirmed documents and of about `max_unlabelled` drawn from all, each distinct text once. Spark
     weighs all their features, and the model is fitted on all that are typical of the toxic texts.
+
+    A missing prior is estimated from the same sample. That assumes that toxic documents are a
+    minority and the confirmed ones typical of them, and gives 0 if nothing sets them apart.
     Without a confirmed text, or with a prior of 0 or 1, the model gives every text the prior.
     """
-    if not 0 <= prior <= 1:
+    if prior is not None and not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
     with scratch_tables(documents.sparkSession) as save:
         sample = save(_training_sample(documents, confirmed, max_toxic, max_unlabelled))
-        flags = sample.drop("text").toArrow().sort_by("key")
-        keys, toxic, unlabelled = numbers(flags, "key", "toxic", "unlabelled")
-        if prior in (0, 1) or not (toxic.any() and unlabelled.any()):
-            bounded = np.clip(prior, 1e-9, 1 - 1e-9)
-            return ToxicityModel((), np.zeros(0), float(np.log(bounded / (1 - bounded))))
-        features = _telling_features(sample, float(toxic.sum() / unlabelled.sum()), prior)
-        schema = "key bigint, feature int, value double"
-        cells = map_batches(sample, _list_cells, schema, features=features).toArrow()
-    in_order = cells.sort_by([("key", "ascending"), ("feature", "ascending")])
-    cell_keys, columns, values = numbers(in_order, "key", "feature", "value")
-    matrix = SparseRows(len(keys), np.searchsorted(keys, cell_keys), columns, values)
-    weights, bias = fit_non_negative_pu(matrix, len(features), toxic, unlabelled, prior)
-    return ToxicityModel(tuple(features.to_pylist()), weights, bias)
-
-
-def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    return map_columns(documents.sparkSession, model.scores, "double", whole_text())
+        return _fit(sample, _estimated_prior(sample) if prior is None else prior)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

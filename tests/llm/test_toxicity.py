@@ -5,8 +5,15 @@ The insults are made up for these tests.
 
 import numpy as np
 import pytest
-
-from gridorders.llm.pu_learning import SparseRows, fit_non_negative_pu, negative_risk, sigmoid
+from pyspark.sql import functions as F
+
+from gridorders.llm.pu_learning import (
+    SparseRows,
+    estimate_prior,
+    fit_non_negative_pu,
+    negative_risk,
+    sigmoid,
+)
 from gridorders.llm.queries import held_out, read_table, toxicity_model, toxicity_scores
 from gridorders.llm.toxicity import score_toxicity, train_toxicity, without_toxic
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
@@ -33,6 +40,14 @@ def test_the_risk_stays_non_negative_where_positives_could_be_learned_by_heart()
     assert negative_risk(features.times(weights) + bias, known, ~known, 0.3) > -0.01
 
 
+@pytest.mark.parametrize("prior", [0.02, 0.3])
+def test_the_prior_is_read_from_the_scores_that_only_positives_reach(prior):
+    draw, known = np.random.default_rng(1), np.arange(22_000) < 2000
+    scores = draw.normal(4 * (known | (draw.random(22_000) < prior)))
+    assert estimate_prior(scores, known, ~known) == pytest.approx(prior, abs=0.015)
+    assert estimate_prior(np.zeros(22_000), known, ~known) == 0
+
+
 def test_unconfirmed_toxic_documents_are_found_and_clean_ones_left_alone(spark, chance):
     toxic = [(i, insulting(chance, chance.randint(40, 400))) for i in range(5000, 5120)]
     clean = awkward_rows(chance, 700)
@@ -53,6 +68,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert rates[1] > 0.9 and rates[0] < 0.02
 
 
+def test_labels_that_name_only_toxic_documents_suffice(spark, data_dir):
+    corpus, labels = (read_table(spark, data_dir / "sf0.1", t) for t in ("documents", "labels"))
+    model = toxicity_model(corpus, labels.where("toxic = 1"))
+    scored = score_toxicity(corpus.where(held_out()), model).join(labels, "doc_id")
+    rates = dict(tuples(scored.groupBy("toxic").agg(F.expr("avg(int(score >= 0.5))"))))
+    assert rates[1] > 0.9 and rates[0] < 0.02
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
     corpus, labels = (read_table(spark, data_dir / "sf0.001", t) for t in ("documents", "labels"))
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(held_out().cast("int")))
@@ -60,6 +83,12 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
     assert one.features == other.features and np.array_equal(one.weights, other.weights)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None), (3, "other words")]])
+def test_nothing_is_rejected_where_too_little_is_known_to_estimate_the_prior(spark, rows):
+    model = train_toxicity(documents(spark, rows), documents(spark, rows[:1]))
+    assert without_toxic(documents(spark, rows), model).count() == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
 def test_without_confirmed_examples_every_text_gets_the_prior(spark, rows):
     model = train_toxicity(documents(spark, rows), documents(spark, []), prior=0.2)
