@@ -22,11 +22,12 @@ from gridorders.storage import save_pass, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a classifier from `docs` and the folder's labels, and drop the documents it rejects.
+    """Learn a classifier from the folder's documents and labels, and drop the `docs` it rejects.
 
     A null text is scored as an empty one. If no document is labelled toxic, all stay.
     """
-    return without_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return without_toxic(docs, toxicity_model(corpus, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
