@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridorders.llm.documents import tokenizer_file
-from tests.llm.corpora import awkward_rows, documents, edited, prose
+from tests.llm.corpora import awkward_rows, documents, edited, prose, tuples
 from tests.llm.test_toxicity import insulting
 
 
@@ -31,6 +31,10 @@ def test_each_stage_takes_effect(spark, chance, tmp_path):
         ids = np.frombuffer(b"".join(row.ids for row in pieces if row.doc_id == doc_id), "<u4")
         assert library.decode(ids[:-1].tolist()) == text
 
+    # Documents that arrive later have no labels, and are judged by what the folder teaches.
+    later = documents(spark, [(7000, insulting(chance, 150)), (7001, prose(chance, 150))])
+    assert tuples(corpus_pipeline.drop_toxic(spark, later, str(tmp_path)), "doc_id") == [(7001,)]
+
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
