@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from gridorders.llm.arrays import binary_array, flat_binary, offsets_of
 
 _SPACE = ord(" ")
+_ASCII_CAPITALS = string.ascii_uppercase.encode()
 _ASCII_SPACES = b" \t\n\x0b\x0c\r"
 _ASCII_NON_WORD = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_NON_WORD = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -25,12 +26,9 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def _split(texts: pa.Array, separators: bytes) -> Words:
+def _split(texts: pa.Array, separators: bytes, capitals: bytes = _ASCII_CAPITALS) -> Words:
     content, offsets = flat_binary(texts)
-    table = bytes.maketrans(
-        string.ascii_uppercase.encode() + separators,
-        string.ascii_lowercase.encode() + b" " * len(separators),
-    )
+    table = bytes.maketrans(capitals + separators, capitals.lower() + b" " * len(separators))
     folded = content.tobytes().translate(table)
     in_word = np.frombuffer(folded, np.uint8) != _SPACE
     joined = np.zeros(len(content) + 1, bool)
@@ -42,6 +40,11 @@ def _split(texts: pa.Array, separators: bytes) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(firsts, offsets))
 
 
+def verbatim_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, as they stand."""
+    return _split(texts, _ASCII_SPACES, capitals=b"")
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
     return _split(texts, _ASCII_SPACES)
