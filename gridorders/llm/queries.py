@@ -12,8 +12,11 @@ from gridorders.llm import (
     bm25,
     bpe,
     chat,
+    indexed_bpe,
     jaccard,
+    manifest,
     packing,
+    periodic_runs,
     repeats,
     sharding,
     token_files,
@@ -174,3 +177,50 @@ def stratified_shards(spark: SparkSession, folder: str, shards: int = 8) -> Data
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.75 or more on five-word shingles."""
     return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def manifest_verdicts(recorded: DataFrame, presented: DataFrame) -> DataFrame:
+    """Write a manifest of the `recorded` documents, and check the `presented` ones against it.
+
+    `proof_sha256` covers a proof's siblings from the leaf up, left to right on each level.
+    """
+    written = manifest.write_manifest(recorded, work_folder(recorded.sparkSession, "manifest"))
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proof = _sha256(F.array_join(siblings, "")).alias("proof_sha256")
+    return written.verify(presented).select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified"
+    )
+
+
+def indexed_bpe_round_trip(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Encode and decode each document, with digests of its binary ids and of the decoded text."""
+    documents = read_table(spark, folder, "documents")
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    return indexed_bpe.encode_texts(documents, vocabulary, round_trip=True).select(
+        "doc_id",
+        F.expr("length(ids) div 4 AS n_tokens"),
+        _sha256("ids").alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the most repetitive one, and two digests.
+
+    `runs_sha256` covers a line `start,length,period` for each run, `collapsed_sha256` what is left.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    found = periodic_runs.find_periodic_runs(documents)
+    return found.withColumn("best", periodic_runs.most_repetitive(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period AS exponent_milli"),
+        _sha256(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        _sha256("collapsed").alias("collapsed_sha256"),
+    )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import sys
+import unicodedata
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ SYLLABLES = "ba be do fu ga ki lo me nu pa ri so ta ve wo zé ñu öl".split()
 # Names that the operators use for results and helper columns.
 CLASHING_NAMES = (
     "doc_key score predicted component_id start length ids row kept spans tokens rank size "
-    "shard slot one _place _slice toxic a.b"
+    "shard slot one _place _slice toxic a.b key leaf digest tree node number runs decoded part"
 ).split()
 
 AWKWARD_TEXTS = [
@@ -30,6 +33,23 @@ AWKWARD_TEXTS = [
 ]
 
 
+def every_character() -> str:
+    """All code points but the surrogates."""
+    return "".join(chr(point) for point in range(sys.maxunicode + 1) if point >> 11 != 0x1B)
+
+
+def class_boundary_texts() -> list[str]:
+    """Texts whose split shows the class of each character on which engines might disagree.
+
+    These are the characters that are newer than Python's tables, and those where a class changes.
+    """
+    runs = regex.findall(r"\p{L}+|\p{N}+|\s+|[^\s\p{L}\p{N}]+", every_character())
+    assigned = regex.findall(r"[\p{L}\p{N}]", every_character())
+    recent = [each for each in assigned if unicodedata.category(each) == "Cn"]
+    doubtful = {*recent, *(run[0] for run in runs), *(run[-1] for run in runs)}
+    return [f"{each}'s {each}a{each}1" for each in sorted(doubtful)]
+
+
 def prose(chance: random.Random, words: int) -> str:
     """Random words, of which the short ones recur often."""
     lengths = chance.choices([1, 2, 3, 4], k=words)
