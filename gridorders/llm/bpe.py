@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from gridorders.llm.arrays import Batches, binary_array, flat_binary, flat_list, list_array, resized
 from gridorders.llm.bpe_transducer import Transducer
+from gridorders.llm.character_classes import spell_out
 from gridorders.llm.documents import BATCH_BYTES, doc_id, map_batches, share_vocabulary, whole_text
 from gridorders.llm.utf8_stream import StreamDecoder
-from gridorders.llm.word_cache import ID, WordCache
+from gridorders.llm.word_cache import ID, SPLIT_PATTERN, WordCache
 
-# The split pattern of GPT-2.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+def _tiktoken_class(name: str, text: str) -> str:
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+    return probe.decode(probe.encode_ordinary(text))
+
+
+class SplitRule(NamedTuple):
+    """A split pattern's `expression` for `re`, and whether a `WordCache` may cut texts for it."""
+
+    expression: str
+    stays_within_words: bool
+
+    @classmethod
+    def of(cls, pattern: str = SPLIT_PATTERN) -> SplitRule:
+        """The rule by which tiktoken reads `pattern`."""
+        return cls(spell_out(pattern, _tiktoken_class), pattern == SPLIT_PATTERN)
 
 
 def parse_ranks(definition: str) -> dict[bytes, int]:
@@ -28,15 +46,14 @@ def parse_ranks(definition: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes each match of `pattern` through the transducer, and decodes streams of ids."""
+    """Encodes each match of `rule` through the transducer, and decodes streams of ids."""
 
-    def __init__(self, definition: str, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, definition: str, rule: SplitRule) -> None:
         ranks = parse_ranks(definition)
         self._transducer = Transducer(ranks)
         self._decoder = StreamDecoder(ranks)
-        self._pattern = regex.compile(pattern)
-        # Another pattern may match across the places at which the cache cuts a text.
-        self._words = WordCache(self._transduce) if pattern == SPLIT_PATTERN else None
+        self._pattern = re.compile(rule.expression)
+        self._words = WordCache(self._transduce) if rule.stays_within_words else None
 
     def _transduce(self, texts: list[str]) -> pa.Array:
         ids, offsets = [], [0]
@@ -61,8 +78,8 @@ class Codec:
 _codec = lru_cache(maxsize=1)(Codec)
 
 
-def _encode(batches: Batches, ranks: Broadcast, pattern: str, round_trip: bool) -> Batches:
-    codec = _codec(ranks.value, pattern)
+def _encode(batches: Batches, ranks: Broadcast, rule: SplitRule, round_trip: bool) -> Batches:
+    codec = _codec(ranks.value, rule)
     for batch in resized(batches, "text", BATCH_BYTES):
         columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
         if round_trip:
@@ -70,8 +87,8 @@ def _encode(batches: Batches, ranks: Broadcast, pattern: str, round_trip: bool)
         yield pa.record_batch(columns)
 
 
-def _decode(batches: Batches, ranks: Broadcast) -> Batches:
-    codec = _codec(ranks.value, SPLIT_PATTERN)
+def _decode(batches: Batches, ranks: Broadcast, rule: SplitRule) -> Batches:
+    codec = _codec(ranks.value, rule)
     for batch in resized(batches, "ids", BATCH_BYTES // ID.itemsize):
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
@@ -82,12 +99,14 @@ def encode_documents(
     """Per row, its `doc_id` and the `ids` that tiktoken's `encode_ordinary` gives its text.
 
     With `round_trip`, the ids are decoded again in the same task, into the column `decoded`.
-    A null or empty text has no ids. Nothing is shuffled, so null and repeated ids pass through.
+    A text of any length is encoded whole, and a null or empty one has no ids. Nothing is shuffled,
+    so null ids, repeated ids and repeated rows pass through. Other columns are ignored, and an
+    empty table gives no rows.
     """
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
     ranks = share_vocabulary(documents.sparkSession, ranks_path)
-    texts = documents.select(doc_id(), whole_text())
-    return map_batches(texts, _encode, schema, ranks=ranks, pattern=pattern, round_trip=round_trip)
+    texts, rule = documents.select(doc_id(), whole_text()), SplitRule.of(pattern)
+    return map_batches(texts, _encode, schema, ranks=ranks, rule=rule, round_trip=round_trip)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -97,4 +116,5 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = share_vocabulary(encoded.sparkSession, ranks_path)
     rows = encoded.select(doc_id(), encoded["ids"].cast("array<int>").alias("ids"))
-    return map_batches(rows, _decode, "doc_id bigint, text string", ranks=ranks)
+    schema = "doc_id bigint, text string"
+    return map_batches(rows, _decode, schema, ranks=ranks, rule=SplitRule.of())

@@ -1,5 +1,6 @@
 """The transducer against tiktoken, and the stream decoder against Python's UTF-8 decoder."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,11 +9,20 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridorders.llm.bpe import SPLIT_PATTERN, Codec, decode_documents, encode_documents, parse_ranks
+from gridorders.llm.bpe import Codec, SplitRule, decode_documents, encode_documents, parse_ranks
 from gridorders.llm.bpe_transducer import START, Transducer
 from gridorders.llm.documents import tokenizer_file
 from gridorders.llm.utf8_stream import StreamDecoder, advance
-from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
+from gridorders.llm.word_cache import SPLIT_PATTERN
+from tests.llm.corpora import (
+    awkward_rows,
+    class_boundary_texts,
+    documents,
+    every_character,
+    in_order,
+    prose,
+    tuples,
+)
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 TRICKY = st.text(" \n\t\u00a0\u2003\u2028\x85\x1c\x1faZsltéà\u0301'.,!1²中😀", max_size=30)
@@ -29,7 +39,7 @@ def definition(request):
 
 @pytest.fixture(scope="module")
 def both(definition):
-    return Codec(definition), tiktoken_encoding(parse_ranks(definition))
+    return Codec(definition, SplitRule.of()), tiktoken_encoding(parse_ranks(definition))
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -41,6 +51,21 @@ def test_texts_are_encoded_as_by_tiktoken_and_decoded_again(both, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_recent_letters_and_digits_get_the_ids_of_tiktoken(both):
+    (codec, library), texts = both, class_boundary_texts()
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("follower", ["'s", "a", "1"])
+def test_every_code_point_is_split_as_by_tiktoken(follower):
+    # Here any byte merges with the follower's first, unless the pattern splits between them.
+    pairs = {bytes([byte, ord(follower[0])]): 256 + byte for byte in range(256)}
+    text = follower.join(every_character().replace("\0", ""))
+    pieces = "\0".join(re.findall(SplitRule.of().expression, text))
+    found = tiktoken_encoding(SINGLE_BYTES | pairs, r"[^\x00]+").encode_ordinary(pieces)
+    assert found == tiktoken_encoding(SINGLE_BYTES | pairs).encode_ordinary(text)
+
+
 def test_random_vocabularies_are_applied_as_by_tiktoken(chance):
     for _ in range(60):
         ranks, tokens = dict(SINGLE_BYTES), [b"a", b"b", b"c"]
@@ -68,7 +93,8 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(definition, both, chance):
 def test_another_pattern_may_match_across_words(definition):
     pattern, text = r"[^\n]+|\n", "one line, and\n another  one"
     expected = tiktoken_encoding(parse_ranks(definition), pattern).encode_ordinary(text)
-    assert Codec(definition, pattern).encode(pa.array([text])).to_pylist() == [expected]
+    codec = Codec(definition, SplitRule.of(pattern))
+    assert codec.encode(pa.array([text])).to_pylist() == [expected]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
