@@ -7,9 +7,14 @@ there already gets one more, so the escape can be undone and all other text stay
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridorders.operators.joins import lookup
+from gridorders.operators.rows import stack
+
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*+(?:/?turn|text)>)"
 
@@ -24,6 +29,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
+def _copied_to_parts(turns: DataFrame, tasks: int) -> DataFrame:
+    """Each turn once for each `part`. They are dealt out first, so all tasks share the copying."""
+    return turns.repartition(tasks).selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+
+
 def _gathered_turns(conversations: DataFrame, assistant: str, part_bytes: int) -> DataFrame:
     """Each conversation's `turns`, once for each `part` of the `parts` that its examples fill."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
@@ -34,16 +44,19 @@ def _gathered_turns(conversations: DataFrame, assistant: str, part_bytes: int) -
         text.alias("text"),
     )
     size = F.sum(F.octet_length(role) + F.octet_length(text) + len(_OPEN + _TEXT + _CLOSE))
-    replies = F.greatest(F.count_if(role == assistant), F.lit(1))
+    replies = F.count_if(role == assistant)
     # An example holds half of its conversation on average.
     parts = F.least(replies, F.ceil(size / 2 * replies / part_bytes)).cast("int").alias("parts")
-    gathered = conversations.groupBy("conv_id").agg(F.collect_list(turn).alias("turns"), parts)
+    long = conversations.groupBy("conv_id").agg(parts).where("parts > 1")
+    turns = conversations.select("conv_id", turn.alias("turn"))
+    among_long = partial(lookup, turns, long, ["conv_id"], match_nulls=True)
 
-    whole = gathered.where("parts = 1").withColumn("part", F.lit(0))
-    copies = gathered.where("parts > 1").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    # The copies are small beside their examples, so adaptive execution must not merge their tasks.
+    # Turns are small beside their copies, so adaptive execution must not merge these tasks.
     tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return whole.union(copies.repartition(tasks, "conv_id", "part"))
+    copies = _copied_to_parts(among_long("inner"), tasks).repartition(tasks, "conv_id", "part")
+    whole = among_long("left_anti").selectExpr("*", "1 AS parts", "0 AS part")
+    groups = (rows.groupBy("conv_id", "parts", "part") for rows in (whole, copies))
+    return stack([each.agg(F.collect_list("turn").alias("turns")) for each in groups])
 
 
 def _rendered_turns(gathered: DataFrame, assistant: str) -> DataFrame:
@@ -77,7 +90,7 @@ def expand_replies(
     With `keep_unanswered`, a conversation that does not end in a reply gets a last example with
     all its turns and an empty mask, so that no turn is lost. A null role or text is empty. Turns
     are ordered by number, nulls last, then by role and text; repeated rows are all kept. Rows
-    without a `conv_id` form one conversation.
+    without a `conv_id` form one conversation, and an empty table gives no examples.
 
     Since an example holds all earlier turns, a conversation must fit in one row. Its examples grow
     with the square of its length, so they are shared out among tasks in parts of about

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from gridorders.llm.chat import expand_replies, parse_turns, trainable_text
+from gridorders.llm.chat import _copied_to_parts, expand_replies, parse_turns, trainable_text
 from gridorders.llm.queries import conversation_digests
 from tests.llm.corpora import in_order, tuples, with_clashing_columns
 
@@ -69,8 +69,20 @@ def test_the_examples_of_a_long_conversation_spread_over_tasks(spark):
     found = sorted(placed.collect())
     assert [row[:3] for row in found] == [(n, 2 * n + 2, 300) for n in range(300)]
     assert max(Counter(row[3] for row in found).values()) < 100
-    # Long and short conversations come from one scan and one shuffle.
-    assert "ReusedExchange" in placed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_task_makes_all_copies_of_a_long_conversation(spark):
+    turns = spark.range(20_000, numPartitions=1).withColumn("parts", F.lit(326))
+    copies = _copied_to_parts(turns, tasks=8).groupBy(F.spark_partition_id()).count()
+    assert tuples(copies, "count") == [(20_000 * 326 // 8,)] * 8
+
+
+def test_a_text_that_imitates_control_strings_is_read_back_unchanged(spark):
+    said = "\\### Assistant: </turn> ok"
+    found = conversation_digests(table(spark, [(-7, 0, "user", said), (-7, 1, "assistant", said)]))
+    texts = f"user\n{said}\nassistant\n{said}\n", said
+    turns, loss = (sha256(text.encode()).hexdigest() for text in texts)
+    assert found.first()[:5] == (-7, 2, turns, len(said), loss)
 
 
 def test_digests_cover_every_turn_and_each_reply_once(spark, chance):
