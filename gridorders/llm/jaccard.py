@@ -5,8 +5,8 @@ size, and the join has two steps:
 
 1. Sets with a min-hash in common share a tree and are joined with each other. This finds most
    links, and unites even a huge family of near copies in linear time.
-2. Every set visits each tree that has one of its rarest shingles among those of a set that is not
-   yet in its group. By the prefix-filter principle, no link between two groups escapes this step.
+2. Every set visits the trees that may hold a partner from another group. `visits` rules out the
+   other trees by exact bounds, so no link between two groups escapes this step.
 
 Sets and shingles are identified by hashes of 64 and at least 56 bits.
 """
@@ -25,6 +25,7 @@ from gridorders.llm.arrays import flat_list, numbers
 from gridorders.llm.documents import doc_key, run_frugally
 from gridorders.llm.prefix_tree import PrefixTree
 from gridorders.llm.shingles import ordered_sets
+from gridorders.llm.visits import needed_visits
 from gridorders.operators.components import connected_components, follow
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import first_per_key
@@ -65,12 +66,6 @@ def _all_links(rows: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]}).filter(ends[:, 0] != ends[:, 1])
 
 
-def _prefix_length(share: Fraction) -> Column:
-    """How many of a set's first tokens must include one of any `share` of its shingles."""
-    needed = f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    return F.expr(f"int(size(tokens) - {needed} + 1)")
-
-
 class _Join:
     """The steps of the join over the distinct sets of `members`, a result of `ordered_sets`."""
 
@@ -78,13 +73,8 @@ class _Join:
         self._threshold, self._save = threshold, save
         self._tree_weight = tree_sets * _TOKENS_PER_SET
         distinct = members.where("size(tokens) > 0").dropDuplicates(["set_key"])
-        # The larger set of a pair shares the part t of its shingles, the smaller 2t / (1 + t).
-        derived = {
-            "prefix": F.slice("tokens", 1, _prefix_length(threshold)),
-            "stored_prefix": _prefix_length(2 * threshold / (1 + threshold)),
-            "weight": F.greatest(F.size("tokens"), F.lit(_TOKENS_PER_SET)),
-        }
-        self.sets = save(distinct.drop("doc_id", "doc_key").withColumns(derived))
+        weight = F.greatest(F.size("tokens"), F.lit(_TOKENS_PER_SET))
+        self.sets = save(distinct.drop("doc_id", "doc_key").withColumn("weight", weight))
 
     def _split_counts(self, rows: DataFrame, key: str) -> DataFrame:
         """Per `key`, its number of `sets`, and into how many `parts` of bounded weight they go."""
@@ -122,27 +112,11 @@ class _Join:
         homes = self._in_trees(sized.selectExpr("set_key", "weight", "`group`", site))
         return self._save(homes.select("set_key", "weight", "group", "tree"))
 
-    def _visits(self, homes: DataFrame) -> DataFrame:
-        """Each set with each `tree` that may hold a partner, no larger, from another group."""
-        postings = homes.join(self.sets.drop("weight"), "set_key").selectExpr(
-            *homes.columns, "n_shingles", "stored_prefix", "posexplode(prefix) AS (place, token)"
-        )
-        only_group = F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group")
-        sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-        indexed = postings.where("place < stored_prefix")
-        stored = indexed.groupBy("token", "tree").agg(only_group, *sizes)
-        askers = postings.select("token", "group").distinct()
-        wanted = lookup(askers, stored, ["token"], "inner").where("NOT only_group <=> `group`")
-        above, below = self._threshold.as_integer_ratio()
-        visits = lookup(postings.drop("tree"), wanted, ["token", "group"], "inner").where(
-            f"n_shingles >= smallest AND n_shingles * {above} <= largest * {below}"
-        )
-        return self._save(visits.select(homes.columns).distinct())
-
     def links_across(self, grouped: DataFrame, every_pair: bool = False) -> DataFrame:
         """Links that unite any two groups with similar sets; `grouped` gives each set's `group`."""
         homes = self._homes(grouped)
-        visits = self._visits(homes)
+        needed = needed_visits(self.sets, homes, self._threshold, self._save)
+        visits = self._save(needed.join(homes.drop("tree"), "set_key").select(homes.columns))
         # A tree with many visitors is copied, and they are shared out among the copies.
         copies = self._split_counts(visits, "tree")
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -186,9 +160,10 @@ def near_duplicate_groups(
     Words are the runs between ASCII white space, with A to Z in lower case. A document's set has
     its distinct runs of `words` words, or the whole sequence if it is shorter. Two documents link
     if the Jaccard similarity of their sets is at least `threshold`. A text that is null or has no
-    words links with nothing. Every row is answered, whether its id is null or repeated, and
-    `component_id` is null only where a group has no id at all. `tree_sets` bounds the size of a
-    prefix tree and does not affect the result.
+    words links with nothing, and one of any length is compared whole. Every row is answered,
+    whether its id is null or repeated, and `component_id` is null only where a group has no id at
+    all. Other columns are ignored, and an empty table gives no rows. `tree_sets` bounds the size of
+    a prefix tree and does not affect the result.
     """
     grouped = _grouped_documents(documents, words, threshold, tree_sets)
     answered = lookup(documents.select(doc_key()), grouped, ["doc_key"])
@@ -200,7 +175,8 @@ def without_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`: that of the least id.
 
-    Of rows that are equal in id and text one stays, even if they have no words.
+    Of rows that are equal in id and text one stays, even if they have no words: that whose other
+    columns come first when written as JSON.
     """
     grouped = _grouped_documents(documents, words, threshold, tree_sets)
     rows = documents.select(F.struct("*").alias("row"), doc_key())

@@ -1,7 +1,7 @@
 """Each document's set of word n-grams, in one global order: rarest in the corpus first.
 
 Documents are dealt into chunks of a few megabytes. Each chunk counts its own shingles, sends the
-counts to the tallies that own them, and gets back the corpus-wide counts of those that recur. A
+counts to the `tallies` that own them, and gets back the corpus-wide counts of those that recur. A
 shingle that a third of all documents have thus costs one entry per chunk, like any other.
 """
 
@@ -17,19 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gridorders.llm.arrays import (
-    GOLDEN,
-    binary_array,
-    counted,
-    find,
-    flat_binary,
-    hash_values,
-    list_array,
-    mix,
-    offsets_of,
-    run_offsets,
-)
+from gridorders.llm.arrays import GOLDEN, counted, hash_values, list_array, mix, offsets_of
 from gridorders.llm.documents import doc_id, doc_key, run_frugally, ship_library, text_bytes
+from gridorders.llm.tallies import COUNTS, Network
+from gridorders.llm.visits import parity_bitmap
 from gridorders.llm.words import spaced_words
 
 # How many independent min-hashes each set gets, for bringing similar sets together.
@@ -37,11 +28,10 @@ SKETCHES = 2
 
 _CHUNK_BYTES = 4 << 20
 _ROW_BYTES = 64
-_COUNTS = "tally int, chunk int, residues binary, counts binary"
-_ANSWERS = "chunk int, slots binary, grades binary"
+_MAX_FAN_OUT = 512
 _SETS = (
     "doc_id bigint, doc_key bigint, set_key bigint, n_shingles bigint,"
-    " tokens array<bigint>, sketch array<bigint>"
+    " tokens array<bigint>, sketch array<bigint>, bitmap binary"
 )
 
 
@@ -57,53 +47,19 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return sets
 
 
-def _slots(shingles: np.ndarray, tallies: int) -> np.ndarray:
-    """Where each shingle is counted: its tally in the high half, a residue in the low half.
-
-    Shingles that share a slot seem commoner than they are, which affects no result.
-    """
-    return (shingles >> 32) * np.uint64(tallies) >> 32 << 32 | shingles.astype(np.uint32)
-
-
-def _count_chunk(chunk: pa.Table, length: int, tallies: int) -> pa.Table:
+def _count_chunk(chunk: pa.Table, length: int, network: Network) -> pa.Table:
     shingles = np.concatenate(shingle_sets(chunk["text"].combine_chunks(), length))
-    slots, counts = counted(_slots(shingles, tallies))
-    offsets = run_offsets(slots >> 32)
-    return pa.table(
-        {
-            "tally": (slots[offsets[:-1]] >> 32).astype(np.int32),
-            "chunk": pa.repeat(chunk["chunk"][0], len(offsets) - 1),
-            "residues": binary_array(slots.astype(np.uint32), offsets),
-            "counts": binary_array(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _answer_chunks(tally: pa.Table) -> pa.Table:
-    """Tell each chunk which of its slots recur, graded by the logarithm of their total count."""
-    residues, offsets = flat_binary(tally["residues"].combine_chunks(), np.uint32)
-    counts = flat_binary(tally["counts"].combine_chunks(), np.uint32)[0]
-    codes = pa.array(residues).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts).take(codes)
-    recurring = np.flatnonzero(totals > 1)
-    slots = np.uint64(tally["tally"][0].as_py() << 32) | residues[recurring]
-    grades = np.minimum(np.rint(3 * np.log2(totals[recurring])), 127).astype(np.uint8)
-    offsets = np.searchsorted(recurring, offsets)
-    columns = {"slots": binary_array(slots, offsets), "grades": binary_array(grades, offsets)}
-    return pa.table({"chunk": tally["chunk"], **columns}).filter(np.diff(offsets) > 0)
+    return network.counts(chunk["chunk"][0].as_py(), shingles)
 
 
 def _order_chunk(
-    chunk: pa.Table, answers: pa.Table, length: int, tallies: int, threshold: Fraction
+    chunk: pa.Table, answers: pa.Table, length: int, network: Network, threshold: Fraction
 ) -> pa.Table:
-    slots = flat_binary(answers["slots"].combine_chunks(), np.uint64)[0]
-    by_slot = np.argsort(slots)
-    grades = flat_binary(answers["grades"].combine_chunks())[0][by_slot].astype(np.uint64)
     sets = shingle_sets(chunk["text"].combine_chunks(), length)
     shingles, offsets = np.concatenate(sets), offsets_of([len(each) for each in sets])
 
-    recurs, places = find(slots[by_slot], _slots(shingles, tallies))
-    graded = (grades[places] << 56 | shingles[recurs] >> 8).view(np.int64)
+    recurs, grades = network.grades(answers, shingles)
+    graded = (grades.astype(np.uint64) << 56 | shingles[recurs] >> 8).view(np.int64)
     shared = np.split(graded, np.searchsorted(np.flatnonzero(recurs), offsets[1:-1]))
     tokens, sketches = [], np.zeros((len(sets), SKETCHES), np.uint64)
     for row, own in enumerate(shared):
@@ -119,6 +75,7 @@ def _order_chunk(
             "n_shingles": np.diff(offsets),
             "tokens": list_array(np.concatenate(tokens), offsets_of([len(t) for t in tokens])),
             "sketch": pa.array(list(sketches.view(np.int64))),
+            "bitmap": [parity_bitmap(own) if len(own) else b"" for own in tokens],
         }
     )
 
@@ -128,7 +85,8 @@ def ordered_sets(documents: DataFrame, length: int, threshold: Fraction) -> Data
 
     A token is a shingle's hash below its grade of frequency, so ascending tokens are rarest first.
     Shingles that no other document has are left out, as they overlap with nothing. There are no
-    tokens at all if the rest are too few to reach `threshold`. `sketch` holds their min-hashes.
+    tokens at all if the rest are too few to reach `threshold`. `sketch` holds their min-hashes
+    and `bitmap` their `parity_bitmap`.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -139,13 +97,11 @@ def ordered_sets(documents: DataFrame, length: int, threshold: Fraction) -> Data
     if most_copies > 1:
         texts = texts.dropDuplicates(["doc_key"])
     count = max(ceil(total_bytes / _CHUNK_BYTES), spark.sparkContext.defaultParallelism)
-    chunks = texts.withColumn("chunk", F.pmod("doc_key", F.lit(count)).cast("int")).groupBy("chunk")
+    network = Network.serving(count, _MAX_FAN_OUT)
+    chunks = texts.withColumn("chunk", F.pmod("doc_key", F.lit(network.size))).groupBy("chunk")
     counts = chunks.applyInArrow(
-        lambda chunk: run_frugally(_count_chunk, chunk, length, count), _COUNTS
-    )
-    answers = counts.groupBy("tally").applyInArrow(
-        lambda tally: run_frugally(_answer_chunks, tally), _ANSWERS
+        lambda chunk: run_frugally(_count_chunk, chunk, length, network), COUNTS
     )
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(
-        lambda chunk, own: run_frugally(_order_chunk, chunk, own, length, count, threshold), _SETS
+    return chunks.cogroup(network.answers(counts).groupBy("sender")).applyInArrow(
+        lambda chunk, own: run_frugally(_order_chunk, chunk, own, length, network, threshold), _SETS
     )

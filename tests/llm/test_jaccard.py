@@ -7,8 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from gridorders.llm import prefix_tree
+from gridorders.llm import jaccard, prefix_tree
 from gridorders.llm.jaccard import near_duplicate_groups, similar_sets, without_near_duplicates
+from gridorders.llm.shingles import ordered_sets
+from gridorders.llm.tallies import Network
+from gridorders.llm.visits import needed_visits
 from tests.llm.corpora import awkward_rows, documents, edited, in_order, prose, tuples
 
 
@@ -51,6 +54,12 @@ def families(chance):
     return list(enumerate(texts, 1000))
 
 
+def forms(chance, count, fields=12, values=6):
+    """Templated texts: each field holds one of a few phrases of eight words."""
+    phrases = [[prose(chance, 8) for _ in range(values)] for _ in range(fields)]
+    return [(i, " ".join(map(chance.choice, phrases))) for i in range(count)]
+
+
 def test_the_tree_finds_exactly_the_similar_sets(chance, monkeypatch):
     monkeypatch.setattr(prefix_tree, "_CELLS_AT_ONCE", 500)
     sets = [frozenset(chance.sample(range(12), chance.randint(1, 12))) for _ in range(150)]
@@ -80,6 +89,48 @@ def test_every_link_between_different_sets_is_listed(spark, chance, many_slices)
     assert tuples(pairs) == in_order(expected)
 
 
+def test_no_link_between_forms_is_lost_where_lists_fill_many_tiles(spark, chance, monkeypatch):
+    monkeypatch.setattr("gridorders.llm.visits._TILE_SIDE", 40)
+    # Their sizes lie on both sides of 64, where the bitmaps change their width.
+    rows = [(i, text.split(" ", i % 7)[-1]) for i, text in forms(chance, 700, fields=9, values=2)]
+    pairs, members = similar_sets(documents(spark, rows), tree_sets=2)
+    sets = {key: shingles(rows[doc_id][1]) for doc_id, key in tuples(members)}
+    expected = [(a, b) for a, b in combinations(sorted(sets), 2) if linked(sets[a], sets[b])]
+    assert tuples(pairs) == in_order(expected) and len(expected) > 700
+
+
+def test_forms_that_only_share_their_phrases_make_hardly_any_visits(spark, chance, monkeypatch):
+    def counted_visits(*arguments):
+        counts.append((visits := needed_visits(*arguments)).count())
+        return visits
+
+    counts = []
+    monkeypatch.setattr(jaccard, "needed_visits", counted_visits)
+    near_duplicate_groups(documents(spark, forms(chance, 4000)))
+    assert counts[0] < 100
+
+
+@pytest.mark.parametrize("chunks", [7_500, 250_000, 25_000_000])
+def test_a_chunk_sends_few_rows_however_large_the_corpus(chunks):
+    network = Network.serving(chunks, 512)
+    hashes = np.random.default_rng(1).integers(2**64, size=500_000, dtype=np.uint64)
+    assert chunks <= network.size < 1.02 * chunks and network.counts(5, hashes).num_rows <= 512
+
+
+def test_counts_that_are_relayed_give_the_same_order(spark, chance, monkeypatch):
+    table = documents(spark, families(chance))
+    monkeypatch.setattr("gridorders.llm.shingles._CHUNK_BYTES", 3000)
+    direct = tuples(ordered_sets(table, 5, Fraction(3, 4)))
+    monkeypatch.setattr("gridorders.llm.shingles._MAX_FAN_OUT", 5)
+    assert tuples(ordered_sets(table, 5, Fraction(3, 4))) == direct
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_first_stays(spark):
+    rows = [(1, "same text", source) for source in ("web", "books", "news")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert tuples(without_near_duplicates(table)) == [rows[1]]
+
+
 def test_one_whole_row_of_each_group_stays(spark, chance):
     text, other = prose(chance, 200), prose(chance, 200)
     staying = [(2, edited(chance, text, 1)), (7, other), (8, None), (9, None), (None, "no id")]
