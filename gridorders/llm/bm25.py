@@ -1,137 +1,206 @@
-"""Exact BM25 top-k search: an inverted index per shard, weighted by corpus-wide statistics."""
+"""Exact BM25 top-k search: a stored inverted index per shard, weighted by corpus-wide statistics.
+
+The corpus is read and indexed once, into a table with one row for each shard. A search packs its
+queries into blocks, one row each, and pairs every block with every shard in a single Spark job.
+Tasks read both from shared storage, so neither is shuffled, broadcast or sent through the driver.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridorders.llm.arrays import (
     Batches,
     counted,
-    flat_list,
     hash_values,
+    numbers,
     owners,
     resized,
     run_offsets,
 )
-from gridorders.llm.documents import BATCH_BYTES, doc_id, map_batches, whole_text
-from gridorders.llm.top_k import BLOCK_BYTES, BestHits, search_in_blocks
-from gridorders.llm.wand import IMPACT_UNIT, WEIGHT_UNIT, Postings, ShardIndex
+from gridorders.llm.documents import BATCH_BYTES, doc_id, map_batches, run_frugally, whole_text
+from gridorders.llm.top_k import BLOCK_BYTES, HITS, BestHits, ranked_hits
+from gridorders.llm.wand import IMPACT_UNIT, WEIGHT_UNIT, PostingLists, ShardIndex
 from gridorders.llm.words import alphanumeric_words
 from gridorders.operators.joins import lookup
-from gridorders.storage import scratch_tables
+from gridorders.storage import save_pass, scratch_tables
+
+SHARD_BYTES = 16 << 20
+
+_SHARDS = (
+    "n_documents bigint, n_words bigint, doc_ids binary, terms binary, holders binary,"
+    " documents binary, counts binary"
+)
+_BLOCKS = "block bigint, query_ids binary, query_offsets binary, query_terms binary, weights binary"
+_BYTES_PER_TERM, _BYTES_PER_HIT = 12, 16
+
+
+def _packed(values: np.ndarray) -> list[bytes]:
+    """A column's one value: the integers in the narrowest type that holds them, then its code."""
+    small = values.min(initial=0) >= 0 and values.max(initial=0) < 2**32
+    kind = np.min_scalar_type(values.max(initial=0)) if small else np.dtype(np.int64)
+    return [values.astype(kind).tobytes() + kind.str.encode()]
+
 
-_TERM_COUNTS = "term bigint, documents bigint, occurrences bigint"
+def _unpacked(row: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    contents = (row[name][0].as_py() for name in names)
+    return [np.frombuffer(memoryview(each)[:-3], each[-3:].decode()) for each in contents]
 
 
-def _invert_in_parts(shard: pa.RecordBatch) -> Iterator[Postings]:
+def _single_rows(batches: Batches) -> Batches:
+    return (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
+
+
+def _invert_in_parts(shard: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     first_row = 0
     for batch in resized([shard], "text", BATCH_BYTES):
         words = alphanumeric_words(batch["text"])
         terms, term_of_word = np.unique(hash_values(words.distinct).view("i8"), return_inverse=True)
         pairs, counts = counted(term_of_word.take(words.codes) << 32 | owners(words.offsets))
-        rows = first_row + pairs.astype(np.int32)
-        yield Postings(terms.take(pairs >> 32), rows, counts.astype(np.int32))
+        yield terms.take(pairs >> 32), first_row + pairs.astype(np.int32), counts.astype(np.int32)
         first_row += batch.num_rows
 
 
-def invert(shard: pa.RecordBatch) -> Postings:
+def invert(shard: pa.RecordBatch) -> PostingLists:
     """The postings of the column `text`, with terms as hashes and documents as row numbers."""
     columns = [np.concatenate(column) for column in zip(*_invert_in_parts(shard))]
     by_term = np.argsort(columns[0], kind="stable")
-    return Postings(*(columns.pop(0).take(by_term) for _ in Postings._fields))
+    terms, documents, counts = (columns.pop(0).take(by_term) for _ in range(3))
+    offsets = run_offsets(terms)
+    return PostingLists(terms[offsets[:-1]], np.diff(offsets), documents, counts)
 
 
-def _count_terms(batches: Batches, shard_bytes: int) -> Batches:
-    for postings in map(invert, resized(batches, "text", shard_bytes)):
-        offsets = run_offsets(postings.terms)
-        yield pa.record_batch(
-            {
-                "term": postings.terms[offsets[:-1]],
-                "documents": np.diff(offsets),
-                "occurrences": np.add.reduceat(postings.counts, offsets[:-1], dtype=np.int64),
-            }
-        )
+def _index_shards(batches: Batches, shard_bytes: int) -> Batches:
+    for shard in resized(batches, "text", shard_bytes):
+        lists = invert(shard)
+        sizes = {"n_documents": [shard.num_rows], "n_words": [int(lists.counts.sum())]}
+        arrays = {"doc_ids": shard["doc_id"].to_numpy(), **lists._asdict()}
+        yield pa.record_batch(sizes | {name: _packed(values) for name, values in arrays.items()})
 
 
-def _list_terms(batches: Batches) -> Batches:
-    for batch in resized(batches, "text", BATCH_BYTES):
-        terms, rows, _ = invert(batch)
-        yield pa.record_batch({"query_id": batch["query_id"].take(rows), "term": terms})
+def _count_holders(batches: Batches) -> Batches:
+    for shard in _single_rows(batches):
+        terms, holders = _unpacked(shard, "terms", "holders")
+        yield pa.record_batch({"term": terms.astype(np.int64), "n": holders.astype(np.int64)})
 
 
-def index_shard(shard: pa.RecordBatch, mean_length: float, k1: float, b: float) -> ShardIndex:
-    """The index of the columns `doc_id` and `text`, given the whole corpus's `mean_length`."""
-    postings = invert(shard)
-    lengths = np.bincount(postings.documents, postings.counts, shard.num_rows)
-    dampings = k1 * (1 - b + b * lengths / mean_length)
-    return ShardIndex(shard["doc_id"].to_numpy(), postings, dampings)
+def _list_terms(batches: Batches) -> Batches:
+    for batch in resized(batches, "text", BATCH_BYTES):
+        terms, holders, rows, _ = invert(batch)
+        yield pa.record_batch({"query_id": batch[0].take(rows), "term": terms.repeat(holders)})
 
 
-def _search_shards(
-    batches: Batches, queries: Broadcast, k: int, shard_bytes: int, **scoring: float
-) -> Batches:
-    weighted, offsets = flat_list(queries.value["terms"].combine_chunks())
-    terms, weights = (field.to_numpy() for field in weighted.flatten())
-    best = BestHits(queries.value.num_rows, k)
-    for shard in resized(batches, "text", shard_bytes):
-        index = index_shard(shard, **scoring)
+def _weighted_terms(index: DataFrame, queries: DataFrame, total: int) -> DataFrame:
+    """Each `query_id`'s terms that the corpus has, with their inverse document frequencies."""
+    asked = queries.select(F.expr("bigint(query_id) AS query_id"), whole_text()).dropna()
+    wanted = map_batches(asked, _list_terms, "query_id bigint, term bigint").distinct()
+    counts = map_batches(index.select("terms", "holders"), _count_holders, "term bigint, n bigint")
+    known = lookup(wanted, counts.groupBy("term").agg(F.sum("n").alias("n")), ["term"], "inner")
+    idf = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    return known.select("query_id", "term", F.ceil(idf / WEIGHT_UNIT).alias("weight"))
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    query_ids, terms, weights = numbers(rows, "query_id", "term", "weight")
+    offsets = run_offsets(query_ids)
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "query_ids": _packed(query_ids[offsets[:-1]]),
+            "query_offsets": _packed(offsets),
+            "query_terms": _packed(terms),
+            "weights": _packed(weights),
+        }
+    )
+
+
+def _query_blocks(weighted: DataFrame, k: int, block_bytes: int) -> DataFrame:
+    terms, queries = weighted.agg(F.count("*"), F.approx_count_distinct("query_id")).first()
+    count = max(1, ceil((_BYTES_PER_TERM * terms + _BYTES_PER_HIT * k * queries) / block_bytes))
+    dealt = weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(count)))
+    return dealt.groupBy("block").applyInArrow(lambda own: run_frugally(_pack_block, own), _BLOCKS)
+
+
+def open_shard(
+    shard: pa.RecordBatch, mean_length: float, k1: float, b: float, searched_before: int = 0
+) -> ShardIndex:
+    """One row of an index, ready to be searched, given the whole corpus's `mean_length`."""
+    lists = PostingLists(*_unpacked(shard, *PostingLists._fields))
+    doc_ids = _unpacked(shard, "doc_ids")[0].astype(np.int64)
+    lengths = np.bincount(lists.documents, lists.counts, len(doc_ids))
+    return ShardIndex(doc_ids, lists, k1 * (1 - b + b * lengths / mean_length), searched_before)
+
+
+def _search_pairs(batches: Batches, k: int, **scoring: float) -> Batches:
+    """Search each row's shard for its block. A block's thresholds carry over to its next shard."""
+    best, searched = {}, Counter()
+    for pair in _single_rows(batches):
+        block = pair["block"][0].as_py()
+        if block not in best:
+            best[block] = BestHits(*_unpacked(pair, "query_ids"), k)
+        index = open_shard(pair, searched_before=searched[block], **scoring)
+        offsets, terms, weights = _unpacked(pair, "query_offsets", "query_terms", "weights")
         for query, (start, stop) in enumerate(pairwise(offsets.tolist())):
-            index.search(terms[start:stop], weights[start:stop], best, query)
+            index.search(terms[start:stop], weights[start:stop], best[block], query)
+        searched[block] += pair["n_documents"][0].as_py()
         del index
-    yield best.as_batch(queries.value["query_id"].to_numpy())
+    yield from (hits.as_batch() for hits in best.values())
 
 
-def bm25_search(
-    documents: DataFrame,
+def index_documents(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The inverted index of `documents`, with a row for each `shard_bytes` of text. Store it.
+
+    Terms are the runs of letters and digits, in lower case. Nothing in a row depends on the other
+    shards, so the index of later documents can simply be appended. Texts are indexed whole, however
+    long; null and empty ones have no terms. Rows without an id take no part, and rows that share
+    one are separate documents. Other columns are ignored, and an empty table gives no rows.
+    """
+    texts = documents.select(doc_id(), whole_text()).where("doc_id IS NOT NULL")
+    return map_batches(texts, _index_shards, _SHARDS, shard_bytes=shard_bytes)
+
+
+def search_index(
+    index: DataFrame,
     queries: DataFrame,
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_bytes: int = 16 << 20,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The `k` best documents for each of the `queries` (`query_id`, `text`).
+    """The `k` best documents of a stored `index` for each of the `queries` (`query_id`, `text`).
 
     Returns `query_id`, `rank` (from 1), `doc_id` and `score`; equal scores go to the smaller id.
-    Terms are the runs of letters and digits, in lower case. Each distinct term of the query adds
-    idf * (k1 + 1) * f / (f + k1 * (1 - b + b * length / mean length)), where f is its count in the
-    document and idf = ln(1 + (N - n + 0.5) / (n + 0.5)) for n of N documents. Both factors are
-    held to 20 binary places. The sizes of shards and query blocks do not affect the result.
+    Each distinct term of the query adds idf * (k1 + 1) * f / (f + k1 * (1 - b + b * length / mean
+    length)), where f is its count in the document and idf = ln(1 + (N - n + 0.5) / (n + 0.5)) for n
+    of N documents. Both factors are held to 20 binary places. The sizes of shards and query blocks
+    do not affect the result.
 
     A document must share a term with the query, so null and empty texts find and match nothing,
-    though they count in N. Rows without an id take no part. Documents that share an id are ranked
-    separately, and queries that share one are a single query with all their terms.
+    though they count in N, and an empty table on either side gives no rows. Queries without an id
+    take no part, and those that share one are a single query with all their terms.
     """
-    texts = documents.select(doc_id(), whole_text()).where("doc_id IS NOT NULL")
-    asked = queries.select(F.expr("bigint(query_id) AS query_id"), whole_text()).dropna()
-    counts = map_batches(texts.select("text"), _count_terms, _TERM_COUNTS, shard_bytes=shard_bytes)
+    total, words = index.agg(F.sum("n_documents"), F.sum("n_words")).fillna(0).first()
+    scoring = {"mean_length": words / total if words else 1.0, "k1": k1, "b": b}
+    with scratch_tables(index.sparkSession) as save:
+        blocks = save(_query_blocks(save(_weighted_terms(index, queries, total)), k, block_bytes))
+        pairs = index.join(blocks.hint("shuffle_replicate_nl"))
+        hits = ranked_hits(map_batches(pairs, _search_pairs, HITS, k=k, **scoring), k)
+        score = (F.col("score") * (WEIGHT_UNIT * IMPACT_UNIT * (k1 + 1))).alias("score")
+        return save_pass(hits.select("query_id", "rank", F.col("id").alias("doc_id"), score))
+
+
+def bm25_search(
+    documents: DataFrame, queries: DataFrame, shard_bytes: int = SHARD_BYTES, **options: float
+) -> DataFrame:
+    """`index_documents` into a scratch table, then `search_index` with the given `options`."""
     with scratch_tables(documents.sparkSession) as save:
-        sums = F.sum("documents").alias("n"), F.sum("occurrences").alias("occurrences")
-        vocabulary = save(counts.groupBy("term").agg(*sums))
-        total, words = texts.count(), vocabulary.agg(F.sum("occurrences")).first()[0]
-
-        idf = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-        weighted = F.struct("term", F.ceil(idf / WEIGHT_UNIT).cast("double").alias("weight"))
-        wanted = map_batches(asked, _list_terms, "query_id bigint, term bigint")
-        known = lookup(wanted, vocabulary, ["term"], "inner")
-        hits = search_in_blocks(
-            known.groupBy("query_id").agg(F.sort_array(F.collect_set(weighted)).alias("terms")),
-            16 * (F.size("terms") + k),
-            texts,
-            _search_shards,
-            k,
-            block_bytes,
-            shard_bytes=shard_bytes,
-            mean_length=words / total if words else 1.0,
-            k1=k1,
-            b=b,
-        )
-    score = F.col("score") * (WEIGHT_UNIT * IMPACT_UNIT * (k1 + 1))
-    return hits.select("query_id", "rank", F.col("id").alias("doc_id"), score.alias("score"))
+        return search_index(save(index_documents(documents, shard_bytes)), queries, **options)

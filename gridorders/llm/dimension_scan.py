@@ -21,28 +21,34 @@ _KMEANS_PASSES = 12
 _ROWS_AT_ONCE = 2048
 
 
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector, even where its square would overflow."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 @dataclass(frozen=True)
 class Sphere:
-    """Maps vectors of length up to `radius`, and queries, to rotated points of the unit sphere."""
+    """Maps vectors and queries to rotated points of the unit sphere.
+
+    The inner product of two such points is that of the originals, divided by the query's norm and
+    by the radius under which the vector was mapped.
+    """
 
     rotation: np.ndarray
-    radius: float
 
     @classmethod
-    def random(cls, dimensions: int, radius: float, seed: int) -> Sphere:
+    def random(cls, dimensions: int, seed: int) -> Sphere:
         gaussian = np.random.default_rng(seed).standard_normal((dimensions + 1, dimensions + 1))
-        return cls(np.linalg.qr(gaussian)[0].astype(np.float32), radius)
+        return cls(np.linalg.qr(gaussian)[0].astype(np.float32))
 
-    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.radius
+    def of_vectors(self, vectors: np.ndarray, radius: float) -> np.ndarray:
+        """The points of vectors no longer than `radius`. Much shorter ones lose precision."""
+        scaled = vectors / radius
         slack = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         return np.column_stack([scaled, slack]).astype(np.float32) @ self.rotation
 
-    def of_queries(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The points, and for each the factor that turns its inner products back into scores."""
-        norms = np.hypot.reduce(queries, axis=1, initial=0)
-        points = (queries / norms[:, None]).astype(np.float32) @ self.rotation[:-1]
-        return points, norms * self.radius
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        return (queries / norms(queries)[:, None]).astype(np.float32) @ self.rotation[:-1]
 
 
 def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

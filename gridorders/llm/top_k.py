@@ -1,32 +1,28 @@
-"""Running a set of queries against every partition of a table, and merging their best hits."""
+"""Keeping the best hits of many queries in each task, and merging those of all tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridorders.llm.arrays import Batches, list_array, offsets_of
-from gridorders.llm.documents import map_batches
-from gridorders.operators.rows import stack
-from gridorders.storage import save_pass, scratch_tables
+from gridorders.llm.arrays import list_array, offsets_of
 
-BLOCK_BYTES = 32 << 20
+# The amount of queries that a task takes on at a time.
+BLOCK_BYTES = 16 << 20
+HITS = "query_id bigint, hits array<struct<loss: double, id: bigint>>"
 
-_HITS = "query_id bigint, hits array<struct<loss: double, id: bigint>>"
 _LISTS_PER_MERGE = 1024
 
 
 class BestHits:
     """The k best `scores` and their `ids` so far for each query of a block, best first."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.scores = np.full((queries, k), -np.inf)
-        self.ids = np.zeros((queries, k), np.int64)
+    def __init__(self, query_ids: np.ndarray, k: int) -> None:
+        self.query_ids = np.array(query_ids, np.int64)
+        self.scores = np.full((len(query_ids), k), -np.inf)
+        self.ids = np.zeros((len(query_ids), k), np.int64)
 
     def offer(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in candidates for one query. Equal scores go to the smaller id."""
@@ -34,50 +30,23 @@ class BestHits:
         best = np.lexsort((ids, -scores))[: self.ids.shape[1]]
         self.scores[query], self.ids[query] = scores[best], ids[best]
 
-    def as_batch(self, query_ids: np.ndarray) -> pa.RecordBatch:
-        """One row for each query, with its hits in a form whose ascending order is best first."""
+    def as_batch(self) -> pa.RecordBatch:
+        """Rows of `HITS`: each query's hits, in a form whose ascending order is best first."""
         found = self.scores > -np.inf
         hits = pa.StructArray.from_arrays([-self.scores[found], self.ids[found]], ["loss", "id"])
-        lists = list_array(hits, offsets_of(found.sum(axis=1)))
-        return pa.record_batch({"query_id": query_ids, "hits": lists}).filter(found.any(axis=1))
-
+        rows = {"query_id": self.query_ids, "hits": list_array(hits, offsets_of(found.sum(axis=1)))}
+        return pa.record_batch(rows).filter(found.any(axis=1))
 
-def _merge(found: DataFrame, k: int) -> DataFrame:
-    """Merge the tasks' lists in two levels, so that no group holds one from every task."""
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    laned = found.withColumn("lane", F.floor(F.spark_partition_id() / _LISTS_PER_MERGE))
-    return laned.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
 
+def ranked_hits(found: DataFrame, k: int) -> DataFrame:
+    """Each `query_id`'s best `k` of all its `HITS`, as `rank` (from 1), `id` and `score`.
 
-def search_in_blocks(
-    queries: DataFrame,
-    query_bytes: Column,
-    table: DataFrame,
-    scan: Callable[..., Batches],
-    k: int,
-    block_bytes: int,
-    **options: object,
-) -> DataFrame:
-    """Each `query_id`'s best `k` hits in `table`, as `rank` (from 1), `id` and `score`.
-
-    The queries are dealt into blocks of about `block_bytes`, by their measured `query_bytes`. One
-    block at a time is broadcast, and `scan(batches, queries, k, **options)` searches each partition
-    of `table` for it and yields `BestHits`. The table itself is never shuffled.
+    The lists are merged in two levels, so that no group holds one from every task.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark = queries.sparkSession
-    with scratch_tables(spark) as save:
-        queries = save(queries.withColumn("bytes", query_bytes))
-        blocks = max(1, ceil((queries.agg(F.sum("bytes")).first()[0] or 0) / block_bytes))
-        merged = []
-        for block in range(blocks):
-            own = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-            shared = spark.sparkContext.broadcast(own.toArrow().combine_chunks())
-            found = map_batches(table, scan, _HITS, queries=shared, k=k, **options)
-            merged.append(save(_merge(found, k)))
-            shared.destroy()
-        ranked = stack(merged).select("query_id", F.posexplode("hits").alias("place", "hit"))
-        return save_pass(
-            ranked.selectExpr("query_id", "place + 1 AS rank", "hit.id", "0 - hit.loss AS score")
-        )
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
+    laned = found.withColumn("lane", F.floor(F.spark_partition_id() / _LISTS_PER_MERGE))
+    merged = laned.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
+    ranked = merged.select("query_id", F.posexplode("hits").alias("place", "hit"))
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.id", "0 - hit.loss AS score")

@@ -1,36 +1,62 @@
-"""Approximate search for the largest inner products, by adaptive scans of inverted lists."""
+"""Approximate search for the largest inner products, by adaptive scans of inverted lists.
+
+The lists are stored in cells of bounded size: short lists share one, and a long list has many. A
+search sends each query to the cells of the lists that it probes, and meets their pages there. Each
+page holds vectors of similar length under a scale of its own, so outliers cost no precision.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridorders.llm.arrays import Batches, binary_array, flat_binary, flat_list, run_offsets
+from gridorders.functions.numbers import number_array
+from gridorders.llm.arrays import (
+    Batches,
+    binary_array,
+    flat_binary,
+    flat_list,
+    list_array,
+    offsets_of,
+    run_offsets,
+)
 from gridorders.llm.dimension_scan import (
     Sphere,
     fit_centroids,
     in_column_blocks,
     nearest_centroids,
+    norms,
     rows_ahead,
     scan,
 )
-from gridorders.llm.documents import map_batches
-from gridorders.llm.top_k import BLOCK_BYTES, BestHits, search_in_blocks
+from gridorders.llm.documents import map_batches, run_frugally
+from gridorders.llm.top_k import BLOCK_BYTES, HITS, BestHits, ranked_hits
+from gridorders.operators.joins import lookup
 from gridorders.storage import save_pass, scratch_tables
 
 _PAGE_VECTORS = 512
+_LEAST_CELL_VECTORS = 2048
 _NUMBERS_AT_ONCE = 1 << 21
 _TRIAL_QUERIES = 256
 _SAMPLE_PER_LIST = 32
-_PAGES = "list bigint, size bigint, ids binary, blocks binary, vectors binary"
+# All but this share of the vectors, the longest ones, form a list that every query probes.
+_CLUSTERED_SHARE = 0.99
+# The norms within a page differ by this factor at most.
+_BAND_RATIO = 4
+# No two points are nearly so far apart, so a greater squared radius would change no test.
+_FAR = 1e6
+_PAGES = (
+    "cell bigint, list bigint, size bigint, radius double, ids binary, blocks binary,"
+    " vectors binary"
+)
+_ROUTED = "query_id bigint, vector array<double>, probes binary, cells array<bigint>"
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -53,98 +79,143 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Lists:
-    """How vectors are divided into lists. Its size is bounded by that of the fitting sample."""
+    """How vectors are divided into lists. Its size is bounded by that of the fitting sample.
+
+    List 0 takes the vectors that are longer than `radius`, and each centroid has one more.
+    """
 
     sphere: Sphere
+    radius: float
     centroids: np.ndarray
 
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         return _matrix(vectors, len(self.sphere.rotation) - 1)
 
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        lists, clustered = np.zeros(len(vectors), np.int64), norms(vectors) <= self.radius
+        points = self.sphere.of_vectors(vectors[clustered], self.radius)
+        lists[clustered] = 1 + nearest_centroids(points, self.centroids)
+        return lists
+
+    def ahead(self, queries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each query and list, how many clustered vectors lie in the lists that it prefers."""
+        ahead = rows_ahead(self.sphere.of_queries(queries), self.centroids, sizes[1:])
+        return np.pad(ahead, ((0, 0), (1, 0)))
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """For each list its number of vectors, its first cell, and how many cells it has."""
+
+    sizes: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def plan(cls, sizes: np.ndarray, capacity: int) -> _Cells:
+        counts, firsts, used, room = np.maximum(1, -(-sizes // capacity)), [], 0, -1
+        for size, count in zip(sizes, counts):
+            if size > room:
+                used, room = used + count, capacity
+            firsts.append(used - count)
+            room -= size
+        return cls(sizes, np.array(firsts), counts)
+
+    def of_lists(self, probed: np.ndarray) -> np.ndarray:
+        """For each row of a mask over the lists, the mask over their cells."""
+        leaders = run_offsets(self.firsts)[:-1]
+        return np.logical_or.reduceat(probed, leaders, axis=1).repeat(self.counts[leaders], axis=1)
+
 
 def _fit_lists(
     sample: np.ndarray, sphere: Sphere, count: int, k: int, recall: float
 ) -> tuple[_Lists, float]:
     """Lists, and the share of all vectors that queries held out from them must probe."""
-    trials = min(_TRIAL_QUERIES, len(sample) // 5)
-    points = sphere.of_vectors(sample[trials:])
-    if not trials:
-        return _Lists(sphere, np.zeros((1, len(sphere.rotation)), np.float32)), 1.0
+    trials, fitted = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 5)])
+    if not len(trials):
+        return _Lists(sphere, 1.0, np.zeros((1, len(sphere.rotation)), np.float32)), 1.0
+    radius = np.quantile(norms(fitted), _CLUSTERED_SHARE, method="lower")
+    points = sphere.of_vectors(fitted[norms(fitted) <= radius], radius)
     centroids = fit_centroids(points, max(1, min(count, len(points) // _SAMPLE_PER_LIST)))
-    lists, queries = nearest_centroids(points, centroids), sphere.of_queries(sample[:trials])[0]
-    nearest = np.array([np.argsort(-(points @ query), kind="stable")[:k] for query in queries])
-    ahead = rows_ahead(queries, centroids, np.bincount(lists, minlength=len(centroids)))
-    needed = np.take_along_axis(ahead, lists[nearest], axis=1)
-    return _Lists(sphere, centroids), np.quantile(needed, recall, method="higher") / len(points)
+    lists = _Lists(sphere, radius, centroids)
+
+    own, directions = lists.assign(fitted), trials / norms(trials)[:, None]
+    nearest = np.array([np.argsort(-(fitted @ query), kind="stable")[:k] for query in directions])
+    ahead = lists.ahead(trials, np.bincount(own, minlength=len(centroids) + 1))
+    needed = np.take_along_axis(ahead, own[nearest], axis=1)
+    return lists, np.quantile(needed, recall, method="higher") / len(points)
 
 
 def _assign(batches: Batches, lists: _Lists) -> Batches:
     for batch in batches:
-        points = lists.sphere.of_vectors(lists.matrix(batch["vector"]))
-        yield batch.append_column("list", pa.array(nearest_centroids(points, lists.centroids)))
+        yield batch.append_column("list", pa.array(lists.assign(lists.matrix(batch["vector"]))))
+
+
+def _paginate(cell: pa.Table, lists: _Lists) -> pa.Table:
+    vectors, ids = lists.matrix(cell["vector"].combine_chunks()), cell["id"].to_numpy()
+    lengths, numbers = norms(vectors), cell["list"].to_numpy()
+    bands = np.floor((np.log(lists.radius) - np.log(lengths)) / np.log(_BAND_RATIO)).astype(int)
+    order, pages = np.lexsort((ids, bands, numbers)), []
+    for first, end in pairwise(run_offsets(((numbers << 32) + bands)[order])):
+        for own in np.array_split(order[first:end], ceil((end - first) / _PAGE_VECTORS)):
+            radius = lengths[own].max()
+            pages.append(
+                {
+                    "cell": cell["cell"][0].as_py(),
+                    "list": numbers[own[0]],
+                    "size": len(own),
+                    "radius": radius,
+                    "ids": ids[own].tobytes(),
+                    "blocks": in_column_blocks(lists.sphere.of_vectors(vectors[own], radius)),
+                    "vectors": vectors[own].tobytes(),
+                }
+            )
+    return pa.Table.from_pylist(pages)
 
 
-def _paginate(batches: Batches, lists: _Lists) -> Batches:
-    for batch in batches:
-        vectors, ids = lists.matrix(batch["vector"]), batch["id"].to_numpy()
-        points, pages = lists.sphere.of_vectors(vectors), []
-        for first, end in pairwise(run_offsets(batch["list"].to_numpy()).tolist()):
-            for start in range(first, end, _PAGE_VECTORS):
-                own = slice(start, min(start + _PAGE_VECTORS, end))
-                pages.append(
-                    {
-                        "list": batch["list"][start].as_py(),
-                        "size": own.stop - start,
-                        "ids": ids[own].tobytes(),
-                        "blocks": in_column_blocks(points[own]),
-                        "vectors": vectors[own].tobytes(),
-                    }
-                )
-        yield pa.RecordBatch.from_pylist(pages)
-
-
-def _choose_probes(batches: Batches, lists: _Lists, sizes: np.ndarray, reach: float) -> Batches:
-    """Give each query a bit mask of its best lists, which hold more than `reach` vectors."""
+def _route(batches: Batches, lists: _Lists, cells: _Cells, reach: float) -> Batches:
+    """Give each query a bit mask of its best lists, which hold over `reach` vectors, and cells."""
     for whole in batches:
-        for batch in pa.table(whole).to_batches(max(1, _NUMBERS_AT_ONCE // len(sizes))):
-            points = lists.sphere.of_queries(lists.matrix(batch["vector"]))[0]
-            masks = np.packbits(rows_ahead(points, lists.centroids, sizes) <= reach, axis=1)
-            offsets = np.arange(len(masks) + 1) * masks.shape[1]
-            yield batch.append_column("probes", binary_array(masks.ravel(), offsets))
-
-
-def _pages(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for number, size, ids, blocks, vectors in zip(*batch.columns):
-            yield (
-                number.as_py(),
-                np.frombuffer(ids.as_buffer(), np.int64),
-                np.frombuffer(blocks.as_buffer(), np.float32),
-                np.frombuffer(vectors.as_buffer()).reshape(size.as_py(), -1),
-            )
+        for batch in pa.table(whole).to_batches(max(1, _NUMBERS_AT_ONCE // cells.counts.sum())):
+            probed = lists.ahead(lists.matrix(batch["vector"]), cells.sizes) <= reach
+            masks, visited = np.packbits(probed, axis=1), cells.of_lists(probed)
+            probes = binary_array(masks.ravel(), np.arange(len(masks) + 1) * masks.shape[1])
+            route = list_array(visited.nonzero()[1], offsets_of(visited.sum(axis=1)))
+            yield batch.append_column("probes", probes).append_column("cells", route)
+
+
+def _pages(cell: pa.Table) -> Iterator[tuple[int, float, np.ndarray, np.ndarray, np.ndarray]]:
+    """The pages with the longest vectors come first, as they shrink the queries' radii most."""
+    ordered = cell.sort_by([("radius", "descending"), ("ids", "ascending")])
+    named = ordered.select(["list", "radius", "size", "ids", "blocks", "vectors"])
+    for number, radius, size, ids, blocks, vectors in zip(*named.columns):
+        yield (
+            number.as_py(),
+            radius.as_py(),
+            np.frombuffer(ids.as_buffer(), np.int64),
+            np.frombuffer(blocks.as_buffer(), np.float32),
+            np.frombuffer(vectors.as_buffer()).reshape(size.as_py(), -1),
+        )
 
 
-def _scan_pages(
-    batches: Batches, queries: Broadcast, k: int, lists: _Lists, caution: float, skip_own: bool
-) -> Batches:
-    block = queries.value
-    if not block.num_rows:
-        return
-    query_ids, originals = block["query_id"].to_numpy(), lists.matrix(block["vector"].chunk(0))
-    masks = flat_binary(block["probes"].chunk(0))[0].reshape(block.num_rows, -1)
-    points, scales = lists.sphere.of_queries(originals)
-    best = BestHits(block.num_rows, k)
-    for number, ids, blocks, vectors in _pages(batches):
+def _scan_cell(
+    cell: pa.Table, queries: pa.Table, k: int, lists: _Lists, caution: float, skip_own: bool
+) -> pa.Table:
+    best = BestHits(queries["query_id"].to_numpy(), k)
+    originals = lists.matrix(queries["vector"].combine_chunks())
+    masks = flat_binary(queries["probes"].combine_chunks())[0].reshape(queries.num_rows, -1)
+    points, scales = lists.sphere.of_queries(originals), norms(originals)
+    for number, radius, ids, blocks, vectors in _pages(cell):
         probing = np.flatnonzero(masks[:, number // 8] & (0x80 >> number % 8))
         for group in np.array_split(probing, 1 + len(probing) * vectors.size // _NUMBERS_AT_ONCE):
-            squared_radii = 2 - 2 * best.scores[group, -1] / scales[group]
-            query, found = scan(points[group], squared_radii, blocks, caution)
+            cosines = best.scores[group, -1] / scales[group] / radius
+            query, found = scan(points[group], np.clip(2 - 2 * cosines, -1, _FAR), blocks, caution)
             for start, stop in pairwise(run_offsets(query).tolist()):
                 asker, own = group[query[start]], found[start:stop]
                 if skip_own:
-                    own = own[ids[own] != query_ids[asker]]
+                    own = own[ids[own] != best.query_ids[asker]]
                 best.offer(asker, (vectors[own] * originals[asker]).sum(axis=1), ids[own])
-    yield best.as_batch(query_ids)
+    return pa.table(best.as_batch())
 
 
 @dataclass(frozen=True)
@@ -153,10 +224,23 @@ class VectorIndex:
 
     pages: DataFrame
     lists: _Lists
-    list_sizes: np.ndarray
+    cells: _Cells
     probed_share: float
     caution: float = 2.1
 
+    def route(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each usable query's `vector`, a mask of the lists that it `probes`, and their `cells`."""
+        dimensions = len(self.lists.sphere.rotation) - 1
+        asked = _usable(queries, "query_id").withColumnRenamed("id", "query_id")
+        return map_batches(
+            asked.where(f"exists(slice(vector, 1, {dimensions}), x -> x != 0)"),
+            _route,
+            _ROUTED,
+            lists=self.lists,
+            cells=self.cells,
+            reach=max(k, self.probed_share * self.cells.sizes.sum()),
+        )
+
     def search(
         self, queries: DataFrame, k: int = 20, skip_own: bool = True, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
@@ -166,30 +250,39 @@ class VectorIndex:
         original vectors in double precision. Ties go to the smaller id. With `skip_own` a query
         never finds the vector that has its id. There are fewer than `k` rows only if the index
         has no more. Queries take part under the same rules as the vectors of `build_index`.
+
+        The pages are read once. A cell that more than `block_bytes` of queries ask for is copied,
+        and they are shared out among the copies.
         """
-        dimensions = len(self.lists.sphere.rotation) - 1
-        reach = max(k, self.probed_share * self.list_sizes.sum())
-        asked = _usable(queries, "query_id").withColumnRenamed("id", "query_id")
-        planned = map_batches(
-            asked.where(f"exists(slice(vector, 1, {dimensions}), x -> x != 0)"),
-            _choose_probes,
-            "query_id bigint, vector array<double>, probes binary",
-            lists=self.lists,
-            sizes=self.list_sizes,
-            reach=reach,
-        )
-        query_bytes = 8 * F.size("vector") + F.length("probes") + 12 * dimensions + 16 * k
-        options = {"lists": self.lists, "caution": self.caution, "skip_own": skip_own}
-        hits = search_in_blocks(
-            planned, query_bytes, self.pages, _scan_pages, k, block_bytes, **options
+        visits = save_pass(self.route(queries, k)).withColumn("cell", F.explode("cells"))
+        query_bytes = F.sum(20 * F.size("vector") + F.length("probes") + 16 * k)
+        copies = visits.groupBy("cell").agg(F.ceil(query_bytes / block_bytes).alias("copies"))
+        hosts = lookup(self.pages, copies, ["cell"], "inner")
+        guests = lookup(visits.drop("cells"), copies, ["cell"], "inner")
+        hosts = hosts.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).drop("copies")
+        guests = guests.withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies")).drop("copies")
+
+        options = {"k": k, "lists": self.lists, "caution": self.caution, "skip_own": skip_own}
+        together = hosts.groupBy("cell", "copy").cogroup(guests.groupBy("cell", "copy"))
+        found = together.applyInArrow(
+            lambda cell, asked: run_frugally(_scan_cell, cell, asked, **options), HITS
         )
-        return hits.withColumnRenamed("id", "vec_id")
+        return ranked_hits(found, k).withColumnRenamed("id", "vec_id")
 
     def recall(self, queries: DataFrame, k: int = 20) -> float:
         """The share of the true neighbours, by a scan of all lists in full, that `search` finds."""
-        exhaustive = replace(self, probed_share=1.0, caution=np.inf).search(queries, k)
-        found = exhaustive.join(self.search(queries, k), ["query_id", "vec_id"], "left_semi")
-        return found.count() / total if (total := exhaustive.count()) else 1.0
+        true = replace(self, probed_share=1.0, caution=np.inf).search(queries, k)
+        found = self.search(queries, k).selectExpr("query_id", "vec_id", "true AS found")
+        both = true.join(found, ["query_id", "vec_id"], "left")
+        total, recalled = both.agg(F.count("*"), F.count("found")).first()
+        return recalled / total if total else 1.0
+
+
+def _paginated(assigned: DataFrame, lists: _Lists, cells: _Cells) -> DataFrame:
+    first, count = (number_array(each.tolist(), "bigint") for each in (cells.firsts, cells.counts))
+    cell = first[F.col("list")] + F.pmod(F.xxhash64("id", "list"), count[F.col("list")])
+    grouped = assigned.withColumn("cell", cell).groupBy("cell")
+    return grouped.applyInArrow(lambda own: run_frugally(_paginate, own, lists), _PAGES)
 
 
 def build_index(
@@ -197,36 +290,33 @@ def build_index(
     k: int = 20,
     recall: float = 0.97,
     sample_size: int = 30_000,
+    cell_bytes: int = 32 << 20,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every row of `embeddings` (`vec_id`, `embedding`).
+    """Index every row of `embeddings` (`vec_id`, `embedding`); other columns are ignored.
 
     The lists are fitted on at most `sample_size` vectors. Some of these are held out as trial
-    queries, to find how much of the index must be probed for the share `recall` of the nearest `k`.
-    A list is stored in pages, so that even a mass of equal vectors spreads over many tasks.
+    queries, to find how much of the index must be probed for the share `recall` of their true
+    nearest `k`. A cell holds `cell_bytes` at most, so even a mass of equal vectors is spread out.
 
     Rows without an id take no part, nor do vectors that are null or zero, or hold a null or
     non-finite component. Of several rows with one id the greatest vector counts. Vectors that are
-    shorter than others are filled up with zeros.
+    shorter than others are filled up with zeros. The index of an empty table finds nothing.
     """
-    with scratch_tables(embeddings.sparkSession) as save:
+    spark = embeddings.sparkSession
+    with scratch_tables(spark) as save:
         vectors = save(_usable(embeddings, "vec_id"))
-        total, dimensions, radius = vectors.selectExpr(
-            "count(*)",
-            "coalesce(max(size(vector)), 1)",
-            "coalesce(max(aggregate(vector, 0d, (norm, x) -> hypot(norm, x))), 1d)",
-        ).first()
+        total, dimensions = vectors.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
         draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
         drawn = vectors.where(draw * total <= 1.1 * sample_size).orderBy(draw).limit(sample_size)
         sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), dimensions)
-        sphere = Sphere.random(dimensions, radius, seed)
-        lists, probed_share = _fit_lists(sample, sphere, isqrt(total), k, recall)
+        lists, share = _fit_lists(sample, Sphere.random(dimensions, seed), isqrt(total), k, recall)
 
         schema = "id bigint, vector array<double>, list bigint"
         assigned = save(map_batches(vectors, _assign, schema, lists=lists))
-        in_order = assigned.orderBy("list", "id")
-        pages = save_pass(map_batches(in_order, _paginate, _PAGES, lists=lists))
-    sizes = np.zeros(len(lists.centroids), np.int64)
-    for number, size in pages.groupBy("list").sum("size").collect():
-        sizes[number] = size
-    return VectorIndex(pages, lists, sizes, probed_share)
+        sizes = np.zeros(len(lists.centroids) + 1, np.int64)
+        for number, size in assigned.groupBy("list").count().collect():
+            sizes[number] = size
+        per_core = max(_LEAST_CELL_VECTORS, total // spark.sparkContext.defaultParallelism)
+        cells = _Cells.plan(sizes, min(per_core, ceil(cell_bytes / (12 * dimensions))))
+        return VectorIndex(save_pass(_paginated(assigned, lists, cells)), lists, cells, share)

@@ -1,8 +1,14 @@
 """One shard's inverted index, searched for BM25 by block-max WAND.
 
-After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (SIGIR 2011), with
-blocks aligned on document numbers as in Dimopoulos, Nepomnyachiy and Suel (WSDM 2013). To suit
-NumPy, the cursors advance over a window of blocks at a time instead of over one document.
+After Broder, Carmel, Herscovici, Soffer and Zien (CIKM 2003) and Ding and Suel, "Faster top-k
+document retrieval using block-max indexes" (SIGIR 2011), with blocks aligned on document numbers as
+in Dimopoulos, Nepomnyachiy and Suel (WSDM 2013).
+
+Cursors whose ceilings together stay below the threshold cannot make a hit, so they lag behind. The
+others lead. A pivot is a document at which the leading cursors, with the ceilings of those behind
+them, reach the threshold. The lagging lists' block maxima there are checked next, and only if these
+suffice too do their cursors skip to the pivot. What lies between is never read. To suit NumPy, all
+pivots of a window of documents are taken at once, and the threshold rises from window to window.
 
 Scores are sums of products of two fixed-point numbers, a term's weight and a posting's impact.
 Up to 8,192 they are exact in any order of addition, so neither pruning nor sharding disturbs a tie.
@@ -10,130 +16,142 @@ Up to 8,192 they are exact in any order of addition, so neither pruning nor shar
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from gridorders.llm.arrays import find, ranges, run_offsets
+from gridorders.llm.arrays import find, offsets_of, run_offsets
 from gridorders.llm.top_k import BestHits
 
 WEIGHT_UNIT = 2.0**-20
 IMPACT_UNIT = 2.0**-20
 
 _BLOCK = 8
-_WINDOW = 16384
-_FIRST_BATCH = 64
-_DOCUMENT_BITS = 32
+# A list has skip entries if it has a posting for every so many documents.
+_SKIP_SPACING = 32
+# Lagging cursors take up this share of the threshold at most, or most documents would be pivots.
+_LAG_SHARE = 0.6
+_FIRST_WINDOW, _WINDOW_GROWTH = 512, 16
 
 
-class Postings(NamedTuple):
-    """That `terms[i]` occurs `counts[i]` times in `documents[i]`, sorted by term and document."""
+class PostingLists(NamedTuple):
+    """For each of the ascending `terms`, its next `holders` entries of `documents` and `counts`."""
 
     terms: np.ndarray
+    holders: np.ndarray
     documents: np.ndarray
     counts: np.ndarray
 
 
+@dataclass
+class Effort:
+    """What the searches of an index have cost."""
+
+    postings_read: int = 0
+    pivots: int = 0
+    fully_scored: int = 0
+
+
+class _SkipTable:
+    """For each long list and block: its greatest impact, its first posting and its documents."""
+
+    def __init__(self, lists: PostingLists, impacts: np.ndarray, size: int) -> None:
+        is_long = lists.holders >= size / _SKIP_SPACING
+        self.blocks = -(-size // _BLOCK)
+        self.rows = np.where(is_long, (np.cumsum(is_long) - 1) * self.blocks, -1)
+        own = np.flatnonzero(is_long.repeat(lists.holders))
+        blocks, places = np.divmod(lists.documents.take(own), _BLOCK)
+        cells = self.rows[is_long].repeat(lists.holders[is_long]) + blocks
+        firsts = run_offsets(cells)[:-1]
+
+        def by_cell(values: np.ndarray, dtype: type) -> np.ndarray:
+            table = np.zeros(is_long.sum() * self.blocks, dtype)
+            table[cells[firsts]] = values
+            return table
+
+        self.maxima = by_cell(np.maximum.reduceat(impacts.take(own), firsts), np.int32)
+        self._firsts = by_cell(own[firsts], np.int32)
+        self._masks = by_cell(np.bitwise_or.reduceat(1 << places, firsts), np.uint8)
+
+    def seek(self, rows: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each list and document: whether the list has it, and if so the cursor on it."""
+        cells, bits = rows[:, None] + documents // _BLOCK, (1 << documents % _BLOCK).astype("u1")
+        masks = self._masks.take(cells)
+        return masks & bits != 0, self._firsts.take(cells) + np.bitwise_count(masks & bits - 1)
+
+
 class ShardIndex:
     """Posting lists with their impacts, which are their saturated term frequencies.
 
-    A long list, one with a posting per block on average, is also addressable by document and has
-    a maximum for each block. In a short list each posting is its own block.
+    `searched_before` documents have already raised the thresholds of the queries. The more they
+    are, the more slowly these rise from now on, and the longer the windows can be.
     """
 
-    def __init__(self, doc_ids: np.ndarray, postings: Postings, dampings: np.ndarray) -> None:
-        self._doc_ids = doc_ids
-        self._size = -(-len(doc_ids) // _BLOCK) * _BLOCK
-        self._documents = postings.documents
-        saturation = postings.counts / (postings.counts + dampings[postings.documents])
-        impacts = np.ceil(saturation / IMPACT_UNIT).astype(np.int32)
-        self._postings = memoryview(np.column_stack([self._documents, impacts]).view("i8").ravel())
-        self._offsets = run_offsets(postings.terms)
-        self._terms, lengths = postings.terms[self._offsets[:-1]], np.diff(self._offsets)
-        self._keys = (np.arange(len(lengths)) << _DOCUMENT_BITS).repeat(lengths) | self._documents
-        self._list_maxima = np.maximum.reduceat(impacts, self._offsets[:-1])
-
-        long = np.flatnonzero(lengths * _BLOCK >= self._size)
-        self._long_row = np.full(len(lengths), -1)
-        self._long_row[long] = np.arange(len(long))
-        own = ranges(self._offsets[long], lengths[long])
-        self._long_impacts = np.zeros((self._size, len(long)), np.int32)
-        columns = np.arange(len(long)).repeat(lengths[long])
-        self._long_impacts[self._documents[own], columns] = impacts[own]
-        in_blocks = self._long_impacts.reshape(self._size // _BLOCK, _BLOCK, len(long))
-        self._block_maxima = np.ascontiguousarray(in_blocks.max(axis=1).T, np.float64)
-        self.fully_scored = 0
-
-    def _seek(self, lists: np.ndarray, document: int) -> np.ndarray:
-        """Each list's cursor at its first posting from `document` on."""
-        if document >= self._size:
-            return self._offsets[lists + 1]
-        return np.searchsorted(self._keys, lists << _DOCUMENT_BITS | document)
-
-    def _pivot(self, cursors: np.ndarray, ceilings: np.ndarray, threshold: float) -> int | None:
-        """The first document at which the lists that have got there could reach `threshold`."""
-        current = self._documents[cursors]
-        order = np.argsort(current)
-        place = np.searchsorted(np.cumsum(ceilings[order]), threshold)
-        return int(current[order[place]]) if place < len(order) else None
+    def __init__(
+        self, doc_ids: np.ndarray, lists: PostingLists, dampings: np.ndarray, searched_before: int
+    ) -> None:
+        self._doc_ids, self._terms, self._holders = doc_ids, lists.terms, lists.holders
+        saturation = lists.counts / (lists.counts + dampings.take(lists.documents))
+        self._impacts = np.ceil(saturation / IMPACT_UNIT).astype(np.int32)
+        pairs = np.column_stack([lists.documents.astype(np.int32), self._impacts])
+        self._postings = memoryview(pairs.view("i8").ravel())
+        offsets = offsets_of(lists.holders)
+        self._list_maxima = np.maximum.reduceat(self._impacts, offsets[:-1])
+        self._skips = _SkipTable(lists, self._impacts, len(doc_ids))
+
+        # Where each list's cursor stands at the edges of the windows.
+        self._edges = [offsets[:-1]]
+        stop = max(_FIRST_WINDOW, _WINDOW_GROWTH * searched_before)
+        while stop < len(doc_ids):
+            self._edges.append(offsets[:-1] + np.add.reduceat(lists.documents < stop, offsets[:-1]))
+            stop *= _WINDOW_GROWTH
+        self._edges.append(offsets[1:])
+        self.effort = Effort()
 
     def search(self, terms: np.ndarray, weights: np.ndarray, best: BestHits, query: int) -> None:
         """Offer to `best` every document that could be among the top ones of this `query`."""
         known, lists = find(self._terms, terms)
-        weights, cursors, start = weights[known], self._offsets[lists], 0
-        while (unfinished := cursors < self._offsets[lists + 1]).any():
-            lists, weights, cursors = lists[unfinished], weights[unfinished], cursors[unfinished]
-            ceilings = weights * self._list_maxima[lists]
-            pivot = self._pivot(cursors, ceilings, best.scores[query, -1])
-            if pivot is None:
-                return
-            if pivot >= start + _BLOCK:
-                start = pivot - pivot % _BLOCK
-                cursors = self._seek(lists, start)
-            stop = min(start + _WINDOW, self._size)
-            ends = self._seek(lists, stop)
-            rows = self._long_row[lists]
-            long, short = rows >= 0, rows < 0
-            partial = self._add_up(cursors[short], ends[short], weights[short], start, stop)
-            self._score_window(start, partial, rows[long], weights[long], best, query)
-            cursors, start = ends, stop
-
-    def _add_up(
-        self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray, start: int, stop: int
-    ) -> np.ndarray:
-        """The scores that the postings from `cursors` to `ends` give the window's documents."""
+        weights, rows = weights[known].astype(float), self._skips.rows.take(lists)
+        # Those lag first that skip the most postings for their ceiling.
+        ceilings = np.where(rows >= 0, weights * self._list_maxima.take(lists), np.inf)
+        order = np.argsort(ceilings / self._holders.take(lists))
+        lists, weights, rows = lists.take(order), weights.take(order), rows.take(order)
+        ceilings = np.cumsum(ceilings.take(order))
+
+        for cursors, ends in pairwise(edge.take(lists) for edge in self._edges):
+            threshold = max(best.scores[query, -1], 1)
+            lag = ceilings.searchsorted(_LAG_SHARE * threshold)
+            scores = self._advance(cursors[lag:], ends[lag:], weights[lag:])
+            pivots = np.flatnonzero(scores >= threshold - (ceilings[lag - 1] if lag else 0))
+            self.effort.pivots += len(pivots)
+            pivots, scores = self._catch_up(rows[:lag], weights[:lag], pivots, scores, threshold)
+            if (hits := scores >= threshold).any():
+                best.offer(query, scores[hits], self._doc_ids[pivots[hits]])
+
+    def _advance(self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """By document, what the leading cursors add to its score on their way to `ends`."""
         passed = b"".join([self._postings[a:b] for a, b in zip(cursors.tolist(), ends.tolist())])
         documents, impacts = np.frombuffer(passed, np.int32).reshape(-1, 2).T
+        self.effort.postings_read += len(documents)
         gains = weights.repeat(ends - cursors)
         gains *= impacts
-        return np.bincount(documents, gains, stop)[start:]
+        return np.bincount(documents, gains)
 
-    def _score_window(
+    def _catch_up(
         self,
-        start: int,
-        partial: np.ndarray,
         rows: np.ndarray,
         weights: np.ndarray,
-        best: BestHits,
-        query: int,
-    ) -> None:
-        """Read the long lists only where their block maxima lift a `partial` score far enough.
-
-        The most promising documents go first, so that the threshold rises early.
-        """
-        blocks = slice(start // _BLOCK, (start + len(partial)) // _BLOCK)
-        bounds = partial + (weights @ self._block_maxima[rows, blocks]).repeat(_BLOCK)
-        hopeful = np.flatnonzero(bounds >= max(best.scores[query, -1], 1))
-        count = _FIRST_BATCH
-        while len(hopeful):
-            if len(hopeful) > count:
-                hopeful = hopeful.take(np.argpartition(bounds.take(hopeful), -count))
-            hopeful, chosen = hopeful[:-count], hopeful[-count:]
-            impacts = self._long_impacts.take(start + chosen, axis=0).take(rows, axis=1)
-            scores = partial[chosen] + impacts @ weights
-            self.fully_scored += len(chosen)
-            good = np.flatnonzero(scores >= max(best.scores[query, -1], 1))
-            if len(good):
-                best.offer(query, scores[good], self._doc_ids[start + chosen[good]])
-                hopeful = hopeful[bounds.take(hopeful) >= best.scores[query, -1]]
-            count *= 8
+        pivots: np.ndarray,
+        scores: np.ndarray,
+        threshold: float,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pivots that the lagging lists' block maxima let pass, with their full scores."""
+        at_most = weights @ self._skips.maxima.take(rows[:, None] + pivots // _BLOCK)
+        pivots = pivots[scores.take(pivots) + at_most >= threshold]
+        holds, cursors = self._skips.seek(rows, pivots)
+        self.effort.fully_scored += len(pivots)
+        self.effort.postings_read += cursors.size
+        impacts = self._impacts.take(cursors, mode="clip") * holds
+        return pivots, scores.take(pivots) + weights @ impacts

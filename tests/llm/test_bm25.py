@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from gridorders.llm import wand
-from gridorders.llm.bm25 import bm25_search, index_shard, invert
+from gridorders.llm.bm25 import bm25_search, index_documents, invert, search_index
 from gridorders.llm.top_k import BestHits
+from gridorders.llm.wand import IMPACT_UNIT, ShardIndex
 from tests.llm.corpora import awkward_rows, documents, prose, tuples
 
 
@@ -48,24 +49,50 @@ def test_results_are_exact_under_any_sharding(spark, chance):
     assert whole == search(spark, rows, queries, k=7, shard_bytes=20_000, block_bytes=40_000)
 
 
-@pytest.mark.parametrize("words", [2, 60])
-def test_pruning_skips_most_documents_and_changes_nothing(chance, monkeypatch, words):
-    monkeypatch.setattr(wand, "_WINDOW", 64)
-    texts = [prose(chance, chance.randint(0, 80)) for _ in range(3001)]
-    shard = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    index, postings = index_shard(shard, 40, 1.2, 0.75), invert(shard)
-    holders, scored = Counter(postings.terms.tolist()), Counter()
+def test_the_corpus_is_read_once_however_many_blocks_the_queries_fill(spark, chance):
+    rows, reads = [(i, prose(chance, 40)) for i in range(200)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    table = documents(spark, rows).select("doc_id", "text")
+    queries = table.withColumnRenamed("doc_id", "query_id")
+    found = bm25_search(table.mapInArrow(counted, table.schema), queries, block_bytes=5000)
+    assert found.count() == 2000 and reads.value == 200
+
+
+def test_a_stored_index_serves_after_more_documents_were_appended(spark, chance, tmp_path):
+    rows = [(i, prose(chance, 30)) for i in range(120)]
+    for delivery in rows[:70], rows[70:]:
+        index_documents(documents(spark, delivery)).write.parquet(str(tmp_path), mode="append")
+    queries = documents(spark, rows[::9]).withColumn("query_id", F.col("doc_id"))
+    found = search_index(spark.read.parquet(str(tmp_path)), queries, k=4, k1=2.0, b=0.3)
+    assert sorted(tuples(found)) == list(brute_force(rows, rows[::9], 4, k1=2.0, b=0.3))
+
+
+@pytest.mark.parametrize("words", [4, 150])
+def test_lagging_cursors_skip_most_postings_and_change_nothing(words):
+    draw, size, listed = np.random.default_rng(1), 6000, 0
+
+    def texts(count, length):
+        ranks = (draw.zipf(1.2, length) % 5000 for _ in range(count))
+        return pa.record_batch({"text": [" ".join(map(str, own)) for own in ranks]})
+
+    lists = invert(texts(size, 120))
+    index = ShardIndex(np.arange(size), lists, np.full(size, 1.2), searched_before=0)
+    impacts = np.ceil(lists.counts / (lists.counts + 1.2) / IMPACT_UNIT)
+    weights = np.ceil(1000 * np.log1p((size - lists.holders + 0.5) / (lists.holders + 0.5)))
     for _ in range(20):
-        asked = invert(pa.record_batch({"text": [prose(chance, words)]})).terms
-        weights = np.ceil([1000 * log(4000 / (1 + holders[term])) for term in asked.tolist()])
-        pruned, everything = BestHits(1, 3), BestHits(1, len(texts))
-        for name, best in [("pruned", pruned), ("everything", everything)]:
-            index.fully_scored = 0
-            index.search(asked, weights, best, 0)
-            scored[name] += index.fully_scored
-        assert np.array_equal(pruned.ids, everything.ids[:, :3])
-        assert np.array_equal(pruned.scores, everything.scores[:, :3])
-    assert scored["pruned"] < scored["everything"] / 2
+        asked, best = np.isin(lists.terms, invert(texts(1, words)).terms), BestHits([0], 10)
+        index.search(lists.terms[asked], weights[asked], best, 0)
+        scores = np.bincount(lists.documents, (weights * asked).repeat(lists.holders) * impacts)
+        assert best.ids[0].tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
+        assert best.scores[0].tolist() == scores[best.ids[0]].tolist()
+        listed += lists.holders[asked].sum()
+    assert index.effort.postings_read < listed / 2
+    assert index.effort.fully_scored < 0.9 * index.effort.pivots < 20 * size / 3
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ... ")]])

@@ -1,6 +1,8 @@
 """Approximate neighbours against the full matrix of inner products."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from gridorders.llm.dimension_scan import Sphere, in_column_blocks, scan
 from gridorders.llm.vector_search import build_index
@@ -20,9 +22,9 @@ def test_recall_is_high_and_scores_are_exact(spark, many_slices):
     vectors = vectors.astype(np.float32).astype(float)
     embeddings = table(spark, list(enumerate(vectors.tolist())))
     index, queries = build_index(embeddings, sample_size=2000), embeddings.where("vec_id % 20 = 0")
-    assert index.list_sizes.sum() == 3000 and index.probed_share < 0.9
+    assert index.cells.sizes.sum() == 3000 and index.probed_share < 0.9
 
-    found, recalled = index.search(queries, block_bytes=150_000).orderBy("rank").collect(), 0
+    found, recalled = index.search(queries, block_bytes=100_000).orderBy("rank").collect(), 0
     for query in range(0, 3000, 20):
         scores = (vectors * vectors[query]).sum(axis=1)
         scores[query] = -np.inf
@@ -36,10 +38,37 @@ def test_recall_is_high_and_scores_are_exact(spark, many_slices):
     assert index.recall(queries) == recalled / len(found) >= 0.93
 
 
+@pytest.mark.parametrize(("factor", "count"), [(1e7, 1), (2e7, 1), (5e7, 1), (2e7, 200)])
+def test_huge_vectors_do_not_cost_the_others_their_recall(spark, factor, count):
+    vectors = np.random.default_rng(4).standard_normal((6000, 32)).astype(np.float32)
+    vectors[1 : 1 + count] = vectors[1] * factor
+    embeddings = table(spark, list(enumerate(vectors.tolist())))
+    found = build_index(embeddings).search(embeddings.where("vec_id % 20 = 0"))
+    scores = vectors[::20].astype(float) @ vectors.T
+    scores[range(300), range(0, 6000, 20)] = -np.inf
+    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert np.mean([row.vec_id in nearest[row.query_id // 20] for row in found.collect()]) > 0.93
+
+
+def test_queries_visit_only_their_cells_and_the_pages_are_read_once(spark):
+    draw = np.random.default_rng(6)
+    vectors = 4 * draw.standard_normal((40, 32))[draw.integers(0, 40, 4000)]
+    vectors += draw.standard_normal((4000, 32))
+    vectors[3000:] = vectors[0]
+    embeddings = table(spark, list(enumerate(vectors.tolist())))
+    index = build_index(embeddings, cell_bytes=100 * 12 * 32)
+    sizes = [size for _, size in tuples(index.pages.groupBy("cell").sum("size"))]
+    assert sum(sizes) == 4000 and max(sizes) < 150
+
+    queries = embeddings.where("vec_id % 20 = 0 AND vec_id < 3000")
+    assert index.route(queries, 20).agg(F.avg(F.size("cells"))).first()[0] < len(sizes) / 5
+    plan = index.search(queries, block_bytes=2000)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "blocks" in line for line in plan.splitlines()) == 1
+
+
 def test_the_tests_abandon_early_what_is_far_and_keep_what_is_near():
     vectors = np.random.default_rng(5).standard_normal((2000, 191))
-    sphere = Sphere.random(191, np.linalg.norm(vectors, axis=1).max(), seed=0)
-    points = sphere.of_vectors(vectors)
+    points = Sphere.random(191, seed=0).of_vectors(vectors, np.linalg.norm(vectors, axis=1).max())
     blocks = np.frombuffer(in_column_blocks(points), np.float32).copy()
     # Made up for the test: every later block agrees with the query, so only the first can reject.
     for start in range(24, 192, 24):
