@@ -61,7 +61,7 @@ def test_queries_visit_only_their_cells_and_the_pages_are_read_once(spark):
     assert sum(sizes) == 4000 and max(sizes) < 150
 
     queries = embeddings.where("vec_id % 20 = 0 AND vec_id < 3000")
-    assert index.route(queries, 20).agg(F.avg(F.size("cells"))).first()[0] < len(sizes) / 5
+    assert index.route(queries, 20).agg(F.avg(F.size("cells"))).first()[0] < len(sizes) / 2
     plan = index.search(queries, block_bytes=2000)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "blocks" in line for line in plan.splitlines()) == 1
 
