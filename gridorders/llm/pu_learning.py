@@ -65,6 +65,18 @@ def estimate_prior(scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
     return float(of_unlabelled[best] / of_positive[best]) if bounds[best] < np.inf else 0.0
 
 
+def risk_slopes(
+    margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+) -> np.ndarray:
+    """By each margin, the derivative of the risk, or of its negatives' shortfall below zero."""
+    as_positive, as_unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
+    chances = sigmoid(margins)
+    of_negatives = (as_unlabelled - as_positive) * chances
+    if negative_risk(margins, positive, unlabelled, prior) < 0:
+        return -of_negatives
+    return of_negatives - as_positive * (1 - chances)
+
+
 def fit_non_negative_pu(
     features: SparseRows, width: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
@@ -72,19 +84,16 @@ def fit_non_negative_pu(
 
     The masks say which rows are known positives and which belong to the unlabelled sample; a row
     may be both. A slight weight decay fades as the number of positives grows.
+
+    The fit meets an overstated prior by raising the bias, which lifts all rows alike. But features
+    only add to a chance, so a row without any cannot be above the prior. The excess is cut off.
     """
-    as_positive, as_unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
-    model = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    prior_margin = np.log(prior / (1 - prior))
+    model = np.append(np.zeros(width), prior_margin)
     decay = _WEIGHT_DECAY * prior / positive.sum()
     momentum, scale = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, _STEPS + 1):
-        margins = features.times(model[:-1]) + model[-1]
-        chances = sigmoid(margins)
-        slopes = (as_unlabelled - as_positive) * chances
-        if negative_risk(margins, positive, unlabelled, prior) >= 0:
-            slopes = slopes - as_positive * (1 - chances)
-        else:
-            slopes = -slopes
+        slopes = risk_slopes(features.times(model[:-1]) + model[-1], positive, unlabelled, prior)
         by_weight = features.transposed_times(slopes, width) + decay * model[:-1]
         gradient = np.append(by_weight, slopes.sum())
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
@@ -92,4 +101,4 @@ def fit_non_negative_pu(
         direction = momentum / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9)
         model -= _STEP_SIZE * (1 - step / _STEPS) * direction
         model[:-1] = np.maximum(model[:-1], 0)
-    return model[:-1], float(model[-1])
+    return model[:-1], float(min(model[-1], prior_margin))

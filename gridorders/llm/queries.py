@@ -51,13 +51,12 @@ def held_out() -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the documents that are not held out, some of which `labels` confirm as `toxic`.
 
-    The labels that say "not toxic" serve only to estimate the share of toxic documents. If there
-    are none, that share is estimated from the texts.
+    The share of toxic documents is estimated from the texts. Labels that say "not toxic" only test
+    the model, so it is the same however many of them there are.
     """
-    known = labels.where(~held_out()).select(doc_id(), (F.col("toxic") == 1).alias("toxic"))
-    share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    prior = share if share < 1 else None
-    return toxicity.train_toxicity(documents.where(~held_out()), known.where("toxic"), prior)
+    known = labels.where(~held_out())
+    confirmed, cleared = (known.where(F.col("toxic") == label) for label in (1, 0))
+    return toxicity.train_toxicity(documents.where(~held_out()), confirmed, cleared=cleared)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from gridorders.llm.arrays import Batches, counted, numbers, offsets_of, owners,
 from gridorders.llm.documents import doc_id, map_batches, map_columns, whole_text
 from gridorders.llm.pu_learning import SparseRows, estimate_prior, fit_non_negative_pu, sigmoid
 from gridorders.llm.words import alphanumeric_words
+from gridorders.operators.rows import stack
 from gridorders.storage import scratch_tables
 
 _STEM_LENGTHS = range(3, 9)
@@ -26,8 +27,8 @@ _BATCH_BYTES = 1 << 20
 # A feature begins to saturate at one use in 50 words. Texts count as 60 words longer than they are.
 _WORDS_PER_USE, _PADDING = 50, 60
 _MIN_ENRICHMENT = 0.7
-# The prior of the model that only has to rank texts, so that the true prior can be estimated.
-_FIRST_PRIOR = 0.3
+# So many clean labels may simply be mistaken, even if they are all that there are.
+_MISTAKEN_LABELS = 3
 _DENSITY_SUMS = (
     "feature string, in_toxic double, in_unlabelled double, toxic_texts double, squares double"
 )
@@ -97,17 +98,23 @@ def _drawn(key: Column, wanted: int, total: int) -> Column:
     return (key / 2.0**64 + 0.5) * total <= wanted
 
 
+def _drawn_ids(labelled: DataFrame, most: int, flag: str) -> DataFrame:
+    """At most `most` of the `doc_id`s, with true in the column `flag`, ready to be broadcast."""
+    ids, draw = labelled.select(doc_id()).dropna().distinct(), F.xxhash64("doc_id")
+    chosen = ids.where(_drawn(draw, 2 * most, ids.count())).orderBy(draw).limit(most)
+    return F.broadcast(chosen.withColumn(flag, F.lit(True)))
+
+
 def _training_sample(
-    documents: DataFrame, confirmed: DataFrame, max_toxic: int, max_unlabelled: int
+    documents: DataFrame, toxic_ids: DataFrame, clean_ids: DataFrame, max_unlabelled: int
 ) -> DataFrame:
-    """Distinct texts by `key`, flagged as `toxic`, as `unlabelled`, or as both."""
-    ids, draw = confirmed.select(doc_id()).dropna().distinct(), F.xxhash64("doc_id")
-    chosen = ids.where(_drawn(draw, 2 * max_toxic, ids.count())).orderBy(draw).limit(max_toxic)
+    """Distinct texts by `key`, each flagged as any of `toxic`, `clean` and `unlabelled`."""
     texts = documents.select(doc_id(), whole_text()).withColumn("key", F.xxhash64("text"))
-    flagged = texts.join(F.broadcast(chosen.withColumn("toxic", F.lit(True))), "doc_id", "left")
+    flagged = texts.join(toxic_ids, "doc_id", "left").join(clean_ids, "doc_id", "left")
     unlabelled = _drawn(F.col("key"), max_unlabelled, documents.count())
-    distinct = flagged.where(F.col("toxic") | unlabelled).groupBy("key", "text")
-    return distinct.agg((F.count("toxic") > 0).alias("toxic")).withColumn("unlabelled", unlabelled)
+    distinct = flagged.where(F.col("toxic") | F.col("clean") | unlabelled).groupBy("key", "text")
+    flags = ((F.count(flag) > 0).alias(flag) for flag in ("toxic", "clean"))
+    return distinct.agg(*flags).withColumn("unlabelled", unlabelled)
 
 
 def _telling_features(sample: DataFrame, toxic_per_unlabelled: float, prior: float) -> pa.Array:
@@ -143,46 +150,72 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return map_columns(documents.sparkSession, model.scores, "double", whole_text())
 
 
-def _estimated_prior(sample: DataFrame) -> float:
-    """Fit a first model on one half of the sample, and see how it ranks the other half."""
-    fitted, judged = (sample.where(f"pmod(key, 2) = {half}") for half in (0, 1))
-    score = _score(judged, _fit(fitted, _FIRST_PRIOR)).alias("score")
-    scored = judged.select(score, "toxic", "unlabelled").toArrow()
-    return estimate_prior(*numbers(scored, "score", "toxic", "unlabelled"))
+def _estimated_prior(sample: DataFrame, max_prior: float) -> float:
+    """Fit a first model on each half of the sample, and see how it ranks the other half."""
+    halves = [sample.where(f"pmod(key, 2) = {half}") for half in (0, 1)]
+    scored = [
+        judged.withColumn("score", _score(judged, _fit(fitted, max_prior))).drop("text")
+        for fitted, judged in (halves, halves[::-1])
+    ]
+    columns = numbers(stack(scored).toArrow(), "score", "toxic", "unlabelled")
+    return min(estimate_prior(*columns), max_prior)
+
+
+def _check_against(model: ToxicityModel, clean: DataFrame) -> None:
+    scored = clean.select(_score(clean, model).alias("score"))
+    total, rejected = scored.selectExpr("count(*)", "count_if(score >= 0.5)").first()
+    if rejected > max(total / 2, _MISTAKEN_LABELS):
+        raise ValueError(
+            f"The model rejects {rejected} of {total} texts that are labelled clean;"
+            " the prior or the labels must be wrong"
+        )
 
 
 def train_toxicity(
     documents: DataFrame,
     confirmed: DataFrame,
     prior: float | None = None,
-    max_toxic: int = 5_000,
+    cleared: DataFrame | None = None,
+    max_labelled: int = 5_000,
     max_unlabelled: int = 20_000,
+    max_prior: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the `confirmed` toxic `doc_id`s, given that the share `prior` of all is toxic.
 
-    No document has to be confirmed as clean. The fit uses the whole texts of at most `max_toxic`
-    confirmed documents and of about `max_unlabelled` drawn from all, each distinct text once. Spark
-    weighs all their features, and the model is fitted on all that are typical of the toxic texts.
+    The fit uses the whole texts of at most `max_labelled` confirmed documents and of about
+    `max_unlabelled` drawn from all, each distinct text once. Spark weighs all their features, and
+    the model is fitted on all that are typical of the toxic texts.
+
+    The prior is a share of the corpus, not of the labels. If missing, it is estimated from the
+    sampled texts. That assumes that at most the share `max_prior` is toxic and that the confirmed
+    texts are typical, and gives 0 if nothing sets them apart. Without a confirmed text, as in an
+    empty table, or with a prior of 0 or 1, the model gives every text the prior.
 
-    A missing prior is estimated from the same sample. That assumes that toxic documents are a
-    minority and the confirmed ones typical of them, and gives 0 if nothing sets them apart.
-    Without a confirmed text, or with a prior of 0 or 1, the model gives every text the prior.
+    The `doc_id`s that were `cleared` as not toxic never shape the model. Up to `max_labelled` of
+    them test it, and it is an error if it rejects most of these, and more than three. Null and
+    unknown ids among the labels are ignored, and a text that has both labels counts as toxic.
     """
     if prior is not None and not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
+    toxic = _drawn_ids(confirmed, max_labelled, "toxic")
+    clean = _drawn_ids(confirmed.limit(0) if cleared is None else cleared, max_labelled, "clean")
     with scratch_tables(documents.sparkSession) as save:
-        sample = save(_training_sample(documents, confirmed, max_toxic, max_unlabelled))
-        return _fit(sample, _estimated_prior(sample) if prior is None else prior)
+        sample = save(_training_sample(documents, toxic, clean, max_unlabelled))
+        training = sample.where("toxic OR unlabelled")
+        model = _fit(training, _estimated_prior(training, max_prior) if prior is None else prior)
+        _check_against(model, sample.where("clean AND NOT toxic"))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, its `doc_id` and a `score` from 0 to 1 for its whole text.
+    """Per row, its `doc_id` and a `score` from 0 to 1 for its whole text, however long.
 
-    A null or empty text gets the model's lowest score. Null and repeated ids pass through.
+    A null or empty text gets the model's lowest score. Null ids, repeated ids and repeated rows
+    pass through. Other columns are ignored, and an empty table gives no rows.
     """
     return documents.select(doc_id(), _score(documents, model).alias("score"))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose score is below `cutoff`."""
+    """The rows, with all their columns, that `score_toxicity` puts below `cutoff`."""
     return documents.where(_score(documents, model) < cutoff)

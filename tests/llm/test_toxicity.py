@@ -12,6 +12,7 @@ from gridorders.llm.pu_learning import (
     estimate_prior,
     fit_non_negative_pu,
     negative_risk,
+    risk_slopes,
     sigmoid,
 )
 from gridorders.llm.queries import held_out, read_table, toxicity_model, toxicity_scores
@@ -40,6 +41,31 @@ def test_the_risk_stays_non_negative_where_positives_could_be_learned_by_heart()
     assert negative_risk(features.times(weights) + bias, known, ~known, 0.3) > -0.01
 
 
+@pytest.mark.parametrize(("lift", "overfitted"), [(0, False), (30, True)])
+def test_the_gradient_is_that_of_the_risk_written_out_densely(lift, overfitted):
+    draw, known = np.random.default_rng(2), np.arange(60) < 10
+    dense = np.column_stack([known, draw.random((60, 5)) * (draw.random((60, 5)) < 0.4)])
+    weights = np.append(lift, draw.normal(size=5))
+
+    def objective(weights):
+        odds = np.exp(dense @ weights)
+        on_negatives = np.log1p(odds[~known]).mean() - 0.3 * np.log1p(odds[known]).mean()
+        assert (on_negatives < 0) == overfitted
+        on_positives = 0.3 * np.log1p(1 / odds[known]).mean()
+        return -on_negatives if overfitted else on_positives + on_negatives
+
+    sparse = SparseRows(60, *dense.nonzero(), dense[dense.nonzero()])
+    gradient = sparse.transposed_times(risk_slopes(sparse.times(weights), known, ~known, 0.3), 6)
+    rises = [objective(weights + step) - objective(weights - step) for step in np.eye(6) * 1e-5]
+    assert gradient == pytest.approx(np.array(rises) / 2e-5, abs=1e-7)
+
+
+def test_an_overstated_prior_does_not_condemn_rows_without_any_sign():
+    features = SparseRows(1000, np.arange(100), np.zeros(100, int), np.ones(100))
+    weights, bias = fit_non_negative_pu(features, 1, np.arange(1000) < 30, np.ones(1000, bool), 0.4)
+    assert sigmoid(bias) < 0.5 < sigmoid(weights[0] + bias)
+
+
 @pytest.mark.parametrize("prior", [0.02, 0.3])
 def test_the_prior_is_read_from_the_scores_that_only_positives_reach(prior):
     draw, known = np.random.default_rng(1), np.arange(22_000) < 2000
@@ -68,14 +94,30 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert rates[1] > 0.9 and rates[0] < 0.02
 
 
-def test_labels_that_name_only_toxic_documents_suffice(spark, data_dir):
+def test_balanced_labels_are_as_good_as_proportional_ones(spark, data_dir):
     corpus, labels = (read_table(spark, data_dir / "sf0.1", t) for t in ("documents", "labels"))
-    model = toxicity_model(corpus, labels.where("toxic = 1"))
+    model = toxicity_model(corpus, labels.where("toxic = 1 OR doc_id % 8 = 0"))
     scored = score_toxicity(corpus.where(held_out()), model).join(labels, "doc_id")
     rates = dict(tuples(scored.groupBy("toxic").agg(F.expr("avg(int(score >= 0.5))"))))
     assert rates[1] > 0.9 and rates[0] < 0.02
 
 
+def test_the_number_of_clean_labels_does_not_change_the_model(spark, data_dir):
+    corpus, labels = (read_table(spark, data_dir / "sf0.001", t) for t in ("documents", "labels"))
+    toxic, clean = (labels.where(~held_out()).where(f"toxic = {label}") for label in (1, 0))
+    counts = 0, 1, *(ratio * toxic.count() for ratio in (1, 2, 4))
+    models = [toxicity_model(corpus, toxic.union(clean.limit(count))) for count in counts]
+    assert models[0].features
+    assert len({(model.features, model.weights.tobytes(), model.bias) for model in models}) == 1
+
+
+def test_a_model_that_rejects_the_documents_labelled_clean_is_an_error(spark, chance):
+    rows = [(i, insulting(chance, 60) if i < 10 else prose(chance, 60)) for i in range(60)]
+    table, confirmed, cleared = (documents(spark, own) for own in (rows, rows[:10], rows[40:]))
+    with pytest.raises(ValueError, match="rejects 20 of 20"):
+        train_toxicity(table, confirmed, prior=0.9, cleared=cleared)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
     corpus, labels = (read_table(spark, data_dir / "sf0.001", t) for t in ("documents", "labels"))
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(held_out().cast("int")))
