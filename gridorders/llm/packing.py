@@ -50,6 +50,7 @@ def cut_pieces(
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit integers). Every piece but a document's first is full. A null or
     empty text gives the end id alone. Each row is a document, even if its id is null or repeated.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     vocabulary = share_vocabulary(documents.sparkSession, tokenizer_path)
     options = {"vocabulary": vocabulary, "capacity": capacity, "end_id": end_id}
@@ -81,7 +82,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     All other columns are kept, except those that bear the names of the three new ones. Equal
     lengths are ranked by a hash of the row, so the packing does not depend on partitioning.
-    A null length, or one outside 1 to `capacity`, raises a ValueError.
+    A null length, or one outside 1 to `capacity`, raises a ValueError. Repeated rows each get a
+    place, and an empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset", "dominant")
     saved = save_pass(

@@ -154,6 +154,7 @@ def stratified_shards(spark: SparkSession, folder: str, shards: int = 8) -> Data
     """Each document's slot in shards of equal row counts that all have the same mix of sources.
 
     `law` names that guarantee. Rows move when a shard is added, so `grown_shard` is null.
+    `size` is the text's bytes plus 1, and a null text is measured as an empty one.
     """
     measured = read_table(spark, folder, "documents").select(
         doc_id(),

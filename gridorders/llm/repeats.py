@@ -218,7 +218,8 @@ def _kept_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
     """Per row, its `doc_id`, `n_bytes`, the `spans` of `repeated_spans`, and the `kept` bytes.
 
-    A null text is empty. Texts shorter than `min_bytes` stay whole, even if they are copies.
+    A null text is empty. Texts shorter than `min_bytes` stay whole, even if they are copies, and
+    very long ones are searched whole. Other columns are ignored, and an empty table gives no rows.
     """
     spans = repeated_spans(documents, min_bytes, **options)
     return lookup(documents.select(doc_id(), doc_key(), text_bytes()), spans, ["doc_key"]).select(

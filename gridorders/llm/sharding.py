@@ -21,7 +21,9 @@ def interleave_into_shards(
     all tasks, however large one stratum is.
 
     Null is a stratum like any other, and repeated rows each get a slot. The result depends only
-    on the rows and the seed. Columns named `shard` or `slot` are replaced; all others are kept.
+    on the rows and the seed. Columns named `shard` or `slot` are replaced; all others are kept,
+    whatever their length, and an empty table stays empty. Rows are ranked singly, so equal texts
+    spread over the shards like any others. Remove copies first if shards must not share a text.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

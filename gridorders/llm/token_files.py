@@ -134,8 +134,10 @@ def write_token_files(
     """Encode every text, append `end_id`, and write the ids to `folder`, which must hold none yet.
 
     Each block's bit width fits the given `percentile` of its ids. A file holds whole documents,
-    about `text_per_file` bytes of them. A null or empty text gives the end id alone. Every row is
-    written: null ids come last, and equal ids are ordered by a hash of their texts.
+    about `text_per_file` bytes of them, so a very long text only makes its file larger. A null or
+    empty text gives the end id alone. Every row is written, even a repeated one: null ids come
+    last, and equal ids are ordered by a hash of their texts. Other columns are ignored, and an
+    empty table gives a folder without tokens.
     """
     spark = documents.sparkSession
     # The origin tells equal rows apart, so that even a mass of them spreads over many tasks.

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridorders.llm.bwt import common_prefixes, substring_classes, suffix_array
+from gridorders.llm.documents import doc_key
 from gridorders.llm.repeats import remove_repeats, without_repeats
 from tests.llm.corpora import awkward_rows, documents, edited, in_order, prose, tuples
 
@@ -67,6 +68,14 @@ def test_short_repeats_over_a_small_alphabet(spark, chance, length):
     assert removed(spark, rows, length, route_bytes=2000) == brute_force(rows, length)
 
 
+def test_of_overlapping_texts_under_one_id_the_one_with_the_lesser_key_is_earlier(spark, chance):
+    passage = prose(chance, 50)
+    table = documents(spark, [(1, f"[{passage}]"), (1, f"({passage})")])
+    first, second = (row.text.encode() for row in table.orderBy(doc_key()).collect())
+    kept = {row.kept for row in remove_repeats(table).collect()}
+    assert kept == {first, second[:1] + second[-1:]}
+
+
 def test_documents_keep_their_columns_and_whole_characters(spark, chance):
     passage = prose(chance, 50)
     # "é" and "è" begin with the same byte, so the repeat ends inside a character.

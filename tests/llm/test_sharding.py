@@ -1,11 +1,17 @@
 """Stratified interleaving: equal shards, each with the corpus's mixture."""
 
 from collections import Counter
+from fractions import Fraction
+from itertools import groupby
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridorders.llm.queries import stratified_shards
 from gridorders.llm.sharding import interleave_into_shards, write_shards
-from tests.llm.corpora import tuples, with_clashing_columns
+from gridorders.operators.rows import row_hash
+from tests.llm.corpora import documents, in_order, tuples, with_clashing_columns
 
 SOURCES = {"hot": 1203, "books": 500, "code": 77, None: 40, "rare": 8, "single": 1}
 
@@ -35,6 +41,28 @@ def test_every_shard_and_every_stretch_has_the_mixture(spark, many_slices, shard
                 assert abs(found[source] - share * len(stretch)) <= 1 + share * len(SOURCES)
 
 
+def test_the_slots_are_those_of_a_plain_interleaving(spark, many_slices):
+    rows = corpus(spark).select("doc_id", "text", "source")
+    drawn = rows.select("*", row_hash(rows, 5), F.xxhash64(F.lit(5), "source")).collect()
+    fractions = []
+    for source, size in SOURCES.items():
+        shuffled = sorted((row for row in drawn if row.source == source), key=lambda row: row[3])
+        phase = Fraction(2 * (shuffled[0][4] % 2**20) + 1, 2**21)
+        fractions += [((rank + phase) / size, row[:3]) for rank, row in enumerate(shuffled)]
+    numbered = enumerate(row for _, row in sorted(fractions))
+    shards = groupby(numbered, key=lambda each: each[0] * 8 // len(drawn))
+    expected = [(*row, shard, slot) for shard, own in shards for slot, (_, row) in enumerate(own)]
+    assert tuples(interleave_into_shards(rows, 8, seed=5)) == in_order(expected)
+
+
+def test_null_empty_and_very_long_texts_are_measured_in_bytes(spark, tmp_path):
+    long = "é" * 1_000_000
+    table = documents(spark, [(1, None), (2, ""), (3, long)]).withColumn("source", F.lit("web"))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(stratified_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert found == [(1, 1, 0), (2, 1, 0), (3, 2_000_001, crc32(long.encode()))]
+
+
 def test_only_the_seed_changes_the_order(spark):
     one, same, other = (
         tuples(interleave_into_shards(corpus(spark).repartition(parts), 8, seed=seed))
