@@ -5,6 +5,7 @@ out of the rest, and what remains is packed into sequences of 2,048 tokens.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the input
 tables. All but the last return rows with the columns that they were given, whatever those are.
+Every stage reads its texts whole, however long, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from gridorders.storage import save_pass, scratch_tables
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a classifier from the folder's documents and labels, and drop the `docs` it rejects.
 
-    A null text is scored as an empty one. If no document is labelled toxic, all stay.
+    A null text is scored as an empty one, and repeated rows stay or go together. If no document is
+    labelled toxic, all stay. The mix of labels does not matter, but a classifier that rejects most
+    documents labelled clean is an error. Empty `docs` stay empty.
     """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return without_toxic(docs, toxicity_model(corpus, labels))
@@ -34,6 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group linked by a similarity of 0.75 on five-word shingles.
 
     Documents without words link with nothing. Of rows that are equal in id and text, one stays.
+    A null id stays only where its group has no other. Empty `docs` stay empty.
     """
     return without_near_duplicates(docs)
 
@@ -42,6 +46,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 100 bytes or more that has occurred before.
 
     A document of which nothing is left goes. Null, empty and short texts stay as they are.
+    Rows that are equal in id and text are not repeats of each other. Empty `docs` stay empty.
     """
     return without_repeats(docs)
 
@@ -49,7 +54,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token `ids` and its place in a sequence.
 
-    Every row is packed; a null or empty text is the end token alone.
+    Every row is packed, even a repeated one; a null or empty text is the end token alone. Other
+    columns than `doc_id` and `text` are ignored, and empty `docs` give no pieces.
     """
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
