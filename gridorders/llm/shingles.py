@@ -1,34 +1,25 @@
-"""Each document's set of word n-grams, in one global order: rarest in the corpus first.
-
-Documents are dealt into chunks of a few megabytes. Each chunk counts its own shingles, sends the
-counts to the `tallies` that own them, and gets back the corpus-wide counts of those that recur. A
-shingle that a third of all documents have thus costs one entry per chunk, like any other.
-"""
+"""Each document's set of word n-grams, in one global order: rarest in the corpus first."""
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridorders.llm.arrays import GOLDEN, counted, hash_values, list_array, mix, offsets_of
-from gridorders.llm.documents import doc_id, doc_key, run_frugally, ship_library, text_bytes
-from gridorders.llm.tallies import COUNTS, Network
+from gridorders.llm.documents import doc_id, doc_key, text_bytes
+from gridorders.llm.tallies import Grader, map_with_grades
 from gridorders.llm.visits import parity_bitmap
 from gridorders.llm.words import spaced_words
 
 # How many independent min-hashes each set gets, for bringing similar sets together.
 SKETCHES = 2
 
-_CHUNK_BYTES = 4 << 20
-_ROW_BYTES = 64
-_MAX_FAN_OUT = 512
 _SETS = (
     "doc_id bigint, doc_key bigint, set_key bigint, n_shingles bigint,"
     " tokens array<bigint>, sketch array<bigint>, bitmap binary"
@@ -47,18 +38,15 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return sets
 
 
-def _count_chunk(chunk: pa.Table, length: int, network: Network) -> pa.Table:
-    shingles = np.concatenate(shingle_sets(chunk["text"].combine_chunks(), length))
-    return network.counts(chunk["chunk"][0].as_py(), shingles)
+def _all_shingles(chunk: pa.Table, length: int) -> np.ndarray:
+    return np.concatenate(shingle_sets(chunk["text"].combine_chunks(), length))
 
 
-def _order_chunk(
-    chunk: pa.Table, answers: pa.Table, length: int, network: Network, threshold: Fraction
-) -> pa.Table:
+def _order_chunk(chunk: pa.Table, grader: Grader, length: int, threshold: Fraction) -> pa.Table:
     sets = shingle_sets(chunk["text"].combine_chunks(), length)
     shingles, offsets = np.concatenate(sets), offsets_of([len(each) for each in sets])
 
-    recurs, grades = network.grades(answers, shingles)
+    recurs, grades = grader(shingles)
     graded = (grades.astype(np.uint64) << 56 | shingles[recurs] >> 8).view(np.int64)
     shared = np.split(graded, np.searchsorted(np.flatnonzero(recurs), offsets[1:-1]))
     tokens, sketches = [], np.zeros((len(sets), SKETCHES), np.uint64)
@@ -88,20 +76,9 @@ def ordered_sets(documents: DataFrame, length: int, threshold: Fraction) -> Data
     tokens at all if the rest are too few to reach `threshold`. `sketch` holds their min-hashes
     and `bitmap` their `parity_bitmap`.
     """
-    spark = documents.sparkSession
-    ship_library(spark)
-    texts = documents.select(doc_id(), doc_key(), text_bytes())
-    measures = F.max(F.length("text") + _ROW_BYTES).alias("bytes"), F.count("*").alias("rows")
-    measured = texts.groupBy("doc_key").agg(*measures).agg(F.sum("bytes"), F.max("rows"))
-    total_bytes, most_copies = measured.fillna(0).first()
-    if most_copies > 1:
-        texts = texts.dropDuplicates(["doc_key"])
-    count = max(ceil(total_bytes / _CHUNK_BYTES), spark.sparkContext.defaultParallelism)
-    network = Network.serving(count, _MAX_FAN_OUT)
-    chunks = texts.withColumn("chunk", F.pmod("doc_key", F.lit(network.size))).groupBy("chunk")
-    counts = chunks.applyInArrow(
-        lambda chunk: run_frugally(_count_chunk, chunk, length, network), COUNTS
-    )
-    return chunks.cogroup(network.answers(counts).groupBy("sender")).applyInArrow(
-        lambda chunk, own: run_frugally(_order_chunk, chunk, own, length, network, threshold), _SETS
+    return map_with_grades(
+        documents.select(doc_id(), doc_key(), text_bytes()),
+        partial(_all_shingles, length=length),
+        partial(_order_chunk, length=length, threshold=threshold),
+        _SETS,
     )

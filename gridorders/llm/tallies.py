@@ -1,5 +1,9 @@
 """Telling each chunk of a corpus how common its hashes are in all chunks together.
 
+Documents are dealt into chunks of a few megabytes. Each chunk counts its own hashes, sends the
+counts to the tallies that own them, and gets back the corpus-wide counts of those that recur. A
+hash that a third of all documents have thus costs one entry per chunk, like any other.
+
 A hash belongs to one of as many tallies as there are chunks. If every chunk wrote to every tally,
 the messages would grow with the square of the corpus. So counts travel through a butterfly network
 instead: a hop settles one digit of the tally's number, each node merges what it gets before passing
@@ -8,18 +12,30 @@ it on, and the answers go back the same way. No node has more than `fan_out` par
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridorders.llm.arrays import binary_array, counted, find, flat_binary, run_offsets
-from gridorders.llm.documents import run_frugally
+from gridorders.llm.documents import run_frugally, ship_library
+
+# Given hashes, says which of them recur in the corpus, and for these their grades.
+type Grader = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-COUNTS = "receiver bigint, sender bigint, slots binary, counts binary"
+# A grade is the rounded logarithm of a count, in so many steps for each doubling.
+GRADES_PER_DOUBLING = 3
 
+_CHUNK_BYTES = 4 << 20
+_ROW_BYTES = 64
+_MAX_FAN_OUT = 512
+_COUNTS = "receiver bigint, sender bigint, slots binary, counts binary"
 _ANSWERS = "sender bigint, slots binary, grades binary"
 
 
@@ -91,9 +107,9 @@ class Network(NamedTuple):
         residues, offsets = _content(got, "slots", np.uint32)
         codes = pa.array(residues).dictionary_encode().indices.to_numpy()
         totals = np.bincount(codes, _content(got, "counts", np.uint32)[0]).take(codes)
-        grades = np.minimum(np.rint(3 * np.log2(totals[totals > 1])), 127).astype(np.uint8)
+        grades = np.rint(GRADES_PER_DOUBLING * np.log2(totals[totals > 1]))
         slots = np.uint64(got["receiver"][0].as_py() << 32) | residues
-        return _replies(got, slots, offsets, totals > 1, grades)
+        return _replies(got, slots, offsets, totals > 1, np.minimum(grades, 127).astype(np.uint8))
 
     @staticmethod
     def _relay_back(got: pa.Table, answers: pa.Table) -> pa.Table:
@@ -101,7 +117,7 @@ class Network(NamedTuple):
         return _replies(got, slots, offsets, *_answered(answers, slots))
 
     def counts(self, chunk: int, hashes: np.ndarray) -> pa.Table:
-        """The rows of `COUNTS`, `fan_out` at most, that a chunk sends for its `hashes`."""
+        """The rows, `fan_out` at most, that a chunk sends for its `hashes`."""
         return self._send(1, chunk, *counted(self._slots(hashes)))
 
     def answers(self, counts: DataFrame, hop: int = 1) -> DataFrame:
@@ -109,11 +125,42 @@ class Network(NamedTuple):
         nodes = counts.groupBy("receiver")
         if hop == self.hops:
             return nodes.applyInArrow(lambda got: run_frugally(self._tally, got), _ANSWERS)
-        passed_on = nodes.applyInArrow(lambda got: run_frugally(self._relay, hop, got), COUNTS)
+        passed_on = nodes.applyInArrow(lambda got: run_frugally(self._relay, hop, got), _COUNTS)
         return nodes.cogroup(self.answers(passed_on, hop + 1).groupBy("sender")).applyInArrow(
             lambda got, own: run_frugally(self._relay_back, got, own), _ANSWERS
         )
 
     def grades(self, answers: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of a chunk's `hashes` recur, and for these the logarithm of their total count."""
+        """By its `answers`, which of a chunk's `hashes` recur, and for these their grades."""
         return _answered(answers, self._slots(hashes))
+
+
+def map_with_grades(
+    texts: DataFrame,
+    hashes_of: Callable[[pa.Table], np.ndarray],
+    finish: Callable[[pa.Table, Grader], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Count the `hashes_of` all chunks of `texts`, then `finish` each chunk knowing their grades.
+
+    `texts` have a `doc_key` and a binary `text`. Rows with one key are taken once.
+    """
+    spark = texts.sparkSession
+    ship_library(spark)
+    measures = F.max(F.length("text") + _ROW_BYTES).alias("bytes"), F.count("*").alias("rows")
+    measured = texts.groupBy("doc_key").agg(*measures).agg(F.sum("bytes"), F.max("rows"))
+    total_bytes, most_copies = measured.fillna(0).first()
+    if most_copies > 1:
+        texts = texts.dropDuplicates(["doc_key"])
+    needed = max(ceil(total_bytes / _CHUNK_BYTES), spark.sparkContext.defaultParallelism)
+    network = Network.serving(needed, _MAX_FAN_OUT)
+
+    def count_chunk(chunk: pa.Table) -> pa.Table:
+        return network.counts(chunk["chunk"][0].as_py(), run_frugally(hashes_of, chunk))
+
+    def finish_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return run_frugally(finish, chunk, partial(network.grades, answers))
+
+    chunks = texts.withColumn("chunk", F.pmod("doc_key", F.lit(network.size))).groupBy("chunk")
+    answers = network.answers(chunks.applyInArrow(count_chunk, _COUNTS))
+    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(finish_chunk, schema)

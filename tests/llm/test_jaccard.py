@@ -119,9 +119,9 @@ def test_a_chunk_sends_few_rows_however_large_the_corpus(chunks):
 
 def test_counts_that_are_relayed_give_the_same_order(spark, chance, monkeypatch):
     table = documents(spark, families(chance))
-    monkeypatch.setattr("gridorders.llm.shingles._CHUNK_BYTES", 3000)
+    monkeypatch.setattr("gridorders.llm.tallies._CHUNK_BYTES", 3000)
     direct = tuples(ordered_sets(table, 5, Fraction(3, 4)))
-    monkeypatch.setattr("gridorders.llm.shingles._MAX_FAN_OUT", 5)
+    monkeypatch.setattr("gridorders.llm.tallies._MAX_FAN_OUT", 5)
     assert tuples(ordered_sets(table, 5, Fraction(3, 4))) == direct
 
 
