@@ -12,18 +12,38 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from gridorders.incremental.history import ReportHistory
 from gridorders.jobs import STREAMS, batch_jobs
 from gridorders.plans.publishing import Destinations, publish_reports
+from gridorders.plans.reports import MAIN_REPORT_SCHEMA
 from gridorders.run_file import Run, read_run_file
 from gridorders.session import build_session
-from gridorders.sinks.reports import logged_stage, sink_parquet
+from gridorders.sinks.reports import logged_stage, require_apart, sink_parquet
+from gridorders.sources.parquet import ParquetFiles
 from gridorders.sources.tables import Tables, parquet_folder
 from gridorders.streaming.job import arriving
 
 
 def _publish(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
     destinations = Destinations.below(options.output) if options.output else run.destinations
+    if options.history:
+        require_apart(spark, options.history, destinations.main, destinations.repeats)
+        Tables(spark, run.sources).require_outside(options.history)
     publish_reports(spark, run.sources, run.config, destinations, run.headings).show()
+    if options.history:
+        published = ParquetFiles(destinations.main, columns=run.headings)
+        with logged_stage("add the main report to its history"):
+            rows = published.read(spark, MAIN_REPORT_SCHEMA)
+            ReportHistory(spark, options.history).add(rows, run.config.as_of)
+
+
+def _restore(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
+    require_apart(spark, options.history, options.output)
+    history, moment = ReportHistory(spark, options.history), run.config.as_of
+    if not any(time <= moment for time in history.times()):
+        raise ValueError(f"{options.history} has no publication up to {moment}")
+    with logged_stage(f"restore the main report of {moment}"):
+        sink_parquet(history.restore(moment).withColumnsRenamed(run.headings), options.output)
 
 
 def _run_job(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:
@@ -64,8 +84,14 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", parents=[common], help="publish both reports")
     publish.add_argument("--output", help="folder for both reports and the marker")
+    publish.add_argument("--history", help="folder that keeps every published main report")
     publish.set_defaults(action=_publish)
 
+    restore = commands.add_parser("restore", parents=[common], help="restore a main report")
+    restore.add_argument("--history", required=True, help="folder that publish was given")
+    restore.add_argument("--output", required=True, help="folder for the report in force --as-of")
+    restore.set_defaults(action=_restore)
+
     run = commands.add_parser("run", parents=[common], help="run one batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="job")
     run.add_argument("--output", help="folder for the files or the model that the job writes")
@@ -103,7 +129,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run = replace(run, sources={**parquet_folder(options.data), **run.sources})
     if options.as_of:
         run = replace(run, config=replace(run.config, as_of=options.as_of))
-    if options.command != "stream" and not run.sources:
+    if options.command in ("publish", "run") and not run.sources:
         parser.error("name the sources with --data or in a run file")
     if options.command == "publish" and not (options.output or run.destinations):
         parser.error("name the destination with --output or in a run file")

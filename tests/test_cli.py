@@ -138,3 +138,16 @@ def test_a_misspelt_key_is_an_error_that_names_it(tmp_path, mistake):
     (tmp_path / "run.toml").write_text(mistake)
     with pytest.raises((TypeError, ValueError), match="rulez|impact_dayz|polez"):
         read_run_file(tmp_path / "run.toml")
+
+
+def test_an_overwritten_publication_is_restored_from_the_history(spark, data):
+    (data / "run.toml").write_text('[rules]\nsubtypes = ["215"]\n[output]\nheadings = "portuguese"')
+    common = ["--run-file", f"{data}/run.toml", "--history", f"{data}/history"]
+    shown = []
+    for as_of in "2025-12-31", "2026-06-30":
+        main(["publish", *common, "--data", str(data), "--output", f"{data}/out", "--as-of", as_of])
+        shown.append(parquet.read_table(data / "out/service_orders").to_pylist())
+    main(["restore", *common, "--output", f"{data}/restored", "--as-of", "2026-02-01"])
+    assert parquet.read_table(data / "restored").to_pylist() == shown[0] != shown[1]
+    with pytest.raises(ValueError, match="no publication"):
+        main(["restore", *common, "--output", f"{data}/restored", "--as-of", "2025-02-01"])
