@@ -202,6 +202,35 @@ PUBLISHED_CONTROL_TOTALS = " UNION ALL ".join(
 )
 
 
+def _trial_token(message: str) -> str:
+    key = b"trial-secret".ljust(64, b"\0")
+    inner, outer = (f"unhex('{bytes(byte ^ pad for byte in key).hex()}')" for pad in (0x36, 0x5C))
+    return f"sha256({outer} || unhex(sha256({inner} || encode({message}))))"
+
+
+def _with_squares(rows: str) -> str:
+    usable = "easting > 0 AND northing > 0 AND isfinite(easting) AND isfinite(northing)"
+    rows = f"(SELECT *, {usable} AS usable, NULL::INTEGER AS square_metres FROM {rows})"
+    for side in 1_000, 4_000, 16_000, 64_000:
+        rows = f"""(SELECT * REPLACE (coalesce(square_metres, CASE WHEN usable
+            AND count(DISTINCT unit_id) OVER (PARTITION BY usable, square_metres,
+                floor(easting / {side}), floor(northing / {side})) >= 5
+            THEN {side} END) AS square_metres) FROM {rows})"""
+    return rows
+
+
+_PSEUDONYMISED_ORDERS = f"""(
+    SELECT {_trial_token("'order:' || order_no")} AS order_token,
+           {_trial_token("'unit:' || unit_id")} AS unit_token,
+           date_trunc('month', created_at)::DATE AS created_month,
+           date_trunc('month', concluded_at)::DATE AS concluded_month,
+           subtype, status_code, {CATEGORY} AS category, critical_area, net_impact, square_metres,
+           (floor(easting / square_metres) + 0.5) * square_metres AS easting,
+           (floor(northing / square_metres) + 0.5) * square_metres AS northing
+    FROM {_with_squares(with_area_marks(with_impact(CODED_EXTRACT)))})"""
+PSEUDONYMISED_TRIAL_REPORT = f"FROM {in_degrees(_PSEUDONYMISED_ORDERS)}"
+
+
 def _completed_attempt(attempt: int, as_of: str) -> str:
     figures = "count(*) AS n, coalesce(sum(net_impact), 0) AS impact"
     return f"""

@@ -13,6 +13,7 @@ _OTHER_NAMES = {
     "interruption_history_load": "INTERRUPTION_HISTORY",
     "orders_newest_first_export": "ORDERS_NEWEST_FIRST",
     "order_validation": "ORDER_VERDICTS",
+    "pseudonymised_report": "PSEUDONYMISED_TRIAL_REPORT",
     "saved_extract": "SERVICE_ORDER_EXTRACT",
     "published_repeats": "REPEATED_DESCRIPTION_REPORT",
 }
