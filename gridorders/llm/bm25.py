@@ -1,15 +1,15 @@
 """Exact BM25 top-k search: a stored inverted index per shard, weighted by corpus-wide statistics.
 
 The corpus is read and indexed once, into a table with one row for each shard. A search packs its
-queries into blocks, one row each, and pairs every block with every shard in a single Spark job.
-Tasks read both from shared storage, so neither is shuffled, broadcast or sent through the driver.
+queries into blocks, one row each, and Spark pairs every block with every shard. Tasks read both
+from shared storage, so neither is shuffled, broadcast or collected in one place. An eighth of the
+shards go first, and each query's k-th score among them is the threshold that all others start with.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridorders.llm.arrays import (
     Batches,
     counted,
+    find,
     hash_values,
     numbers,
     owners,
@@ -27,20 +28,24 @@ from gridorders.llm.arrays import (
     run_offsets,
 )
 from gridorders.llm.documents import BATCH_BYTES, doc_id, map_batches, run_frugally, whole_text
-from gridorders.llm.top_k import BLOCK_BYTES, HITS, BestHits, ranked_hits
+from gridorders.llm.top_k import BLOCK_BYTES, HITS, BestHits, merged_hits, ranked_hits
 from gridorders.llm.wand import IMPACT_UNIT, WEIGHT_UNIT, PostingLists, ShardIndex
 from gridorders.llm.words import alphanumeric_words
 from gridorders.operators.joins import lookup
 from gridorders.storage import save_pass, scratch_tables
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 
+_SHARDS_PER_PILOT = 8
 _SHARDS = (
     "n_documents bigint, n_words bigint, doc_ids binary, terms binary, holders binary,"
     " documents binary, counts binary"
 )
-_BLOCKS = "block bigint, query_ids binary, query_offsets binary, query_terms binary, weights binary"
-_BYTES_PER_TERM, _BYTES_PER_HIT = 12, 16
+_BLOCKS = (
+    "block bigint, query_ids binary, floors binary, query_offsets binary, query_terms binary,"
+    " vocabulary binary, weights binary"
+)
+_BYTES_PER_TERM, _BYTES_PER_HIT = 16, 16
 
 
 def _packed(values: np.ndarray) -> list[bytes]:
@@ -110,49 +115,63 @@ def _weighted_terms(index: DataFrame, queries: DataFrame, total: int) -> DataFra
 
 def _pack_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("query_id", "ascending"), ("term", "ascending")])
-    query_ids, terms, weights = numbers(rows, "query_id", "term", "weight")
+    query_ids, floors, terms, weights = numbers(rows, "query_id", "floor", "term", "weight")
     offsets = run_offsets(query_ids)
+    vocabulary, firsts, codes = np.unique(terms, return_index=True, return_inverse=True)
     return pa.table(
         {
             "block": rows["block"][:1],
             "query_ids": _packed(query_ids[offsets[:-1]]),
+            "floors": _packed(floors[offsets[:-1]]),
             "query_offsets": _packed(offsets),
-            "query_terms": _packed(terms),
-            "weights": _packed(weights),
+            "query_terms": _packed(codes),
+            "vocabulary": _packed(vocabulary),
+            "weights": _packed(weights[firsts]),
         }
     )
 
 
-def _query_blocks(weighted: DataFrame, k: int, block_bytes: int) -> DataFrame:
+def _block_count(weighted: DataFrame, k: int, block_bytes: int) -> int:
     terms, queries = weighted.agg(F.count("*"), F.approx_count_distinct("query_id")).first()
-    count = max(1, ceil((_BYTES_PER_TERM * terms + _BYTES_PER_HIT * k * queries) / block_bytes))
+    return max(1, ceil((_BYTES_PER_TERM * terms + _BYTES_PER_HIT * k * queries) / block_bytes))
+
+
+def _query_blocks(weighted: DataFrame, count: int) -> DataFrame:
     dealt = weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(count)))
     return dealt.groupBy("block").applyInArrow(lambda own: run_frugally(_pack_block, own), _BLOCKS)
 
 
-def open_shard(
-    shard: pa.RecordBatch, mean_length: float, k1: float, b: float, searched_before: int = 0
-) -> ShardIndex:
-    """One row of an index, ready to be searched, given the whole corpus's `mean_length`."""
-    lists = PostingLists(*_unpacked(shard, *PostingLists._fields))
-    doc_ids = _unpacked(shard, "doc_ids")[0].astype(np.int64)
-    lengths = np.bincount(lists.documents, lists.counts, len(doc_ids))
-    return ShardIndex(doc_ids, lists, k1 * (1 - b + b * lengths / mean_length), searched_before)
+def _gains(
+    lists: PostingLists, weights: np.ndarray, mean_length: float, k1: float, b: float
+) -> np.ndarray:
+    """What each posting adds to a score, given the whole corpus's `weights` and `mean_length`."""
+    dampings = k1 * (1 - b + b * np.bincount(lists.documents, lists.counts) / mean_length)
+    impacts = np.ceil(lists.counts / (dampings.take(lists.documents) + lists.counts) / IMPACT_UNIT)
+    return (weights.repeat(lists.holders) * impacts).astype(np.int64)
+
+
+def _search_pair(pair: pa.RecordBatch, best: BestHits, searched: int, **scoring: float) -> None:
+    lists = PostingLists(*_unpacked(pair, *PostingLists._fields))
+    doc_ids, vocabulary, term_weights = _unpacked(pair, "doc_ids", "vocabulary", "weights")
+    known, found = find(lists.terms, vocabulary)
+    list_of_term, weights = np.full(len(vocabulary), -1), np.zeros(len(lists.terms))
+    list_of_term[known], weights[found] = found, term_weights[known]
+    index = ShardIndex(doc_ids.astype(np.int64), lists, _gains(lists, weights, **scoring), searched)
+
+    floors, offsets, terms = _unpacked(pair, "floors", "query_offsets", "query_terms")
+    for query, own in enumerate(np.split(list_of_term.take(terms), offsets[1:-1])):
+        index.search(own[own >= 0], best, query, int(floors[query]))
 
 
-def _search_pairs(batches: Batches, k: int, **scoring: float) -> Batches:
+def _search_pairs(batches: Batches, k: int, searched_before: int, **scoring: float) -> Batches:
     """Search each row's shard for its block. A block's thresholds carry over to its next shard."""
     best, searched = {}, Counter()
     for pair in _single_rows(batches):
         block = pair["block"][0].as_py()
         if block not in best:
             best[block] = BestHits(*_unpacked(pair, "query_ids"), k)
-        index = open_shard(pair, searched_before=searched[block], **scoring)
-        offsets, terms, weights = _unpacked(pair, "query_offsets", "query_terms", "weights")
-        for query, (start, stop) in enumerate(pairwise(offsets.tolist())):
-            index.search(terms[start:stop], weights[start:stop], best[block], query)
+        _search_pair(pair, best[block], searched_before + searched[block], **scoring)
         searched[block] += pair["n_documents"][0].as_py()
-        del index
     yield from (hits.as_batch() for hits in best.values())
 
 
@@ -188,12 +207,23 @@ def search_index(
     though they count in N, and an empty table on either side gives no rows. Queries without an id
     take no part, and those that share one are a single query with all their terms.
     """
-    total, words = index.agg(F.sum("n_documents"), F.sum("n_words")).fillna(0).first()
-    scoring = {"mean_length": words / total if words else 1.0, "k1": k1, "b": b}
+    is_pilot = F.pmod(F.xxhash64("doc_ids"), F.lit(_SHARDS_PER_PILOT)) == 0
+    sizes = F.col("n_documents"), F.when(is_pilot, F.col("n_documents")), F.col("n_words")
+    total, piloted, words = (size or 0 for size in index.agg(*map(F.sum, sizes)).first())
+    options = {"k": k, "mean_length": words / total if words else 1.0, "k1": k1, "b": b}
     with scratch_tables(index.sparkSession) as save:
-        blocks = save(_query_blocks(save(_weighted_terms(index, queries, total)), k, block_bytes))
-        pairs = index.join(blocks.hint("shuffle_replicate_nl"))
-        hits = ranked_hits(map_batches(pairs, _search_pairs, HITS, k=k, **scoring), k)
+        weighted = save(_weighted_terms(index, queries, total))
+        blocks = _block_count(weighted, k, block_bytes)
+
+        def search(shards: DataFrame, asked: DataFrame, searched: int) -> DataFrame:
+            pairs = shards.join(save(_query_blocks(asked, blocks)).hint("shuffle_replicate_nl"))
+            return map_batches(pairs, _search_pairs, HITS, searched_before=searched, **options)
+
+        first = search(index.where(is_pilot), weighted.withColumn("floor", F.lit(0)), 0)
+        first = save(merged_hits(first, k))
+        floors = first.selectExpr("query_id", f"bigint(-get(hits, {k - 1}).loss) AS floor")
+        informed = lookup(weighted, floors, ["query_id"]).fillna(0, "floor")
+        hits = ranked_hits(search(index.where(~is_pilot), informed, piloted).union(first), k)
         score = (F.col("score") * (WEIGHT_UNIT * IMPACT_UNIT * (k1 + 1))).alias("score")
         return save_pass(hits.select("query_id", "rank", F.col("id").alias("doc_id"), score))
 

@@ -38,15 +38,16 @@ class BestHits:
         return pa.record_batch(rows).filter(found.any(axis=1))
 
 
-def ranked_hits(found: DataFrame, k: int) -> DataFrame:
-    """Each `query_id`'s best `k` of all its `HITS`, as `rank` (from 1), `id` and `score`.
-
-    The lists are merged in two levels, so that no group holds one from every task.
-    """
+def merged_hits(found: DataFrame, k: int) -> DataFrame:
+    """One row of `HITS` per query. It takes two levels, so no group has a list from every task."""
     if k < 1:
         raise ValueError("k must be positive")
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
     laned = found.withColumn("lane", F.floor(F.spark_partition_id() / _LISTS_PER_MERGE))
-    merged = laned.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
-    ranked = merged.select("query_id", F.posexplode("hits").alias("place", "hit"))
+    return laned.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
+
+
+def ranked_hits(found: DataFrame, k: int) -> DataFrame:
+    """Each `query_id`'s best `k` of all its `HITS`, as `rank` (from 1), `id` and `score`."""
+    ranked = merged_hits(found, k).select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.id", "0 - hit.loss AS score")

@@ -10,8 +10,8 @@ them, reach the threshold. The lagging lists' block maxima there are checked nex
 suffice too do their cursors skip to the pivot. What lies between is never read. To suit NumPy, all
 pivots of a window of documents are taken at once, and the threshold rises from window to window.
 
-Scores are sums of products of two fixed-point numbers, a term's weight and a posting's impact.
-Up to 8,192 they are exact in any order of addition, so neither pruning nor sharding disturbs a tie.
+A posting's gain is the product of two fixed-point numbers, its term's weight and its own impact.
+Gains add up exactly in any order, so neither pruning nor sharding disturbs a tie.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridorders.llm.arrays import find, offsets_of, run_offsets
+from gridorders.llm.arrays import offsets_of, run_offsets
 from gridorders.llm.top_k import BestHits
 
 WEIGHT_UNIT = 2.0**-20
@@ -34,6 +34,7 @@ _SKIP_SPACING = 32
 # Lagging cursors take up this share of the threshold at most, or most documents would be pivots.
 _LAG_SHARE = 0.6
 _FIRST_WINDOW, _WINDOW_GROWTH = 512, 16
+_NEVER = 1 << 62
 
 
 class PostingLists(NamedTuple):
@@ -55,9 +56,9 @@ class Effort:
 
 
 class _SkipTable:
-    """For each long list and block: its greatest impact, its first posting and its documents."""
+    """For each long list and block: its greatest gain, its first posting and its documents."""
 
-    def __init__(self, lists: PostingLists, impacts: np.ndarray, size: int) -> None:
+    def __init__(self, lists: PostingLists, gains: np.ndarray, size: int) -> None:
         is_long = lists.holders >= size / _SKIP_SPACING
         self.blocks = -(-size // _BLOCK)
         self.rows = np.where(is_long, (np.cumsum(is_long) - 1) * self.blocks, -1)
@@ -71,7 +72,7 @@ class _SkipTable:
             table[cells[firsts]] = values
             return table
 
-        self.maxima = by_cell(np.maximum.reduceat(impacts.take(own), firsts), np.int32)
+        self.maxima = by_cell(np.maximum.reduceat(gains.take(own), firsts), np.int64)
         self._firsts = by_cell(own[firsts], np.int32)
         self._masks = by_cell(np.bitwise_or.reduceat(1 << places, firsts), np.uint8)
 
@@ -83,75 +84,65 @@ class _SkipTable:
 
 
 class ShardIndex:
-    """Posting lists with their impacts, which are their saturated term frequencies.
+    """Posting lists with the `gains` of their postings.
 
     `searched_before` documents have already raised the thresholds of the queries. The more they
     are, the more slowly these rise from now on, and the longer the windows can be.
     """
 
     def __init__(
-        self, doc_ids: np.ndarray, lists: PostingLists, dampings: np.ndarray, searched_before: int
+        self, doc_ids: np.ndarray, lists: PostingLists, gains: np.ndarray, searched_before: int
     ) -> None:
-        self._doc_ids, self._terms, self._holders = doc_ids, lists.terms, lists.holders
-        saturation = lists.counts / (lists.counts + dampings.take(lists.documents))
-        self._impacts = np.ceil(saturation / IMPACT_UNIT).astype(np.int32)
-        pairs = np.column_stack([lists.documents.astype(np.int32), self._impacts])
-        self._postings = memoryview(pairs.view("i8").ravel())
+        self._doc_ids, self._gains = doc_ids, gains
+        self._postings = memoryview(np.column_stack([lists.documents, gains]))
+        self._skips = _SkipTable(lists, gains, len(doc_ids))
         offsets = offsets_of(lists.holders)
-        self._list_maxima = np.maximum.reduceat(self._impacts, offsets[:-1])
-        self._skips = _SkipTable(lists, self._impacts, len(doc_ids))
+        ceilings = np.maximum.reduceat(gains, offsets[:-1])
+        # Those lag first that skip the most postings for their ceiling.
+        lag_costs = np.where(self._skips.rows >= 0, ceilings // lists.holders, _NEVER)
 
         # Where each list's cursor stands at the edges of the windows.
-        self._edges = [offsets[:-1]]
-        stop = max(_FIRST_WINDOW, _WINDOW_GROWTH * searched_before)
+        edges, stop = [offsets[:-1]], max(_FIRST_WINDOW, _WINDOW_GROWTH * searched_before)
         while stop < len(doc_ids):
-            self._edges.append(offsets[:-1] + np.add.reduceat(lists.documents < stop, offsets[:-1]))
+            edges.append(offsets[:-1] + np.add.reduceat(lists.documents < stop, offsets[:-1]))
             stop *= _WINDOW_GROWTH
-        self._edges.append(offsets[1:])
+        edges.append(offsets[1:])
+        self._headers = np.column_stack([lag_costs, ceilings, self._skips.rows, *edges])
         self.effort = Effort()
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: BestHits, query: int) -> None:
-        """Offer to `best` every document that could be among the top ones of this `query`."""
-        known, lists = find(self._terms, terms)
-        weights, rows = weights[known].astype(float), self._skips.rows.take(lists)
-        # Those lag first that skip the most postings for their ceiling.
-        ceilings = np.where(rows >= 0, weights * self._list_maxima.take(lists), np.inf)
-        order = np.argsort(ceilings / self._holders.take(lists))
-        lists, weights, rows = lists.take(order), weights.take(order), rows.take(order)
-        ceilings = np.cumsum(ceilings.take(order))
-
-        for cursors, ends in pairwise(edge.take(lists) for edge in self._edges):
-            threshold = max(best.scores[query, -1], 1)
-            lag = ceilings.searchsorted(_LAG_SHARE * threshold)
-            scores = self._advance(cursors[lag:], ends[lag:], weights[lag:])
-            pivots = np.flatnonzero(scores >= threshold - (ceilings[lag - 1] if lag else 0))
+    def search(self, lists: np.ndarray, best: BestHits, query: int, floor: int = 0) -> None:
+        """Offer to `best` every document that may be a top one for the `query` of these `lists`.
+
+        Enough documents elsewhere are known to reach the score `floor`.
+        """
+        headers = self._headers.take(lists, axis=0)
+        lag_costs, ceilings, rows, *edges = headers.take(headers[:, 0].argsort(), axis=0).T
+        ceilings = ceilings[: lag_costs.searchsorted(_NEVER)].cumsum()
+        for cursors, ends in pairwise(edges):
+            threshold = int(max(best.scores[query, -1], floor, 1))
+            lag = ceilings.searchsorted(int(_LAG_SHARE * threshold))
+            scores = self._advance(cursors[lag:], ends[lag:])
+            (pivots,) = (scores >= threshold - (ceilings[lag - 1] if lag else 0)).nonzero()
             self.effort.pivots += len(pivots)
-            pivots, scores = self._catch_up(rows[:lag], weights[:lag], pivots, scores, threshold)
-            if (hits := scores >= threshold).any():
-                best.offer(query, scores[hits], self._doc_ids[pivots[hits]])
-
-    def _advance(self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            at_most = self._skips.maxima.take(rows[:lag, None] + pivots // _BLOCK).sum(axis=0)
+            pivots = pivots[scores.take(pivots) + at_most >= threshold]
+            if len(pivots):
+                scores = scores.take(pivots) + self._catch_up(rows[:lag], pivots)
+                if (hits := scores >= threshold).any():
+                    best.offer(query, scores[hits], self._doc_ids[pivots[hits]])
+
+    def _advance(self, cursors: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """By document, what the leading cursors add to its score on their way to `ends`."""
-        passed = b"".join([self._postings[a:b] for a, b in zip(cursors.tolist(), ends.tolist())])
-        documents, impacts = np.frombuffer(passed, np.int32).reshape(-1, 2).T
+        postings, scores = self._postings, np.zeros(len(self._doc_ids), np.int64)
+        passed = b"".join([postings[a:b] for a, b in zip(cursors.tolist(), ends.tolist())])
+        documents, gains = np.frombuffer(passed, np.int64).reshape(-1, 2).T
         self.effort.postings_read += len(documents)
-        gains = weights.repeat(ends - cursors)
-        gains *= impacts
-        return np.bincount(documents, gains)
-
-    def _catch_up(
-        self,
-        rows: np.ndarray,
-        weights: np.ndarray,
-        pivots: np.ndarray,
-        scores: np.ndarray,
-        threshold: float,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pivots that the lagging lists' block maxima let pass, with their full scores."""
-        at_most = weights @ self._skips.maxima.take(rows[:, None] + pivots // _BLOCK)
-        pivots = pivots[scores.take(pivots) + at_most >= threshold]
+        np.add.at(scores, documents, gains)
+        return scores
+
+    def _catch_up(self, rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """What the lagging cursors add to the score of each pivot that they skip to."""
         holds, cursors = self._skips.seek(rows, pivots)
         self.effort.fully_scored += len(pivots)
         self.effort.postings_read += cursors.size
-        impacts = self._impacts.take(cursors, mode="clip") * holds
-        return pivots, scores.take(pivots) + weights @ impacts
+        return (self._gains.take(cursors, mode="clip") * holds).sum(axis=0)

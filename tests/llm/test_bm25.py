@@ -81,13 +81,14 @@ def test_lagging_cursors_skip_most_postings_and_change_nothing(words):
         return pa.record_batch({"text": [" ".join(map(str, own)) for own in ranks]})
 
     lists = invert(texts(size, 120))
-    index = ShardIndex(np.arange(size), lists, np.full(size, 1.2), searched_before=0)
     impacts = np.ceil(lists.counts / (lists.counts + 1.2) / IMPACT_UNIT)
     weights = np.ceil(1000 * np.log1p((size - lists.holders + 0.5) / (lists.holders + 0.5)))
+    gains = (weights.repeat(lists.holders) * impacts).astype(np.int64)
+    index = ShardIndex(np.arange(size), lists, gains, searched_before=0)
     for _ in range(20):
         asked, best = np.isin(lists.terms, invert(texts(1, words)).terms), BestHits([0], 10)
-        index.search(lists.terms[asked], weights[asked], best, 0)
-        scores = np.bincount(lists.documents, (weights * asked).repeat(lists.holders) * impacts)
+        index.search(np.flatnonzero(asked), best, 0)
+        scores = np.bincount(lists.documents, gains * asked.repeat(lists.holders))
         assert best.ids[0].tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
         assert best.scores[0].tolist() == scores[best.ids[0]].tolist()
         listed += lists.holders[asked].sum()
