@@ -110,15 +110,22 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as a new table. The shuffle files that led to it are released at once."""
     spark = rows.sparkSession
-    previous = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, previous)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
