@@ -13,6 +13,7 @@ from gridorders.llm.bm25 import bm25_search, index_documents, invert, search_ind
 from gridorders.llm.top_k import BestHits
 from gridorders.llm.wand import IMPACT_UNIT, ShardIndex
 from tests.llm.corpora import awkward_rows, documents, prose, tuples
+from tests.llm.wand_loop import Cursor, wand_loop
 
 
 def terms(text):
@@ -96,6 +97,20 @@ def test_lagging_cursors_skip_most_postings_and_change_nothing(words):
     assert index.effort.fully_scored < 0.9 * index.effort.pivots < 20 * size / 3
 
 
+def test_windows_of_pivots_give_the_hits_of_the_published_loop(chance):
+    lists = invert(pa.record_batch({"text": [prose(chance, 12) for _ in range(9000)]}))
+    # Few different gains make many ties.
+    gains = (20 - np.log2(lists.holders).astype(int)).repeat(lists.holders) * lists.counts
+    index = ShardIndex(np.arange(9000), lists, gains, searched_before=0)
+    places = np.split(np.arange(len(gains)), np.cumsum(lists.holders))
+    for size in 1, 2, 5, 30:
+        asked = np.unique(chance.choices(range(len(lists.terms)), lists.holders, k=size))
+        index.search(asked, best := BestHits([0], 10), 0)
+        cursors = [Cursor(lists.documents[places[i]].tolist(), gains[places[i]]) for i in asked]
+        expected = [{"loss": loss, "id": document} for loss, document in wand_loop(cursors, 10)]
+        assert best.as_batch()["hits"].to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ... ")]])
 def test_a_corpus_without_terms_has_no_hits(spark, rows):
     assert search(spark, rows, [(1, "anything"), (2, None)]) == []
