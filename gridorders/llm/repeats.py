@@ -3,7 +3,7 @@
 One suffix array over the corpus would fit no task, so the corpus is dealt into many small ones:
 
 1. Texts are cut into segments such that equal windows of `min_bytes` share an anchor. A segment
-   whose anchor occurs once in the whole corpus can hold no repeat and goes no further.
+   whose anchor the `tallies` find once in the whole corpus holds no repeat and goes no further.
 2. The others are shuffled by anchor. Each task builds suffix arrays over a few hundred kilobytes at
    a time, finds the classes of equal windows, and marks all but the earliest of each.
 3. An anchor with too many segments is spread over several suffix arrays. The windows that are the
@@ -13,6 +13,7 @@ One suffix array over the corpus would fit no task, so the corpus is dealt into
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,38 +25,32 @@ from gridorders.llm.arrays import (
     Batches,
     flat_binary,
     flat_list,
+    mix,
     numbers,
     offsets_of,
-    owners,
     ranges,
     resized,
     run_offsets,
 )
 from gridorders.llm.bwt import substring_classes
-from gridorders.llm.documents import (
-    BATCH_BYTES,
-    doc_id,
-    doc_key,
-    map_batches,
-    map_columns,
-    text_bytes,
-)
+from gridorders.llm.documents import doc_id, doc_key, map_batches, map_columns, text_bytes
 from gridorders.llm.minimizers import cut_segments
+from gridorders.llm.tallies import GRADES_PER_DOUBLING, Grader, map_with_grades
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import with_computed_once
 from gridorders.storage import save_pass, scratch_tables
 
 _ARRAY_BYTES = 256 << 10
 _NO_ID = (1 << 63) - 1
-_ANCHORS = "doc_key bigint, start bigint, size bigint, anchor bigint, uses bigint"
 _SEGMENTS = "route bigint, spread boolean, rank bigint, doc_key bigint, start bigint, bytes binary"
 _FINDINGS = "rank bigint, doc_key bigint, start bigint, stop bigint, fingerprint binary"
 
 
-def _anchors(batches: Batches, min_bytes: int) -> Batches:
-    for batch in resized(batches, "text", BATCH_BYTES):
-        segments = cut_segments(*flat_binary(batch["text"]), min_bytes)._asdict()
-        yield pa.record_batch({"doc_key": batch["doc_key"].take(segments.pop("row")), **segments})
+def _used_anchors(chunk: pa.Table, min_bytes: int) -> np.ndarray:
+    """Each segment's anchor as often as it is used, but no more often than its size warrants."""
+    segments = cut_segments(*flat_binary(chunk["text"].combine_chunks()), min_bytes)
+    uses = np.minimum(segments.uses, 1 + segments.size // min_bytes)
+    return mix(segments.anchor.view(np.uint64)).repeat(uses)
 
 
 def _slices(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> Iterator[bytes]:
@@ -63,23 +58,26 @@ def _slices(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) ->
     return (whole[start:stop] for start, stop in zip(starts.tolist(), (starts + sizes).tolist()))
 
 
-def _extract_segments(batches: Batches) -> Batches:
-    for batch in resized(batches, "text", BATCH_BYTES):
-        content, offsets = flat_binary(batch["text"])
-        segments, firsts = flat_list(batch["segments"])
-        route, spread, start, size = segments.flatten()
-        row = owners(firsts)
-        pieces = _slices(content, offsets[row] + start.to_numpy(), size.to_numpy())
-        yield pa.record_batch(
-            {
-                "route": route,
-                "spread": spread,
-                "rank": batch["rank"].take(row),
-                "doc_key": batch["doc_key"].take(row),
-                "start": start,
-                "bytes": pa.array(pieces, pa.binary()),
-            }
-        )
+def _candidates(chunk: pa.Table, grader: Grader, min_bytes: int, route_bytes: int) -> pa.Table:
+    """The segments whose anchor recurs, each with the route that it is to take."""
+    content, offsets = flat_binary(chunk["text"].combine_chunks())
+    segments = cut_segments(content, offsets, min_bytes)
+    anchors = mix(segments.anchor.view(np.uint64))
+    recurs, grades = grader(anchors)
+    row, start, size = (values[recurs] for values in (segments.row, segments.start, segments.size))
+    # One use of an anchor stands for less than two windows' worth of bytes.
+    routes = np.ceil(np.exp2(grades / GRADES_PER_DOUBLING) * 2 * min_bytes / route_bytes)
+    draws = mix((chunk["doc_key"].to_numpy()[row] + start).view(np.uint64))
+    return pa.table(
+        {
+            "route": mix(anchors[recurs] + draws % routes.astype(np.uint64)).view(np.int64),
+            "spread": routes > 1,
+            "rank": chunk["rank"].take(row),
+            "doc_key": chunk["doc_key"].take(row),
+            "start": start,
+            "bytes": pa.array(_slices(content, offsets[row] + start, size), pa.binary()),
+        }
+    )
 
 
 def _whole_routes(batches: Batches) -> Batches:
@@ -137,21 +135,6 @@ def _find_repeats(batches: Batches, min_bytes: int) -> Batches:
         yield _judge_windows(segments, min_bytes)
 
 
-def _candidates(texts: DataFrame, min_bytes: int, route_bytes: int) -> DataFrame:
-    """Per document, the `segments` whose anchor recurs, each with the route that it is to take."""
-    anchors = map_batches(texts.select("doc_key", "text"), _anchors, _ANCHORS, min_bytes=min_bytes)
-    recurring = (
-        anchors.groupBy("anchor")
-        .agg(F.sum("uses").alias("uses"), F.ceil(F.sum("size") / route_bytes).alias("routes"))
-        .where("uses > 1")
-        .drop("uses")
-    )
-    route = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_key", "start"), F.col("routes")))
-    segment = F.struct(route.alias("route"), (F.col("routes") > 1).alias("spread"), "start", "size")
-    chosen = lookup(anchors, recurring, ["anchor"], "inner")
-    return chosen.groupBy("doc_key").agg(F.collect_set(segment).alias("segments"))
-
-
 def _merged_spans(findings: DataFrame) -> DataFrame:
     corpus_order = Window.partitionBy("fingerprint").orderBy("rank", "doc_key", "start")
     outranked = (
@@ -188,10 +171,10 @@ def repeated_spans(
         raise ValueError("min_bytes must be positive")
     rank = F.coalesce(doc_id(), F.lit(_NO_ID)).alias("rank")
     texts = documents.select(doc_key(), rank, text_bytes()).where(F.length("text") >= min_bytes)
+    candidates = partial(_candidates, min_bytes=min_bytes, route_bytes=route_bytes)
+    anchors = partial(_used_anchors, min_bytes=min_bytes)
     with scratch_tables(documents.sparkSession) as save:
-        candidates = save(_candidates(texts, min_bytes, route_bytes))
-        marked = texts.dropDuplicates(["doc_key"]).join(candidates, "doc_key")
-        segments = map_batches(marked, _extract_segments, _SEGMENTS)
+        segments = map_with_grades(texts, anchors, candidates, _SEGMENTS)
         routed = segments.repartition("route").sortWithinPartitions("route")
         findings = save(map_batches(routed, _find_repeats, _FINDINGS, min_bytes=min_bytes))
         return save_pass(_merged_spans(findings))
