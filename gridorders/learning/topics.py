@@ -51,25 +51,35 @@ def _vocabulary(notes: DataFrame, texts: DataFrame, min_orders: int) -> DataFram
     return common.join(recurring, "word").select("word", "texts", information)
 
 
-def _wordings(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per `word`, the `wording` of its usual neighbours and the information `explained` by it."""
-    places = texts.select(F.expr(f"""inline(transform(words, (word, at) -> struct(
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """Each use of a `word` with the words `near` it, among which it has the place `own`."""
+    return texts.select(F.expr(f"""inline(transform(words, (word, at) -> struct(
         text_id, word, least(at, {_NEIGHBOURHOOD}) AS own,
         slice(words, greatest(at - {_NEIGHBOURHOOD}, 0) + 1,
               least(at, {_NEIGHBOURHOOD}) + 1 + {_NEIGHBOURHOOD}) AS near)))"""))
-    pairs = places.selectExpr("text_id", "word", "own", "posexplode(near) AS (place, other)")
-    per_text = pairs.groupBy("text_id", "word", "other").agg(F.expr("avg(place - own) AS offset"))
-    offset = F.avg("offset").alias("offset")
-    together = per_text.groupBy("word", "other").agg(_count("both"), offset)
+
+
+def _wordings(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per `word`, the information that is `explained` by it and its usual neighbours."""
+    pairs = _surroundings(texts).selectExpr("*", "posexplode(near) AS (place, other)").drop("near")
+    together = pairs.groupBy("word", "other").agg(F.count_distinct("text_id").alias("both"))
     usual = lookup(together, vocabulary.select("word", "texts"), ["word"], "inner").where(
         "2 * both > texts"
     )
     others = vocabulary.selectExpr("word AS other", "information")
     # One text is discounted, since any word has the same neighbours as itself.
     explained = F.expr("sum(if(word = other, 1, (both - 1) / texts) * information) AS explained")
-    close = F.when(F.col("both") >= 0.8 * F.col("texts"), F.struct("offset", "other"))
-    wording = F.array_join(F.sort_array(F.collect_list(close))["other"], " ").alias("wording")
-    return lookup(usual, others, ["other"], "inner").groupBy("word").agg(explained, wording)
+    return lookup(usual, others, ["other"], "inner").groupBy("word").agg(explained)
+
+
+def _usual_phrases(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Per key `word`, the `wording`: the run of words around it whose repeats cover most text."""
+    uses = _surroundings(texts).join(chosen, ["text_id", "word"])
+    begun = uses.selectExpr("*", "explode(sequence(0, own)) AS start")
+    ended = begun.selectExpr("*", "explode(sequence(own + 1, size(near))) AS stop")
+    runs = ended.groupBy("word", F.expr("slice(near, start + 1, stop - start) AS run")).count()
+    best = F.expr("max(struct((count - 1) * size(run), -size(run), run)).run")
+    return runs.groupBy("word").agg(F.array_join(best, " ").alias("wording"))
 
 
 def _actions(notes: DataFrame, mentions: DataFrame, min_orders: int, save: Saver) -> DataFrame:
@@ -115,7 +125,7 @@ def _verdicts(actions: DataFrame) -> DataFrame:
 
 
 def _ranked_words(mentions: DataFrame, wordings: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each `word` with its wording, its verdicts and a `rank`, of which the least is the best."""
+    """Each `word` with its verdicts and a `rank`, of which the least is the best."""
     totals = mentions.groupBy("text_id").agg(F.sum("information").alias("total"))
     typical = F.expm1(F.avg(F.log1p("total"))).alias("typical")
     words = lookup(mentions, totals, ["text_id"]).groupBy("word", "texts").agg(typical)
@@ -155,24 +165,25 @@ def _same_texts(key_words: DataFrame, mentions: DataFrame, chosen: DataFrame) ->
     return first_per_key(close, ["word"], [F.desc("both"), "other"]).select("word", "other")
 
 
-def _topics(key_words: DataFrame, links: DataFrame) -> DataFrame:
+def _topics(key_words: DataFrame, links: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each key `word` with a `topic_id`, from 1 for the largest topic, and its `topic_terms`."""
     edges = links.select(F.xxhash64("word").alias("a"), F.xxhash64("other").alias("b"))
     alone = key_words.withColumn("topic", F.xxhash64("word"))
     grouped = follow(alone, "topic", connected_components(edges))
     by_use = [F.desc("chosen_by"), "word"]
-    commonest = top_per_key(grouped, ["topic"], by_use, _WORDINGS_IN_NAME, "n")
-    wordings = F.sort_array(F.collect_list(F.struct("n", "wording")))["wording"]
+    worded = grouped.join(phrases, "word")
+    commonest = top_per_key(worded, ["topic"], by_use, _WORDINGS_IN_NAME, "n")
+    wordings = F.expr("array_distinct(sort_array(collect_list(struct(n, wording))).wording)")
     names = commonest.groupBy("topic").agg(F.array_join(wordings, "; ").alias("topic_terms"))
     sized = grouped.groupBy("topic").agg(F.sum("chosen_by").alias("size")).join(names, "topic")
     numbered = number_in_order(sized, [F.desc("size"), "topic"], "topic_id")
     return lookup(grouped, numbered, ["topic"]).select("word", "topic_id", "topic_terms")
 
 
-def _specific(key_words: DataFrame) -> DataFrame:
+def _specific(key_words: DataFrame, min_foretold: float) -> DataFrame:
     """Leave out the key words that say nothing of the work, unless hardly any word does."""
     telling = F.sum(F.when(F.col("foretells"), F.col("chosen_by"))) / F.sum("chosen_by")
-    notes_tell = (key_words.agg(telling).first()[0] or 0) >= 0.25
+    notes_tell = (key_words.agg(telling).first()[0] or 0) >= min_foretold
     return key_words.where("NOT says_nothing") if notes_tell else key_words
 
 
@@ -182,6 +193,7 @@ def description_topics(
     config: ReportConfig = YEAR_END_2025,
     min_orders: int = 4,
     min_affinity: float = 0.7,
+    min_foretold: float = 0.25,
 ) -> DataFrame:
     """The kind of problem of every order that has an uncategorised description.
 
@@ -190,6 +202,10 @@ def description_topics(
     different wordings of one problem stay different topics. Orders whose descriptions have no
     recurring word, or only wordings that the notes show to be vague, go to topic 0. `confidence`
     is the share of the order's descriptions that point to its topic, and 0 in topic 0.
+
+    Notes that have little to do with the descriptions would make every wording look vague. So they
+    are trusted to mark vague ones only if key words foretell the work for the share `min_foretold`
+    of the distinct descriptions. Give 0 to trust them always, or more than 1 never to.
     """
     uncategorised = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
     names = F.regexp_extract_all("description", F.lit(_PROPER_NAME), 0)
@@ -211,9 +227,10 @@ def description_topics(
         candidates = lookup(mentions, ranked.select("word", "rank"), ["word"], "inner")
         chosen = save(candidates.groupBy("text_id").agg(F.min("rank")["word"].alias("word")))
         counts = chosen.groupBy("word").agg(_count("chosen_by"))
-        key_words = _specific(save(ranked.join(counts, "word")))
+        key_words = _specific(save(ranked.join(counts, "word")), min_foretold)
         links = _same_work(key_words, actions, min_affinity)
-        topics = _topics(key_words, links.union(_same_texts(key_words, mentions, chosen)))
+        links = links.union(_same_texts(key_words, mentions, chosen))
+        topics = _topics(key_words, links, _usual_phrases(texts, chosen))
 
         described = lookup(notes.select("order_no", "text_id").distinct(), chosen, ["text_id"])
         votes = lookup(described, topics, ["word"]).groupBy("order_no", "topic_id", "topic_terms")

@@ -258,6 +258,11 @@ def test_topics_follow_the_problem_and_not_the_caller_or_the_address(spark):
     pairs = {(truth[number], topic) for number, topic, *_ in topics}
     assert len(pairs) == len({topic for _, topic in pairs}) == 4
     assert (None, UNSPECIFIC_TOPIC) in pairs
+    phrases = {phrase for _, topic, name, _ in topics if topic for phrase in name.split("; ")}
+    assert all(any(phrase in note["description"] for note in notes) for phrase in phrases)
+
+    distrusting = description_topics(spark, sources(spark, order_notes=notes), min_foretold=2)
+    assert (UNSPECIFIC_TOPIC,) not in tuples(distrusting, "topic_id")
 
 
 @pytest.mark.parametrize("note", ["{action} feita", "Equipe informa: {action} feita", None])
