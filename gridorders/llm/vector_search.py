@@ -202,6 +202,8 @@ def _scan_cell(
     cell: pa.Table, queries: pa.Table, k: int, lists: _Lists, caution: float, skip_own: bool
 ) -> pa.Table:
     best = BestHits(queries["query_id"].to_numpy(), k)
+    if not queries.num_rows:
+        return pa.table(best.as_batch())
     originals = lists.matrix(queries["vector"].combine_chunks())
     masks = flat_binary(queries["probes"].combine_chunks())[0].reshape(queries.num_rows, -1)
     points, scales = lists.sphere.of_queries(originals), norms(originals)

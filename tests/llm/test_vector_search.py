@@ -62,7 +62,10 @@ def test_queries_visit_only_their_cells_and_the_pages_are_read_once(spark):
 
     queries = embeddings.where("vec_id % 20 = 0 AND vec_id < 3000")
     assert index.route(queries, 20).agg(F.avg(F.size("cells"))).first()[0] < len(sizes) / 2
-    plan = index.search(queries, block_bytes=2000)._jdf.queryExecution().optimizedPlan().toString()
+    # Blocks of about two queries leave some copies of a cell without any.
+    found = index.search(queries.where("vec_id < 300"), block_bytes=2000)
+    assert found.count() == 15 * 20
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "blocks" in line for line in plan.splitlines()) == 1
 
 
