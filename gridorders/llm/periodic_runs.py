@@ -114,7 +114,7 @@ def find_periodic_runs(
     that no run holds after its first period.
 
     A null or empty text has no words and collapses to the empty string. A text of any length is
-    searched whole by one task, which needs about 400 bytes for each of its words. Nothing is
+    searched whole by one task, which needs 300 to 800 bytes for each of its words. Nothing is
     shuffled, so null ids, repeated ids and repeated rows pass through. Other columns are ignored,
     and an empty table gives no rows.
     """

@@ -65,8 +65,8 @@ def test_the_corpus_is_read_once_however_many_blocks_the_queries_fill(spark, cha
 
 
 def test_a_stored_index_serves_after_more_documents_were_appended(spark, chance, tmp_path):
-    rows = [(i, prose(chance, 30)) for i in range(120)]
-    for delivery in rows[:70], rows[70:]:
+    rows = [(i, prose(chance, 30)) for i in range(120)] + [(-1, None), (2**40, " ... ")]
+    for delivery in rows[:70], rows[70:120], rows[120:]:
         index_documents(documents(spark, delivery)).write.parquet(str(tmp_path), mode="append")
     queries = documents(spark, rows[::9]).withColumn("query_id", F.col("doc_id"))
     found = search_index(spark.read.parquet(str(tmp_path)), queries, k=4, k1=2.0, b=0.3)

@@ -1,5 +1,6 @@
 """Prefix-target expansion. All conversations are made up for these tests."""
 
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -69,6 +70,9 @@ def test_the_examples_of_a_long_conversation_spread_over_tasks(spark):
     found = sorted(placed.collect())
     assert [row[:3] for row in found] == [(n, 2 * n + 2, 300) for n in range(300)]
     assert max(Counter(row[3] for row in found).values()) < 100
+    # Read from the top: turns are gathered, after being copied, after being dealt out.
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"collect_list.*Generate explode\(sequence.*Repartition 8", plan, re.DOTALL)
 
 
 def test_no_task_makes_all_copies_of_a_long_conversation(spark):
