@@ -84,12 +84,8 @@ def fit_non_negative_pu(
 
     The masks say which rows are known positives and which belong to the unlabelled sample; a row
     may be both. A slight weight decay fades as the number of positives grows.
-
-    The fit meets an overstated prior by raising the bias, which lifts all rows alike. But features
-    only add to a chance, so a row without any cannot be above the prior. The excess is cut off.
     """
-    prior_margin = np.log(prior / (1 - prior))
-    model = np.append(np.zeros(width), prior_margin)
+    model = np.append(np.zeros(width), np.log(prior / (1 - prior)))
     decay = _WEIGHT_DECAY * prior / positive.sum()
     momentum, scale = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, _STEPS + 1):
@@ -101,4 +97,13 @@ def fit_non_negative_pu(
         direction = momentum / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9)
         model -= _STEP_SIZE * (1 - step / _STEPS) * direction
         model[:-1] = np.maximum(model[:-1], 0)
-    return model[:-1], float(min(model[-1], prior_margin))
+    return model[:-1], float(model[-1])
+
+
+def calibrated_bias(bias: float, prior: float) -> float:
+    """The fitted `bias` without what an overstated prior has added to it.
+
+    The fit meets such a prior by lifting all rows alike. But features only add to a chance, and
+    chances average to the prior, so a row without any feature cannot be above it.
+    """
+    return min(bias, float(np.log(prior / (1 - prior))))

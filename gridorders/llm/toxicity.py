@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from gridorders.llm.arrays import Batches, counted, numbers, offsets_of, owners, ranges, resized
 from gridorders.llm.documents import doc_id, map_batches, map_columns, whole_text
-from gridorders.llm.pu_learning import SparseRows, estimate_prior, fit_non_negative_pu, sigmoid
+from gridorders.llm.pu_learning import (
+    SparseRows,
+    calibrated_bias,
+    estimate_prior,
+    fit_non_negative_pu,
+    sigmoid,
+)
 from gridorders.llm.words import alphanumeric_words
 from gridorders.operators.rows import stack
 from gridorders.storage import scratch_tables
@@ -143,7 +149,7 @@ def _fit(sample: DataFrame, prior: float) -> ToxicityModel:
     cell_keys, columns, values = numbers(in_order, "key", "feature", "value")
     matrix = SparseRows(len(keys), np.searchsorted(keys, cell_keys), columns, values)
     weights, bias = fit_non_negative_pu(matrix, len(features), toxic, unlabelled, prior)
-    return ToxicityModel(tuple(features.to_pylist()), weights, bias)
+    return ToxicityModel(tuple(features.to_pylist()), weights, calibrated_bias(bias, prior))
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:

@@ -60,10 +60,11 @@ def test_the_gradient_is_that_of_the_risk_written_out_densely(lift, overfitted):
     assert gradient == pytest.approx(np.array(rises) / 2e-5, abs=1e-7)
 
 
-def test_an_overstated_prior_does_not_condemn_rows_without_any_sign():
-    features = SparseRows(1000, np.arange(100), np.zeros(100, int), np.ones(100))
-    weights, bias = fit_non_negative_pu(features, 1, np.arange(1000) < 30, np.ones(1000, bool), 0.4)
-    assert sigmoid(bias) < 0.5 < sigmoid(weights[0] + bias)
+def test_a_prior_that_is_three_times_too_high_still_spares_most_clean_texts(spark, chance):
+    rows = [(i, insulting(chance, 80) if i < 40 else prose(chance, 80)) for i in range(400)]
+    model = train_toxicity(documents(spark, rows), documents(spark, rows[:25]), prior=0.3)
+    kept = {doc_id for (doc_id,) in tuples(without_toxic(documents(spark, rows), model), "doc_id")}
+    assert min(kept) >= 40 and len(kept) > 0.8 * 360
 
 
 @pytest.mark.parametrize("prior", [0.02, 0.3])
