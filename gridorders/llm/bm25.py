@@ -32,11 +32,12 @@ from gridorders.llm.top_k import BLOCK_BYTES, HITS, BestHits, merged_hits, ranke
 from gridorders.llm.wand import IMPACT_UNIT, WEIGHT_UNIT, PostingLists, ShardIndex
 from gridorders.llm.words import alphanumeric_words
 from gridorders.operators.joins import lookup
-from gridorders.storage import save_pass, scratch_tables
+from gridorders.storage import save_pass, scratch_tables, session_setting
 
 SHARD_BYTES = 32 << 20
 
 _SHARDS_PER_PILOT = 8
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHARDS = (
     "n_documents bigint, n_words bigint, doc_ids binary, terms binary, holders binary,"
     " documents binary, counts binary"
@@ -211,7 +212,9 @@ def search_index(
     sizes = F.col("n_documents"), F.when(is_pilot, F.col("n_documents")), F.col("n_words")
     total, piloted, words = (size or 0 for size in index.agg(*map(F.sum, sizes)).first())
     options = {"k": k, "mean_length": words / total if words else 1.0, "k1": k1, "b": b}
-    with scratch_tables(index.sparkSession) as save:
+    # Small batches hand a worker one shard at a time.
+    singly = session_setting(index.sparkSession, _ARROW_BATCH_BYTES, str(BATCH_BYTES))
+    with singly, scratch_tables(index.sparkSession) as save:
         weighted = save(_weighted_terms(index, queries, total))
         blocks = _block_count(weighted, k, block_bytes)
 
