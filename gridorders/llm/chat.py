@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup
 from gridorders.operators.rows import stack
+from gridorders.storage import save_pass
 
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*+(?:/?turn|text)>)"
@@ -47,7 +48,8 @@ def _gathered_turns(conversations: DataFrame, assistant: str, part_bytes: int) -
     replies = F.count_if(role == assistant)
     # An example holds half of its conversation on average.
     parts = F.least(replies, F.ceil(size / 2 * replies / part_bytes)).cast("int").alias("parts")
-    long = conversations.groupBy("conv_id").agg(parts).where("parts > 1")
+    # Stored, this has a known size, so the turns are shuffled for the joins only if it is large.
+    long = save_pass(conversations.groupBy("conv_id").agg(parts).where("parts > 1"))
     turns = conversations.select("conv_id", turn.alias("turn"))
     among_long = partial(lookup, turns, long, ["conv_id"], match_nulls=True)
 
