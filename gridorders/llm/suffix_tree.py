@@ -54,15 +54,15 @@ def _ukkonen(symbols: list[int], bounds: list[int]) -> tuple[list[dict[int, int]
     children, depth, head, link = [{}], [0], [0], [_TOP]
     for start, stop in pairwise(bounds):
         node = root = children[_TOP][start] = len(children)
-        children.append({})
+        children.append(root_edges := {})
         depth.append(0)
         head.append(start)
         link.append(root)
         suffix = start
-        for end in range(start, stop):
-            symbol, unlinked = symbols[end], _TOP
+        for end, symbol in enumerate(symbols[start:stop], start):
+            unlinked = _TOP
             # The active point is symbols[suffix:end], which lies at or below `node`.
-            while suffix <= end:
+            while suffix < end:
                 edges, first = children[node], symbols[suffix + depth[node]]
                 if first not in edges:
                     edges[first] = ~suffix
@@ -82,6 +82,11 @@ def _ukkonen(symbols: list[int], bounds: list[int]) -> tuple[list[dict[int, int]
                     head.append(suffix)
                     link.append(root)
                 suffix, node = suffix + 1, link[node]
+            else:
+                # The active point is the root, where any edge with the symbol is a match.
+                if symbol not in root_edges:
+                    root_edges[symbol] = ~end
+                    suffix += 1
     return children, depth
 
 
