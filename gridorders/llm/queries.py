@@ -24,7 +24,7 @@ from gridorders.llm import (
     vector_search,
 )
 from gridorders.llm.documents import doc_id, text_bytes, tokenizer_file
-from gridorders.storage import work_folder
+from gridorders.storage import save_pass, work_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -162,7 +162,7 @@ def stratified_shards(spark: SparkSession, folder: str, shards: int = 8) -> Data
         F.crc32(text_bytes()).alias("text_crc32"),
         "source",
     )
-    return sharding.interleave_into_shards(measured, shards).selectExpr(
+    return sharding.interleave_into_shards(save_pass(measured), shards).selectExpr(
         "doc_id",
         "size",
         "text_crc32",
