@@ -54,7 +54,7 @@ def near_duplicate_descriptions(
     """The pairs of descriptions that share at least `threshold` of their two-word phrases.
 
     Case, spacing and punctuation play no part. These are the copies that the repeats report misses.
-    A pair right at the threshold is overlooked once in 500 times, and one of similarity 1 never.
+    A pair at the threshold is overlooked at most once in 500 times, and one of similarity 1 never.
     """
     texts = Tables(spark, sources)["order_notes"].select("description").dropna().distinct()
     items = texts.withColumn("words", words("description")).select(

@@ -1,7 +1,9 @@
-"""A self-join of sets by Jaccard similarity: MinHash bands, then an exact check.
+"""A self-join of sets by Jaccard similarity: candidates from buckets, then an exact check.
 
-Bands after Broder, "On the resemblance and containment of documents" (1997). Large buckets are
-split, without losing a pair, by the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+Short sets meet, without losing a pair, under two of their rarest tokens, which extends the prefix
+filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). Long sets and those without rare tokens meet in
+MinHash bands, after Broder, "On the resemblance and containment of documents" (1997). Large buckets
+of a band are split by the prefix filter.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from gridorders.operators.rows import with_computed_once
 from gridorders.storage import Saver, save_pass, scratch_tables
 
 _BUCKET_SETS = 64
+# Up to this size, a set has fewer pairs of rare tokens than it would have bands.
+_SHORT_SET = 40
+_LEADERS_IN_BUCKET = 256
+_RANKED_TOKENS = 2**20
 
 
 def band_layout(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -92,12 +98,85 @@ def bucket_pairs(sets: DataFrame, threshold: float, miss_rate: float, save: Save
     )
 
 
+def _frequent_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest tokens in ascending order, fewer than `_RANKED_TOKENS`, and their counts."""
+    uses = sets.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = counts.where(F.col("count") > max(1, uses // _RANKED_TOKENS)).toArrow()
+    return tuple(column.to_numpy() for column in frequent.sort_by("token").columns)
+
+
+def _under_rare_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's `id` and `size` with one `bucket` for each pair of its rarest tokens.
+
+    The two rarest tokens that similar sets share are such a pair of both. The smaller set has them
+    among fewer still, and only there does it `lead`. Each token sets one of the 64 `bits`, so two
+    sets differ in at least as many tokens as bits.
+    """
+    scrambled = sets.select("id", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens"))
+    ranking = sets.sparkSession.sparkContext.broadcast(_frequent_tokens(scrambled))
+    shares = threshold, 2 * threshold / (1 + threshold)
+
+    def rarest_first(tokens: np.ndarray) -> np.ndarray:
+        frequent, counts = ranking.value
+        if not len(frequent):
+            return np.sort(tokens)
+        at = np.searchsorted(frequent, tokens).clip(max=len(frequent) - 1)
+        uses = np.where(frequent[at] == tokens, counts[at], 0)
+        return np.take_along_axis(tokens, np.lexsort((tokens, uses)), axis=1)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, flat = batch["id"].to_numpy(), batch["tokens"].flatten().to_numpy()
+            sizes = batch["tokens"].value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            for size in np.unique(sizes).tolist():
+                tokens = rarest_first(flat[starts[sizes == size, None] + np.arange(size)])
+                prefix, leading = (size - math.ceil(share * size - 1e-9) + 2 for share in shares)
+                first, second = np.triu_indices(min(prefix, size), 1)
+                yield pa.record_batch({
+                    "id": ids[sizes == size].repeat(len(first)),
+                    "size": np.full(len(tokens) * len(first), size),
+                    "bits": np.bitwise_or.reduce(1 << (tokens & 63), axis=1).repeat(len(first)),
+                    "lead": np.tile(second < leading, len(tokens)),
+                    "bucket": (tokens[:, first] + tokens[:, second]).ravel(),
+                })
+
+    return scrambled.mapInArrow(sign, "id long, size long, bits long, lead boolean, bucket long")
+
+
+def _candidate_pairs(sets: DataFrame, threshold: float, miss_rate: float, save: Saver) -> DataFrame:
+    """Pairs (`id_a` < `id_b`) that may be similar, some of them several times.
+
+    No entry is compared with more than `_LEADERS_IN_BUCKET` others. All sets of a fuller bucket go
+    to the bands instead, as do the long sets and those long enough to be similar to one.
+    """
+    size = F.size("tokens")
+    entries = _under_rare_pairs(sets.where(size.between(2, _SHORT_SET)), threshold)
+    leaders = entries.where("lead")
+    counts = leaders.groupBy("bucket").count()
+    crowded = save(counts.where(F.col("count") > _LEADERS_IN_BUCKET).select("bucket"))
+
+    leading = lookup(leaders, crowded, ["bucket"], "left_anti")
+    met = leading.alias("a").join(entries.alias("b"), "bucket").where(
+        f"""(a.size < b.size OR a.size = b.size AND a.id < b.id)
+        AND greatest(b.size - a.size, bit_count(a.bits ^ b.bits))
+            <= (a.size + b.size) * {(1 - threshold) / (1 + threshold)}D + 1e-9"""
+    )
+    pairs = met.selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
+
+    in_crowd = lookup(entries, crowded, ["bucket"], "left_semi").select("id").distinct()
+    is_long = size > threshold * _SHORT_SET
+    rest = save(sets.where(is_long).union(lookup(sets.where(~is_long), in_crowd, ["id"], "inner")))
+    return pairs if rest.isEmpty() else pairs.union(bucket_pairs(rest, threshold, miss_rate, save))
+
+
 def similar_items(items: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
     """The pairs `item_a` < `item_b` whose sets have a `similarity` of at least `threshold`.
 
     `items` has one row per `item`, with its `tokens` as an array of 64-bit numbers. A pair right at
-    the threshold is missed with the chance `miss_rate`, a closer one far more rarely, and items
-    with the same set never. Every similarity is exact. Items without tokens match nothing.
+    the threshold is missed with at most the chance `miss_rate`, a closer one far more rarely, and
+    items with the same set never. Every similarity is exact. Items without tokens match nothing.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")
@@ -105,7 +184,7 @@ def similar_items(items: DataFrame, threshold: float, miss_rate: float = 0.002)
     members = save_pass(as_sets.withColumn("id", F.xxhash64("tokens"))).where("size(tokens) > 0")
     with scratch_tables(items.sparkSession) as save:
         sets = save(members.select("id", "tokens").distinct())
-        candidates = save_pass(bucket_pairs(sets, threshold, miss_rate, save).distinct())
+        candidates = save_pass(_candidate_pairs(sets, threshold, miss_rate, save).distinct())
 
     shared_sets = members.groupBy("id").count().where("count > 1")
     pairs = candidates.unionByName(shared_sets.selectExpr("id AS id_a", "id AS id_b"))

@@ -228,6 +228,31 @@ def test_large_buckets_are_split_without_losing_a_pair(spark):
     assert bag(similar_items(items, 0.8, miss_rate=1e-6)) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 1])
+def test_short_sets_with_rare_tokens_are_joined_exactly(spark, chance, threshold):
+    originals = [chance.sample(range(300), size) for size in range(1, 20) for _ in range(3)]
+    sets = [{*tokens[cut:], -own} for tokens in originals for cut in range(4) for own in (1, 2)]
+    rows = frame(spark, "id bigint, text string", enumerate(" ".join(map(str, s)) for s in sets))
+    items = rows.selectExpr("id AS item", "cast(split(text, ' ') AS array<bigint>) AS tokens")
+    expected = {
+        (a, b, similarity): 1
+        for b in range(len(sets))
+        for a in range(b)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+    }
+    # Bands would lose many pairs at this rate.
+    assert bag(similar_items(items, threshold, miss_rate=0.9)) == expected
+
+
+def test_a_crowd_under_one_pair_of_tokens_keeps_its_pairs(spark):
+    # All share 18 tokens. Those with 1 more are similar to all, those with 3 more only to them.
+    own = "transform(sequence(1, if(id < 260, 1, 3)), n -> 100 + 10 * id + n)"
+    items = spark.range(300).selectExpr("id AS item", f"concat(sequence(1L, 18L), {own}) AS tokens")
+    pairs = [(a, b) for a in range(260) for b in range(a + 1, 300)]
+    expected = {(a, b, 18 / (20 if b < 260 else 22)): 1 for a, b in pairs}
+    assert bag(similar_items(items, 0.8, miss_rate=1e-6)) == expected
+
+
 def forward_projection(latitude, longitude, zone):
     """Degrees to UTM by Snyder's power series, which shares nothing with the one under test."""
     axis, e2 = 6378137.0, 0.00669437999014
