@@ -34,7 +34,7 @@ def _publish(spark: SparkSession, run: Run, options: argparse.Namespace) -> None
         published = ParquetFiles(destinations.main, columns=run.headings)
         with logged_stage("add the main report to its history"):
             rows = published.read(spark, MAIN_REPORT_SCHEMA)
-            ReportHistory(spark, options.history).add(rows, run.config.as_of)
+            ReportHistory(spark, options.history).add(rows, run.config.as_of, copy=False)
 
 
 def _restore(spark: SparkSession, run: Run, options: argparse.Namespace) -> None:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridorders.functions.text import fingerprint
 from gridorders.functions.times import local_time
-from gridorders.operators.rows import stack
+from gridorders.operators.joins import lookup, possibly_among, surely_not_among
+from gridorders.operators.rows import first_per_key, stack
 from gridorders.plans.reports import MAIN_REPORT_SCHEMA
 from gridorders.sinks.stored_table import StoredTable
 from gridorders.sources.schemas import NUMBER, TIME, conform
@@ -28,31 +29,58 @@ def _keyed(publication: DataFrame) -> DataFrame:
     return rounded.withColumns(numbers).withColumn("row_key", fingerprint(*MAIN_REPORT_SCHEMA))
 
 
-def _revised(old: DataFrame, published: DataFrame, now: Column, following: Column) -> DataFrame:
-    """What becomes of the `old` periods around `now`, with the next publication `following`.
+def _with_id(rows: DataFrame) -> DataFrame:
+    """Add the first 128 bits of `row_key`, which stand for the row in shuffles."""
+    return rows.withColumn("id", F.substring("row_key", 1, 16))
 
-    A published row unites what lies before and after it. Any other row's period is cut in two.
+
+def _revisions(stored: DataFrame, published: DataFrame, now: Column, then: Column) -> DataFrame:
+    """Per row `id`, the periods that publishing at `now` `changes`; the next publication is `then`.
+
+    A published row unites what lies before and after it. Any other row's period is cut in two. At
+    most three periods of a row touch these times. A row is `shared` if it is published, and also
+    has such a period or is published twice.
     """
 
     def period(holds: str, start: Column, end: Column) -> Column:
-        bounds = start.alias("valid_from"), end.alias("valid_to")
-        return F.struct(F.expr(holds).alias("holds"), *bounds)
+        return F.when(F.expr(holds), F.struct(start.alias("valid_from"), end.alias("valid_to")))
+
+    def marked(periods: Column, deleted: bool) -> Column:
+        return F.transform(periods, lambda each: each.withField("_deleted", F.lit(deleted)))
 
     start, end = F.col("valid_from"), F.col("valid_to")
-    goes_on = start.isNotNull() & following.isNotNull() & (end.isNull() | (end > following))
-    rows = stack([old, published]).groupBy(*published.columns).agg(
+    keys = stack([stored, published]).select("id", start, end, "_version", "_deleted")
+    newest = F.max("_version").over(Window.partitionBy("id", start))
+    touches = (start <= F.coalesce(then, now)) & (F.coalesce(end, now) >= now)
+    takes_part = start.isNull() | (F.expr("_version = newest AND NOT _deleted") & touches)
+    goes_on = start.isNotNull() & then.isNotNull() & (end.isNull() | (end > then))
+    rows = keys.repartition("id").withColumn("newest", newest).where(takes_part).groupBy("id").agg(
         F.min(F.when(start < now, start)).alias("since"),
         F.bool_or(start.isNull()).alias("published"),
         F.bool_or(goes_on).alias("goes_on"),
         F.max(F.when(goes_on, end)).alias("until"),
+        F.collect_list(period("valid_from IS NOT NULL", start, end)).alias("before"),
+        F.count("*").alias("count"),
     )
-    until = F.when(F.col("goes_on"), F.col("until")).otherwise(following)
+    until = F.when(F.col("goes_on"), F.col("until")).otherwise(then)
     periods = F.array(
         period("published", F.coalesce("since", now), until),
         period("NOT published AND since IS NOT NULL", F.col("since"), now),
-        period("NOT published AND goes_on", following, until),
+        period("NOT published AND goes_on", then, until),
+    )
+    gone = F.filter("before", lambda each: ~F.array_contains("after.valid_from", each.valid_from))
+    changes = F.concat(marked(F.array_except("after", "before"), False), marked(gone, True))
+    return rows.withColumn("after", F.array_compact(periods)).select(
+        "id", F.expr("published AND count > 1 AS shared"), changes.alias("changes")
     )
-    return rows.select(*published.columns, F.inline(periods)).where("holds")
+
+
+def _with_values(revisions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each change in `revisions`, with the values of one of the `rows` with its `id`, if any."""
+    changes = revisions.select("id", F.inline("changes"))
+    values = possibly_among(rows.select("id", "row_key", *MAIN_REPORT_SCHEMA), changes, ["id"])
+    filled = lookup(values, changes, ["id"], "inner")
+    return first_per_key(filled, ["id", "valid_from"], ["order_no"])
 
 
 class ReportHistory:
@@ -74,7 +102,7 @@ class ReportHistory:
 
     def read(self) -> DataFrame:
         """All periods: the report's columns, `valid_from` and `valid_to`."""
-        return self.table.read().drop("row_key")
+        return self.table.read_wide().drop("row_key")
 
     def restore(self, moment: datetime) -> DataFrame:
         """The distinct rows of the last publication up to `moment`; none before the first."""
@@ -82,21 +110,33 @@ class ReportHistory:
         ended = F.coalesce(F.col("valid_to") <= at, F.lit(False))
         return self.read().where((F.col("valid_from") <= at) & ~ended).select(*MAIN_REPORT_SCHEMA)
 
-    def add(self, publication: DataFrame, as_of: datetime) -> None:
+    def add(self, publication: DataFrame, as_of: datetime, copy: bool = True) -> None:
         """Record the rows that were published for the local time `as_of`.
 
         Publications may come in any order, and one for a known time takes the place of the earlier
         one. Rows are equal if all their values are, nulls included, with `net_impact` rounded to
-        six decimals. Only the periods that touch this publication or the next take part.
+        six decimals. Only the periods that touch this publication or the next take part. They are
+        compared by their rows' fingerprints, and only those that change are fetched whole.
+
+        The rows are read several times, and so copied first. Turn `copy` off only for rows that
+        cannot change meanwhile, such as a report that is read back from its files.
         """
         if as_of.tzinfo is not None:
             raise ValueError("as_of must be a local time without zone")
         times = sorted({*self.times(), as_of})
         upcoming = min((time for time in times if time > as_of), default=None)
-        now, following = local_time(as_of), local_time(upcoming) if upcoming else None
-        begun = F.col("valid_from") <= local_time(upcoming or as_of)
+        now = local_time(as_of)
+        then = local_time(upcoming) if upcoming else F.lit(None).cast(TIME)
+        stored = _with_id(self.table.entries())
         with scratch_tables(self._spark) as save:
-            old = save(self.table.read().where(begun & (F.coalesce("valid_to", now) >= now)))
-            new = _revised(old, _keyed(publication), now, F.lit(following).cast(TIME))
+            published = _with_id(save(_keyed(publication)) if copy else _keyed(publication))
+            revisions = save(_revisions(stored, published, now, then))
+            shared = revisions.where("shared")
+            # A row that is not shared just opens a period, which takes no join.
+            opened = surely_not_among(published, shared, ["id"]).withColumns(
+                {"valid_from": now, "valid_to": then, "_deleted": F.lit(False)}
+            )
+            others = stack([stored, possibly_among(published, shared, ["id"])])
+            entries = stack([opened, _with_values(revisions, others)])
             note = "\n".join(map(datetime.isoformat, times))
-            self.table.replace(self.table.version() + 1, old, new, note)
+            self.table.commit(self.table.version() + 1, entries, note)

@@ -68,36 +68,47 @@ def one_row_per_order(joined: DataFrame) -> DataFrame:
     return latest_per_key(joined.withColumns(readings), ["order_no"], _SURVIVOR_RANK)
 
 
-def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
-    """One row per monitored order number, with the columns of `EXTRACT_SCHEMA`.
+def version_notes(tables: Tables) -> DataFrame:
+    """The one note of each version that the extract can show."""
+    return latest_per_key(tables["order_notes"], VERSION_KEY, NOTE_COLUMNS)
+
+
+def unlabelled_versions(tables: Tables, config: ReportConfig) -> DataFrame:
+    """One row per monitored version, with codes in place of its labels and its locality.
 
     A version can have several notes, visits, active poles and current areas. They combine freely,
     so the greatest combination consists of the greatest of each. Reducing each table first gives
     the same row as joining everything and choosing afterwards, and no join ever multiplies rows.
     Versions, notes and visits all end up partitioned by the version key, so joining them takes no
-    further shuffle; the labels are added late, to keep the earlier shuffles narrow.
-
-    If the database has done the filtering and joining and delivers `joined_orders`, those rows are
-    only reduced, and none of the operational tables is read.
+    further shuffle.
     """
-    if JOINED_ORDERS in tables:
-        return one_row_per_order(tables[JOINED_ORDERS])
     tables.check(*EXTRACT_INPUTS)
     key = list(VERSION_KEY)
-    notes = latest_per_key(tables["order_notes"], key, NOTE_COLUMNS)
+    notes = version_notes(tables)
     visits = latest_per_key(visit_rows(tables), key, VISIT_COLUMNS)
 
     order_rows = monitored(tables["service_orders"], config)
     located = lookup_optional(order_rows, _unit_details(tables, config), "unit_id", salt="order_no")
     without_copies = latest_per_key(located, key, ["status_at"])
-    versions = (
-        without_copies.join(notes, key, "left")
-        .join(visits, key, "left")
-        .join(tables["localities"], "locality_id", "left")
-        .transform(with_labels, tables, *CODE_LIST_KEYS)
-        .selectExpr(*EXTRACT_SCHEMA)
-    )
-    return one_row_per_order(versions)
+    return without_copies.join(notes, key, "left").join(visits, key, "left")
+
+
+def labelled(versions: DataFrame, tables: Tables) -> DataFrame:
+    """Add the locality and all labels, which is best done late, to keep the shuffles narrow."""
+    placed = versions.join(tables["localities"], "locality_id", "left")
+    return with_labels(placed, tables, *CODE_LIST_KEYS)
+
+
+def build_extract(tables: Tables, config: ReportConfig) -> DataFrame:
+    """One row per monitored order number, with the columns of `EXTRACT_SCHEMA`.
+
+    If the database has done the filtering and joining and delivers `joined_orders`, those rows are
+    only reduced, and none of the operational tables is read.
+    """
+    if JOINED_ORDERS in tables:
+        return one_row_per_order(tables[JOINED_ORDERS])
+    versions = labelled(unlabelled_versions(tables, config), tables)
+    return one_row_per_order(versions.selectExpr(*EXTRACT_SCHEMA))
 
 
 def service_order_extract(

@@ -6,17 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
+from gridorders.operators.joins import possibly_among
 from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans.areas import mark_critical_areas
-from gridorders.plans.extract import build_extract, extract_inputs
+from gridorders.plans.extract import (
+    NOTE_COLUMNS,
+    build_extract,
+    extract_inputs,
+    labelled,
+    one_row_per_order,
+    unlabelled_versions,
+    version_notes,
+)
 from gridorders.plans.impact import equipment_interruption_impact
 from gridorders.plans.network import POSITION, with_map_position
 from gridorders.plans.notes import with_category
+from gridorders.plans.orders import monitored
 from gridorders.plans.staff import enrich_user_names
 from gridorders.sinks.reports import sink_parquet
-from gridorders.sources.schemas import EXTRACT_SCHEMA, NUMBER, TEXT
+from gridorders.sources.schemas import EXTRACT_SCHEMA, JOINED_ORDERS, NUMBER, TEXT, VERSION_KEY
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import scratch_tables
+from gridorders.storage import Saver, scratch_tables
+
+# More versions of one order than this are reduced in many tasks before they meet in one.
+_VERSIONS_IN_TASK = 10_000
+# The orders are listed too, so that one arriving in mid-run is shown whole or not at all.
+_FOUND_BY = {
+    "order_no": ("service_orders", "order_notes", "dispatches"),
+    "unit_id": ("service_orders", "consumer_units", "unit_areas"),
+}
 
 ENRICHED_COLUMNS = (
     *(name for name in EXTRACT_SCHEMA if name != "area_name"),
@@ -39,6 +57,16 @@ def report_inputs(tables: Tables) -> tuple[str, ...]:
     return *extract_inputs(tables), "interruptions", "employees", "area_status"
 
 
+def _described(orders: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+    """Add the staff names, the critical area and the programme."""
+    return (
+        orders.transform(enrich_user_names, tables["employees"], config, distinct=True)
+        .transform(mark_critical_areas, tables["area_status"], config)
+        .transform(with_category, config)
+        .selectExpr(*ENRICHED_COLUMNS)
+    )
+
+
 def enriched_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     """The extract with equipment, impact, staff names, critical area and programme.
 
@@ -48,13 +76,45 @@ def enriched_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     return (
         build_extract(tables, config)
         .transform(equipment_interruption_impact, tables["interruptions"], config)
-        .transform(enrich_user_names, tables["employees"], config, distinct=True)
-        .transform(mark_critical_areas, tables["area_status"], config)
-        .transform(with_category, config)
-        .selectExpr(*ENRICHED_COLUMNS)
+        .transform(_described, tables, config)
     )
 
 
+def _candidates(tables: Tables, config: ReportConfig, save: Saver) -> DataFrame:
+    """The rows from which each order's is chosen, with all that the large tables add to them.
+
+    Most notes, visits and units that no monitored order has are dropped before any shuffle, and the
+    impact is looked up with a version's key and equipment code alone.
+    """
+    tables.check(*report_inputs(tables))
+    if JOINED_ORDERS in tables:
+        orders = build_extract(tables, config)
+        return equipment_interruption_impact(orders, tables["interruptions"], config)
+
+    keys = save(monitored(tables["service_orders"], config).select(*_FOUND_BY))
+    for key, names in _FOUND_BY.items():
+        needed = {name: possibly_among(tables[name], keys, [key]) for name in names}
+        tables = tables.replacing(**needed)
+    notes = equipment_interruption_impact(version_notes(tables), tables["interruptions"], config)
+    impacts = notes.where("equipment_code IS NOT NULL").drop(*NOTE_COLUMNS)
+    versions = unlabelled_versions(tables, config).join(impacts, list(VERSION_KEY), "left")
+    if not keys.groupBy("order_no").count().where(F.col("count") > _VERSIONS_IN_TASK).isEmpty():
+        versions = one_row_per_order(labelled(versions, tables)).select(versions.columns)
+    return versions.drop("cpu", "gen")
+
+
+def _enriched_in_ranges(candidates: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+    """The rows of `enriched_orders`, partitioned by descending ranges of order numbers.
+
+    The `candidates` are shuffled before names make them wide. That one shuffle serves both the
+    choice of each order's row and the order of the main report.
+    """
+    orders = candidates.repartitionByRange(F.desc("order_no"))
+    if JOINED_ORDERS not in tables:
+        orders = one_row_per_order(labelled(orders, tables))
+    return _described(orders, tables, config)
+
+
 def main_report(enriched: DataFrame, config: ReportConfig) -> DataFrame:
     """All enriched orders with their map position, highest order number first."""
     return with_map_position(enriched.orderBy(F.desc("order_no")), config)
@@ -75,7 +135,8 @@ def service_order_report(
     tables = Tables(spark, sources)
     output = tables.output_folder(output, "main-report")
     with scratch_tables(spark) as save:
-        return sink_parquet(main_report(save(enriched_orders(tables, config)), config), output)
+        enriched = _enriched_in_ranges(_candidates(tables, config, save), tables, config)
+        return sink_parquet(main_report(enriched, config), output)
 
 
 def repeated_description_report(

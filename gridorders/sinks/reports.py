@@ -11,7 +11,7 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridorders.storage import SharedPath, input_folders
+from gridorders.storage import PARQUET_CODEC, SharedPath, input_folders
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,9 @@ def sink_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
             if target.holds(SharedPath(rows.sparkSession, place)):
                 raise ValueError(f"The output {folder} overlaps the input {place}")
     require_replaceable(rows.sparkSession, folder, *partition_by)
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(
+        folder, mode="overwrite", partitionBy=list(partition_by) or None, compression=PARQUET_CODEC
+    )
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

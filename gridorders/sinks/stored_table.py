@@ -7,13 +7,13 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridorders.operators.joins import lookup, scan_filter
+from gridorders.operators.joins import lookup, possibly_among, scan_filter, surely_not_among
 from gridorders.operators.rows import latest_per_key
 from gridorders.sources.schemas import ID, Schema, ddl
-from gridorders.storage import SharedPath
+from gridorders.storage import PARQUET_CODEC, SharedPath
 
 _PART_NAME = re.compile(r"versions-(?P<first>\d+)-to-(?P<last>\d+)-[0-9a-f]+")
 _COMMITTED, _NOTE = "_COMMITTED", "_NOTE"
@@ -72,6 +72,24 @@ class StoredTable:
         """All current rows."""
         return self._undeleted(self._overlay(self._live_parts()))
 
+    def read_wide(self) -> DataFrame:
+        """The rows of `read`, for a table of wide rows that has had many changes.
+
+        Which entries are superseded is settled on their keys. A whole entry is shuffled only if
+        Bloom filters cannot tell whether it is among those or among the others.
+        """
+        entries, entry = self.entries(), [*self._keys, "_version"]
+        newest = F.max("_version").over(Window.partitionBy(*self._keys)).alias("_newest")
+        judged = entries.select(*entry, newest)
+        current, superseded = (judged.where(f"_version {sign} _newest") for sign in "=<")
+        doubtful = possibly_among(possibly_among(entries, superseded, entry), current, entry)
+        cleared = lookup(doubtful, superseded, entry, "left_anti", match_nulls=True)
+        return self._undeleted(surely_not_among(entries, superseded, entry).unionByName(cleared))
+
+    def entries(self) -> DataFrame:
+        """All that is stored, superseded or not, with its `_version` and the flag `_deleted`."""
+        return self._scan(self._live_parts())
+
     def rows_matching(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of `wanted`, which holds some of the key columns.
 
@@ -89,7 +107,7 @@ class StoredTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert `rows`, which hold each key once, in place of any stored rows with their keys."""
-        self._commit(version, rows.withColumn("_deleted", F.lit(False)))
+        self.commit(version, rows.withColumn("_deleted", F.lit(False)))
 
     def replace(
         self, version: int, old: DataFrame, new: DataFrame, note: str | None = None
@@ -101,7 +119,14 @@ class StoredTable:
         )
         changed = lookup(*sides, self._keys, "full", match_nulls=True).where("NOT (_old <=> _new)")
         entries = changed.selectExpr("coalesce(_new, _old) AS entry", "_new IS NULL AS _deleted")
-        self._commit(version, entries.select("entry.*", "_deleted"), note)
+        self.commit(version, entries.select("entry.*", "_deleted"), note)
+
+    def commit(self, version: int, entries: DataFrame, note: str | None = None) -> None:
+        """Write `entries`, one per key: rows to upsert, or to remove where `_deleted` is true."""
+        if not self.has_applied(version):
+            in_order = entries.sortWithinPartitions(*self._keys)
+            self._write(in_order.withColumn("_version", F.lit(version)), version, version, note)
+            self._compact()
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by compaction or by stops, which may go while the table is not in use."""
@@ -144,16 +169,10 @@ class StoredTable:
     def _undeleted(self, entries: DataFrame) -> DataFrame:
         return entries.where("NOT _deleted").selectExpr(*self._columns)
 
-    def _commit(self, version: int, entries: DataFrame, note: str | None = None) -> None:
-        if not self.has_applied(version):
-            in_order = entries.sortWithinPartitions(*self._keys)
-            self._write(in_order.withColumn("_version", F.lit(version)), version, version, note)
-            self._compact()
-
     def _write(self, entries: DataFrame, first: int, last: int, note: str | None) -> None:
         folder = f"{self._folder}/versions-{first}-to-{last}-{uuid.uuid4().hex[:12]}"
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_schema.items())
-        entries.selectExpr(*typed).write.parquet(folder)
+        entries.selectExpr(*typed).write.parquet(folder, compression=PARQUET_CODEC)
         if note:
             SharedPath(self._spark, f"{folder}/{_NOTE}").create_file(note.encode())
         SharedPath(self._spark, f"{folder}/{_COMMITTED}").create_empty_file()

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Tables of orders and texts take about a third less room with it than with Spark's default.
+PARQUET_CODEC = "zstd"
+
 type Saver = Callable[[DataFrame], DataFrame]
 
 
@@ -125,7 +128,7 @@ def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as a new table. The shuffle files that led to it are released at once."""
     spark = rows.sparkSession
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
