@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.text import plain_words, without_hashtags
 from gridorders.operators.components import connected_components, follow
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import flag_membership, lookup, possibly_among
 from gridorders.operators.ordered import number_in_order
 from gridorders.operators.rows import first_per_key, top_per_key
 from gridorders.plans.notes import is_uncategorised
@@ -40,10 +40,27 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _with_each_word(rows: DataFrame) -> DataFrame:
+    """One row for each distinct `word` among a row's `words`."""
+    return rows.withColumn("word", F.explode(F.array_distinct("words")))
+
+
+def _orders_per(rows: DataFrame, *keys: str, count_null: bool = False) -> DataFrame:
+    """The number of distinct `orders` per value of `keys`, which no note may have twice.
+
+    Only the rows of orders with `several` notes are told apart by their number. All others are
+    added up before the shuffle.
+    """
+    number = F.when(F.col("several"), F.col("order_no")).alias("order_no")
+    once = F.lit(1) if count_null else F.col("order_no").isNotNull().cast("int")
+    orders = F.sum(F.when(F.col("several"), once).otherwise(F.col("count"))).alias("orders")
+    return rows.groupBy(*keys, "several", number).count().groupBy(*keys).agg(orders)
+
+
 def _vocabulary(notes: DataFrame, texts: DataFrame, min_orders: int) -> DataFrame:
     """Each `word` that recurs and is no name, with its number of `texts` and its `information`."""
-    uses = notes.select("order_no", F.explode("words").alias("word")).distinct()
-    recurring = uses.groupBy("word").count().where(F.col("count") >= min_orders).select("word")
+    uses = _orders_per(_with_each_word(notes), "word", count_null=True)
+    recurring = uses.where(F.col("orders") >= min_orders).select("word")
     mentions = texts.select("names", F.explode(F.array_distinct("words")).alias("word"))
     as_name = F.avg(F.array_contains("names", F.col("word")).cast("int")).alias("as_name")
     common = mentions.groupBy("word").agg(_count("texts"), as_name).where("as_name < 0.3")
@@ -52,55 +69,73 @@ def _vocabulary(notes: DataFrame, texts: DataFrame, min_orders: int) -> DataFram
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """Each use of a `word` with the words `near` it, among which it has the place `own`."""
-    return texts.select(F.expr(f"""inline(transform(words, (word, at) -> struct(
-        text_id, word, least(at, {_NEIGHBOURHOOD}) AS own,
-        slice(words, greatest(at - {_NEIGHBOURHOOD}, 0) + 1,
-              least(at, {_NEIGHBOURHOOD}) + 1 + {_NEIGHBOURHOOD}) AS near)))"""))
+    """Each use of a text's `key` word with the words `near` it, where it has the place `own`."""
+    uses = texts.selectExpr("*", "posexplode(words) AS (at, word)").where("word = key")
+    return uses.withColumn("own", F.least("at", F.lit(_NEIGHBOURHOOD))).selectExpr(
+        "word", "own", f"slice(words, at - own + 1, own + 1 + {_NEIGHBOURHOOD}) AS near"
+    )
+
+
+def _neighbours(texts: DataFrame) -> DataFrame:
+    """In how many texts `both` a `word` and an `other` stand near each other, or are the same.
+
+    Each text lists a pair once and in one direction, so only counts are shuffled.
+    """
+    at_each_distance = ", ".join(
+        f"""zip_with(words, slice(words, {distance + 1}, size(words)),
+            (a, b) -> concat(least(a, b), ' ', greatest(a, b)))"""
+        for distance in range(_NEIGHBOURHOOD + 1)
+    )
+    pairs = texts.selectExpr(f"explode(array_distinct(concat({at_each_distance}))) AS pair")
+    counted = pairs.groupBy("pair").agg(_count("both")).withColumn("pair", F.split("pair", " "))
+    turned = counted.selectExpr("both", "explode(array_distinct(array(pair, reverse(pair)))) AS p")
+    return turned.selectExpr("p[0] AS word", "p[1] AS other", "both")
 
 
 def _wordings(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per `word`, the information that is `explained` by it and its usual neighbours."""
-    pairs = _surroundings(texts).selectExpr("*", "posexplode(near) AS (place, other)").drop("near")
-    together = pairs.groupBy("word", "other").agg(F.count_distinct("text_id").alias("both"))
-    usual = lookup(together, vocabulary.select("word", "texts"), ["word"], "inner").where(
-        "2 * both > texts"
-    )
+    together = lookup(_neighbours(texts), vocabulary.select("word", "texts"), ["word"], "inner")
+    usual = together.where("2 * both > texts")
     others = vocabulary.selectExpr("word AS other", "information")
     # One text is discounted, since any word has the same neighbours as itself.
     explained = F.expr("sum(if(word = other, 1, (both - 1) / texts) * information) AS explained")
     return lookup(usual, others, ["other"], "inner").groupBy("word").agg(explained)
 
 
-def _usual_phrases(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Per key `word`, the `wording`: the run of words around it whose repeats cover most text."""
-    uses = _surroundings(texts).join(chosen, ["text_id", "word"])
-    begun = uses.selectExpr("*", "explode(sequence(0, own)) AS start")
+def _usual_phrases(keyed: DataFrame) -> DataFrame:
+    """Per key `word`, the `wording`: the run of words around it whose repeats cover most text.
+
+    Most runs occur once, so they are counted by their hashes first and only the best in full.
+    """
+    begun = _surroundings(keyed).selectExpr("*", "explode(sequence(0, own)) AS start")
     ended = begun.selectExpr("*", "explode(sequence(own + 1, size(near))) AS stop")
-    runs = ended.groupBy("word", F.expr("slice(near, start + 1, stop - start) AS run")).count()
+    every_run = ended.selectExpr("word", "slice(near, start + 1, stop - start) AS run")
+    hashed = every_run.withColumns({"hash": F.xxhash64("run"), "size": F.size("run")})
+    by_cover = Window.partitionBy("word").orderBy(F.expr("(1 - count) * size"), "size")
+    counted = hashed.groupBy("word", "size", "hash").count()
+    leading = counted.withColumn("place", F.rank().over(by_cover)).where("place = 1")
+    runs = possibly_among(hashed, leading, ["word", "hash"]).groupBy("word", "run").count()
     best = F.expr("max(struct((count - 1) * size(run), -size(run), run)).run")
     return runs.groupBy("word").agg(F.array_join(best, " ").alias("wording"))
 
 
-def _actions(notes: DataFrame, mentions: DataFrame, min_orders: int, save: Saver) -> DataFrame:
+def _actions(notes: DataFrame, vocabulary: DataFrame, min_orders: int) -> DataFrame:
     """For each `word`, how often each `action`, a recurring word of the crews' notes, followed it.
 
     `both` of the word's `cases` have the action, which the `usual` share of all cases has.
     """
-    cases = save(notes.where("size(actions) > 0").select("text_id", "order_no", "actions"))
-    done = cases.select("text_id", "order_no", F.explode("actions").alias("action")).distinct()
+    cases = notes.where("size(actions) > 0")
+    done = cases.withColumn("action", F.explode("actions"))
     orders = cases.select("order_no").distinct().count()
-    totals = done.groupBy("action").agg(F.count_distinct("order_no").alias("orders"))
-    recurring = totals.where(F.col("orders") >= min_orders).selectExpr(
+    recurring = _orders_per(done, "action").where(F.col("orders") >= min_orders).selectExpr(
         "action", f"orders / {max(orders, 1)} AS usual"
     )
-    words = mentions.select("text_id", "word")
-    per_word = lookup(cases, words, ["text_id"], "inner").groupBy("word")
-    together = lookup(done, words, ["text_id"], "inner").groupBy("word", "action")
+    per_word = _orders_per(_with_each_word(cases), "word").join(vocabulary.select("word"), "word")
     return (
-        together.agg(F.count_distinct("order_no").cast("double").alias("both"))
+        _orders_per(_with_each_word(done), "word", "action")
+        .selectExpr("word", "action", "double(orders) AS both")
         .transform(lookup, recurring, ["action"], "inner")
-        .transform(lookup, per_word.agg(F.count_distinct("order_no").alias("cases")), ["word"])
+        .transform(lookup, per_word.withColumnRenamed("orders", "cases"), ["word"], "inner")
     )
 
 
@@ -151,16 +186,16 @@ def _same_work(key_words: DataFrame, actions: DataFrame, min_affinity: float) ->
     return affinities.where(F.col("cos") >= min_affinity).selectExpr("word", "leader AS other")
 
 
-def _same_texts(key_words: DataFrame, mentions: DataFrame, chosen: DataFrame) -> DataFrame:
+def _same_texts(key_words: DataFrame, keyed: DataFrame) -> DataFrame:
     """Links from a key word to a better one that takes many of its texts, far beyond chance."""
-    taken = mentions.join(chosen.selectExpr("text_id", "word AS other"), "text_id")
+    taken = _with_each_word(keyed).withColumnRenamed("key", "other")
     pairs = taken.where("word != other").groupBy("word", "other").agg(_count("both"))
     own = key_words.select("word", "texts", "foretells", "chosen_by")
     theirs = key_words.selectExpr("word AS other", "texts AS their_texts", "foretells AS theirs")
     both = lookup(lookup(pairs, own, ["word"], "inner"), theirs, ["other"], "inner")
     close = both.where(
         f"""foretells = theirs AND both > 2 AND 5 * both >= greatest(texts, their_texts)
-        AND both / texts >= 3 * their_texts / {max(chosen.count(), 1)}"""
+        AND both / texts >= 3 * their_texts / {max(keyed.count(), 1)}"""
     )
     return first_per_key(close, ["word"], [F.desc("both"), "other"]).select("word", "other")
 
@@ -209,19 +244,23 @@ def description_topics(
     """
     uncategorised = Tables(spark, sources)["order_notes"].where(is_uncategorised(config))
     names = F.regexp_extract_all("description", F.lit(_PROPER_NAME), 0)
-    worded = uncategorised.select("order_no", "description", "execution_note").distinct().select(
-        "order_no",
-        plain_words(without_hashtags("description")).alias("words"),
-        F.transform(names, F.lower).alias("names"),
-        F.array_distinct(plain_words("execution_note")).alias("actions"),
-    )
+    distinct = uncategorised.select("order_no", "description", "execution_note").distinct()
     with scratch_tables(spark) as save:
+        written = save(distinct)
+        repeated = written.groupBy("order_no").count().where("count > 1")
+        worded = flag_membership(written, repeated, ["order_no"], "several").select(
+            "order_no",
+            F.expr("several OR order_no IS NULL AS several"),
+            plain_words(without_hashtags("description")).alias("words"),
+            F.transform(names, F.lower).alias("names"),
+            F.array_distinct(plain_words("execution_note")).alias("actions"),
+        )
         notes = save(worded.withColumn("text_id", F.xxhash64("words")))
         texts = save(notes.groupBy("text_id", "words").agg(F.max("names").alias("names")))
         vocabulary = save(_vocabulary(notes, texts, min_orders))
-        every_word = texts.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
+        every_word = _with_each_word(texts).select("text_id", "word")
         mentions = save(lookup(every_word, vocabulary, ["word"], "inner"))
-        actions = save(_actions(notes, mentions, min_orders, save))
+        actions = save(_actions(notes, vocabulary, min_orders))
         ranked = save(_ranked_words(mentions, _wordings(texts, vocabulary), _verdicts(actions)))
 
         candidates = lookup(mentions, ranked.select("word", "rank"), ["word"], "inner")
@@ -229,8 +268,9 @@ def description_topics(
         counts = chosen.groupBy("word").agg(_count("chosen_by"))
         key_words = _specific(save(ranked.join(counts, "word")), min_foretold)
         links = _same_work(key_words, actions, min_affinity)
-        links = links.union(_same_texts(key_words, mentions, chosen))
-        topics = _topics(key_words, links, _usual_phrases(texts, chosen))
+        keyed = save(texts.join(chosen, "text_id").selectExpr("words", "word AS key"))
+        links = links.union(_same_texts(key_words, keyed))
+        topics = save(_topics(key_words, links, save(_usual_phrases(keyed))))
 
         described = lookup(notes.select("order_no", "text_id").distinct(), chosen, ["text_id"])
         votes = lookup(described, topics, ["word"]).groupBy("order_no", "topic_id", "topic_terms")

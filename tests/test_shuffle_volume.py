@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025
 from gridorders.incremental.history import ReportHistory
+from gridorders.learning.topics import UNSPECIFIC_TOPIC, description_topics
 from gridorders.operators import joins
 from gridorders.plans import reports
 from gridorders.sources.tables import Tables
@@ -95,3 +96,16 @@ def test_the_report_gets_its_names_after_the_last_shuffle(
     assert "employee_no" in stages[-1] and "municipality" in stages[-1]
     enriched = reports.enriched_orders(Tables(spark, folder), YEAR_END_2025)
     assert bag(written) == bag(reports.main_report(enriched, YEAR_END_2025))
+
+
+def test_topics_shuffle_counts_and_not_each_use_of_a_word(spark, shuffled_bytes, before_writes):
+    words = [first + second for first in "bcdfg" for second in "aeiou"]
+    texts = [" ".join([*words, one, other]) for one in words for other in words]
+    notes = [(number, text, "poda feita rede liberada") for number, text in enumerate(texts)]
+    # Four notes of one order do not make a word recur.
+    notes += [(-1, "raro", note) for note in "abcd"]
+    rows = builders.records("order_no description execution_note", *notes)
+    sizes = before_writes(shuffled_bytes)
+    topics = description_topics(spark, {"order_notes": builders.table(spark, "order_notes", rows)})
+    assert 0 < sum(sizes) < 20_000 * len(texts)
+    assert (-1, UNSPECIFIC_TOPIC) in bag(topics, "order_no", "topic_id")
