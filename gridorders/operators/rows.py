@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, possibly_among
 
 _STOCK_VALUES = 100
 
@@ -40,9 +40,11 @@ def repeated_value_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The values are counted and joined back rather than windowed. The commonest few are broadcast,
     so the rows of a stock value are not shuffled at all. Every other value holds under a hundredth
-    of the rows and takes an ordinary join.
+    of the rows and takes an ordinary join. Most unique values are set aside first, by their hashes.
     """
-    filled = rows.dropna(subset=list(columns))
+    filled = rows.dropna(subset=list(columns)).withColumn("_hash", F.xxhash64(*columns))
+    shared = filled.groupBy("_hash").count().where("count > 1")
+    filled = possibly_among(filled, shared, ["_hash"]).drop("_hash")
     repeated = filled.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
     stock = F.broadcast(repeated.orderBy(F.desc("_rows"), *columns).limit(_STOCK_VALUES))
     # Null-safe joins push no filters of their own into the count, so all three share its shuffle.

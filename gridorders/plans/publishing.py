@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
 from gridorders.operators.rows import stack
-from gridorders.plans.reports import enriched_orders, main_report, repeats_report, report_inputs
+from gridorders.plans.reports import (
+    kept_enriched_orders,
+    main_report,
+    repeats_report,
+    report_inputs,
+)
 from gridorders.sinks.reports import RefreshMarker, logged_stage, publish_with_marker, require_apart
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import scratch_tables, work_folder
+from gridorders.storage import work_folder
 
 
 @dataclass(frozen=True)
@@ -46,13 +52,13 @@ def publish(
     `headings` renames the columns in the written files.
     """
     headings = dict(headings or {})
-    with logged_stage("publish the reports"), scratch_tables(tables.spark) as save:
+    with logged_stage("publish the reports"), ExitStack() as kept:
         with logged_stage("check the sources"):
             require_apart(tables.spark, destinations.main, destinations.repeats)
             tables.require_outside(destinations.main, destinations.repeats, destinations.marker)
             tables.check(*report_inputs(tables))
         with logged_stage("extract and enrich the orders"):
-            enriched = save(enriched_orders(tables, config))
+            enriched = kept.enter_context(kept_enriched_orders(tables, config))
         outputs = {
             destinations.main: main_report(enriched, config).withColumnsRenamed(headings),
             destinations.repeats: repeats_report(enriched).withColumnsRenamed(headings),

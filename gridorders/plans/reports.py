@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,7 @@ _FOUND_BY = {
     "order_no": ("service_orders", "order_notes", "dispatches"),
     "unit_id": ("service_orders", "consumer_units", "unit_areas"),
 }
+_NAME_LISTS = ("localities", "code_lists", "employees", "area_status")
 
 ENRICHED_COLUMNS = (
     *(name for name in EXTRACT_SCHEMA if name != "area_name"),
@@ -115,6 +120,27 @@ def _enriched_in_ranges(candidates: DataFrame, tables: Tables, config: ReportCon
     return _described(orders, tables, config)
 
 
+@contextmanager
+def kept_enriched_orders(tables: Tables, config: ReportConfig) -> Iterator[DataFrame]:
+    """Give the rows of `enriched_orders` for repeated use inside the block.
+
+    All sources have been read when the block begins. The rows are cached, which keeps their ranges.
+    Whatever an executor loses of them is made again: from the sources if they are all Parquet
+    files, otherwise from copies in shared storage, since a database may have changed by then.
+    """
+    with scratch_tables(tables.spark) as save:
+        candidates, inputs = _candidates(tables, config, save), report_inputs(tables)
+        if not tables.are_parquet_files(*inputs):
+            lists = {name: save(tables[name]) for name in inputs if name in _NAME_LISTS}
+            candidates, tables = save(candidates), tables.replacing(**lists)
+        enriched = _enriched_in_ranges(candidates, tables, config)
+        try:
+            enriched.persist(StorageLevel.MEMORY_AND_DISK).count()
+            yield enriched
+        finally:
+            enriched.unpersist()
+
+
 def main_report(enriched: DataFrame, config: ReportConfig) -> DataFrame:
     """All enriched orders with their map position, highest order number first."""
     return with_map_position(enriched.orderBy(F.desc("order_no")), config)
@@ -148,5 +174,5 @@ def repeated_description_report(
     """Write the second report: enriched orders that share their description with another row."""
     tables = Tables(spark, sources)
     output = tables.output_folder(output, "repeats-report")
-    with scratch_tables(spark) as save:
-        return sink_parquet(repeats_report(save(enriched_orders(tables, config))), output)
+    with kept_enriched_orders(tables, config) as enriched:
+        return sink_parquet(repeats_report(enriched), output)

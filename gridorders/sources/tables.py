@@ -68,6 +68,10 @@ class Tables:
             future.result()
         return self
 
+    def are_parquet_files(self, *names: str) -> bool:
+        """Whether the named inputs are files, which give the same rows whenever they are read."""
+        return all(isinstance(self._sources[name], ParquetFiles) for name in names)
+
     def require_outside(self, *outputs: str) -> None:
         """Refuse outputs that would replace the files of any input, or be mixed in with them."""
         for name, source in self._sources.items():

@@ -11,7 +11,9 @@ from gridorders.config import YEAR_END_2025
 from gridorders.incremental.history import ReportHistory
 from gridorders.learning.topics import UNSPECIFIC_TOPIC, description_topics
 from gridorders.operators import joins
+from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans import reports
+from gridorders.plans.publishing import Destinations, publish
 from gridorders.sources.tables import Tables
 from tests import builders
 from tests.builders import bag
@@ -109,3 +111,27 @@ def test_topics_shuffle_counts_and_not_each_use_of_a_word(spark, shuffled_bytes,
     topics = description_topics(spark, {"order_notes": builders.table(spark, "order_notes", rows)})
     assert 0 < sum(sizes) < 20_000 * len(texts)
     assert (-1, UNSPECIFIC_TOPIC) in bag(topics, "order_no", "topic_id")
+
+
+def test_unique_texts_are_not_shuffled_to_find_the_repeated(spark, shuffled_bytes):
+    rows = long_report(spark, "0")
+    repeated = repeated_value_rows(rows.union(rows.where("order_no < 3")), ["description"])
+    assert 0 < shuffled_bytes(repeated) < ORDERS * TEXT_BYTES / 4
+    assert bag(repeated, "order_no") == {(0,): 2, (1,): 2, (2,): 2}
+
+
+def test_both_reports_agree_when_the_cache_is_lost_and_a_source_changes(spark, tmp_path):
+    text_file = tmp_path / "text"
+    text_file.write_text("before")
+    numbers = [{"order_no": 1}, {"order_no": 2}]
+    inputs = builders.sources(spark, service_orders=numbers, order_notes=numbers)
+    live_text = F.udf(lambda _: text_file.read_text())("order_no")
+    inputs["order_notes"] = inputs["order_notes"].withColumn("description", live_text)
+
+    def disturb(folder):
+        text_file.write_text("after")
+        spark.catalog.clearCache()
+
+    destinations = Destinations.below(str(tmp_path / "reports"))
+    published = publish(Tables(spark, inputs), YEAR_END_2025, destinations, after_write=disturb)
+    assert [bag(rows, "description") for rows in published.values()] == [{("before",): 2}] * 2
