@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridorders.functions.text import fingerprint
-from gridorders.operators.joins import lookup
+from gridorders.operators.joins import lookup, possibly_among
 from gridorders.operators.rows import stack
 from gridorders.plans.reports import MAIN_REPORT_SCHEMA
 from gridorders.sources.parquet import ParquetFiles
@@ -54,7 +54,8 @@ def compare_publications(
     per_order = variants.groupBy("order_no").agg(*_sides_present(), differs)
     orders = save_pass(per_order.where("differs"))
 
-    changed = lookup(rows, orders.where("old AND new").select("order_no"), ["order_no"], "inner")
+    in_both = orders.where("old AND new").select("order_no")
+    changed = lookup(possibly_among(rows, in_both, ["order_no"]), in_both, ["order_no"], "inner")
     cells = F.inline(F.array(*(_cell(name, kind) for name, kind in _COMPARED.items())))
     values = changed.select("order_no", *_SIDES, cells)
     sets = values.groupBy(values.drop(*_SIDES).columns).agg(*_sides_present())

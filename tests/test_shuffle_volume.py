@@ -14,6 +14,7 @@ from gridorders.operators import joins
 from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans import reports
 from gridorders.plans.publishing import Destinations, publish
+from gridorders.quality.changes import compare_publications
 from gridorders.sources.tables import Tables
 from tests import builders
 from tests.builders import bag
@@ -135,3 +136,11 @@ def test_both_reports_agree_when_the_cache_is_lost_and_a_source_changes(spark, t
     destinations = Destinations.below(str(tmp_path / "reports"))
     published = publish(Tables(spark, inputs), YEAR_END_2025, destinations, after_write=disturb)
     assert [bag(rows, "description") for rows in published.values()] == [{("before",): 2}] * 2
+
+
+def test_a_comparison_shuffles_only_the_orders_that_changed(spark, tmp_path, shuffled_bytes):
+    long_report(spark, "0").write.parquet(f"{tmp_path}/old")
+    long_report(spark, "if(id = 7, 1, 0)").write.parquet(f"{tmp_path}/new")
+    changes = compare_publications(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert 0 < shuffled_bytes(changes) < ORDERS * TEXT_BYTES / 10
+    assert bag(changes, "order_no", "column_name") == {(7, "net_impact"): 1}
