@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.operators.joins import possibly_among
-from gridorders.operators.rows import repeated_value_rows
+from gridorders.operators.rows import repeated_value_rows, stack
 from gridorders.plans.areas import mark_critical_areas
 from gridorders.plans.extract import (
     NOTE_COLUMNS,
@@ -22,9 +22,13 @@ from gridorders.plans.extract import (
     unlabelled_versions,
     version_notes,
 )
-from gridorders.plans.impact import equipment_interruption_impact
+from gridorders.plans.impact import (
+    equipment_interruption_impact,
+    recent_impact_by_code,
+    with_net_impact,
+)
 from gridorders.plans.network import POSITION, with_map_position
-from gridorders.plans.notes import with_category
+from gridorders.plans.notes import with_category, with_equipment_code
 from gridorders.plans.orders import monitored
 from gridorders.plans.staff import enrich_user_names
 from gridorders.sinks.reports import sink_parquet
@@ -85,6 +89,14 @@ def enriched_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     )
 
 
+def _delivered_candidates(tables: Tables, config: ReportConfig) -> DataFrame:
+    """One delivered row per order, with its impact. Only rows that name equipment are looked up."""
+    coded = with_equipment_code(build_extract(tables, config), config)
+    totals = recent_impact_by_code(tables["interruptions"], config)
+    named = with_net_impact(coded.where("equipment_code IS NOT NULL"), totals)
+    return stack([named, coded.where("equipment_code IS NULL")])
+
+
 def _candidates(tables: Tables, config: ReportConfig, save: Saver) -> DataFrame:
     """The rows from which each order's is chosen, with all that the large tables add to them.
 
@@ -93,8 +105,7 @@ def _candidates(tables: Tables, config: ReportConfig, save: Saver) -> DataFrame:
     """
     tables.check(*report_inputs(tables))
     if JOINED_ORDERS in tables:
-        orders = build_extract(tables, config)
-        return equipment_interruption_impact(orders, tables["interruptions"], config)
+        return _delivered_candidates(tables, config)
 
     keys = save(monitored(tables["service_orders"], config).select(*_FOUND_BY))
     for key, names in _FOUND_BY.items():
