@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridorders.functions.text import fingerprint
 from gridorders.functions.times import local_time
 from gridorders.operators.joins import lookup, possibly_among, surely_not_among
-from gridorders.operators.rows import first_per_key, stack
+from gridorders.operators.rows import first_per_key, stack, with_computed_once
 from gridorders.plans.reports import MAIN_REPORT_SCHEMA
 from gridorders.sinks.stored_table import StoredTable
 from gridorders.sources.schemas import NUMBER, TIME, conform
@@ -26,7 +26,8 @@ def _keyed(publication: DataFrame) -> DataFrame:
     rounded = rows.withColumn("net_impact", F.round("net_impact", _IMPACT_DECIMALS))
     # Adding zero turns -0.0 into the 0.0 that it equals.
     numbers = {name: F.col(name) + 0.0 for name, kind in _PERIODS.items() if kind == NUMBER}
-    return rounded.withColumns(numbers).withColumn("row_key", fingerprint(*MAIN_REPORT_SCHEMA))
+    key = fingerprint(*MAIN_REPORT_SCHEMA)
+    return with_computed_once(rounded.withColumns(numbers), "row_key", key)
 
 
 def _with_id(rows: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def _revisions(stored: DataFrame, published: DataFrame, now: Column, then: Colum
 
     A published row unites what lies before and after it. Any other row's period is cut in two. At
     most three periods of a row touch these times. A row is `shared` if it is published, and also
-    has such a period or is published twice.
+    has any stored entry or is published twice.
     """
 
     def period(holds: str, start: Column, end: Column) -> Column:
@@ -54,13 +55,14 @@ def _revisions(stored: DataFrame, published: DataFrame, now: Column, then: Colum
     touches = (start <= F.coalesce(then, now)) & (F.coalesce(end, now) >= now)
     takes_part = start.isNull() | (F.expr("_version = newest AND NOT _deleted") & touches)
     goes_on = start.isNotNull() & then.isNotNull() & (end.isNull() | (end > then))
-    rows = keys.repartition("id").withColumn("newest", newest).where(takes_part).groupBy("id").agg(
+    counted = keys.withColumn("count", F.count("*").over(Window.partitionBy("id")))
+    rows = counted.withColumn("newest", newest).where(takes_part).groupBy("id").agg(
         F.min(F.when(start < now, start)).alias("since"),
         F.bool_or(start.isNull()).alias("published"),
         F.bool_or(goes_on).alias("goes_on"),
         F.max(F.when(goes_on, end)).alias("until"),
         F.collect_list(period("valid_from IS NOT NULL", start, end)).alias("before"),
-        F.count("*").alias("count"),
+        F.max("count").alias("count"),
     )
     until = F.when(F.col("goes_on"), F.col("until")).otherwise(then)
     periods = F.array(
