@@ -48,6 +48,8 @@ _TRIAL_QUERIES = 256
 _SAMPLE_PER_LIST = 32
 # All but this share of the vectors, the longest ones, form a list that every query probes.
 _CLUSTERED_SHARE = 0.99
+# So do all beyond this multiple of the median norm: on their scale the others would look alike.
+_OUTLIER_RATIO = 100
 # The norms within a page differ by this factor at most.
 _BAND_RATIO = 4
 # No two points are nearly so far apart, so a greater squared radius would change no test.
@@ -134,8 +136,10 @@ def _fit_lists(
     trials, fitted = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 5)])
     if not len(trials):
         return _Lists(sphere, 1.0, np.zeros((1, len(sphere.rotation)), np.float32)), 1.0
-    radius = np.quantile(norms(fitted), _CLUSTERED_SHARE, method="lower")
-    points = sphere.of_vectors(fitted[norms(fitted) <= radius], radius)
+    lengths = norms(fitted)
+    ordinary = lengths[lengths / _OUTLIER_RATIO <= np.median(lengths)]
+    radius = np.quantile(ordinary, _CLUSTERED_SHARE, method="lower")
+    points = sphere.of_vectors(fitted[lengths <= radius], radius)
     centroids = fit_centroids(points, max(1, min(count, len(points) // _SAMPLE_PER_LIST)))
     lists = _Lists(sphere, radius, centroids)
 
