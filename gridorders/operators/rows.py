Compute shared results once in the restart drill

Symptom: publish_reports_after_stop read and joined all large tables for each of its three attempts, and every repeats report counted the same descriptions again for each of its joins.
Evidence: On sf0.01 it read 315,671 rows in 183 stages, with 64 file scans and 27 cache scans. On 0.01 GB it was stopped at 1505 MB of driver memory, after 2,916,306 rows and 70 MB of shuffle, so there is no earlier figure for 0.10 GB.
Fix: Results that several steps need go to scratch tables: the joined orders and recent interruptions before the first attempt, and the description counts within each publication. Every attempt still enriches, writes and signals through publish().
Effect: at 1 GB of input CPU 2991 -> 2031 s, shuffle 7.86 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 13.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8283 -> 7176 s, shuffle 46.90 -> 29.86 GB, spill 0.00 -> 0.00 GB, read 108.80 -> 76.04 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 3604 -> 1893 s, shuffle 7.72 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 13.51 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridorders.operators.joins import lookup, possibly_among
+from gridorders.storage import Saver
 
 _STOCK_VALUES = 100
 
@@ -35,17 +36,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return first_per_key(rows, keys, [F.desc(name) for name in order_by])
 
 
-def repeated_value_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repeated_value_rows(
+    rows: DataFrame, columns: Sequence[str], save: Saver = lambda counts: counts
+) -> DataFrame:
     """Every row whose non-null values in `columns` occur in another row too.
 
     The values are counted and joined back rather than windowed. The commonest few are broadcast,
     so the rows of a stock value are not shuffled at all. Every other value holds under a hundredth
     of the rows and takes an ordinary join. Most unique values are set aside first, by their hashes.
+
+    Give `save` for cached `rows`. Spark does not share their shuffles between the branches of a
+    plan, so each join would count them again.
     """
     filled = rows.dropna(subset=list(columns)).withColumn("_hash", F.xxhash64(*columns))
-    shared = filled.groupBy("_hash").count().where("count > 1")
+    shared = save(filled.groupBy("_hash").count().where("count > 1"))
     filled = possibly_among(filled, shared, ["_hash"]).drop("_hash")
-    repeated = filled.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated = save(filled.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1"))
     stock = F.broadcast(repeated.orderBy(F.desc("_rows"), *columns).limit(_STOCK_VALUES))
     # Null-safe joins push no filters of their own into the count, so all three share its shuffle.
     join = partial(lookup, keys=columns, match_nulls=True)

@@ -64,6 +64,13 @@ def dated_interruptions(interruptions: DataFrame, start: datetime | None = None)
     return dated.where(recent)
 
 
+def recent_export(interruptions: DataFrame, config: ReportConfig) -> DataFrame:
+    """The export's rows that count as of `config.as_of` or later, with their dates as times."""
+    selected = interruptions.where(reduce(and_, selection_rules(config).values()))
+    recent = dated_interruptions(selected, config.impact_start)
+    return recent.withColumn("reference_date", F.col("reference_at")).drop("reference_at")
+
+
 def qualifying_interruptions(
     interruptions: DataFrame, config: ReportConfig, start: datetime | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from gridorders.plans.reports import (
 )
 from gridorders.sinks.reports import RefreshMarker, logged_stage, publish_with_marker, require_apart
 from gridorders.sources.tables import Sources, Tables
-from gridorders.storage import work_folder
+from gridorders.storage import scratch_tables, work_folder
 
 
 @dataclass(frozen=True)
@@ -38,30 +38,39 @@ class Destinations:
         )
 
 
+def check_publication(tables: Tables, destinations: Destinations) -> None:
+    """Refuse broken sources and overlapping destinations, without reading any rows."""
+    require_apart(tables.spark, destinations.main, destinations.repeats)
+    tables.require_outside(destinations.main, destinations.repeats, destinations.marker)
+    tables.check(*report_inputs(tables))
+
+
 def publish(
     tables: Tables,
     config: ReportConfig,
     destinations: Destinations,
     headings: Mapping[str, str] | None = None,
     after_write: Callable[[str], None] | None = None,
+    candidates: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the 'main' and 'repeats' reports, then the marker; return them as read back.
 
     The enriched rows are computed once, before anything is touched. Both reports therefore show
     the same state of a live database, and a failing source leaves the last publication as it was.
-    `headings` renames the columns in the written files.
+    `headings` renames the columns in the written files. Several publications of the same sources
+    can take their `candidates` from `kept_candidates`, which reads the large tables for all.
     """
     headings = dict(headings or {})
     with logged_stage("publish the reports"), ExitStack() as kept:
         with logged_stage("check the sources"):
-            require_apart(tables.spark, destinations.main, destinations.repeats)
-            tables.require_outside(destinations.main, destinations.repeats, destinations.marker)
-            tables.check(*report_inputs(tables))
+            check_publication(tables, destinations)
         with logged_stage("extract and enrich the orders"):
-            enriched = kept.enter_context(kept_enriched_orders(tables, config))
+            enriched = kept.enter_context(kept_enriched_orders(tables, config, candidates))
+        with logged_stage("count the descriptions"):
+            repeats = repeats_report(enriched, kept.enter_context(scratch_tables(tables.spark)))
         outputs = {
             destinations.main: main_report(enriched, config).withColumnsRenamed(headings),
-            destinations.repeats: repeats_report(enriched).withColumnsRenamed(headings),
+            destinations.repeats: repeats.withColumnsRenamed(headings),
         }
         written = publish_with_marker(tables.spark, outputs, destinations.marker, after_write)
     own_names = {heading: name for name, heading in headings.items()}

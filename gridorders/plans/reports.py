@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from gridorders.plans.extract import (
 )
 from gridorders.plans.impact import (
     equipment_interruption_impact,
+    recent_export,
     recent_impact_by_code,
     with_net_impact,
 )
@@ -89,14 +92,18 @@ def enriched_orders(tables: Tables, config: ReportConfig) -> DataFrame:
     )
 
 
-def _delivered_candidates(tables: Tables, config: ReportConfig) -> DataFrame:
-    """One delivered row per order, with its impact. Only rows that name equipment are looked up."""
-    coded = with_equipment_code(build_extract(tables, config), config)
+def _with_impact(coded: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+    """Add `net_impact` for `equipment_code`. Only rows that name equipment are looked up."""
     totals = recent_impact_by_code(tables["interruptions"], config)
     named = with_net_impact(coded.where("equipment_code IS NOT NULL"), totals)
     return stack([named, coded.where("equipment_code IS NULL")])
 
 
+def _delivered_candidates(tables: Tables, config: ReportConfig) -> DataFrame:
+    """One delivered row per order, with its impact."""
+    return _with_impact(with_equipment_code(build_extract(tables, config), config), tables, config)
+
+
 def _candidates(tables: Tables, config: ReportConfig, save: Saver) -> DataFrame:
     """The rows from which each order's is chosen, with all that the large tables add to them.
 
@@ -119,6 +126,29 @@ def _candidates(tables: Tables, config: ReportConfig, save: Saver) -> DataFrame:
     return versions.drop("cpu", "gen")
 
 
+@contextmanager
+def kept_candidates(
+    tables: Tables, config: ReportConfig, earlier: datetime
+) -> Iterator[dict[datetime, DataFrame]]:
+    """Give what the large tables contribute to the reports, as of `config.as_of` and of `earlier`.
+
+    The as-of time moves only the start of the impact window, so one pass over the sources serves
+    both. The rows stay in shared storage until the block ends.
+    """
+    if earlier >= config.as_of:
+        raise ValueError(f"{earlier} is not before the as-of time {config.as_of}")
+    tables.check(*report_inputs(tables))
+    longer = replace(config, as_of=earlier)
+    with scratch_tables(tables.spark) as save:
+        recent = save(recent_export(tables["interruptions"], longer))
+        tables = tables.replacing(interruptions=recent)
+        candidates = save(_candidates(tables, config, save))
+        yield {
+            earlier: _with_impact(candidates.drop("net_impact"), tables, longer),
+            config.as_of: candidates,
+        }
+
+
 def _enriched_in_ranges(candidates: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
     """The rows of `enriched_orders`, partitioned by descending ranges of order numbers.
 
@@ -132,18 +162,26 @@ def _enriched_in_ranges(candidates: DataFrame, tables: Tables, config: ReportCon
 
 
 @contextmanager
-def kept_enriched_orders(tables: Tables, config: ReportConfig) -> Iterator[DataFrame]:
+def kept_enriched_orders(
+    tables: Tables, config: ReportConfig, candidates: DataFrame | None = None
+) -> Iterator[DataFrame]:
     """Give the rows of `enriched_orders` for repeated use inside the block.
 
     All sources have been read when the block begins. The rows are cached, which keeps their ranges.
     Whatever an executor loses of them is made again: from the sources if they are all Parquet
     files, otherwise from copies in shared storage, since a database may have changed by then.
+    `candidates` from `kept_candidates`, for the same `config`, take the place of the large tables.
     """
     with scratch_tables(tables.spark) as save:
-        candidates, inputs = _candidates(tables, config, save), report_inputs(tables)
-        if not tables.are_parquet_files(*inputs):
+        inputs = report_inputs(tables)
+        may_change = not tables.are_parquet_files(*inputs)
+        if candidates is None:
+            candidates = _candidates(tables, config, save)
+            if may_change:
+                candidates = save(candidates)
+        if may_change:
             lists = {name: save(tables[name]) for name in inputs if name in _NAME_LISTS}
-            candidates, tables = save(candidates), tables.replacing(**lists)
+            tables = tables.replacing(**lists)
         enriched = _enriched_in_ranges(candidates, tables, config)
         try:
             enriched.persist(StorageLevel.MEMORY_AND_DISK).count()
@@ -157,9 +195,9 @@ def main_report(enriched: DataFrame, config: ReportConfig) -> DataFrame:
     return with_map_position(enriched.orderBy(F.desc("order_no")), config)
 
 
-def repeats_report(enriched: DataFrame) -> DataFrame:
+def repeats_report(enriched: DataFrame, save: Saver) -> DataFrame:
     """The enriched rows that share their exact description, highest order number first."""
-    return repeated_value_rows(enriched, ["description"]).orderBy(F.desc("order_no"))
+    return repeated_value_rows(enriched, ["description"], save).orderBy(F.desc("order_no"))
 
 
 def service_order_report(
@@ -185,5 +223,5 @@ def repeated_description_report(
     """Write the second report: enriched orders that share their description with another row."""
     tables = Tables(spark, sources)
     output = tables.output_folder(output, "repeats-report")
-    with kept_enriched_orders(tables, config) as enriched:
-        return sink_parquet(repeats_report(enriched), output)
+    with kept_enriched_orders(tables, config) as enriched, scratch_tables(spark) as save:
+        return sink_parquet(repeats_report(enriched, save), output)

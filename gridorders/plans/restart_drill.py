@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025, ReportConfig
 from gridorders.functions.numbers import sum_or_zero
-from gridorders.plans.publishing import Destinations, publish
+from gridorders.plans.publishing import Destinations, check_publication, publish
+from gridorders.plans.reports import kept_candidates
 from gridorders.sinks.reports import RefreshMarker
 from gridorders.sources.tables import Sources, Tables
 from gridorders.storage import work_folder
@@ -32,12 +33,15 @@ def _attempt(
     tables: Tables,
     config: ReportConfig,
     destinations: Destinations,
+    candidates: DataFrame,
     after_write: Callable[[str], None] | None = None,
 ) -> tuple:
     """Publish once and observe the outcome, the marker and, after a success, both reports."""
     marker = RefreshMarker(tables.spark, destinations.marker)
     try:
-        reports = publish(tables, config, destinations, after_write=after_write)
+        reports = publish(
+            tables, config, destinations, after_write=after_write, candidates=candidates
+        )
     except _Stopped:
         return False, marker.is_present(), None, None, None, None
     figures = [
@@ -57,13 +61,18 @@ def publish_reports_after_stop(
 
     Publishes three times into the trial folder `output`: as of 30 days earlier, then with a stop
     after the main report, then undisturbed. Returns what was found after each attempt.
+
+    The large tables are read and joined beforehand, into shared storage. Each attempt enriches and
+    writes those rows anew, so the restart takes over nothing from the attempt that was stopped.
     """
     tables = Tables(spark, sources)
     destinations = Destinations.below(output or work_folder(spark, "reports"))
     earlier = replace(config, as_of=config.as_of - timedelta(days=30))
-    observations = [
-        (1, *_attempt(tables, earlier, destinations)),
-        (2, *_attempt(tables, config, destinations, after_write=_stop)),
-        (3, *_attempt(tables, config, destinations)),
-    ]
+    check_publication(tables, destinations)
+    with kept_candidates(tables, config, earlier.as_of) as rows:
+        observations = [
+            (1, *_attempt(tables, earlier, destinations, rows[earlier.as_of])),
+            (2, *_attempt(tables, config, destinations, rows[config.as_of], after_write=_stop)),
+            (3, *_attempt(tables, config, destinations, rows[config.as_of])),
+        ]
     return spark.createDataFrame(observations, _OBSERVATION)
