@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridorders.functions.text import fingerprint
@@ -14,7 +14,7 @@ from gridorders.operators.rows import first_per_key, stack, with_computed_once
 from gridorders.plans.reports import MAIN_REPORT_SCHEMA
 from gridorders.sinks.stored_table import StoredTable
 from gridorders.sources.schemas import NUMBER, TIME, conform
-from gridorders.storage import scratch_tables
+from gridorders.storage import Saver, scratch_tables
 
 _PERIODS = {**MAIN_REPORT_SCHEMA, "valid_from": TIME, "valid_to": TIME, "row_key": "binary"}
 # A sum differs in its last digits from run to run, which is no change worth recording.
@@ -73,16 +73,45 @@ def _revisions(stored: DataFrame, published: DataFrame, now: Column, then: Colum
     gone = F.filter("before", lambda each: ~F.array_contains("after.valid_from", each.valid_from))
     changes = F.concat(marked(F.array_except("after", "before"), False), marked(gone, True))
     return rows.withColumn("after", F.array_compact(periods)).select(
-        "id", F.expr("published AND count > 1 AS shared"), changes.alias("changes")
+        "id", "published", F.expr("published AND count > 1 AS shared"), changes.alias("changes")
     )
 
 
 def _with_values(revisions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each change in `revisions`, with the values of one of the `rows` with its `id`, if any."""
-    changes = revisions.select("id", F.inline("changes"))
-    values = possibly_among(rows.select("id", "row_key", *MAIN_REPORT_SCHEMA), changes, ["id"])
-    filled = lookup(values, changes, ["id"], "inner")
-    return first_per_key(filled, ["id", "valid_from"], ["order_no"])
+    """Each change in `revisions`, with the values of one of the `rows` with its `id`, if any.
+
+    A `published` row is fetched from the publication alone, and any other from its stored entries.
+    """
+    source = ["id", "published"]
+    changes = revisions.select(*source, F.inline("changes"))
+    values = possibly_among(rows.select(*source, "row_key", *MAIN_REPORT_SCHEMA), changes, source)
+    filled = lookup(values, changes, source, "inner")
+    return first_per_key(filled, [*source, "valid_from"], ["order_no"])
+
+
+def _changed_entries(
+    stored: DataFrame, published: DataFrame, now: Column, then: Column, save: Saver
+) -> DataFrame:
+    """What publishing at `now` adds to the `stored` entries. Whole rows are read only as needed."""
+    tally, changed = Observation(), F.size("changes") > 0
+    revisions = save(_revisions(stored, published, now, then).observe(
+        tally,
+        F.count_if(changed).alias("changed"),
+        F.count_if(changed & ~F.col("published")).alias("withdrawn"),
+        F.count_if("shared").alias("shared"),
+    ))
+    counts = tally.get
+    if not counts.get("changed"):
+        return stored.limit(0)
+
+    opened = published.withColumns({"valid_from": now, "valid_to": then, "_deleted": F.lit(False)})
+    sources = [stored.withColumn("published", F.lit(False))] if counts["withdrawn"] else []
+    if counts["shared"]:
+        # A row that is not shared just opens a period, which takes no join.
+        shared = revisions.where("shared")
+        opened = surely_not_among(opened, shared, ["id"])
+        sources += [possibly_among(published, shared, ["id"]).withColumn("published", F.lit(True))]
+    return stack([opened, _with_values(revisions, stack(sources))]) if sources else opened
 
 
 class ReportHistory:
@@ -132,13 +161,6 @@ class ReportHistory:
         stored = _with_id(self.table.entries())
         with scratch_tables(self._spark) as save:
             published = _with_id(save(_keyed(publication)) if copy else _keyed(publication))
-            revisions = save(_revisions(stored, published, now, then))
-            shared = revisions.where("shared")
-            # A row that is not shared just opens a period, which takes no join.
-            opened = surely_not_among(published, shared, ["id"]).withColumns(
-                {"valid_from": now, "valid_to": then, "_deleted": F.lit(False)}
-            )
-            others = stack([stored, possibly_among(published, shared, ["id"])])
-            entries = stack([opened, _with_values(revisions, others)])
+            entries = _changed_entries(stored, published, now, then, save)
             note = "\n".join(map(datetime.isoformat, times))
             self.table.commit(self.table.version() + 1, entries, note)

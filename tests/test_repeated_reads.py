@@ -1,9 +1,11 @@
 """How often the publishing jobs read their inputs. All rows are made up."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridorders.config import YEAR_END_2025
+from gridorders.incremental.history import ReportHistory
 from gridorders.operators.rows import repeated_value_rows
 from gridorders.plans import reports, sql
 from gridorders.plans.publishing import Destinations
@@ -14,6 +16,7 @@ from gridorders.storage import scratch_tables
 from tests import builders
 from tests.builders import assert_rows, bag, records
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_history import TIMES, periods, publication
 
 CODE = "81234AB123"
 # The first counts only as of 30 days before the year's end, the second at both times.
@@ -39,6 +42,19 @@ def counting(spark):
     return wrap
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimized plans of all rows that are written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def test_the_drill_reads_the_large_tables_once_for_all_attempts(spark, counting):
     numbers = [{"order_no": 1, "unit_id": 1}, {"order_no": 2}]
     inputs = builders.sources(
@@ -93,3 +109,23 @@ def test_saved_counts_leave_only_the_two_joins_to_read_the_rows(spark, texts, re
         assert repeated._jdf.queryExecution().sparkPlan().toString().count("InMemoryTableScan") <= 2
         assert bag(repeated) == {(text,): 2 for text in repeats}
     rows.unpersist()
+
+
+def test_the_history_reads_a_publication_only_as_often_as_its_changes_need(
+    spark, tmp_path, counting, written_plans
+):
+    history, rows = ReportHistory(spark, str(tmp_path)), [(1, "a", 1.0), (None, None, None)]
+    for time, expected in (TIMES[0], 2), (TIMES[0], 1), (TIMES[1], 1):
+        published, passes = counting(publication(spark, rows))
+        history.add(published, time, copy=False)
+        assert passes() == expected and "Join" not in written_plans[-1]
+    assert history.times() == TIMES[:2]
+    assert periods(history) == {(*row, TIMES[0], None): 1 for row in rows}
+
+
+def test_empty_and_doubled_publications_can_begin_a_history(spark, tmp_path):
+    history = ReportHistory(spark, str(tmp_path))
+    for time, rows in zip(TIMES, [[], [(None, None, None)] * 2, []]):
+        history.add(publication(spark, rows), time)
+    assert history.times() == TIMES[:3]
+    assert periods(history) == {(None, None, None, *TIMES[1:3]): 1}
